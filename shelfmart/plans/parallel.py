@@ -1,0 +1,21 @@
+"""Running independent Spark jobs side by side, so that small ones do not leave a cluster idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run the steps at once and return their results. All end before any error is raised.
+
+    Each step keeps the caller's job group, scheduler pool and scratch scope.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+    return [step.result() for step in running]
