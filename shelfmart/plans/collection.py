@@ -14,9 +14,10 @@ from shelfmart.operators.rows import distinct_dates
 from shelfmart.plans.loading import Batch
 from shelfmart.plans.parallel import side_by_side
 from shelfmart.schemas import CRAWL_STARTS, OBSERVATIONS, PAGE_ARCHIVE, PRICE_FEED, Table
+from shelfmart.sources import files
 from shelfmart.sources.scratch import materialize, scratch_scope
 from shelfmart.sources.store import TableStore
-from shelfmart.sources.tables import read_table
+from shelfmart.sources.tables import read_table, table_path
 
 COLLECTED_ITEMS = Table(
     "collected_items",
@@ -59,9 +60,14 @@ class Crawl:
     feed: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Self:
-        tables = (CRAWL_STARTS, PAGE_ARCHIVE, PRICE_FEED)
-        return cls(*(read_table(spark, folder, table) for table in tables))
+    def read(cls, spark: SparkSession, folder: str, pages: DataFrame | None = None) -> Self:
+        """The crawl in a folder of tables. Pages may come from elsewhere; the feed may be absent."""
+        has_feed = files.exists(spark, table_path(folder, PRICE_FEED))
+        return cls(
+            read_table(spark, folder, CRAWL_STARTS),
+            read_table(spark, folder, PAGE_ARCHIVE) if pages is None else pages,
+            read_table(spark, folder, PRICE_FEED) if has_feed else None,
+        )
 
     def on(self, dates: Collection[date]) -> Self:
         """The same crawl, reading only some dates."""

@@ -34,9 +34,11 @@ def build_metrics(warehouse: Warehouse) -> None:
 
 
 def restate_and_refresh(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Merge staged facts and publish them together with the metrics that they change."""
+    """Merge staged facts and publish them together with any stored metrics that they change."""
     with scratch_scope(), warehouse.transaction():
-        refresh_metrics(warehouse, restate_facts(warehouse, staged))
+        restated = restate_facts(warehouse, staged)
+        if warehouse.has(SKU_DAILY_METRICS):
+            refresh_metrics(warehouse, restated)
 
 
 def refresh_metrics(warehouse: Warehouse, restated: DataFrame) -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators import detail, overview, peers, runs, series, shortlist
 from shelfmart.plans.parallel import side_by_side
+from shelfmart.plans.warehouse import Warehouse
+from shelfmart.schemas import RUN_LOG, WAREHOUSE_TABLES
 from shelfmart.sources.csv_files import read_csv, write_csv
 from shelfmart.sources.tables import Star
 
@@ -44,6 +46,14 @@ def register_views(star: Star, run_log: DataFrame) -> list[str]:
     return list(VIEWS)
 
 
+def register_warehouse(warehouse: Warehouse) -> list[str]:
+    """Make a warehouse's tables and views, as last published, available to SQL by name."""
+    names = register_views(warehouse.star(), warehouse.read(RUN_LOG))
+    for table in WAREHOUSE_TABLES:
+        warehouse.read(table).createOrReplaceTempView(table.name)
+    return [table.name for table in WAREHOUSE_TABLES] + names
+
+
 def profile_views(spark: SparkSession, names: list[str]) -> DataFrame:
     """Query each view by name for its columns, its number of rows and its number of nulls."""
     selects = []

@@ -22,6 +22,14 @@ class Warehouse(TableStore):
         warehouse.create(WAREHOUSE_TABLES)
         return warehouse
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """Open a warehouse that must exist, so that a mistyped path is not taken for an empty one."""
+        warehouse = cls(spark, root)
+        if not warehouse.version:
+            raise FileNotFoundError(f"there is no warehouse in {root}")
+        return warehouse
+
     @classmethod
     def scratch_copy(
         cls, spark: SparkSession, folder: str, tables: Iterable[Table] = WAREHOUSE_TABLES
@@ -31,6 +39,11 @@ class Warehouse(TableStore):
         warehouse.adopt(folder, tables)
         return warehouse
 
+    def adopt(self, folder: str, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
+        with self.transaction():
+            super().adopt(folder, tables)
+            self.properties.pop("key_floor", None)
+
     def star(self) -> Star:
         """Facts, products and categories as last published, consistent with one another."""
         self.refresh()

@@ -19,6 +19,8 @@ def build_session(
         .config("spark.ui.enabled", "false")
         # Recording the Python call site of each column costs more than planning a small query.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One load compiles more pieces of code than the default cache of 100 keeps for the next.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -15,6 +15,7 @@ from shelfmart.functions.dates import UTC_JSON_OPTIONS
 from shelfmart.schemas import Table
 from shelfmart.sources import files
 from shelfmart.sources.quarantine import quarantine
+from shelfmart.sources.scratch import materialize
 from shelfmart.sources.tables import empty_table
 
 PAGE_FIELDS = ["url", "status_code", "fetched_at", "html"]
@@ -65,9 +66,12 @@ def read_pages(
 
 
 def with_page_seq(pages: DataFrame) -> DataFrame:
-    """Number pages read from files, which carry no order, so that a later fetch of a URL wins."""
+    """Number pages read from files, which carry no order, so that a later fetch of a URL wins.
+
+    The result is written to scratch space, which fixes the numbers and unpacks each file once.
+    """
     in_order = pages.orderBy("collection_date", "url", "fetched_at", F.sha2("html", 256))
-    return in_order.select(F.monotonically_increasing_id().alias("page_seq"), *pages.columns)
+    return materialize(in_order.withColumn("page_seq", F.monotonically_increasing_id()))
 
 
 def archive_summary(pages: DataFrame) -> DataFrame:

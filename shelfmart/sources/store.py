@@ -101,6 +101,10 @@ class TableStore:
                     raise ValueError(f"{table.name} already has content in {self.root}")
                 self._manifest["adopted"][table.name] = path
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever created, adopted or written."""
+        return any(table.name in self._manifest[part] for part in ("adopted", "folders"))
+
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """A table, or only some of its dates. A table that was never written is empty."""
         folders = self._folders(table)
