@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-UTC_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+# Makes the JSON and CSV writers spell an instant as 2026-01-02T06:41:33.250000+00:00.
+ISO_UTC_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
 
 def calendar_fields(day: str) -> dict[str, Column]:
@@ -43,9 +44,3 @@ def utc_hour(instant: str) -> Column:
     """The start of the UTC clock hour that holds a timestamp."""
     hours = F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
     return F.timestamp_seconds(hours * SECONDS_PER_HOUR)
-
-
-def utc_text(instant: str) -> Column:
-    """A timestamp in ISO 8601 with microseconds, such as ``2026-01-02T06:41:33.397479+00:00``."""
-    # Of Spark's formatters, only the JSON one takes a time zone of its own.
-    return F.regexp_substr(F.to_json(F.array(instant), UTC_JSON_OPTIONS), F.lit(r'\d[^"]+'))

@@ -2,20 +2,21 @@
 
 The change in a SKU's log price is a linear function of how far the price stands from its recent
 levels and of the SKU's weekend habit. All SKUs share one set of coefficients per horizon, fitted
-on every stored pair of days. Spark sums the normal equations, so only a few hundred numbers ever
-leave the executors.
+by forecasting each stored week from the end of the week before. Spark sums the normal equations,
+so only a few hundred numbers ever leave the executors.
 """
 
 from datetime import date, timedelta
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.money import MAX_PRICE, MIN_PRICE, both_prices_plausible
 from shelfmart.operators.rows import newest_date
-from shelfmart.operators.series import by_sku, following, last_facts, previous
+from shelfmart.operators.series import following, last_facts, previous, so_far
+from shelfmart.sources.scratch import materialize
 
 HORIZON_DAYS = 7
 
@@ -39,14 +40,18 @@ def price_forecast(facts: DataFrame, cutoff: date | None = None) -> DataFrame:
     """
     cutoff = cutoff or newest_date(facts) - timedelta(days=HORIZON_DAYS)
     usable = facts.where(both_prices_plausible())
-    states = _series_states(usable.where(F.col("collection_date") <= cutoff))
+    states = materialize(
+        _series_states(usable.where(F.col("collection_date") <= cutoff))
+        .withColumn("ends_week", F.weekday("collection_date") == cutoff.weekday())
+        .withColumn("is_last", F.expr("ahead[0] IS NULL"))
+        .where("ends_week OR is_last")
+    )
 
     week = F.sequence(F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), HORIZON_DAYS))
     forecast = F.col("current_price") * F.exp(_expected_change(_fit(states)))
     actual = usable.selectExpr("sku", "collection_date AS forecast_date", "current_price AS actual")
     return (
-        states.withColumn("next_date", following("collection_date"))
-        .where("next_date IS NULL")
+        states.where("is_last")
         .withColumn("forecast_date", F.explode(week))
         .join(actual.where(F.col("forecast_date") > cutoff), ["sku", "forecast_date"], "left")
         .select(
@@ -69,9 +74,9 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _series_states(facts: DataFrame) -> DataFrame:
-    """What is known about a SKU's series on the day of each fact."""
+    """What is known about a SKU's series on the day of each fact, and the facts ``ahead``."""
+    later = F.expr("struct(collection_date AS forecast_date, level AS later_level)")
     month = last_facts(28)
-    so_far = by_sku().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         facts.selectExpr(
             "sku",
@@ -92,7 +97,8 @@ def _series_states(facts: DataFrame) -> DataFrame:
                 "week_level": F.avg("level").over(last_facts(7)),
                 "has_risen": F.expr("max(CAST(move > 0 AS double))").over(month),
                 "change_share": F.expr("avg(CAST(move != 0 AS double))").over(month),
-                "weekend_lift": F.expr("avg(move * nullif(into_weekend, 0))").over(so_far),
+                "weekend_lift": F.expr("avg(move * nullif(into_weekend, 0))").over(so_far()),
+                "ahead": F.array(*(following(later, n + 1) for n in range(HORIZON_DAYS))),
             }
         )
         .fillna(0.0, ["has_risen", "change_share", "weekend_lift"])
@@ -101,13 +107,10 @@ def _series_states(facts: DataFrame) -> DataFrame:
 
 def _fit(states: DataFrame) -> np.ndarray:
     """Coefficients by horizon and term."""
-    later = F.expr("struct(collection_date AS forecast_date, level AS later_level)")
-    ahead = F.array(*(F.lead(later, n + 1).over(by_sku()) for n in range(HORIZON_DAYS)))
     variables = [*_TERMS, "later_level - level"]
     cells = list(combinations_with_replacement(range(len(variables)), 2))
     sums = (
-        states.withColumn("ahead", ahead)
-        .select("*", F.inline("ahead"))
+        states.select("*", F.inline("ahead"))
         .selectExpr(
             "datediff(forecast_date, collection_date) AS horizon",
             *(f"{variable} AS x{i}" for i, variable in enumerate(variables)),

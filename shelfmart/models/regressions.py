@@ -7,6 +7,7 @@ from shelfmart.functions.money import both_prices_plausible, is_plausible, round
 from shelfmart.operators.rows import day_slice
 from shelfmart.operators.series import previous
 from shelfmart.operators.star import star_join, with_category_name
+from shelfmart.sources.scratch import materialize
 
 # Below this variance the earlier gaps count as constant, and no line is fitted.
 MIN_VARIANCE = 1e-12
@@ -27,6 +28,7 @@ def fair_prices(facts: DataFrame, products: DataFrame, categories: DataFrame) ->
         F.expr("regr_sxy(ln(current_price), rating) AS covariation"),
         F.expr("regr_sxx(ln(current_price), rating) AS variation"),
     )
+    moments = materialize(moments)
     slope = moments.selectExpr("coalesce(try_divide(sum(covariation), sum(variation)), 0)").scalar()
     fitted = F.col("mean_log_price") + slope * F.expr("rating_used - mean_rating")
     return (

@@ -41,7 +41,7 @@ def price_behaviour_segments(
 ) -> DataFrame:
     """Add a ``segment`` to each SKU's behaviour, by k-means on the standardised features."""
     behaviour = materialize(price_behaviour(facts, min_facts))
-    if behaviour.isEmpty():
+    if behaviour.select(*FEATURES).distinct().count() < 2:
         return behaviour.withColumn("segment", F.lit(0))
     clustering = Pipeline(
         stages=[

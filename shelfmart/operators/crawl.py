@@ -12,6 +12,7 @@ from shelfmart.operators.extraction import (
 )
 from shelfmart.operators.graphs import follow_chains
 from shelfmart.operators.rows import latest_by
+from shelfmart.parallel import side_by_side
 from shelfmart.schemas import DEFAULT_CURRENCY, SKU_DAY, URL_DAY
 from shelfmart.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def discover_products(starts: DataFrame, pages: DataFrame) -> DataFrame:
 def pagination_audit(starts: DataFrame, pages: DataFrame) -> DataFrame:
     """Per date and start, how far the walk got, why it stopped and what it found."""
     walks = walk_listings(starts, pages)
-    archived = fetched_urls(pages).withColumn("archived", F.lit(True))
+    archived = materialize(fetched_urls(pages)).withColumn("archived", F.lit(True))
     ends = (
         _next_addresses(starts, pages, walks)
         .groupBy(*WALK)
@@ -105,13 +106,22 @@ def pending_urls(starts: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def replay_links(starts: DataFrame, pages: DataFrame, feed: DataFrame | None = None) -> DataFrame:
-    """One row per discovered product link: a priced item, or the ``reason`` why it gives none."""
+def replay_links(starts: DataFrame, pages: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per discovered product link: a priced item, or the ``reason`` why it gives none.
+
+    The list price is the page's price with tax. The selling price is the last one that the feed
+    sent for the SKU and date, or else the list price.
+    """
     parsed = with_product_fields(pages).select(*URL_DAY, "page_seq", *PRODUCT_FIELDS, "reason")
+    found, records, prices = side_by_side(
+        pages.sparkSession,
+        lambda: discover_products(starts, pages),
+        lambda: materialize(latest_by(parsed, URL_DAY, "page_seq")),
+        lambda: materialize(latest_by(usable_prices(feed), SKU_DAY, "feed_seq")),
+    )
     links = (
-        discover_products(starts, pages)
-        .withColumnRenamed("product_url", "url")
-        .join(latest_by(parsed, URL_DAY, "page_seq"), URL_DAY, "left")
+        found.withColumnRenamed("product_url", "url")
+        .join(records, URL_DAY, "left")
         .select(
             "collection_date",
             *CRAWL_ORDER,
@@ -121,7 +131,11 @@ def replay_links(starts: DataFrame, pages: DataFrame, feed: DataFrame | None = N
             F.when(F.isnull("page_seq"), NOT_ARCHIVED).otherwise(F.col("reason")).alias("reason"),
         )
     )
-    return with_selling_price(links, feed).withColumn("currency", F.lit(DEFAULT_CURRENCY))
+    return links.join(prices, SKU_DAY, "left").select(
+        *links.columns,
+        F.coalesce("feed_price", "list_price").alias("current_price"),
+        F.lit(DEFAULT_CURRENCY).alias("currency"),
+    )
 
 
 def latest_items(links: DataFrame) -> DataFrame:
@@ -135,16 +149,6 @@ def usable_prices(feed: DataFrame) -> DataFrame:
     return complete.selectExpr(*SKU_DAY, "feed_seq", "current_price AS feed_price")
 
 
-def with_selling_price(items: DataFrame, feed: DataFrame | None) -> DataFrame:
-    """Add ``current_price``: the last one sent for the SKU and date, or else the list price."""
-    if feed is None:
-        return items.withColumn("current_price", F.col("list_price"))
-    prices = latest_by(usable_prices(feed), SKU_DAY, "feed_seq")
-    return items.join(prices, SKU_DAY, "left").selectExpr(
-        *items.columns, "coalesce(feed_price, list_price) AS current_price"
-    )
-
-
 def corrections(items: DataFrame, facts: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The items that have no stored fact (``insert``) or differ from it (``update``)."""
     stored = facts.selectExpr(*SKU_DAY, *(f"{c} AS old_{c}" for c in CORRECTED_COLUMNS))

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.money import discount_depth, percent_change, round_half_away
-from shelfmart.operators.peers import PREMIUM, with_peer_metrics, with_rank_among
+from shelfmart.operators.peers import PREMIUM, with_peer_metrics, with_ranks
 from shelfmart.operators.rows import latest_date
 from shelfmart.operators.series import MONTH_SPAN, with_series_metrics
 from shelfmart.operators.star import star_join
-from shelfmart.schemas import SKU_DAY, Table
+from shelfmart.schemas import CATEGORY_DAY, SKU_DAY, Table
 from shelfmart.sources.scratch import materialize
 
 SKU_DAILY_METRICS = Table(
@@ -55,25 +55,25 @@ def sku_daily_metrics(facts: DataFrame, products: DataFrame, categories: DataFra
 
 def latest_sku_metrics(facts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each SKU's key figures on the newest day on which its fact has both dimension rows."""
-    newest = (
+    newest = materialize(
         star_join(facts, products, categories)
         .groupBy("sku")
-        .agg(F.max("collection_date").alias("newest_date"))
+        .agg(F.max("collection_date").alias("collection_date"))
     )
-    own_columns = ("collection_date", "product_key", "category_key", "current_price")
-    cards = materialize(
-        facts.join(newest, "sku")
+    # One aggregate per SKU, where the wide table needs a sliding one per fact.
+    series = (
+        facts.join(newest.toDF("sku", "newest_date"), "sku")
         .where("collection_date <= newest_date")
         .withColumn("recency", _recency())
-        .where(F.col("recency") <= MONTH_SPAN)
         .groupBy("sku")
         .agg(
-            *(F.min_by(column, "recency").alias(column) for column in own_columns),
             F.expr("max(current_price) FILTER (WHERE recency = 2) AS prior_day_price"),
-            round_half_away(F.stddev_samp("current_price"), 4).alias("price_volatility_30d"),
+            F.expr(f"stddev_samp(current_price) FILTER (WHERE recency <= {MONTH_SPAN}) AS spread"),
         )
+        .withColumn("price_volatility_30d", round_half_away(F.col("spread"), 4))
     )
-    return star_join(with_rank_among(cards, facts), products, categories).select(
+    cards = with_ranks(facts).join(newest, SKU_DAY, "left_semi").join(series, "sku")
+    return star_join(cards, products, categories).select(
         *SKU_DAY,
         "title",
         "category_name",
@@ -106,16 +106,14 @@ def price_history(
         chosen = F.col("title") == (_most_shared_title(products) if title is None else title)
 
     picked = materialize(
-        star_join(facts, products, categories)
-        .where(chosen)
-        .select(*SKU_DAY, "category_key", "title", "list_price", "current_price")
-    )
-    averages = with_series_metrics(facts.join(picked, "sku", "left_semi")).select(
-        *SKU_DAY, "avg_price_7d", "avg_price_30d"
+        star_join(facts, products, categories).where(chosen).select("sku", *CATEGORY_DAY, "title")
     )
+    averages = with_series_metrics(facts.join(picked, "sku", "left_semi"))
+    peers = facts.join(picked.select(*CATEGORY_DAY).distinct(), CATEGORY_DAY, "left_semi")
+    ranks = with_ranks(peers).join(picked, SKU_DAY, "left_semi")
     return (
-        with_rank_among(picked, facts)
-        .join(averages, SKU_DAY)
+        ranks.join(picked.select(*SKU_DAY, "title"), SKU_DAY)
+        .join(averages.select(*SKU_DAY, "avg_price_7d", "avg_price_30d"), SKU_DAY)
         .select(
             *SKU_DAY,
             _recency().alias("recency"),

@@ -1,12 +1,12 @@
 """Unbroken stretches in a SKU's series: markdowns, stock-outs and lasting overpricing."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.money import both_prices_plausible, discount_depth
 from shelfmart.operators.peers import PREMIUM, with_premium
 from shelfmart.operators.rows import latest_date
-from shelfmart.operators.series import by_sku, following, previous
+from shelfmart.operators.series import following, previous, so_far
 from shelfmart.operators.shortlist import PREMIUM_THRESHOLD
 from shelfmart.operators.star import flag_missing
 
@@ -17,10 +17,9 @@ def episodes(facts: DataFrame, condition: Column, *figures: Column) -> DataFrame
     A row has ``sku``, ``first_date``, ``last_date``, ``collected_days`` and the given aggregates.
     Any other fact ends a run; a day without a fact does not.
     """
-    so_far = by_sku().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         facts.withColumn("inside", condition.eqNullSafe(True))
-        .withColumn("breaks", F.expr("count_if(NOT inside)").over(so_far))
+        .withColumn("breaks", F.expr("count_if(NOT inside)").over(so_far()))
         .where("inside")
         .groupBy("sku", "breaks")
         .agg(

@@ -31,10 +31,12 @@ def follow_chains(heads: DataFrame, links: DataFrame) -> DataFrame:
     stride = 1
     while stride == 1 or not state.where(F.col("position") == stride).isEmpty():
         shortcuts = state.where("position IS NULL")
-        reached = state.withColumnRenamed("node", hops[0])
-        for here, there in zip(hops, hops[1:]):
-            step = shortcuts.selectExpr(f"head AS {here}", f"node AS {there}")
-            reached = reached.join(step, here, "left")
+        reached = state.withColumn(hops[0], F.col("node"))
+        for hop in hops[1:]:
+            # A row that finds no shortcut stays at its node; null keys would pile up in one task.
+            reached = reached.join(
+                shortcuts.selectExpr("head AS node", f"node AS {hop}"), "node", "left"
+            ).withColumn("node", F.coalesce(hop, "node"))
         state = materialize(
             reached.select("head", "position", F.posexplode(F.array(*hops)).alias("taken", "node"))
             .where(f"node IS NOT NULL AND (position IS NOT NULL OR taken = {len(hops) - 1})")
@@ -57,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = materialize(edges)
     for seed in count():
-        labels = (
+        labels = materialize(
             edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
             .withColumn("pick", F.expr(f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"))
             .groupBy("node")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators.graphs import connected_components
 from shelfmart.operators.versions import next_valid_from
+from shelfmart.sources.scratch import materialize
 
 # What can be wrong with a version, given the next version's start and its stray facts.
 _PROBLEMS = {
@@ -66,17 +67,18 @@ def product_change_log(facts: DataFrame, products: DataFrame, categories: DataFr
 
 def product_history_audit(facts: DataFrame, products: DataFrame) -> DataFrame:
     """One row per version and problem with its interval, its flag or the facts pointing at it."""
-    strays = (
+    # Counting straight after the join would tie both to one partitioning, hot versions included.
+    strays = materialize(
         facts.withColumnRenamed("sku", "fact_sku")
         .join(products, "product_key")
         .where("fact_sku != sku OR collection_date < valid_from OR collection_date >= valid_to")
-        .groupBy("product_key")
-        .agg(F.count("*").alias("stray_facts"))
+        .select("product_key")
     )
+    counts = strays.groupBy("product_key").agg(F.count("*").alias("stray_facts"))
     problems = F.array(*(F.when(F.expr(test), name) for name, test in _PROBLEMS.items()))
     return (
         products.withColumn("next_from", next_valid_from())
-        .join(strays, "product_key", "left")
+        .join(counts, "product_key", "left")
         .fillna({"stray_facts": 0})
         .withColumn("problem", F.explode(F.array_compact(problems)))
         .select("product_key", "problem", "sku", "valid_from", "valid_to", "stray_facts")
@@ -85,11 +87,11 @@ def product_history_audit(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def relisted_product_groups(products: DataFrame) -> DataFrame:
     """Group the SKUs that chains of shared page addresses show to be one product."""
-    addresses = products.where("source_url != ''").selectExpr("source_url", "sku AS a").distinct()
+    addresses = products.where("source_url != ''").selectExpr("source_url", "sku AS a")
     # Tying each SKU to one anchor per address links the same groups as all pairs would.
-    anchors = products.groupBy("source_url").agg(F.min("sku").alias("b"))
+    anchors = materialize(products.groupBy("source_url").agg(F.min("sku").alias("b")))
     edges = addresses.join(anchors, "source_url").where("a != b").select("a", "b")
-    members = (
+    members = materialize(
         products.groupBy("sku")
         .agg(F.min("valid_from").alias("first_listed"))
         .join(connected_components(edges).withColumnRenamed("node", "sku"), "sku", "left")
@@ -99,4 +101,4 @@ def relisted_product_groups(products: DataFrame) -> DataFrame:
         F.expr("min_by(sku, struct(first_listed, sku)) AS root_sku"),
         F.count("*").alias("group_size"),
     )
-    return members.join(groups, "label").drop("label")
+    return members.join(materialize(groups), "label").drop("label")

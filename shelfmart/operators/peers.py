@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions import money
-from shelfmart.operators.ranking import group_quantiles, rank_among, with_order_statistics
+from shelfmart.operators.ranking import group_quantiles, with_order_statistics
 from shelfmart.operators.star import with_category_name
 from shelfmart.schemas import CATEGORY_DAY, SKU_DAY
 
@@ -25,17 +25,20 @@ def with_peer_metrics(facts: DataFrame, group: list[str] = CATEGORY_DAY) -> Data
     )
 
 
-def with_rank_among(picked: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add rank, percentile and group size to facts picked from a larger table."""
-    return rank_among(picked, facts, CATEGORY_DAY, "current_price").withColumns(_standing())
+def with_ranks(facts: DataFrame) -> DataFrame:
+    """Add rank (from the dearest down), percentile (from the cheapest up) and group size."""
+    return with_order_statistics(facts, CATEGORY_DAY, "current_price").withColumns(_standing())
 
 
 def category_rank(facts: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per fact, its rank from the dearest down and its percentile from the cheapest up."""
-    ranked = with_order_statistics(facts, CATEGORY_DAY, "current_price")
-    standing = _standing()
-    return with_category_name(ranked.withColumns(standing), categories).select(
-        *SKU_DAY, "category_name", "current_price", *standing
+    """Per fact, its standing among its category's prices of the day. Ties share a rank."""
+    return with_category_name(with_ranks(facts), categories).select(
+        *SKU_DAY,
+        "category_name",
+        "current_price",
+        "category_price_rank",
+        "category_price_percentile",
+        "category_sku_count",
     )
 
 

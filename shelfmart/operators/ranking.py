@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 MAX_GROUP_ROWS_SETTING = "spark.shelfmart.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# Up to this many groups, their medians are broadcast; beyond it they are joined by a shuffle.
+MAX_BROADCAST_GROUPS = 500_000
+
 # A band spans about 6% of its values' magnitude, whatever the price level of a category.
 BANDS_PER_LOG_UNIT = 16
 
-_POSITION = ["rows_below", "rows_above", "group_size"]
-
 
 def with_order_statistics(
     rows: DataFrame,
@@ -34,35 +35,19 @@ def with_order_statistics(
     counted. ``medians`` maps each new column to the column whose group median it holds.
     """
     medians = medians or {}
-    if _has_large_group(rows, group):
-        result = _join_positions(rows, rows, group, ranked) if ranked else rows
-        for name, column in medians.items():
-            middle = _ladder_quantiles(rows, group, column, {name: 0.5}).drop("group_size")
-            result = result.join(middle, group)
-        return result
+    groups, all_small = _count_groups(rows, group)
+    if all_small:
+        return rows.withColumns(_window_statistics(group, ranked, medians))
 
-    whole = Window.partitionBy(*group)
-    added = {}
+    result = rows
     if ranked:
-        up_to_ties = whole.orderBy(ranked)
-        whole = up_to_ties.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        size = F.count("*").over(whole)
-        added = {
-            "rows_below": F.rank().over(up_to_ties).cast("bigint") - 1,
-            "rows_above": size - F.count("*").over(up_to_ties),
-            "group_size": size,
-        }
-    added |= {name: F.percentile(column, 0.5).over(whole) for name, column in medians.items()}
-    return rows.withColumns(added)
-
-
-def rank_among(rows: DataFrame, population: DataFrame, group: list[str], ranked: str) -> DataFrame:
-    """Add ``rows_below``, ``rows_above`` and ``group_size`` to a few rows of a population.
-
-    Only the groups of these rows are counted, and the population itself is never sorted.
-    """
-    peers = population.join(rows.select(*group), group, "left_semi")
-    return _join_positions(rows, peers, group, ranked)
+        key = [*group, ranked]
+        ladder = _ladder(rows, group, ranked).select(*key, "rows_below", "rows_above", "group_size")
+        result = result.join(ladder, key)
+    for name, column in medians.items():
+        middle = _ladder_quantiles(rows, group, column, {name: 0.5}).drop("group_size")
+        result = result.join(F.broadcast(middle) if groups <= MAX_BROADCAST_GROUPS else middle, group)
+    return result
 
 
 def group_quantiles(
@@ -72,27 +57,54 @@ def group_quantiles(
 
     ``quantiles`` maps each value column to its wanted quantiles by output name.
     """
-    if _has_large_group(rows, group):
+    _, all_small = _count_groups(rows, group)
+    if not all_small:
         parts = (_ladder_quantiles(rows, group, *wanted) for wanted in quantiles.items())
         return reduce(lambda left, right: left.join(right.drop("group_size"), group), parts)
-    return rows.groupBy(*group).agg(
-        F.count("*").alias("group_size"),
-        *(
-            F.percentile(column, fraction).alias(name)
-            for column, wanted in quantiles.items()
-            for name, fraction in wanted.items()
-        ),
+
+    lists = (F.percentile(c, list(wanted.values())).alias(c) for c, wanted in quantiles.items())
+    named = (
+        f"{column}[{index}] AS {name}"
+        for column, wanted in quantiles.items()
+        for index, name in enumerate(wanted)
+    )
+    return (
+        rows.groupBy(*group)
+        .agg(F.count("*").alias("group_size"), *lists)
+        .selectExpr(*group, "group_size", *named)
     )
 
 
-def _has_large_group(rows: DataFrame, group: list[str]) -> bool:
+def _count_groups(rows: DataFrame, group: list[str]) -> tuple[int, bool]:
+    """The number of groups, and whether each is small enough for one task."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    return not rows.groupBy(*group).count().where(F.col("count") > limit).isEmpty()
+    groups, largest = rows.groupBy(*group).count().selectExpr("count(*)", "max(count)").first()
+    return groups, not groups or largest <= limit
+
+
+def _window_statistics(
+    group: list[str], ranked: str | None, medians: Mapping[str, str]
+) -> dict[str, Column]:
+    whole = Window.partitionBy(*group)
+    added = {}
+    if ranked:
+        up_to_ties = whole.orderBy(ranked)
+        whole = up_to_ties.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        size = F.count("*").over(whole)
+        added = {
+            "rows_below": F.rank().over(up_to_ties).cast("bigint") - 1,
+            "rows_above": size - F.count("*").over(up_to_ties),
+            "group_size": size,
+        }
+    return added | {name: F.percentile(column, 0.5).over(whole) for name, column in medians.items()}
 
 
 def _ladder(rows: DataFrame, group: list[str], column: str) -> DataFrame:
     """One row per group and distinct value, with its ``ties`` and its position."""
-    band = F.floor(F.signum(column) * F.log1p(F.abs(column)) * BANDS_PER_LOG_UNIT)
+    magnitude = F.signum(column) * F.log1p(F.abs(column))
+    # A join key that might be null would add a filter to one use of the rungs, and the two uses
+    # could then not share one scan and shuffle.
+    band = F.coalesce(F.floor(magnitude * BANDS_PER_LOG_UNIT), F.lit(0))
     rungs = rows.groupBy(*group, column).agg(F.count("*").alias("ties")).withColumn("band", band)
 
     in_group = Window.partitionBy(*group)
@@ -119,13 +131,6 @@ def _sum_before(column: str, ordered: WindowSpec) -> Column:
     return F.sum(column).over(so_far) - F.col(column)
 
 
-def _join_positions(
-    rows: DataFrame, population: DataFrame, group: list[str], column: str
-) -> DataFrame:
-    key = [*group, column]
-    return rows.join(_ladder(population, group, column).select(*key, *_POSITION), key)
-
-
 def _ladder_quantiles(
     rows: DataFrame, group: list[str], column: str, wanted: Mapping[str, float]
 ) -> DataFrame:

@@ -25,14 +25,19 @@ def last_facts(span: int) -> WindowSpec:
     return by_sku().rowsBetween(1 - span, Window.currentRow)
 
 
+def so_far() -> WindowSpec:
+    """This fact and all earlier ones of its SKU."""
+    return by_sku().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def previous(column: str | Column, facts_back: int = 1) -> Column:
     """The value on an earlier fact of the same SKU."""
     return F.lag(column, facts_back).over(by_sku())
 
 
-def following(column: str | Column) -> Column:
-    """The value on the SKU's next fact."""
-    return F.lead(column).over(by_sku())
+def following(column: str | Column, facts_ahead: int = 1) -> Column:
+    """The value on a later fact of the same SKU."""
+    return F.lead(column, facts_ahead).over(by_sku())
 
 
 def with_series_metrics(facts: DataFrame) -> DataFrame:
@@ -91,11 +96,16 @@ def price_spikes(
     facts: DataFrame, max_history: int = 14, min_history: int = 5, threshold: float = 0.30
 ) -> DataFrame:
     """Facts more than ``threshold`` away from the median of the SKU's preceding prices."""
-    earlier = F.collect_list("current_price").over(by_sku().rowsBetween(-max_history, -1))
+    lags = F.array(*(previous("current_price", back + 1) for back in range(max_history)))
     middle = "(get(earlier, (history_days - 1) div 2) + get(earlier, history_days div 2)) / 2"
     return (
-        facts.select(*SKU_DAY, "current_price", F.sort_array(earlier).alias("earlier"))
-        .withColumn("history_days", F.size("earlier"))
+        facts.select(
+            *SKU_DAY,
+            "current_price",
+            # Descending order puts the nulls of a short history last.
+            F.sort_array(lags, asc=False).alias("earlier"),
+            F.least(F.row_number().over(by_sku()) - 1, F.lit(max_history)).alias("history_days"),
+        )
         .withColumn("baseline_price", F.expr(middle))
         .withColumn("deviation", relative_change("current_price", "baseline_price"))
         .where((F.col("history_days") >= min_history) & (F.col("baseline_price") > 0))

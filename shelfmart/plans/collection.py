@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from shelfmart.functions.dates import on_dates
 from shelfmart.operators import crawl
 from shelfmart.operators.rows import distinct_dates
+from shelfmart.parallel import side_by_side
 from shelfmart.plans.loading import Batch
-from shelfmart.plans.parallel import side_by_side
 from shelfmart.schemas import CRAWL_STARTS, OBSERVATIONS, PAGE_ARCHIVE, PRICE_FEED, Table
 from shelfmart.sources import files
 from shelfmart.sources.scratch import materialize, scratch_scope
 from shelfmart.sources.store import TableStore
-from shelfmart.sources.tables import read_table, table_path
+from shelfmart.sources.tables import empty_table, read_table, table_path
 
 COLLECTED_ITEMS = Table(
     "collected_items",
@@ -53,11 +53,11 @@ class UnparsablePage(Exception):
 
 @dataclass(frozen=True)
 class Crawl:
-    """What a collection leaves behind: its starts, its pages and, optionally, selling prices."""
+    """What a collection leaves behind: its starts, its pages and the feed of selling prices."""
 
     starts: DataFrame
     pages: DataFrame
-    feed: DataFrame | None = None
+    feed: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, pages: DataFrame | None = None) -> Self:
@@ -66,14 +66,13 @@ class Crawl:
         return cls(
             read_table(spark, folder, CRAWL_STARTS),
             read_table(spark, folder, PAGE_ARCHIVE) if pages is None else pages,
-            read_table(spark, folder, PRICE_FEED) if has_feed else None,
+            read_table(spark, folder, PRICE_FEED) if has_feed else empty_table(spark, PRICE_FEED),
         )
 
     def on(self, dates: Collection[date]) -> Self:
         """The same crawl, reading only some dates."""
         wanted = on_dates("collection_date", dates)
-        feed = None if self.feed is None else self.feed.where(wanted)
-        return replace(self, pages=self.pages.where(wanted), feed=feed)
+        return replace(self, pages=self.pages.where(wanted), feed=self.feed.where(wanted))
 
     def replay(self, strict: bool = False) -> DataFrame:
         """Every product link with its item or the ``reason`` for having none, parsed once."""

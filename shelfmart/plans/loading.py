@@ -22,7 +22,7 @@ from shelfmart.operators.items import (
     with_rejection_reason,
 )
 from shelfmart.operators.rows import distinct_dates, latest_by, upsert
-from shelfmart.plans.parallel import side_by_side
+from shelfmart.parallel import side_by_side
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import DIM_CATEGORY, DIM_DATE, DIM_PRODUCT, FACT_PRICE_DAILY, SKU_DAY
 from shelfmart.sources.scratch import materialize, scratch_scope
@@ -63,12 +63,7 @@ def load_day(warehouse: Warehouse, batch: Batch, run_date: date) -> LoadCounts:
     items = batch.items.withColumn("collection_date", F.lit(run_date))
     with scratch_scope(), warehouse.transaction():
         counts, winners = _admit(warehouse, items, batch)
-        side_by_side(
-            warehouse.spark,
-            lambda: add_dates(warehouse, [run_date]),
-            lambda: add_categories(warehouse, winners),
-        )
-        compared = _extend_products(warehouse, winners)
+        compared = _extend_products(warehouse, add_dimensions(warehouse, winners, [run_date]))
         opened = warehouse.read(DIM_PRODUCT).where(F.col("valid_from") == run_date)
         facts = compared.join(opened.select("sku", "product_key"), "sku", "left").withColumn(
             "product_key", F.expr("if(opens, product_key, current_key)")
@@ -87,35 +82,31 @@ def load_history(warehouse: Warehouse, batch: Batch, verify: bool = False) -> Lo
     """
     with scratch_scope(), warehouse.transaction():
         counts, winners = _admit(warehouse, batch.items, batch)
-        side_by_side(
-            warehouse.spark,
-            lambda: add_dates(warehouse, distinct_dates(batch.items)),
-            lambda: rewrite_history(warehouse, winners),
-        )
+        sightings = add_dimensions(warehouse, winners, distinct_dates(batch.items))
+        write_facts(warehouse, rebuild_versions(warehouse, sightings))
         if verify and (findings := integrity_report(warehouse.read).collect()):
             raise IntegrityError("; ".join("{}: {} ({})".format(*found) for found in findings))
     return counts
 
 
-def rewrite_history(warehouse: Warehouse, winners: DataFrame) -> None:
-    """Make validated items, one per SKU and date, part of their SKUs' history.
+def rebuild_versions(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
+    """Replace the versions of the sighted SKUs by those that their whole timeline now gives.
 
-    Only the dates on which a fact changes are written. The calendar is left to the caller.
+    Returns the entries whose fact is new, differs or falls into another version, for
+    ``write_facts`` to write in the same transaction.
     """
-    with scratch_scope(), warehouse.transaction():
-        add_categories(warehouse, winners)
-        facts, products, categories = warehouse.star()
-        sightings = with_category_key(winners, categories)
-        timeline = materialize(versions.revised_timeline(sightings, facts, products, categories))
-        changed = timeline.where("changed")
-        rebuilt = versions.replace_history(products, timeline, warehouse.key_floor())
-        _, dates = side_by_side(
-            warehouse.spark,
-            lambda: warehouse.replace(DIM_PRODUCT, rebuilt),
-            lambda: distinct_dates(changed),
-        )
-        keys = warehouse.read(DIM_PRODUCT).select(*versions.VERSION, "product_key")
-        _upsert_facts(warehouse, _stamped(changed.join(keys, versions.VERSION)), dates)
+    facts, products, categories = warehouse.star()
+    timeline = materialize(versions.revised_timeline(sightings, facts, products, categories))
+    rebuilt = versions.replace_history(products, timeline, warehouse.key_floor())
+    warehouse.replace(DIM_PRODUCT, rebuilt)
+    return timeline.where("changed").select(*versions.FACT_ENTRY)
+
+
+def write_facts(warehouse: Warehouse, entries: DataFrame) -> None:
+    """Upsert facts that name their version by ``valid_from``. Other dates are not written."""
+    keys = warehouse.read(DIM_PRODUCT).select(*versions.VERSION, "product_key")
+    facts = _stamped(entries.join(keys, versions.VERSION))
+    _upsert_facts(warehouse, facts, distinct_dates(entries))
 
 
 def merge_product_history(warehouse: Warehouse, batch: Batch) -> LoadCounts:
@@ -135,7 +126,7 @@ def merge_product_history(warehouse: Warehouse, batch: Batch) -> LoadCounts:
             lambda: warehouse.quarantine("backdated", placed.where(is_backdated).drop("latest")),
             lambda: add_categories(warehouse, timely),
         )
-        _extend_products(warehouse, timely)
+        _extend_products(warehouse, with_category_key(timely, warehouse.read(DIM_CATEGORY)))
     return counts
 
 
@@ -157,6 +148,17 @@ def restate_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return winners
 
 
+def add_dimensions(warehouse: Warehouse, items: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Add unseen dates and categories, and return the items with their ``category_key``."""
+    with warehouse.transaction():
+        side_by_side(
+            warehouse.spark,
+            lambda: add_dates(warehouse, dates),
+            lambda: add_categories(warehouse, items),
+        )
+    return with_category_key(items, warehouse.read(DIM_CATEGORY))
+
+
 def add_dates(warehouse: Warehouse, dates: Collection[date]) -> None:
     """Give each of the dates a calendar row, unless it has one."""
     with warehouse.transaction():
@@ -189,10 +191,9 @@ def _admit(warehouse: Warehouse, items: DataFrame, batch: Batch) -> tuple[LoadCo
     return counts, winners
 
 
-def _extend_products(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
-    """Close and open versions, and return the winners as compared with the current ones."""
+def _extend_products(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
+    """Close and open versions, and return the sightings as compared with the current ones."""
     products = warehouse.read(DIM_PRODUCT)
-    sightings = with_category_key(winners, warehouse.read(DIM_CATEGORY))
     compared = materialize(versions.compare_with_current(sightings, products))
     if not compared.where("opens").isEmpty():
         extended = versions.extend_history(products, compared, warehouse.key_floor())

@@ -7,7 +7,7 @@ from shelfmart.functions.money import discount_depth
 from shelfmart.operators.detail import SKU_DAILY_METRICS, sku_daily_metrics
 from shelfmart.operators.peers import with_peer_metrics
 from shelfmart.operators.rows import distinct_dates, upsert
-from shelfmart.operators.series import MONTH_SPAN, by_sku, with_series_metrics
+from shelfmart.operators.series import MONTH_SPAN, so_far, with_series_metrics
 from shelfmart.operators.star import star_join
 from shelfmart.plans.loading import restate_facts
 from shelfmart.plans.warehouse import Warehouse
@@ -50,7 +50,7 @@ def refresh_metrics(warehouse: Warehouse, restated: DataFrame) -> None:
     """
     with scratch_scope(), warehouse.transaction():
         facts, products, categories = warehouse.star()
-        last_restated = F.expr("max(if(restated, fact_no, NULL))").over(by_sku())
+        last_restated = F.expr("max(if(restated, fact_no, NULL))").over(so_far())
         marks = restated.select(*SKU_DAY, F.lit(True).alias("restated"))
         revised = materialize(
             with_series_metrics(facts.join(marks, "sku", "left_semi").join(marks, SKU_DAY, "left"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.operators import detail, overview, peers, runs, series, shortlist
-from shelfmart.plans.parallel import side_by_side
+from shelfmart.parallel import side_by_side
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import RUN_LOG, WAREHOUSE_TABLES
 from shelfmart.sources.csv_files import read_csv, write_csv

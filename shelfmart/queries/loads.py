@@ -119,7 +119,7 @@ def backfill_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         _named_versions(warehouse)
-        .join(accepted_items(observations), "sku", "left_semi")
+        .join(accepted_items(observations).select("sku").distinct(), "sku", "left_semi")
         .join(usage, ["sku", "product_key"])
         .select(
             *versions.VERSION,

@@ -11,12 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.functions.dates import UTC_JSON_OPTIONS
+from shelfmart.functions.dates import ISO_UTC_OPTIONS
 from shelfmart.schemas import Table
 from shelfmart.sources import files
 from shelfmart.sources.quarantine import quarantine
 from shelfmart.sources.scratch import materialize
-from shelfmart.sources.tables import empty_table
+from shelfmart.sources.tables import empty_table, spread_small_input
 
 PAGE_FIELDS = ["url", "status_code", "fetched_at", "html"]
 
@@ -24,6 +24,7 @@ PAGE_FIELDS = ["url", "status_code", "fetched_at", "html"]
 _LINE_SCHEMA = "struct<url: variant, status_code: int, fetched_at: variant, html: variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _ENTRY_LABEL = "(?:collection_date|file_name)="
 _RAW_LINES = Table("raw_lines", {"file_name": "string", "line": "string"})
 
@@ -31,9 +32,9 @@ _RAW_LINES = Table("raw_lines", {"file_name": "string", "line": "string"})
 def append_pages(pages: DataFrame, root: str) -> None:
     """Add pages to the archive as new files under their collection dates."""
     (
-        pages.select("collection_date", *PAGE_FIELDS)
+        spread_small_input(pages.select("collection_date", *PAGE_FIELDS))
         .write.partitionBy("collection_date")
-        .options(compression="gzip", **UTC_JSON_OPTIONS)
+        .options(compression="gzip", **ISO_UTC_OPTIONS)
         .json(root, mode="append")
     )
 
@@ -101,12 +102,14 @@ def _read_lines(spark: SparkSession, root: str, day: date | None) -> DataFrame:
 def _parse_lines(lines: DataFrame) -> DataFrame:
     # Reading the line as the content of an array exposes any text after the object. Unpacking it
     # with a generator keeps the optimiser from parsing the line again for each field.
-    content = F.regexp_extract("line", r"(?sU)\A\s*(\{.*\})\s*\z", 1)
-    objects = F.from_json(F.format_string("[%s]", content), f"array<{_LINE_SCHEMA}>", _STRICT_JSON)
+    wrapped = F.expr("concat('[', content, ']')")
+    objects = F.from_json(wrapped, f"array<{_LINE_SCHEMA}>", _STRICT_JSON)
+    is_one_object = F.expr("size(objects) = 1 AND endswith(content, '}')")
     parsed = (
-        lines.where(F.col("line").rlike(r"(?U)\S"))
+        lines.withColumn("content", F.btrim("line", F.lit(_WHITE_SPACE)))
+        .where("content != ''")
         .withColumn("objects", F.explode(F.array(objects)))
-        .withColumn("page", F.expr("if(size(objects) = 1, get(objects, 0), NULL)"))
+        .withColumn("page", F.when(is_one_object, F.get("objects", 0)))
     )
     date_prefix = F.regexp_extract("file_name", r"\A\d{4}-\d\d-\d\d", 0)
     return parsed.select(

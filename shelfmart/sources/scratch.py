@@ -38,7 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This cuts the lineage like a checkpoint, but computes the rows only once and leaves the
-    optimiser with their true size and with columns that it can prune.
+    optimiser with their true size and with columns that it can prune. It also lets adaptive
+    execution split a hot key in a join with these rows, which it cannot do while they come
+    straight out of an aggregate on that key.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")

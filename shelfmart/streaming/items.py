@@ -2,22 +2,25 @@
 
 from abc import abstractmethod
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import on_dates
 from shelfmart.functions.money import percent_change
+from shelfmart.operators.dimensions import with_category_key
 from shelfmart.operators.items import LOADED_FIELDS, accepted_items, rejected_items, winning_items
 from shelfmart.operators.overview import category_daily_stats, with_overview_figures
 from shelfmart.operators.rows import distinct_dates, latest_by, upsert
 from shelfmart.operators.series import previous
 from shelfmart.operators.shortlist import PREMIUM_THRESHOLD, SHORTLIST_TYPES, shortlist_of_items
 from shelfmart.operators.star import described_facts
-from shelfmart.plans.loading import add_dates, rewrite_history
-from shelfmart.plans.parallel import side_by_side
+from shelfmart.operators.versions import confirming_sightings
+from shelfmart.parallel import side_by_side
+from shelfmart.plans.loading import add_dimensions, rebuild_versions, write_facts
 from shelfmart.plans.warehouse import Warehouse
-from shelfmart.schemas import OBSERVATIONS, SKU_DAY, Table
+from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT, OBSERVATIONS, SKU_DAY, Table
 from shelfmart.sources.scratch import materialize
 from shelfmart.streaming.job import StreamJob
 
@@ -66,62 +69,86 @@ PRICE_ALERTS = Table(
 SHORTLIST = Table("repricing_shortlist", SHORTLIST_TYPES)
 
 
+class Arrival(NamedTuple):
+    """A batch's new winners, the dates that it touched, and the log with these winners in it."""
+
+    fresh: DataFrame
+    dates: list[date]
+    log: DataFrame
+
+    def log_of_dates(self) -> DataFrame:
+        return self.log.where(on_dates("collection_date", self.dates))
+
+    def winners_of(self, skus: DataFrame) -> DataFrame:
+        """The present winners of some SKUs, on all dates."""
+        return latest_by(self.log.join(skus, "sku", "left_semi"), SKU_DAY, "ingest_seq")
+
+
 class WinnerJob(StreamJob):
     """Quarantines incomplete items and passes on only those that change a SKU-day's winner."""
 
     inputs = (OBSERVATIONS,)
 
     @abstractmethod
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
-        """React to new winners, which lie on ``dates`` and are already in the log."""
-
-    def apply(self, batch: DataFrame) -> None:
-        side_by_side(
-            self.spark,
-            lambda: self.store.quarantine(OBSERVATIONS.name, rejected_items(batch)),
-            lambda: self._take_winners(batch),
-        )
+    def update(self, arrival: Arrival) -> None:
+        """Bring the job's own tables up to date."""
 
     def relevant_dates(self, dates: list[date]) -> list[date]:
         """Those of a batch's dates, oldest first, that can affect the result."""
         return dates
 
-    def winners_of_skus(self, fresh: DataFrame) -> DataFrame:
-        """The present winners, on all dates, of the SKUs in ``fresh``."""
-        logged = self.store.read(WINNER_LOG).join(fresh, "sku", "left_semi")
-        return latest_by(logged, SKU_DAY, "ingest_seq")
+    def apply(self, batch: DataFrame) -> None:
+        _, arrival = side_by_side(
+            self.spark,
+            lambda: self.store.quarantine(OBSERVATIONS.name, rejected_items(batch)),
+            lambda: self._find_winners(batch),
+        )
+        if arrival:
+            side_by_side(
+                self.spark,
+                lambda: self.store.append(WINNER_LOG, arrival.fresh),
+                lambda: self.update(arrival),
+            )
 
-    def _take_winners(self, batch: DataFrame) -> None:
+    def _find_winners(self, batch: DataFrame) -> Arrival | None:
         if not (dates := self.relevant_dates(distinct_dates(accepted_items(batch)))):
-            return
-        batch = batch.where(on_dates("collection_date", dates))
-        rivals = self.store.read(WINNER_LOG, dates).selectExpr(
+            return None
+        touched = on_dates("collection_date", dates)
+        log = self.store.read(WINNER_LOG)
+        rivals = log.where(touched).selectExpr(
             *SKU_DAY,
             "ingest_seq AS displaced_seq",
             "category AS displaced_category",
             "current_price AS displaced_price",
         )
-        holders = latest_by(rivals.join(batch, SKU_DAY, "left_semi"), SKU_DAY, "displaced_seq")
+        contested = rivals.join(batch.select(*SKU_DAY).distinct(), SKU_DAY, "left_semi")
         fresh = materialize(
-            winning_items(batch)
-            .join(holders, SKU_DAY, "left")
+            winning_items(batch.where(touched))
+            .join(latest_by(contested, SKU_DAY, "displaced_seq"), SKU_DAY, "left")
             .where("displaced_seq IS NULL OR displaced_seq < ingest_seq")
+            .drop("displaced_seq")
         )
-        self.store.append(WINNER_LOG, fresh)
-        self.update(fresh, dates)
+        return Arrival(fresh, dates, log.unionByName(fresh))
 
 
 class WarehouseIngest(WinnerJob):
-    """Loads items into the star schema, rebuilding history where late ones split or join it."""
+    """Loads items into the star schema of a warehouse that this job alone writes.
+
+    Most items only confirm a stored version and become facts at once. History is rebuilt just
+    for the SKUs with an item that opens, splits or joins versions.
+    """
 
     store_type = Warehouse
 
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
-        side_by_side(
-            self.spark,
-            lambda: add_dates(self.store, dates),
-            lambda: rewrite_history(self.store, materialize(self.winners_of_skus(fresh))),
-        )
+    def update(self, arrival: Arrival) -> None:
+        sightings = add_dimensions(self.store, arrival.fresh, arrival.dates)
+        entries = confirming_sightings(sightings, self.store.read(DIM_PRODUCT))
+        disturbed = materialize(sightings.join(entries, SKU_DAY, "left_anti").select("sku"))
+        if not disturbed.isEmpty():
+            history = with_category_key(arrival.winners_of(disturbed), self.store.read(DIM_CATEGORY))
+            revised = rebuild_versions(self.store, materialize(history))
+            entries = entries.join(disturbed, "sku", "left_anti").unionByName(revised)
+        write_facts(self.store, entries)
 
     def result(self) -> DataFrame:
         return described_facts(*self.store.star())
@@ -130,10 +157,10 @@ class WarehouseIngest(WinnerJob):
 class CategoryOverview(WinnerJob):
     """Size, price level, spread and index per category text and date."""
 
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
+    def update(self, arrival: Arrival) -> None:
         # A log row adds its own price and withdraws the one it displaced. Counting prices that
         # way finds the present ones without sorting the log by SKU.
-        entries = self.store.read(WINNER_LOG, dates).selectExpr(
+        entries = arrival.log_of_dates().selectExpr(
             "collection_date",
             """stack(2, category, current_price, 1, displaced_category, displaced_price, -1)
                AS (category_name, current_price, sign)""",
@@ -144,7 +171,7 @@ class CategoryOverview(WinnerJob):
             .where("skus > 0")
         )
         revised = category_daily_stats(prices, "category_name", F.col("skus"))
-        kept = self.store.read(DAILY_STATS).where(~on_dates("collection_date", dates))
+        kept = self.store.read(DAILY_STATS).where(~on_dates("collection_date", arrival.dates))
         stats = revised.unionByName(kept.select(*revised.columns))
         self.store.replace(DAILY_STATS, with_overview_figures(stats, "category_name"))
 
@@ -159,11 +186,11 @@ class PriceMoves(WinnerJob):
         super().__init__(spark, root)
         self.min_change_pct = min_change_pct
 
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
+    def update(self, arrival: Arrival) -> None:
         # A new winner changes its own move and that of the next winner of its SKU.
-        marks = fresh.select(*SKU_DAY, F.lit(True).alias("is_fresh"))
+        marks = arrival.fresh.select(*SKU_DAY, F.lit(True).alias("is_fresh"))
         moves = materialize(
-            self.winners_of_skus(fresh)
+            arrival.winners_of(marks)
             .join(marks, SKU_DAY, "left")
             .withColumns(
                 {
@@ -196,8 +223,8 @@ class LiveShortlist(WinnerJob):
         latest = max(self.store.written_dates(WINNER_LOG), default=date.min)
         return [day for day in dates[-1:] if day >= latest]
 
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
-        winners = latest_by(self.store.read(WINNER_LOG, dates), SKU_DAY, "ingest_seq")
+    def update(self, arrival: Arrival) -> None:
+        winners = latest_by(arrival.log_of_dates(), SKU_DAY, "ingest_seq")
         self.store.replace(SHORTLIST, shortlist_of_items(materialize(winners), self.threshold))
 
     def result(self) -> DataFrame:

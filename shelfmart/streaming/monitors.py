@@ -9,7 +9,7 @@ from shelfmart.functions.money import both_prices_plausible
 from shelfmart.operators.items import with_rejection_reason
 from shelfmart.operators.rows import distinct_dates
 from shelfmart.operators.star import flag_missing
-from shelfmart.plans.parallel import side_by_side
+from shelfmart.parallel import side_by_side
 from shelfmart.schemas import OBSERVATIONS, PAGE_ARCHIVE, Table
 from shelfmart.sources.scratch import materialize
 from shelfmart.streaming.job import StreamJob

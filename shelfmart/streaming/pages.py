@@ -7,7 +7,7 @@ from shelfmart.functions import urls
 from shelfmart.operators.crawl import usable_prices
 from shelfmart.operators.extraction import with_product_fields
 from shelfmart.operators.rows import distinct_dates, latest_by
-from shelfmart.plans.parallel import side_by_side
+from shelfmart.parallel import side_by_side
 from shelfmart.schemas import PAGE_ARCHIVE, PRICE_FEED, SKU_DAY, URL_DAY, Table
 from shelfmart.sources.scratch import materialize
 from shelfmart.streaming.job import StreamJob

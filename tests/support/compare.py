@@ -29,7 +29,7 @@ def connect(folder):
 
 def run_sql(folder, statement):
     with connect(folder) as database:
-        return database.execute(statement).to_arrow_table().to_pylist()
+        return database.sql(statement).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(frame, expected, tolerance=1e-9):
