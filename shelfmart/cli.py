@@ -72,13 +72,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def restate(spark: SparkSession, args: Namespace) -> None:
-    """Merge staged fact rows, and refresh the stored metrics table if there is one."""
+    """Merge staged fact rows into the stored facts."""
     staged = read_table(spark, args.input, FACT_STAGING)
-    metrics_table.restate_and_refresh(Warehouse.open(spark, args.warehouse), staged)
+    loading.restate_facts(Warehouse.open(spark, args.warehouse), staged)
 
 
 def store_metrics(spark: SparkSession, args: Namespace) -> None:
-    """Compute the wide metrics table and store it in the warehouse."""
+    """Store the wide metrics table in the warehouse, where every later load refreshes it."""
     metrics_table.build_metrics(Warehouse.open(spark, args.warehouse))
 
 
@@ -129,10 +129,16 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if create is monitors.QualityMonitor:
         if not args.warehouse:
             raise SystemExit("the quality monitor needs --warehouse for the known categories")
-        create = partial(create, categories=Warehouse.open(spark, args.warehouse).read(DIM_CATEGORY))
+        known = Warehouse.open(spark, args.warehouse).read(DIM_CATEGORY)
+        create = partial(create, categories=known)
     create(spark, args.output).start(args.input, args.interval, args.max_files).awaitTermination()
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of superseded or abandoned writes. Run it while no load is under way."""
+    print(*Warehouse.open(spark, args.warehouse).unused_folders(), sep="\n")
+
+
 _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "job": {"choices": list(STREAM_JOBS)},
@@ -165,6 +171,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, str]] = {
     collect: ("--input --output", "--date --archive --strict"),
     fetch_list: ("--input --output", "--date --archive --strict"),
     stream: ("job --input --output", "--warehouse --interval --max-files"),
+    unused: ("--warehouse", ""),
 }
 
 

@@ -49,6 +49,7 @@ def price_forecast(facts: DataFrame, cutoff: date | None = None) -> DataFrame:
 
     week = F.sequence(F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), HORIZON_DAYS))
     forecast = F.col("current_price") * F.exp(_expected_change(_fit(states)))
+    plausible = F.least(F.greatest(forecast, F.lit(MIN_PRICE)), F.lit(MAX_PRICE))
     actual = usable.selectExpr("sku", "collection_date AS forecast_date", "current_price AS actual")
     return (
         states.where("is_last")
@@ -59,7 +60,7 @@ def price_forecast(facts: DataFrame, cutoff: date | None = None) -> DataFrame:
             "forecast_date",
             F.col("current_price").alias("last_price"),
             F.col("actual").alias("actual_price"),
-            F.least(F.greatest(forecast, F.lit(MIN_PRICE)), F.lit(MAX_PRICE)).alias("forecast_price"),
+            plausible.alias("forecast_price"),
         )
     )
 

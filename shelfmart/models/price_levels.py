@@ -50,7 +50,10 @@ def mix_adjusted_index(facts: DataFrame, categories: DataFrame) -> DataFrame:
         .applyInPandas(_solve, _LEVELS)
     )
     return with_category_name(levels, categories).selectExpr(
-        "category_name", "date_from_unix_date(day) AS collection_date", "sku_count", "adjusted_index"
+        "category_name",
+        "date_from_unix_date(day) AS collection_date",
+        "sku_count",
+        "adjusted_index",
     )
 
 

@@ -68,7 +68,7 @@ def mean_reversion(facts: DataFrame, categories: DataFrame, min_pairs: int = 30)
             F.covar_pop("gap_before", "gap").alias("covariance"),
         )
         .where(F.col("pairs") >= min_pairs)
-        .withColumn("fit", F.when(F.col("variance") >= MIN_VARIANCE, F.expr("covariance / variance")))
+        .withColumn("fit", F.expr(f"if(variance < {MIN_VARIANCE}, NULL, covariance / variance)"))
     )
     half_life = "CASE WHEN slope > 0 AND slope < 1 THEN ln(0.5D) / ln(slope) END"
     return (

@@ -27,16 +27,15 @@ def category_from_title(products: DataFrame, categories: DataFrame) -> DataFrame
 
     The role is ``unknown`` for products filed under Unknown, else ``test`` or ``train``.
     """
-    latest = latest_by(products.select("sku", "valid_from", "title", "category_key"), ["sku"], "valid_from")
+    versions = products.select("sku", "valid_from", "title", "category_key")
+    latest = with_category_name(latest_by(versions, ["sku"], "valid_from"), categories)
     role = (
         F.when(F.col("category_name") == UNKNOWN_CATEGORY, "unknown")
         .when(F.substring("sku", -1, 1).isin(TEST_ENDINGS), "test")
         .otherwise("train")
     )
-    titles = materialize(
-        with_category_name(latest, categories).select("sku", "title", "category_name", role.alias("role"))
-    )
-    model = train(titles.where("role = 'train'"))
+    titles = materialize(latest.select("sku", "title", "category_name", role.alias("role")))
+    model = materialize(train(titles.where("role = 'train'")))
     return titles.join(predict(model, titles), "sku", "left")
 
 
@@ -55,11 +54,11 @@ def train(examples: DataFrame) -> DataFrame:
     overall = counts.groupBy("word").agg(F.sum("uses").alias("all_uses"))
     all_words = sizes.select(F.sum("category_words")).scalar()
     lift = F.expr("uses / category_words / all_uses") * all_words
-    odds = CATEGORY_WORD_SHARE / (1 - CATEGORY_WORD_SHARE)
+    weight = _fixed_point(F.log1p(lift * CATEGORY_WORD_SHARE / (1 - CATEGORY_WORD_SHARE)))
     weights = (
         counts.join(overall, "word")
         .join(sizes, "category_name")
-        .select("word", "category_name", "prior", _fixed_point(F.log1p(lift * odds)).alias("weight"))
+        .select("word", "category_name", "prior", weight.alias("weight"))
     )
     commonest = sizes.orderBy(F.desc("prior"), "category_name").limit(1)
     return weights.union(commonest.select(F.lit(_ANY_TITLE), "category_name", "prior", F.lit(0)))

@@ -153,7 +153,7 @@ def corrections(items: DataFrame, facts: DataFrame, tolerance: float = 0.005) ->
     """The items that have no stored fact (``insert``) or differ from it (``update``)."""
     stored = facts.selectExpr(*SKU_DAY, *(f"{c} AS old_{c}" for c in CORRECTED_COLUMNS))
     # The small allowance keeps a difference of exactly the tolerance from falling short of it.
-    gap = F.expr("greatest(abs(list_price - old_list_price), abs(current_price - old_current_price))")
+    gap = F.greatest(*(F.expr(f"abs({p} - old_{p})") for p in ("list_price", "current_price")))
     differs = (gap >= tolerance - 1e-9) | F.expr("NOT available_count <=> old_available_count")
     action = F.when(F.isnull("old_list_price"), "insert").when(differs, "update")
     return items.join(stored, SKU_DAY, "left").withColumn("action", action).dropna(subset="action")

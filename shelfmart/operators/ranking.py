@@ -46,7 +46,9 @@ def with_order_statistics(
         result = result.join(ladder, key)
     for name, column in medians.items():
         middle = _ladder_quantiles(rows, group, column, {name: 0.5}).drop("group_size")
-        result = result.join(F.broadcast(middle) if groups <= MAX_BROADCAST_GROUPS else middle, group)
+        if groups <= MAX_BROADCAST_GROUPS:
+            middle = F.broadcast(middle)
+        result = result.join(middle, group)
     return result
 
 

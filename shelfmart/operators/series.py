@@ -134,9 +134,9 @@ def collection_gaps(facts: DataFrame) -> DataFrame:
 
 def calendar_price_metrics(facts: DataFrame) -> DataFrame:
     """Each SKU's price carried forward to every calendar day, with true weekly figures."""
-    days_in_force = F.coalesce(F.datediff(following("collection_date"), "collection_date"), F.lit(1))
+    days_to_next = F.datediff(following("collection_date"), "collection_date")
     filled = (
-        facts.withColumn("days_in_force", days_in_force)
+        facts.withColumn("days_in_force", F.coalesce(days_to_next, F.lit(1)))
         .withColumn("price_age_days", F.expr("explode(sequence(0, days_in_force - 1))"))
         .selectExpr(
             "sku",

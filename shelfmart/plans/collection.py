@@ -61,7 +61,7 @@ class Crawl:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, pages: DataFrame | None = None) -> Self:
-        """The crawl in a folder of tables. Pages may come from elsewhere; the feed may be absent."""
+        """The crawl in a folder of tables, or with other pages. The feed may be absent."""
         has_feed = files.exists(spark, table_path(folder, PRICE_FEED))
         return cls(
             read_table(spark, folder, CRAWL_STARTS),

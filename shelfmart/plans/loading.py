@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators import versions
 from shelfmart.operators.constraints import check_staged_facts, integrity_report
+from shelfmart.operators.detail import SKU_DAILY_METRICS
 from shelfmart.operators.dimensions import calendar_rows, unseen_categories, with_category_key
 from shelfmart.operators.items import (
     INGEST_ORDER,
@@ -23,6 +24,7 @@ from shelfmart.operators.items import (
 )
 from shelfmart.operators.rows import distinct_dates, latest_by, upsert
 from shelfmart.parallel import side_by_side
+from shelfmart.plans.metrics_table import refresh_metrics, refresh_titles
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import DIM_CATEGORY, DIM_DATE, DIM_PRODUCT, FACT_PRICE_DAILY, SKU_DAY
 from shelfmart.sources.scratch import materialize, scratch_scope
@@ -58,7 +60,8 @@ def load_day(warehouse: Warehouse, batch: Batch, run_date: date) -> LoadCounts:
     """Load items as the facts of ``run_date``, whatever date they carry themselves.
 
     An item whose title or category differs from its SKU's current version closes that version
-    and opens another. Stored facts that the batch does not mention survive.
+    and opens another, so a date older than the stored versions belongs in ``load_history``.
+    Stored facts that the batch does not mention survive.
     """
     items = batch.items.withColumn("collection_date", F.lit(run_date))
     with scratch_scope(), warehouse.transaction():
@@ -98,7 +101,7 @@ def rebuild_versions(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     facts, products, categories = warehouse.star()
     timeline = materialize(versions.revised_timeline(sightings, facts, products, categories))
     rebuilt = versions.replace_history(products, timeline, warehouse.key_floor())
-    warehouse.replace(DIM_PRODUCT, rebuilt)
+    _replace_products(warehouse, rebuilt)
     return timeline.where("changed").select(*versions.FACT_ENTRY)
 
 
@@ -197,15 +200,25 @@ def _extend_products(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     compared = materialize(versions.compare_with_current(sightings, products))
     if not compared.where("opens").isEmpty():
         extended = versions.extend_history(products, compared, warehouse.key_floor())
-        warehouse.replace(DIM_PRODUCT, extended)
+        _replace_products(warehouse, extended)
     return compared
 
 
+def _replace_products(warehouse: Warehouse, products: DataFrame) -> None:
+    before = warehouse.read(DIM_PRODUCT)
+    warehouse.replace(DIM_PRODUCT, products)
+    if warehouse.has(SKU_DAILY_METRICS):
+        refresh_titles(warehouse, before)
+
+
 def _stamped(facts: DataFrame) -> DataFrame:
     return facts.withColumn("loaded_at", F.lit(datetime.now(UTC)))
 
 
 def _upsert_facts(warehouse: Warehouse, facts: DataFrame, dates: Collection[date]) -> None:
-    if dates:
-        stored = warehouse.read(FACT_PRICE_DAILY, dates)
-        warehouse.replace(FACT_PRICE_DAILY, upsert(stored, facts, SKU_DAY))
+    if not dates:
+        return
+    stored = warehouse.read(FACT_PRICE_DAILY, dates)
+    warehouse.replace(FACT_PRICE_DAILY, upsert(stored, facts, SKU_DAY))
+    if warehouse.has(SKU_DAILY_METRICS):
+        refresh_metrics(warehouse, facts)

@@ -9,7 +9,6 @@ from shelfmart.operators.peers import with_peer_metrics
 from shelfmart.operators.rows import distinct_dates, upsert
 from shelfmart.operators.series import MONTH_SPAN, so_far, with_series_metrics
 from shelfmart.operators.star import star_join
-from shelfmart.plans.loading import restate_facts
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import FACT_PRICE_DAILY, SKU_DAY
 from shelfmart.sources.scratch import materialize, scratch_scope
@@ -27,20 +26,12 @@ _SERIES_COLUMNS = [
 
 
 def build_metrics(warehouse: Warehouse) -> None:
-    """Compute the whole metrics table and store it in the warehouse, by date."""
+    """Store the whole metrics table in the warehouse. From then on every load refreshes it."""
     with warehouse.transaction():
         stale = warehouse.written_dates(SKU_DAILY_METRICS)
         warehouse.replace(SKU_DAILY_METRICS, sku_daily_metrics(*warehouse.star()), stale)
 
 
-def restate_and_refresh(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Merge staged facts and publish them together with any stored metrics that they change."""
-    with scratch_scope(), warehouse.transaction():
-        restated = restate_facts(warehouse, staged)
-        if warehouse.has(SKU_DAILY_METRICS):
-            refresh_metrics(warehouse, restated)
-
-
 def refresh_metrics(warehouse: Warehouse, restated: DataFrame) -> None:
     """Update the metrics after the facts with these distinct SKUs and dates were written.
 
@@ -66,3 +57,12 @@ def refresh_metrics(warehouse: Warehouse, restated: DataFrame) -> None:
         )
         rows = star_join(measured, products, categories)
         warehouse.replace(SKU_DAILY_METRICS, rows.withColumn("discount_depth", discount_depth()))
+
+
+def refresh_titles(warehouse: Warehouse, earlier_products: DataFrame) -> None:
+    """Update the metrics of the facts whose version kept its key but was given another title."""
+    facts, products, _ = warehouse.star()
+    earlier = earlier_products.selectExpr("product_key", "title AS earlier_title")
+    retitled = products.join(earlier, "product_key").where("title != earlier_title")
+    if not retitled.isEmpty():
+        refresh_metrics(warehouse, facts.join(retitled, "product_key", "left_semi"))

@@ -21,7 +21,9 @@ VIEWS: dict[str, Callable[[Star, DataFrame], DataFrame]] = {
     "v_discount_depth": lambda star, log: peers.discount_depth(star.facts, star.categories),
     "v_price_volatility": lambda star, log: series.price_volatility(star.facts),
     "v_sku_daily_metrics": lambda star, log: detail.sku_daily_metrics(*star),
-    "v_category_overview": lambda star, log: overview.category_overview(star.facts, star.categories),
+    "v_category_overview": lambda star, log: overview.category_overview(
+        star.facts, star.categories
+    ),
     "v_repricing_shortlist": lambda star, log: shortlist.repricing_shortlist(*star),
     "v_run_log_status": lambda star, log: runs.run_log_status(log),
 }

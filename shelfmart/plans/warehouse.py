@@ -24,7 +24,7 @@ class Warehouse(TableStore):
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
-        """Open a warehouse that must exist, so that a mistyped path is not taken for an empty one."""
+        """Open a warehouse that must exist, so that a mistyped path is not read as empty."""
         warehouse = cls(spark, root)
         if not warehouse.version:
             raise FileNotFoundError(f"there is no warehouse in {root}")

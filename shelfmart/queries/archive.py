@@ -109,7 +109,8 @@ def collect_from_archive(
 
 def replay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts that a replay of the archive would add or change."""
-    found = write_corrections(Crawl.read(spark, data_dir), read_facts(spark, data_dir), _output(spark))
+    source, facts = Crawl.read(spark, data_dir), read_facts(spark, data_dir)
+    found = write_corrections(source, facts, _output(spark))
     compared = crawl.CORRECTED_COLUMNS
     return found.select(*SKU_DAY, "action", *compared, *(f"old_{column}" for column in compared))
 

@@ -49,8 +49,8 @@ def _after_runs(condition: str) -> str:
             FROM batches LEFT JOIN days ON collection_date = run_date)),
     logged AS (
         SELECT run_date,
-               (SELECT coalesce(max(run_id), 0) FROM run_log) + row_number() OVER (ORDER BY run_date)
-                   AS run_id,
+               (SELECT coalesce(max(run_id), 0) FROM run_log)
+                   + row_number() OVER (ORDER BY run_date) AS run_id,
                CASE len(failed) WHEN 0 THEN 'success' ELSE 'failed' END AS status,
                rows_in, rows_loaded, rows_in - rows_loaded AS rows_rejected,
                CAST(6 - len(failed) AS INT) AS checks_passed,
@@ -59,7 +59,7 @@ def _after_runs(condition: str) -> str:
         FROM judged)"""
 
 
-_AFTER_LATEST_DATE = _after_runs("collection_date = (SELECT max(collection_date) FROM observations)")
+_AFTER_LATEST_DATE = _after_runs(f"collection_date = {sql.LATEST_OBSERVED}")
 
 DAILY_RUN_FROM_OBSERVATIONS = f"""{_AFTER_LATEST_DATE},
     latest AS (FROM facts WHERE collection_date = (SELECT max(collection_date) FROM facts))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.functions.dates import on_dates
 from shelfmart.operators import versions
 from shelfmart.operators.detail import SKU_DAILY_METRICS
 from shelfmart.operators.items import accepted_items
@@ -72,16 +73,18 @@ def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch_copy(spark, data_dir)
     before = warehouse.read(FACT_PRICE_DAILY)
     written = loading.restate_facts(warehouse, read_table(spark, data_dir, FACT_STAGING))
-    replaced = before.join(written, SKU_DAY, "left_semi").selectExpr(*SKU_DAY, "'replaced' AS action")
-    actions = written.select(*SKU_DAY).join(replaced, SKU_DAY, "left").fillna({"action": "inserted"})
-    return warehouse.read(FACT_PRICE_DAILY).join(actions, SKU_DAY, "left").fillna({"action": "kept"})
+    stored = before.selectExpr(*SKU_DAY, "'replaced' AS action")
+    stored = stored.where(on_dates("collection_date", warehouse.written_dates(FACT_PRICE_DAILY)))
+    actions = written.select(*SKU_DAY).join(stored, SKU_DAY, "left").fillna({"action": "inserted"})
+    merged = warehouse.read(FACT_PRICE_DAILY)
+    return merged.join(actions, SKU_DAY, "left").fillna({"action": "kept"})
 
 
 def incremental_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored metrics table, built first and then refreshed for the staged facts."""
     warehouse = Warehouse.scratch_copy(spark, data_dir)
     metrics_table.build_metrics(warehouse)
-    metrics_table.restate_and_refresh(warehouse, read_table(spark, data_dir, FACT_STAGING))
+    loading.restate_facts(warehouse, read_table(spark, data_dir, FACT_STAGING))
     return warehouse.read(SKU_DAILY_METRICS)
 
 

@@ -2,8 +2,6 @@
 
 from shelfmart.queries import sql_parts as sql
 
-_LATEST_OBSERVED = "(SELECT max(collection_date) FROM observations)"
-
 
 def _in_versions(entries: str) -> str:
     """The entries with a ``version_no`` that goes up at each change of title or category."""
@@ -41,7 +39,8 @@ VERSIONS_AFTER_MERGE = f"""
         FROM opened JOIN current_versions USING (sku) GROUP BY product_key)
     SELECT sku, valid_from, coalesce(closed_on, valid_to) AS valid_to,
            is_current AND closed_on IS NULL AS is_current, title, category_name, rating, source_url
-    FROM dim_product LEFT JOIN closed USING (product_key) LEFT JOIN dim_category USING (category_key)
+    FROM dim_product LEFT JOIN closed USING (product_key)
+    LEFT JOIN dim_category USING (category_key)
     UNION ALL
     SELECT sku, collection_date, lead(collection_date) OVER series,
            lead(collection_date) OVER series IS NULL, title, category, rating, source_url
@@ -76,7 +75,7 @@ UPSERT_FACTS = """
 INCREMENTAL_METRICS_REFRESH = sql.wide_metrics(f"({UPSERT_FACTS})")
 
 LOAD_DAY = f"""
-    WITH winners AS (SELECT * FROM ({sql.WINNERS}) WHERE collection_date = {_LATEST_OBSERVED})
+    WITH winners AS (SELECT * FROM ({sql.WINNERS}) WHERE collection_date = {sql.LATEST_OBSERVED})
     SELECT w.sku, collection_date, w.title, coalesce(valid_from, collection_date) AS valid_from,
            category AS category_name, list_price, current_price, currency, available_count
     FROM winners w
@@ -88,7 +87,7 @@ LOAD_DAY = f"""
     FROM fact_price_daily f
     LEFT JOIN dim_product p ON p.product_key = f.product_key
     LEFT JOIN dim_category c ON c.category_key = f.category_key
-    WHERE collection_date = {_LATEST_OBSERVED} AND f.sku NOT IN (SELECT sku FROM winners)"""
+    WHERE collection_date = {sql.LATEST_OBSERVED} AND f.sku NOT IN (SELECT sku FROM winners)"""
 
 BOOTSTRAP_WAREHOUSE = f"""
     WITH entries AS ({_in_versions(f"({sql.WINNERS})")}),

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmart.operators import assortment, detail, episodes, overview, peers, series, sketches, star
+from shelfmart.operators import (
+    assortment,
+    detail,
+    episodes,
+    overview,
+    peers,
+    series,
+    sketches,
+    star,
+)
 from shelfmart.schemas import DIM_DATE
 from shelfmart.sources.tables import read_categories, read_facts, read_star, read_table
 

@@ -30,7 +30,8 @@ MEAN_REVERSION_FIT = f"""
         SELECT category_name, count(*) AS pairs,
                CASE WHEN var_pop(x.gap) >= 1e-12 THEN round(regr_intercept(y.gap, x.gap), 6) END
                    AS intercept,
-               CASE WHEN var_pop(x.gap) >= 1e-12 THEN round(regr_slope(y.gap, x.gap), 6) END AS slope
+               CASE WHEN var_pop(x.gap) >= 1e-12 THEN round(regr_slope(y.gap, x.gap), 6) END
+                   AS slope
         FROM gaps x
         JOIN gaps y ON y.sku = x.sku AND y.category_key = x.category_key
                    AND y.collection_date = x.collection_date + 1

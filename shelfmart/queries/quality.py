@@ -69,7 +69,8 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product versions that backdated loads have damaged."""
-    return history.product_history_audit(read_facts(spark, data_dir), read_products(spark, data_dir))
+    facts = read_facts(spark, data_dir)
+    return history.product_history_audit(facts, read_products(spark, data_dir))
 
 
 def product_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ PRICE_SPIKES = f"""
 
 COLLECTION_GAPS = f"""
     SELECT sku, last_seen, next_seen, CAST(next_seen - last_seen - 1 AS INT) AS missing_days,
-           (SELECT CAST(count(*) AS INT) FROM (SELECT DISTINCT collection_date FROM fact_price_daily)
+           (SELECT CAST(count(*) AS INT)
+            FROM (SELECT DISTINCT collection_date FROM fact_price_daily)
             WHERE collection_date > last_seen AND collection_date < next_seen)
                AS missed_collections,
            price_before, price_after
@@ -132,7 +133,8 @@ PRODUCT_CHANGE_LOG = """
     WHERE now.title <> was.title OR now.category_key <> was.category_key"""
 
 RELISTED_PRODUCT_GROUPS = """
-    WITH RECURSIVE skus AS (SELECT sku, min(valid_from) AS first_listed FROM dim_product GROUP BY sku),
+    WITH RECURSIVE
+    skus AS (SELECT sku, min(valid_from) AS first_listed FROM dim_product GROUP BY sku),
     links AS (
         SELECT DISTINCT a.sku AS source, b.sku AS target
         FROM dim_product a JOIN dim_product b USING (source_url)
@@ -165,9 +167,11 @@ RUN_RELIABILITY_HISTORY = f"""
                count(*) FILTER (status = 'failed' AND checks_failed = 0) AS crashed_runs,
                last(status ORDER BY run_id) AS last_status,
                (SELECT gate
-                FROM (SELECT run_id, run_date, unnest(failed_check_names) AS gate FROM run_log) named
+                FROM (SELECT run_id, run_date, unnest(failed_check_names) AS gate
+                      FROM run_log) named
                 WHERE named.run_date = log.run_date AND gate IS NOT NULL
-                GROUP BY gate ORDER BY count(DISTINCT run_id) DESC, gate LIMIT 1) AS top_failed_gate,
+                GROUP BY gate
+                ORDER BY count(DISTINCT run_id) DESC, gate LIMIT 1) AS top_failed_gate,
                avg(duration_seconds) AS avg_duration_seconds,
                sum(successful_runs) OVER (ORDER BY run_date) AS successes_to_date,
                sum(runs) OVER (ORDER BY run_date) AS runs_to_date

@@ -106,6 +106,7 @@ def runs(facts: str, condition: str) -> str:
 
 
 SERIES = "WINDOW series AS (PARTITION BY sku ORDER BY collection_date)"
+LATEST_OBSERVED = "(SELECT max(collection_date) FROM observations)"
 DEPTH = fraction("list_price - current_price", "list_price")
 PLAUSIBLE = "(list_price BETWEEN 0.01 AND 500 AND current_price BETWEEN 0.01 AND 500)"
 

@@ -62,8 +62,9 @@ def read_pages(
     lines = _parse_lines(_read_lines(spark, root, day))
     if quarantine_folder:
         quarantine(lines.where("NOT is_good").select("file_name", "line"), quarantine_folder)
-    failure = "raise_error(concat('damaged line in archive file ', file_name))" if strict else "false"
-    return lines.where(f"if(is_good, true, {failure})").select("collection_date", *PAGE_FIELDS)
+    failure = "raise_error(concat('damaged line in archive file ', file_name))"
+    keep = f"if(is_good, true, {failure})" if strict else "is_good"
+    return lines.where(keep).select("collection_date", *PAGE_FIELDS)
 
 
 def with_page_seq(pages: DataFrame) -> DataFrame:

@@ -41,6 +41,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Put a file in another's place, so that a reader sees either the old or the new content."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    system, location = _locate(spark, target)
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(_locate(spark, source)[1], location, overwrite)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -69,7 +79,7 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 
 
 class TemporaryFolder:
-    """A uniquely named folder, made here and removed on ``discard`` or when Spark exits."""
+    """A uniquely named folder, made here and removed when its ``with`` block or Spark ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -77,7 +87,10 @@ class TemporaryFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
-    def discard(self) -> None:
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 

@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
     folder = TemporaryFolder(spark, shared_folder(spark), f"shelfmart-{purpose}")
     if (scope := _scope.get()) is not None:
-        scope.callback(folder.discard)
+        scope.push(folder)
     return folder.path
 
 

@@ -114,12 +114,12 @@ class TableStore:
             paths = self._paths(table, [_WHOLE]) or ([adopted] if adopted else [])
             return reader.parquet(*paths) if paths else empty_table(self.spark, table)
 
+        rows = reader.parquet(adopted) if adopted else empty_table(self.spark, table)
         rewritten = set(map(date.fromisoformat, folders))
-        rows = empty_table(self.spark, table)
-        if adopted and dates is None:
-            rows = reader.parquet(adopted).where(~on_dates(table.date_column, rewritten))
-        elif adopted:
-            rows = reader.parquet(adopted).where(on_dates(table.date_column, set(dates) - rewritten))
+        if dates is None:
+            rows = rows.where(~on_dates(table.date_column, rewritten))
+        else:
+            rows = rows.where(on_dates(table.date_column, set(dates) - rewritten))
         if paths := self._paths(table, folders if dates is None else map(str, dates)):
             own = reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
             rows = rows.unionByName(own.select(*table.columns))

@@ -16,7 +16,7 @@ from shelfmart.operators.rows import distinct_dates, latest_by, upsert
 from shelfmart.operators.series import previous
 from shelfmart.operators.shortlist import PREMIUM_THRESHOLD, SHORTLIST_TYPES, shortlist_of_items
 from shelfmart.operators.star import described_facts
-from shelfmart.operators.versions import confirming_sightings
+from shelfmart.operators.versions import with_confirmed_version
 from shelfmart.parallel import side_by_side
 from shelfmart.plans.loading import add_dimensions, rebuild_versions, write_facts
 from shelfmart.plans.warehouse import Warehouse
@@ -132,7 +132,7 @@ class WinnerJob(StreamJob):
 
 
 class WarehouseIngest(WinnerJob):
-    """Loads items into the star schema of a warehouse that this job alone writes.
+    """Loads items into the star schema as they arrive.
 
     Most items only confirm a stored version and become facts at once. History is rebuilt just
     for the SKUs with an item that opens, splits or joins versions.
@@ -142,11 +142,12 @@ class WarehouseIngest(WinnerJob):
 
     def update(self, arrival: Arrival) -> None:
         sightings = add_dimensions(self.store, arrival.fresh, arrival.dates)
-        entries = confirming_sightings(sightings, self.store.read(DIM_PRODUCT))
-        disturbed = materialize(sightings.join(entries, SKU_DAY, "left_anti").select("sku"))
+        entries = materialize(with_confirmed_version(sightings, self.store.read(DIM_PRODUCT)))
+        disturbed = entries.where("valid_from IS NULL").select("sku")
         if not disturbed.isEmpty():
-            history = with_category_key(arrival.winners_of(disturbed), self.store.read(DIM_CATEGORY))
-            revised = rebuild_versions(self.store, materialize(history))
+            categories = self.store.read(DIM_CATEGORY)
+            history = materialize(with_category_key(arrival.winners_of(disturbed), categories))
+            revised = rebuild_versions(self.store, history)
             entries = entries.join(disturbed, "sku", "left_anti").unionByName(revised)
         write_facts(self.store, entries)
 

@@ -80,14 +80,15 @@ class QualityMonitor(StreamJob):
     def _checked_items(self, arrived: DataFrame) -> DataFrame:
         """One row per item with its faults and the number of times it was ``delivered``."""
         known = self.categories.select("category_name").distinct()
-        rows = flag_missing(with_rejection_reason(arrived), "category", known, "category_name", "new")
+        rows = flag_missing(arrived, "category", known, "category_name", "unmatched")
         return (
-            rows.withColumns(
+            with_rejection_reason(rows)
+            .withColumns(
                 {
                     "hour_start": utc_hour("received_at"),
                     "incomplete_items": F.isnotnull("reason"),
                     "out_of_range_items": both_prices_plausible().eqNullSafe(False),
-                    "unseen_category_items": F.expr("new AND category IS NOT NULL"),
+                    "unseen_category_items": F.expr("unmatched AND category IS NOT NULL"),
                     "late_items": F.expr("received_on > collection_date"),
                 }
             )
@@ -134,11 +135,11 @@ class FetchMonitor(StreamJob):
     def _join_spans(self, spans: DataFrame, group: list[str]) -> DataFrame:
         """Merge spans of time that do not overlap wherever the pause between them is short."""
         in_order = Window.partitionBy(*group).orderBy("first_fetched_at")
-        ended_before = F.lag("last_fetched_at").over(in_order)
+        ended_before = F.lag(F.unix_micros("last_fetched_at")).over(in_order)
         long_pause = F.col("pause") > self.max_pause_seconds * MICROS_PER_SECOND
         too_fast = F.sum("too_fast") + F.count_if(F.col("pause") < MICROS_PER_SECOND)
         return (
-            spans.withColumn("pause", F.unix_micros("first_fetched_at") - F.unix_micros(ended_before))
+            spans.withColumn("pause", F.unix_micros("first_fetched_at") - ended_before)
             .withColumn("session", F.count_if(long_pause).over(in_order))
             .groupBy(*group, "session")
             .agg(*_span_totals(), too_fast.alias("too_fast"))

@@ -15,7 +15,7 @@ from tests.support.rows import NOON, day
 SKUS = ["", "A", "a", "é", *(f"sku-{number}" for number in range(20))]
 TITLES = ["", "Tides", "tides", " Tides ", 'Say "when", then', "Two\nlines\r\nor\rmore\\", "Café 😀"]
 CATEGORIES = ["Fiction", "fiction", "", "Unknown", "Maps, old"]
-PRICES = [10.0, 10.0, 11.5, 1.0, 1.01, 8.0, 32.0, 250.0, 287.51, 0.01, 500.0, 500.01, 0.0, -4.0, 1e5]
+PRICES = [10, 10, 11.5, 1, 1.01, 8, 32, 250, 287.51, 0.01, 500, 500.01, 0, -4, 1e5]
 STORED_DAYS = [number for number in range(1, 45) if number not in (6, 20, 21)]
 
 

@@ -49,7 +49,8 @@ class Document(HTMLParser):
         return {text(th): text(td) for th, td in cells if th is not None and td is not None}
 
     def product_hrefs(self):
-        return [a.get("href") for a in self.select("article.product_pod h3 a") if "href" in a.attrib]
+        anchors = self.select("article.product_pod h3 a")
+        return [anchor.get("href") for anchor in anchors if "href" in anchor.attrib]
 
     def next_hrefs(self):
         return [a.get("href") for a in self.select("li.next a")[:1] if a.get("href")]
@@ -119,7 +120,7 @@ class Archive:
         }
 
     def walks(self):
-        """Per date and start: the product URLs of each visited page, and the URL that stopped it."""
+        """Per date and start: each visited page's product URLs, and the URL that ended it."""
         for when in sorted({page["collection_date"] for page in self.pages}):
             for start in self.starts:
                 visited = {}
@@ -132,8 +133,8 @@ class Archive:
 
     def listing_links(self):
         return [
-            pick(page, "page_seq")
-            | {"kind": kind, "link_no": number, "href": href, "link_url": urljoin(page["url"], href)}
+            {"page_seq": page["page_seq"], "kind": kind, "link_no": number}
+            | {"href": href, "link_url": urljoin(page["url"], href)}
             for page in self.pages
             for kind, hrefs in page["hrefs"].items()
             for number, href in enumerate(hrefs, 1)
@@ -220,7 +221,8 @@ class Archive:
         ]
 
     def replay_corrections(self):
-        facts = {(f["sku"], f["collection_date"]): f for f in read_rows(self.folder, "fact_price_daily")}
+        stored = read_rows(self.folder, "fact_price_daily")
+        facts = {(f["sku"], f["collection_date"]): f for f in stored}
         items = {(i["sku"], i["collection_date"]): i for i in self.collect_from_archive()}
         loaded_dates = {when for _, when in facts}
         compared = ("list_price", "current_price", "available_count")

@@ -47,7 +47,8 @@ def test_a_daily_run_straight_from_gzip_files(spark, tmp_path, capsys):
     ]
     append_pages(rows.frame(spark, PAGE_ARCHIVE, pages), str(tmp_path / "raw"))
     starts = [{"start_id": 1, "base_url": SHOP, "slug": "maps"}]
-    source = {"input": rows.write_tables(tmp_path, crawl_starts=starts), "archive": tmp_path / "raw"}
+    rows.write_tables(tmp_path, crawl_starts=starts)
+    source = {"input": tmp_path, "archive": tmp_path / "raw"}
 
     assert shelfmart("run-archive", warehouse=tmp_path / "w", export_dir=tmp_path, **source) == 0
     exported = read_csv(spark, str(tmp_path / "v_sku_daily_metrics"))

@@ -60,9 +60,8 @@ def test_relisting_groups_through_a_long_chain_and_a_crowded_address(spark):
 def test_a_walk_may_leave_the_listings_and_come_back(spark, detour):
     stops = [f"{SHOP}/offers/{number}" for number in range(detour)]
     route = [listing_url("maps"), *stops, listing_url("maps", "page-2.html")]
-    source = crawl_of(
-        spark, *((url, listing_html(["/p"], onward)) for url, onward in zip(route, route[1:] + [""]))
-    )
+    bodies = [listing_html(["/p"], onward) for onward in [*route[1:], ""]]
+    source = crawl_of(spark, *zip(route, bodies))
     found = crawl.discover_products(source.starts, source.pages)
     assert tuples(found, "page_no") == [(number + 1,) for number in range(len(route))]
 

@@ -133,8 +133,8 @@ def test_randomly_nested_markup_agrees_with_a_full_tree(spark):
 
     def markup(depth):
         if not depth:
-            number = random.randrange(99)
-            return random.choice([f'<a href="{number}">&lt;</a>', f" {number} ", "<br>", "<!--x-->"])
+            n = random.randrange(99)
+            return random.choice([f'<a href="{n}">&lt;</a>', f" {n} ", "<br>", "<!--x-->"])
         return random.choice(wrappers).format(markup(depth - 1) + markup(0), markup(depth - 1))
 
     pages = [markup(5) for _ in range(300)]

@@ -15,7 +15,7 @@ from shelfmart.sources.csv_files import read_csv, write_csv
 from tests.support.compare import rows_of, tuples
 from tests.support.rows import NOON, SHOP, day, frame, page
 
-TEXTS = ["a\nb", "a\r\nb", "a\rb", " x ", 'say "hi"', "a,b", "back\\", '\\"', "#x", "é😀", "\t", "\n"]
+TEXTS = ["a\nb", "a\r\nb", "a\rb", " x ", 'a "b"', "a,b", "back\\", '\\"', "#x", "é😀", "\t", "\n"]
 
 
 def line(**changes):
@@ -117,10 +117,18 @@ def test_csv_spelling_of_each_type(spark, tmp_path):
     )
 
 
-def test_csv_replaces_the_earlier_set_and_keeps_the_header_when_empty(spark, tmp_path):
-    folder = str(tmp_path / "set")
-    write_csv(spark.range(100), folder)
-    [path] = write_csv(spark.range(100).where("id < 0"), folder)
-    assert list(map(str, tmp_path.glob("set/*.csv"))) == [path]
-    assert records(path) == [["id"]]
-    assert rows_of(read_csv(spark, folder)) == []
+def test_csv_leaves_no_stale_row_and_no_other_file_is_touched(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    assert len(write_csv(spark.range(100, numPartitions=3), str(tmp_path))) == 3
+    assert len(write_csv(spark.range(100).where("id < 0"), str(tmp_path))) == 1
+    assert [records(path) for path in tmp_path.rglob("part-*")] == [[["id"]]] * 3
+    assert rows_of(read_csv(spark, str(tmp_path))) == []
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    write_csv(spark.range(3), str(tmp_path))
+    failing = spark.range(9).where("assert_true(id < 5, 'no data today') IS NULL")
+    with pytest.raises(PySparkException, match="no data today"):
+        write_csv(failing, str(tmp_path))
+    assert tuples(read_csv(spark, str(tmp_path))) == [("0",), ("1",), ("2",)]

@@ -56,8 +56,12 @@ def test_daily_loads_keep_product_history(spark, warehouse):
     loading.load_day(warehouse, batch(spark, item(1, title="Typo")), day(3))
     loading.load_day(warehouse, batch(spark, item(1, title="Revised", rating=1)), day(3))
 
-    assert versions(warehouse) == [(day(1), day(3), "Harbour Tales", 3), (day(3), None, "Revised", 1)]
-    assert tuples(described_facts(*warehouse.star()), "collection_date", "title", "current_price") == [
+    assert versions(warehouse) == [
+        (day(1), day(3), "Harbour Tales", 3),
+        (day(3), None, "Revised", 1),
+    ]
+    facts = described_facts(*warehouse.star())
+    assert tuples(facts, "collection_date", "title", "current_price") == [
         (day(1), "Harbour Tales", 8.5),
         (day(2), "Harbour Tales", 9.0),
         (day(3), "Revised", 9.0),
@@ -92,7 +96,11 @@ def test_a_backdated_item_splits_a_version_and_its_correction_joins_it(spark, wa
 
 @pytest.mark.parametrize(
     "load",
-    [partial(loading.load_day, run_date=day(45)), loading.load_history, loading.merge_product_history],
+    [
+        partial(loading.load_day, run_date=day(45)),
+        loading.load_history,
+        loading.merge_product_history,
+    ],
     ids=["day", "history", "products"],
 )
 def test_loading_twice_changes_nothing(spark, awkward_dir, load):
@@ -136,7 +144,7 @@ def test_a_refresh_rewrites_only_the_dates_that_a_restated_fact_reaches(spark, t
     before = set(warehouse.read(SKU_DAILY_METRICS).inputFiles())
     staged = frame(spark, FACT_STAGING, [fact("a", 3, 99, category_key=2, stage_seq=1)])
     for _ in range(2):
-        metrics_table.restate_and_refresh(warehouse, staged)
+        loading.restate_facts(warehouse, staged)
         stored = warehouse.read(SKU_DAILY_METRICS)
         assert_same_rows(stored, rows_of(sku_daily_metrics(*warehouse.star())))
     kept = sorted(path.split("/")[-2][-10:] for path in before & set(stored.inputFiles()))
@@ -144,6 +152,19 @@ def test_a_refresh_rewrites_only_the_dates_that_a_restated_fact_reaches(spark, t
     assert warehouse.written_dates(FACT_PRICE_DAILY) == [day(3)]
 
 
+def test_every_kind_of_load_keeps_stored_metrics_right(spark, warehouse):
+    metrics_table.build_metrics(warehouse)
+    loads = [
+        (loading.load_history, [item(1), item(2, on=2, price=7), item(3, "sku-2", on=2)]),
+        (loading.load_history, [item(4, title="Renamed"), item(5, on=2, price=7, title="Renamed")]),
+        (partial(loading.load_day, run_date=day(1)), [item(6, title="Renamed again")]),
+    ]
+    for load, items in loads:
+        load(warehouse, batch(spark, *items))
+        expected = rows_of(sku_daily_metrics(*warehouse.star()))
+        assert_same_rows(warehouse.read(SKU_DAILY_METRICS), expected)
+
+
 def test_a_run_is_logged_before_its_work_and_exported_after_an_error(spark, warehouse, tmp_path):
     def collect(run_date):
         assert tuples(Warehouse(spark, warehouse.root).read(RUN_LOG), "status") == [("running",)]

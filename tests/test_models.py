@@ -43,7 +43,8 @@ def test_price_bands_keep_their_rank_error(spark, folder):
 
 
 def test_screening_follows_from_a_median_of_bounded_error(spark, folder):
-    latest = named_facts(folder, "collection_date = (SELECT max(collection_date) FROM fact_price_daily)")
+    is_latest = "collection_date = (SELECT max(collection_date) FROM fact_price_daily)"
+    latest = named_facts(folder, is_latest)
     screened = pd.DataFrame(rows_of(repricing.approx_shortlist(spark, folder)))
     known = {row["product_key"] for row in run_sql(folder, "FROM dim_product")}
     assert sorted(screened.sku) == sorted(latest[latest.product_key.isin(known)].sku)
@@ -108,7 +109,8 @@ def test_forecast_rows_and_their_independence_of_later_facts(spark, awkward_dir)
     cutoff = day(37)
     usable = "FROM fact_price_daily WHERE least(list_price, current_price) >= 0.01"
     usable += " AND greatest(list_price, current_price) <= 500 ORDER BY collection_date"
-    prices = {(f["sku"], f["collection_date"]): f["current_price"] for f in run_sql(awkward_dir, usable)}
+    stored = run_sql(awkward_dir, usable)
+    prices = {(row["sku"], row["collection_date"]): row["current_price"] for row in stored}
     last = {sku: price for (sku, on), price in prices.items() if on <= cutoff}
     week = [cutoff + timedelta(days=n) for n in range(1, 8)]
 
@@ -157,7 +159,8 @@ def test_segments_are_tight_and_settled(spark, folder):
     expected = run_sql(
         folder,
         """SELECT median(ratio) AS a, min(ratio) AS b, avg(CAST(changed AS INT)) AS c
-           FROM (SELECT sku, current_price / list_price AS ratio, current_price <> lag(current_price)
+           FROM (SELECT sku, current_price / list_price AS ratio,
+                        current_price <> lag(current_price)
                             OVER (PARTITION BY sku ORDER BY collection_date) AS changed
                  FROM fact_price_daily
                  WHERE current_price BETWEEN 0.01 AND 500 AND list_price BETWEEN 0.01 AND 500)
