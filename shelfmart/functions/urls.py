@@ -1,7 +1,5 @@
 """Shop addresses and link resolution as native column expressions."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,14 +10,7 @@ START_ADDRESS = "%s/catalogue/category/books/%s/index.html"
 # The five parts of a URL (RFC 3986, appendix B). Each keeps its delimiter, so an empty string
 # means that the part is absent.
 _URL_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
-
-
-class _Url(NamedTuple):
-    scheme: Column
-    authority: Column
-    path: Column
-    query: Column
-    fragment: Column
+_PART_NAMES = ("scheme", "authority", "path", "query", "fragment")
 
 
 def is_listing(url: str) -> Column:
@@ -39,7 +30,11 @@ def host(url: str) -> Column:
 
 def resolve(base_url: str, href: str) -> Column:
     """Resolve a link against its page's address by RFC 3986, normalising nothing else."""
-    base, link = _split(base_url), _split(href)
+    # As arguments of a lambda the parts are extracted once, however often they are used.
+    return F.zip_with(F.array(_split(base_url)), F.array(_split(href)), _merge)[0]
+
+
+def _merge(base: Column, link: Column) -> Column:
     other_site = (link.scheme != "") | (link.authority != "")
     same_page = ~other_site & (link.path == "")
     folder = F.when(base.path == "", "/").otherwise(F.regexp_extract(base.path, "(?s)^.*/", 0))
@@ -55,8 +50,9 @@ def resolve(base_url: str, href: str) -> Column:
     )
 
 
-def _split(url: str) -> _Url:
-    return _Url(*(F.regexp_extract(url, _URL_PARTS, group) for group in range(1, 6)))
+def _split(url: str) -> Column:
+    numbered = enumerate(_PART_NAMES, start=1)
+    return F.struct(*(F.regexp_extract(url, _URL_PARTS, n).alias(name) for n, name in numbered))
 
 
 def _without_dot_segments(path: Column) -> Column:

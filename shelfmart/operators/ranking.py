@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.shelfmart.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+# About what one ordinary shuffle partition holds.
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 # Up to this many groups, their medians are broadcast; beyond it they are joined by a shuffle.
 MAX_BROADCAST_GROUPS = 500_000

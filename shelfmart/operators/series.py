@@ -7,6 +7,7 @@ share one shuffle and one sort. Spans count facts, not days, unless a name says
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfmart.functions.evaluation import computed_once
 from shelfmart.functions.money import is_plausible, percent_change, relative_change, round_half_away
 from shelfmart.operators.rows import collection_calendar
 from shelfmart.schemas import SKU_DAY
@@ -102,16 +103,17 @@ def price_spikes(
         facts.select(
             *SKU_DAY,
             "current_price",
-            # Descending order puts the nulls of a short history last.
-            F.sort_array(lags, asc=False).alias("earlier"),
+            lags.alias("lags"),
             F.least(F.row_number().over(by_sku()) - 1, F.lit(max_history)).alias("history_days"),
         )
+        # Descending order puts the nulls of a short history last.
+        .withColumn("earlier", computed_once(F.sort_array("lags", asc=False)))
         .withColumn("baseline_price", F.expr(middle))
         .withColumn("deviation", relative_change("current_price", "baseline_price"))
         .where((F.col("history_days") >= min_history) & (F.col("baseline_price") > 0))
         .where(F.abs("deviation") > threshold)
         .withColumn("within_range", is_plausible("current_price"))
-        .drop("earlier")
+        .drop("lags", "earlier")
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import ISO_UTC_OPTIONS
+from shelfmart.functions.evaluation import computed_once
 from shelfmart.schemas import Table
 from shelfmart.sources import files
 from shelfmart.sources.quarantine import quarantine
@@ -21,7 +22,7 @@ from shelfmart.sources.tables import empty_table, spread_small_input
 PAGE_FIELDS = ["url", "status_code", "fetched_at", "html"]
 
 # Texts are read as variants, because a string field would also accept a number or an object.
-_LINE_SCHEMA = "struct<url: variant, status_code: int, fetched_at: variant, html: variant>"
+_LINE_SCHEMA = "array<struct<url: variant, status_code: int, fetched_at: variant, html: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -101,31 +102,32 @@ def _read_lines(spark: SparkSession, root: str, day: date | None) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    # Reading the line as the content of an array exposes any text after the object. Unpacking it
-    # with a generator keeps the optimiser from parsing the line again for each field.
-    wrapped = F.expr("concat('[', content, ']')")
-    objects = F.from_json(wrapped, f"array<{_LINE_SCHEMA}>", _STRICT_JSON)
-    is_one_object = F.expr("size(objects) = 1 AND endswith(content, '}')")
-    parsed = (
-        lines.withColumn("content", F.btrim("line", F.lit(_WHITE_SPACE)))
+    """Add the page fields and ``is_good`` to every line that is not blank."""
+    is_bare = F.expr("startswith(line, '{') AND endswith(line, '}')")
+    content = F.when(is_bare, F.col("line")).otherwise(F.btrim("line", F.lit(_WHITE_SPACE)))
+    # Reading the line as the content of an array exposes any text after the object.
+    objects = F.from_json(F.expr("concat('[', content, ']')"), _LINE_SCHEMA, _STRICT_JSON)
+    instant = F.regexp_extract(_text("fetched_at"), _ISO_INSTANT, 0).try_cast("timestamp")
+    page = F.when(
+        F.expr("size(objects) = 1 AND endswith(content, '}')"),
+        F.struct(
+            _text("url").alias("url"),
+            F.expr("objects[0].status_code AS status_code"),
+            instant.alias("fetched_at"),
+            _text("html").alias("html"),
+        ),
+    )
+    file_date = F.regexp_extract("file_name", r"\A\d{4}-\d\d-\d\d", 0).try_cast("date")
+    return (
+        lines.withColumn("content", content)
         .where("content != ''")
-        .withColumn("objects", F.explode(F.array(objects)))
-        .withColumn("page", F.when(is_one_object, F.get("objects", 0)))
+        .withColumn("objects", computed_once(objects))
+        .withColumn("page", computed_once(page))
+        .select("file_name", "line", file_date.alias("collection_date"), "page.*")
+        .withColumn("is_good", F.expr(" AND ".join(f"{c} IS NOT NULL" for c in PAGE_FIELDS)))
     )
-    date_prefix = F.regexp_extract("file_name", r"\A\d{4}-\d\d-\d\d", 0)
-    return parsed.select(
-        "file_name",
-        "line",
-        date_prefix.try_cast("date").alias("collection_date"),
-        _text("url").alias("url"),
-        "page.status_code",
-        F.regexp_extract(_text("fetched_at"), _ISO_INSTANT, 0)
-        .try_cast("timestamp")
-        .alias("fetched_at"),
-        _text("html").alias("html"),
-    ).withColumn("is_good", F.expr(" AND ".join(f"{field} IS NOT NULL" for field in PAGE_FIELDS)))
 
 
 def _text(field: str) -> Column:
-    value = F.col(f"page.{field}")
+    value = F.expr(f"objects[0].{field}")
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

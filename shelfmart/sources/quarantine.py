@@ -1,18 +1,19 @@
 """Keeping the rows that a job refuses, so that they can be inspected and replayed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shelfmart.sources import files
 
 
-def quarantine(rows: DataFrame, folder: str) -> DataFrame:
+def quarantine(rows: DataFrame, folder: str, scope: Column | str = "true") -> DataFrame:
     """Add rows to a Parquet folder, except those that an earlier attempt already put there.
 
+    ``scope`` is a condition that all the rows meet, so that no others need to be compared.
     Returns everything that the folder now holds.
     """
     spark = rows.sparkSession
     reader = spark.read.schema(rows.schema)
     if files.list_names(spark, folder):
-        rows = rows.exceptAll(reader.parquet(folder))
+        rows = rows.exceptAll(reader.parquet(folder).where(scope))
     rows.write.mode("append").parquet(folder)
     return reader.parquet(folder)

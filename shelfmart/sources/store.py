@@ -21,6 +21,7 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import on_dates
 from shelfmart.schemas import Table
@@ -153,8 +154,11 @@ class TableStore:
         return list(map(date.fromisoformat, keys))
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Set rows aside under ``quarantine/<name>``. They stay even if a transaction fails."""
-        quarantine(rows, self.quarantine_folder(name))
+        """Set rows with a ``collection_date`` aside. They stay even if a transaction fails."""
+        count, dates = rows.selectExpr("count(*)", "collect_set(collection_date)").first()
+        if count:
+            same_dates = on_dates("collection_date", dates) | F.isnull("collection_date")
+            quarantine(rows, self.quarantine_folder(name), same_dates)
 
     def quarantine_folder(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"

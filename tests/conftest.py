@@ -60,8 +60,3 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["small_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)

@@ -32,9 +32,9 @@ def run_sql(folder, statement):
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
-def assert_same_rows(frame, expected, tolerance=1e-9):
+def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same rows in any order, with the same columns in the same order."""
-    actual = rows_of(frame)
+    actual = actual if isinstance(actual, list) else rows_of(actual)
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_exact_first), sorted(expected, key=_exact_first)):
         assert list(got) == list(wanted)
