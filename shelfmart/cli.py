@@ -15,11 +15,11 @@ from shelfmart.plans import collection, daily_run, loading, metrics_table, views
 from shelfmart.plans.run_log import GatesFailed
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.queries.catalogue import QUERIES
-from shelfmart.schemas import DIM_CATEGORY, FACT_STAGING, RUN_LOG
+from shelfmart.schemas import DIM_CATEGORY, FACT_STAGING, RUN_LOG, WAREHOUSE_TABLES
 from shelfmart.session import build_session
 from shelfmart.sources import archive
 from shelfmart.sources.store import TableStore
-from shelfmart.sources.tables import read_observations, read_table
+from shelfmart.sources.tables import has_table, read_observations, read_table
 from shelfmart.streaming import items, monitors, pages
 
 logger = logging.getLogger(__name__)
@@ -38,9 +38,12 @@ STREAM_JOBS = {
 
 def init(spark: SparkSession, args: Namespace) -> None:
     """Create a warehouse, empty or starting from the tables in the input folder."""
+    stored = [t for t in WAREHOUSE_TABLES if args.input and has_table(spark, args.input, t)]
+    if args.input and not stored:
+        raise FileNotFoundError(f"there is no warehouse table in {args.input}")
     warehouse = Warehouse.set_up(spark, args.warehouse)
-    if args.input:
-        warehouse.adopt(args.input)
+    if stored:
+        warehouse.adopt(args.input, stored)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:

@@ -14,10 +14,9 @@ from shelfmart.operators.rows import distinct_dates
 from shelfmart.parallel import side_by_side
 from shelfmart.plans.loading import Batch
 from shelfmart.schemas import CRAWL_STARTS, OBSERVATIONS, PAGE_ARCHIVE, PRICE_FEED, Table
-from shelfmart.sources import files
 from shelfmart.sources.scratch import materialize, scratch_scope
 from shelfmart.sources.store import TableStore
-from shelfmart.sources.tables import empty_table, read_table, table_path
+from shelfmart.sources.tables import empty_table, has_table, read_table
 
 COLLECTED_ITEMS = Table(
     "collected_items",
@@ -62,7 +61,7 @@ class Crawl:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, pages: DataFrame | None = None) -> Self:
         """The crawl in a folder of tables, or with other pages. The feed may be absent."""
-        has_feed = files.exists(spark, table_path(folder, PRICE_FEED))
+        has_feed = has_table(spark, folder, PRICE_FEED)
         return cls(
             read_table(spark, folder, CRAWL_STARTS),
             read_table(spark, folder, PAGE_ARCHIVE) if pages is None else pages,

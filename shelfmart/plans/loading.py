@@ -24,7 +24,7 @@ from shelfmart.operators.items import (
 )
 from shelfmart.operators.rows import distinct_dates, latest_by, upsert
 from shelfmart.parallel import side_by_side
-from shelfmart.plans.metrics_table import refresh_metrics, refresh_titles
+from shelfmart.plans.metrics_table import refresh_metrics
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import DIM_CATEGORY, DIM_DATE, DIM_PRODUCT, FACT_PRICE_DAILY, SKU_DAY
 from shelfmart.sources.scratch import materialize, scratch_scope
@@ -101,7 +101,7 @@ def rebuild_versions(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     facts, products, categories = warehouse.star()
     timeline = materialize(versions.revised_timeline(sightings, facts, products, categories))
     rebuilt = versions.replace_history(products, timeline, warehouse.key_floor())
-    _replace_products(warehouse, rebuilt)
+    warehouse.replace(DIM_PRODUCT, rebuilt)
     return timeline.where("changed").select(*versions.FACT_ENTRY)
 
 
@@ -200,25 +200,18 @@ def _extend_products(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     compared = materialize(versions.compare_with_current(sightings, products))
     if not compared.where("opens").isEmpty():
         extended = versions.extend_history(products, compared, warehouse.key_floor())
-        _replace_products(warehouse, extended)
+        warehouse.replace(DIM_PRODUCT, extended)
     return compared
 
 
-def _replace_products(warehouse: Warehouse, products: DataFrame) -> None:
-    before = warehouse.read(DIM_PRODUCT)
-    warehouse.replace(DIM_PRODUCT, products)
-    if warehouse.has(SKU_DAILY_METRICS):
-        refresh_titles(warehouse, before)
-
-
 def _stamped(facts: DataFrame) -> DataFrame:
     return facts.withColumn("loaded_at", F.lit(datetime.now(UTC)))
 
 
 def _upsert_facts(warehouse: Warehouse, facts: DataFrame, dates: Collection[date]) -> None:
-    if not dates:
-        return
-    stored = warehouse.read(FACT_PRICE_DAILY, dates)
-    warehouse.replace(FACT_PRICE_DAILY, upsert(stored, facts, SKU_DAY))
+    """The last step of every load: write the facts, and refresh any stored metrics."""
+    if dates:
+        stored = warehouse.read(FACT_PRICE_DAILY, dates)
+        warehouse.replace(FACT_PRICE_DAILY, upsert(stored, facts, SKU_DAY))
     if warehouse.has(SKU_DAILY_METRICS):
         refresh_metrics(warehouse, facts)

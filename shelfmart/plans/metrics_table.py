@@ -10,7 +10,7 @@ from shelfmart.operators.rows import distinct_dates, upsert
 from shelfmart.operators.series import MONTH_SPAN, so_far, with_series_metrics
 from shelfmart.operators.star import star_join
 from shelfmart.plans.warehouse import Warehouse
-from shelfmart.schemas import FACT_PRICE_DAILY, SKU_DAY
+from shelfmart.schemas import DIM_PRODUCT, FACT_PRICE_DAILY, SKU_DAY
 from shelfmart.sources.scratch import materialize, scratch_scope
 
 _SERIES_COLUMNS = [
@@ -32,8 +32,8 @@ def build_metrics(warehouse: Warehouse) -> None:
         warehouse.replace(SKU_DAILY_METRICS, sku_daily_metrics(*warehouse.star()), stale)
 
 
-def refresh_metrics(warehouse: Warehouse, restated: DataFrame) -> None:
-    """Update the metrics after the facts with these distinct SKUs and dates were written.
+def refresh_metrics(warehouse: Warehouse, written: DataFrame) -> None:
+    """Update the metrics for the facts that the open transaction has just ``written``.
 
     A fact reaches the series metrics of its SKU's next 29 facts, and the peer metrics of its
     date. Only the series of restated SKUs are computed again, and only the dates that they reach
@@ -42,7 +42,7 @@ def refresh_metrics(warehouse: Warehouse, restated: DataFrame) -> None:
     with scratch_scope(), warehouse.transaction():
         facts, products, categories = warehouse.star()
         last_restated = F.expr("max(if(restated, fact_no, NULL))").over(so_far())
-        marks = restated.select(*SKU_DAY, F.lit(True).alias("restated"))
+        marks = _restated_sku_days(warehouse, written).withColumn("restated", F.lit(True))
         revised = materialize(
             with_series_metrics(facts.join(marks, "sku", "left_semi").join(marks, SKU_DAY, "left"))
             .withColumn("facts_since", F.col("fact_no") - last_restated)
@@ -59,10 +59,13 @@ def refresh_metrics(warehouse: Warehouse, restated: DataFrame) -> None:
         warehouse.replace(SKU_DAILY_METRICS, rows.withColumn("discount_depth", discount_depth()))
 
 
-def refresh_titles(warehouse: Warehouse, earlier_products: DataFrame) -> None:
-    """Update the metrics of the facts whose version kept its key but was given another title."""
+def _restated_sku_days(warehouse: Warehouse, written: DataFrame) -> DataFrame:
+    """The SKU-days that were written, and those whose version the load retitled or removed."""
     facts, products, _ = warehouse.star()
-    earlier = earlier_products.selectExpr("product_key", "title AS earlier_title")
-    retitled = products.join(earlier, "product_key").where("title != earlier_title")
-    if not retitled.isEmpty():
-        refresh_metrics(warehouse, facts.join(retitled, "product_key", "left_semi"))
+    published = Warehouse(warehouse.spark, warehouse.root).read(DIM_PRODUCT)
+    touched = written.select(*SKU_DAY)
+    if published.sameSemantics(products):
+        return touched
+    outdated = published.join(products, ["product_key", "title"], "left_anti")
+    retitled = facts.join(outdated, "product_key", "left_semi").select(*SKU_DAY)
+    return materialize(touched.union(retitled).distinct())

@@ -54,10 +54,13 @@ class TableStore:
 
     def refresh(self) -> None:
         """Catch up with what has been published since, unless a transaction is open."""
-        names = [] if self._in_transaction else files.list_names(self.spark, self._manifests)
-        if names and (version := int(names[-1].removesuffix(".json"))) != self.version:
+        if self._in_transaction:
+            return
+        if self.version and not files.exists(self.spark, f"{self._manifests}/{self._next_name}"):
+            return
+        if names := files.list_names(self.spark, self._manifests):
             text = files.read_text(self.spark, f"{self._manifests}/{names[-1]}")
-            self.version, self._manifest = version, json.loads(text)
+            self.version, self._manifest = int(names[-1].removesuffix(".json")), json.loads(text)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -74,8 +77,8 @@ class TableStore:
         try:
             yield
             if self._manifest != before:
-                name = f"{self.version + 1:09d}.json"
-                files.publish_text(self.spark, self._manifests, name, json.dumps(self._manifest))
+                text = json.dumps(self._manifest)
+                files.publish_text(self.spark, self._manifests, self._next_name, text)
                 self.version += 1
         except BaseException:
             self._manifest = before
@@ -96,7 +99,7 @@ class TableStore:
         """
         with self.transaction():
             for table in tables:
-                path = table_path(folder, table)
+                path = files.absolute(self.spark, table_path(folder, table))
                 adopted = self._manifest["adopted"].get(table.name)
                 if adopted != path and (adopted or self._folders(table)):
                     raise ValueError(f"{table.name} already has content in {self.root}")
@@ -176,6 +179,10 @@ class TableStore:
     def _manifests(self) -> str:
         return f"{self.root}/manifests"
 
+    @property
+    def _next_name(self) -> str:
+        return f"{self.version + 1:09d}.json"
+
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._manifest["folders"].get(table.name, {})
 

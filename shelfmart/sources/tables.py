@@ -25,6 +25,11 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether a folder holds the table."""
+    return files.exists(spark, table_path(folder, table))
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema."""
     return spark.read.schema(table.ddl).parquet(table_path(folder, table))
@@ -79,8 +84,8 @@ def spread_small_input(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if not 0 < len(paths) < cores:
+    # Counted in the JVM, because fetching the names of a large table's files takes minutes.
+    if not 0 < len(rows._jdf.inputFiles()) < cores:
         return rows
-    total = sum(files.size(spark, unquote(path)) for path in paths)
+    total = sum(files.size(spark, unquote(path)) for path in rows.inputFiles())
     return rows.repartition(cores) if total < cores * SMALL_INPUT_BYTES_PER_CORE else rows

@@ -1,8 +1,11 @@
 """The command line, from a first run to SQL over the result."""
 
+import os
+
 import pyarrow.parquet as pq
 
 from shelfmart.cli import main
+from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import OBSERVATIONS, PAGE_ARCHIVE
 from shelfmart.sources.archive import append_pages
 from shelfmart.sources.csv_files import read_csv
@@ -66,6 +69,28 @@ def test_a_streamed_warehouse_can_be_checked_and_exported(spark, tmp_path, capsy
     assert "v_category_overview/part-000000.csv" in capsys.readouterr().out
 
 
+def test_a_warehouse_started_from_stored_tables(spark, tmp_path, capsys):
+    folders = {
+        "warehouse": os.path.relpath(tmp_path / "warehouse"),
+        "input": os.path.relpath(tmp_path / "input"),
+    }
+    rows.write_tables(
+        tmp_path / "input",
+        dim_category=rows.categories("Fiction"),
+        dim_date=[rows.calendar_row(rows.day(1))],
+        dim_product=[rows.version()],
+        fact_price_daily=[rows.fact(price=5)],
+        fact_staging=[rows.fact(price=6, stage_seq=1)],
+        observations=[item(1, on=2, price=7)],
+    )
+    for command in ("init", "restate", "catch-up"):
+        assert shelfmart(command, **folders) == 0
+    facts = Warehouse.open(spark, str(tmp_path / "warehouse")).star().facts
+    assert tuples(facts, "product_key", "current_price") == [(1, 6), (1, 7)]
+    assert shelfmart("unused", warehouse=folders["warehouse"]) == 0
+    assert "run_log/load=" in capsys.readouterr().out
+
+
 def test_a_missing_warehouse_is_reported(spark, tmp_path, caplog):
     assert shelfmart("export", warehouse=tmp_path / "typo", export_dir=tmp_path / "export") == 1
     assert "there is no warehouse" in caplog.text

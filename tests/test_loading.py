@@ -165,6 +165,14 @@ def test_every_kind_of_load_keeps_stored_metrics_right(spark, warehouse):
         assert_same_rows(warehouse.read(SKU_DAILY_METRICS), expected)
 
 
+def test_a_backfill_over_damaged_history_keeps_stored_metrics_right(spark, awkward_dir):
+    warehouse = Warehouse.scratch_copy(spark, awkward_dir)
+    metrics_table.build_metrics(warehouse)
+    loading.load_history(warehouse, loading.Batch(read_observations(spark, awkward_dir)))
+    expected = rows_of(sku_daily_metrics(*warehouse.star()))
+    assert_same_rows(warehouse.read(SKU_DAILY_METRICS), expected)
+
+
 def test_a_run_is_logged_before_its_work_and_exported_after_an_error(spark, warehouse, tmp_path):
     def collect(run_date):
         assert tuples(Warehouse(spark, warehouse.root).read(RUN_LOG), "status") == [("running",)]
