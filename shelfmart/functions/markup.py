@@ -8,6 +8,7 @@ import re
 import sys
 from bisect import bisect
 from collections.abc import Callable
+from functools import lru_cache
 from html import entities, unescape
 
 import pyarrow as pa
@@ -79,48 +80,42 @@ def product_texts(html: str) -> Column:
     return _per_page(PRODUCT_SELECTORS, _read_product_texts, _PRODUCT_TEXTS)(html)
 
 
-class _Steps(dict):
-    """Gives each step of the selectors a bit, and remembers the bits that a start tag fits."""
+class _Selectors(dict):
+    """Finds the elements that match some selectors, each as the slice of tags that it spans.
+
+    Every step of a selector has a bit. As a mapping, this remembers the bits that a tag fits.
+    """
 
     def __init__(self, selectors: dict[str, str]):
-        self.steps: list[list[str]] = []
-        self.first_steps = 0
-        self.last_step: dict[str, int] = {}
+        self._steps: dict[str, list[tuple[int, list[str]]]] = {}
+        self._first_steps, self._last_step, bit = 0, {}, 1
         for name, selector in selectors.items():
-            self.first_steps |= 1 << len(self.steps)
-            self.steps += [step.split(".") for step in selector.split()]
-            self.last_step[name] = 1 << (len(self.steps) - 1)
-
-    def __missing__(self, start_tag: tuple[str, str | None]) -> int:
-        tag, attributes = start_tag
-        self[start_tag] = sum(
-            1 << bit
-            for bit, step in enumerate(self.steps)
-            if step[0] == tag and all(name in _classes(attributes) for name in step[1:])
-        )
-        return self[start_tag]
-
-
-class _Page:
-    """The elements of a page that match the selectors. An element is its start tag's number."""
-
-    def __init__(self, html: str, steps: _Steps):
-        parts = _MARKUP.split(html)
-        self._text_after, self._attributes = parts[4::4], parts[3::4]
-        self._steps = steps
-        self._matches = matches = []
-        self._ends = ends = {}
+            self._first_steps |= bit
+            for tag, *classes in (step.split(".") for step in selector.split()):
+                self._steps.setdefault(tag, []).append((bit, classes))
+                self._last_step[name], bit = bit, bit << 1
+        # Pages made from one template have one outline, so most are located by a lookup.
+        self.locate = lru_cache(maxsize=1_024)(self._locate)
+
+    def __missing__(self, token: tuple[str | None, str | None]) -> tuple[str, int]:
+        tag, attributes = (token[0] or "").lower(), token[1]
+        fits = 0
+        for bit, classes in self._steps.get(tag, ()):
+            if not classes or set(classes).issubset(_classes(attributes)):
+                fits |= bit
+        return self.setdefault(token, (tag, fits))
+
+    def _locate(self, outline: tuple[tuple[str, int], ...]) -> dict[str, list[slice]]:
+        matches, ends = {}, {}
         # Each open element carries the steps that an element inside it may match.
-        stack = [("", -1, steps.first_steps)]
-        for at, (name, attributes) in enumerate(zip(parts[2::4], self._attributes)):
-            tag = name and name.lower()
+        stack = [("", -1, self._first_steps)]
+        for at, (tag, fits) in enumerate(outline):
             if tag in _ENDS:
                 while stack[-1][0] in _ENDS[tag]:
                     ends[stack.pop()[1]] = at
                 allowed = stack[-1][2]
-                if matched := allowed & steps[tag, attributes]:
-                    matches.append((at, matched))
-                stack.append((tag, at, allowed | matched << 1))
+                matches[at] = allowed & fits
+                stack.append((tag, at, allowed | matches[at] << 1))
             elif closed := _END_TAGS.get(tag):
                 depth = -1
                 while stack[depth][0] not in (closed, "table", ""):
@@ -128,25 +123,35 @@ class _Page:
                 if stack[depth][0] == closed:
                     for _ in range(-depth):
                         ends[stack.pop()[1]] = at
+        return {
+            name: [slice(at, ends.get(at)) for at, steps in matches.items() if steps & last_step]
+            for name, last_step in self._last_step.items()
+        }
+
+
+class _Page:
+    """A page cut at its tags, with the ``elements`` found for each selector."""
+
+    def __init__(self, html: str, selectors: _Selectors):
+        parts = _MARKUP.split(html)
+        names, self._attributes, self._text_after = parts[2::4], parts[3::4], parts[4::4]
+        outline = tuple(map(selectors.__getitem__, zip(names, self._attributes)))
+        self.elements = selectors.locate(outline)
 
-    def select(self, name: str) -> list[int]:
-        last_step = self._steps.last_step[name]
-        return [element for element, matched in self._matches if matched & last_step]
+    def text(self, element: slice) -> str:
+        return "".join([unescape(piece).strip() for piece in self._text_after[element]])
 
-    def first_inside(self, outer: int, elements: list[int]) -> int | None:
-        index = bisect(elements, outer)
-        found = index < len(elements) and elements[index] < self._ends.get(outer, sys.maxsize)
-        return elements[index] if found else None
+    def href(self, element: slice) -> str | None:
+        return _attribute(self._attributes[element.start], "href")
 
-    def text(self, element: int) -> str:
-        pieces = self._text_after[element : self._ends.get(element)]
-        return "".join([unescape(piece).strip() for piece in pieces])
+    def classes(self, element: slice) -> list[str]:
+        return _classes(self._attributes[element.start])
 
-    def href(self, element: int) -> str | None:
-        return _attribute(self._attributes[element], "href")
 
-    def classes(self, element: int) -> list[str]:
-        return _classes(self._attributes[element])
+def _first_inside(outer: slice, elements: list[slice]) -> slice | None:
+    index = bisect(elements, outer)
+    inside = index < len(elements) and elements[index].start < (outer.stop or sys.maxsize)
+    return elements[index] if inside else None
 
 
 def _attribute(attributes: str | None, wanted: str) -> str | None:
@@ -167,23 +172,23 @@ def _decode_entity(match: re.Match) -> str:
 
 
 def _read_links(page: _Page) -> dict:
-    hrefs = map(page.href, page.select("products"))
+    hrefs = map(page.href, page.elements["products"])
     return {
         "product_hrefs": [href for href in hrefs if href is not None],
-        "next_href": next(map(page.href, page.select("next")), None) or None,
+        "next_href": next(map(page.href, page.elements["next"]), None) or None,
     }
 
 
 def _read_product_texts(page: _Page) -> dict:
-    labels, values = page.select("labels"), page.select("values")
-    rows = [
-        (page.first_inside(row, labels), page.first_inside(row, values))
-        for row in page.select("rows")
-    ]
+    found = page.elements
+    rows = (
+        (_first_inside(row, found["labels"]), _first_inside(row, found["values"]))
+        for row in found["rows"]
+    )
     return {
-        "title": next(map(page.text, page.select("title")), None),
-        "breadcrumb": [page.text(anchor) for anchor in page.select("breadcrumb")],
-        "rating_classes": next(map(page.classes, page.select("rating")), None),
+        "title": next(map(page.text, found["title"]), None),
+        "breadcrumb": list(map(page.text, found["breadcrumb"])),
+        "rating_classes": next(map(page.classes, found["rating"]), None),
         "labels": {page.text(label): page.text(value) for label, value in rows if label and value},
     }
 
@@ -193,8 +198,8 @@ def _per_page(
 ) -> Callable[[str], Column]:
     @F.arrow_udf(from_arrow_type(result))
     def read_pages(bodies: pa.Array) -> pa.Array:
-        steps = _Steps(selectors)
-        return pa.array([read(_Page(body.as_py() or "", steps)) for body in bodies], result)
+        finder = _Selectors(selectors)
+        return pa.array([read(_Page(body.as_py() or "", finder)) for body in bodies], result)
 
     # Keeps the optimiser from copying the call into filters, which would parse each page twice.
     return read_pages.asNondeterministic()
