@@ -1,8 +1,8 @@
 """A price check learned from history, in place of one fixed plausible range.
 
 A price is scored by its distance from what is expected, on a log scale and in units of the usual
-spread. A known SKU is expected near its own recent level. A new one is expected at the market's
-usual share of its list price.
+spread. On the basis ``history``, a known SKU is expected near its own recent level. On the basis
+``list_price``, a new one is expected at the market's usual share of its list price.
 """
 
 from typing import NamedTuple
@@ -21,62 +21,71 @@ MIN_SPREAD = 0.02
 MIN_THRESHOLD = 3.0
 
 
-class PriceProfile(NamedTuple):
-    """Each SKU's ``level`` and ``spread``, and the market's log ratio of price to list price."""
+class Market(NamedTuple):
+    """The usual log ratio of selling price to list price over all SKUs, and its spread."""
 
-    skus: DataFrame
-    usual_gap: float
-    gap_spread: float
+    gap: float
+    spread: float
 
 
 def learned_price_gate(
     facts: DataFrame, observations: DataFrame, false_alarm_rate: float = 0.005
 ) -> DataFrame:
-    """Score each incoming item once, and mark it ``suspect`` above a learned threshold.
+    """Score each incoming item once, and mark it ``suspect`` above a learned ``threshold``.
 
-    The threshold is the score that ``false_alarm_rate`` of the last stored week exceeds when
-    judged by the weeks before. A missing, zero or negative price has no score and is suspect.
+    Each basis has its own threshold: the score that ``false_alarm_rate`` of the last stored week
+    exceeds when measured against the weeks before. A missing, zero or negative price has no score
+    and is always suspect.
     """
     usable = facts.where("current_price > 0 AND list_price > 0")
+    market = learn_market(usable)
     held_out = F.col("collection_date") > F.date_sub(latest_date(facts), CALIBRATION_DAYS)
-    rehearsal = score_prices(usable.where(held_out), learn_profile(usable.where(~held_out)))
-    learned = F.percentile_approx("score", 1 - false_alarm_rate)
-    threshold = rehearsal.agg(F.greatest(learned, F.lit(MIN_THRESHOLD))).first()[0]
+    rehearsal = _with_scores(usable.where(held_out), learn_levels(usable.where(~held_out)), market)
+    history_threshold, list_threshold = rehearsal.select(
+        *(
+            F.greatest(F.percentile_approx(score, 1 - false_alarm_rate), F.lit(MIN_THRESHOLD))
+            for score in ("history_score", "list_score")
+        )
+    ).first()
 
     items = observations.select("ingest_seq", *SKU_DAY, "list_price", "current_price").distinct()
-    impossible = F.expr("coalesce(current_price, 0) <= 0")
-    return score_prices(items, learn_profile(usable)).withColumns(
-        {
-            "threshold": F.lit(threshold),
-            "suspect": F.coalesce(F.col("score") > threshold, impossible),
-        }
+    known = F.isnotnull("level")
+    scored = _with_scores(items, learn_levels(usable), market).select(
+        *items.columns,
+        F.when(known, "history").when(F.col("list_price") > 0, "list_price").alias("basis"),
+        F.exp(F.coalesce("level", "list_level")).alias("expected_price"),
+        F.coalesce("history_score", "list_score").alias("score"),
+        F.when(known, history_threshold).otherwise(list_threshold).alias("threshold"),
     )
+    suspect = "coalesce(score > threshold, current_price IS NULL OR current_price <= 0)"
+    return scored.withColumn("suspect", F.expr(suspect))
+
+
+def learn_market(facts: DataFrame) -> Market:
+    """Describe all prices by median and deciles, which a few misread ones do not move."""
+    gaps = F.percentile_approx(F.expr("ln(current_price / list_price)"), [0.1, 0.5, 0.9], 1_000)
+    low, usual, high = facts.agg(gaps).first()[0] or (0.0, 0.0, 0.0)
+    return Market(usual, max((high - low) / 2, MIN_SPREAD))
 
 
-def learn_profile(facts: DataFrame) -> PriceProfile:
-    """Describe positive prices by medians and deciles, which a few misread ones do not move."""
+def learn_levels(facts: DataFrame) -> DataFrame:
+    """Each SKU's recent log price: the median as ``level``, half the decile range as ``spread``."""
     newest_first = Window.partitionBy("sku").orderBy(F.desc("collection_date"))
-    skus = (
+    recent = F.when(F.col("recency") <= RECENT_FACTS, F.log("current_price"))
+    return (
         facts.withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") <= RECENT_FACTS)
         .groupBy("sku")
-        .agg(F.expr("percentile(ln(current_price), array(0.1, 0.5, 0.9)) AS at"))
+        .agg(F.percentile(recent, [0.1, 0.5, 0.9]).alias("at"))
         .selectExpr("sku", "at[1] AS level", "(at[2] - at[0]) / 2 AS spread")
     )
-    gaps = F.percentile_approx(F.expr("ln(current_price / list_price)"), [0.1, 0.5, 0.9], 1_000)
-    low, usual, high = facts.agg(gaps).first()[0] or (0.0, 0.0, 0.0)
-    return PriceProfile(skus, usual, max((high - low) / 2, MIN_SPREAD))
 
 
-def score_prices(items: DataFrame, profile: PriceProfile) -> DataFrame:
-    """Add ``basis`` (``history`` or ``list_price``), ``expected_price`` and ``score``."""
-    known = F.isnotnull("level")
-    expected = F.coalesce("level", F.log("list_price") + profile.usual_gap)
+def _with_scores(prices: DataFrame, levels: DataFrame, market: Market) -> DataFrame:
     # A SKU that has been steady lately may still start a promotion like any other.
-    spread = F.coalesce(F.hypot("spread", profile.gap_spread / 2), F.lit(profile.gap_spread))
-    return items.join(profile.skus, "sku", "left").select(
-        *items.columns,
-        F.when(known, "history").when(F.col("list_price") > 0, "list_price").alias("basis"),
-        F.exp(expected).alias("expected_price"),
-        (F.abs(F.log("current_price") - expected) / spread).alias("score"),
+    own_spread = F.hypot("spread", market.spread / 2)
+    return (
+        prices.join(levels, "sku", "left")
+        .withColumn("list_level", F.log("list_price") + market.gap)
+        .withColumn("history_score", F.expr("abs(ln(current_price) - level)") / own_spread)
+        .withColumn("list_score", F.expr("abs(ln(current_price) - list_level)") / market.spread)
     )

@@ -10,6 +10,7 @@ from shelfmart.operators.rows import collection_calendar, day_slice
 from shelfmart.operators.series import following, previous
 from shelfmart.operators.star import star_join
 from shelfmart.schemas import CATEGORY_DAY, SKU_DAY
+from shelfmart.sources.scratch import materialize
 
 # A product is overpriced if its rounded premium over the median is strictly above this.
 PREMIUM_THRESHOLD = 0.15
@@ -62,7 +63,7 @@ def top_overpriced(
 ) -> DataFrame:
     """The head of the shortlist, overall (scope ``all``) and per category (``category``)."""
     order = [F.desc(PREMIUM), F.asc("sku")]
-    per_category = (
+    per_category = materialize(
         _listed(day_slice(facts), products, categories, threshold)
         .select(
             F.lit("category").alias("scope"),

@@ -25,6 +25,7 @@ PAGE_FIELDS = ["url", "status_code", "fetched_at", "html"]
 _LINE_SCHEMA = "array<struct<url: variant, status_code: int, fetched_at: variant, html: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# All Unicode white space, of which the ideographic space U+3000 is the last.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _ENTRY_LABEL = "(?:collection_date|file_name)="
 _RAW_LINES = Table("raw_lines", {"file_name": "string", "line": "string"})

@@ -184,12 +184,13 @@ def test_equal_behaviour_gives_one_segment(spark, skus):
     assert tuples(segments.price_behaviour_segments(facts), "segment") == [(0,)] * len(skus)
 
 
-def test_learned_gate_catches_slipped_decimals_with_few_false_alarms(spark, medium_dir):
+@pytest.mark.parametrize("sku", ["sku", "concat('new-', sku) AS sku"], ids=["known", "new"])
+def test_learned_gate_catches_slipped_decimals_with_few_false_alarms(spark, medium_dir, sku):
     facts = read_facts(spark, medium_dir)
     is_held_out = F.col("collection_date") == facts.select(F.max("collection_date")).first()[0]
     # Each held-out price is offered as it is, and with a made-up slip of the decimal point.
     offered = facts.where(is_held_out).selectExpr(
-        "sku",
+        sku,
         "collection_date",
         "list_price",
         """stack(3, 0L, current_price, 1L, current_price * 10, 2L, current_price / 10)

@@ -1,6 +1,7 @@
 """Publishing tables together, and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -81,3 +82,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         assert path.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
     assert not path.parent.exists()
     assert lasting.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster(settings):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:/tmp/"})) == "hdfs:/tmp"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster({}))
