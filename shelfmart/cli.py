@@ -9,6 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmart.operators.crawl import CRAWL_ORDER
+from shelfmart.operators.detail import SKU_DAILY_METRICS
 from shelfmart.operators.gates import quality_gates
 from shelfmart.operators.rows import newest_date
 from shelfmart.plans import collection, daily_run, loading, metrics_table, views
@@ -35,6 +37,24 @@ STREAM_JOBS = {
     "fetches": monitors.FetchMonitor,
 }
 
+STORED_TABLES = {
+    table.name: table
+    for table in (
+        *WAREHOUSE_TABLES,
+        SKU_DAILY_METRICS,
+        collection.COLLECTED_ITEMS,
+        collection.FETCH_LIST,
+        collection.CORRECTIONS,
+        items.OVERVIEW,
+        items.PRICE_ALERTS,
+        items.SHORTLIST,
+        pages.PAGE_RECORDS,
+        pages.PAGES_AND_PRICES,
+        monitors.HOURLY_QUALITY,
+        monitors.FETCH_SESSIONS,
+    )
+}
+
 
 def init(spark: SparkSession, args: Namespace) -> None:
     """Create a warehouse, empty or starting from the tables in the input folder."""
@@ -126,6 +146,22 @@ def fetch_list(spark: SparkSession, args: Namespace) -> None:
     print(f"{pending.count()} URLs to fetch")
 
 
+def corrections(spark: SparkSession, args: Namespace) -> None:
+    """Replay dates that are already loaded, and write the items that would change a fact."""
+    warehouse, store = Warehouse.open(spark, args.warehouse), TableStore(spark, args.output)
+    source = _crawl(spark, args, store)
+    source = source.on([args.date]) if args.date else source
+    found = collection.write_corrections(source, warehouse.star().facts, store)
+    print(f"{found.count()} corrections")
+    if args.apply:
+        loading.load_history(warehouse, loading.Batch(found, CRAWL_ORDER))
+
+
+def read(spark: SparkSession, args: Namespace) -> None:
+    """Print the published rows of a table that a job keeps, or copy them to plain Parquet."""
+    _deliver(TableStore.open(spark, args.folder).read(STORED_TABLES[args.table]), args.output)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current with the files that land in the input folder."""
     create = STREAM_JOBS[args.job]
@@ -145,6 +181,8 @@ def unused(spark: SparkSession, args: Namespace) -> None:
 _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "job": {"choices": list(STREAM_JOBS)},
+    "table": {"choices": list(STORED_TABLES), "metavar": "table", "help": "one of %(choices)s"},
+    "folder": {"help": "a warehouse, or the output folder of a job"},
     "statement": {"help": "a Spark SQL query"},
     "--warehouse": {"help": "the warehouse folder"},
     "--input": {"help": "a folder with one <table>.parquet, or for a stream <table>/, per table"},
@@ -154,6 +192,7 @@ _ARGUMENTS = {
     "--date": {"type": date.fromisoformat, "help": "a collection date, as YYYY-MM-DD"},
     "--strict": {"action": "store_true", "help": "fail on a damaged line or an unparsable page"},
     "--verify": {"action": "store_true", "help": "publish only if every constraint holds"},
+    "--apply": {"action": "store_true", "help": "also load the corrections into the warehouse"},
     "--interval": {"help": "keep running with a batch this often, such as '5 minutes'"},
     "--max-files": {"type": int, "help": "the most files per input and batch"},
 }
@@ -173,6 +212,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, str]] = {
     query: ("name --input", "--output"),
     collect: ("--input --output", "--date --archive --strict"),
     fetch_list: ("--input --output", "--date --archive --strict"),
+    corrections: ("--warehouse --input --output", "--date --archive --strict --apply"),
+    read: ("folder table", "--output"),
     stream: ("job --input --output", "--warehouse --interval --max-files"),
     unused: ("--warehouse", ""),
 }

@@ -22,14 +22,6 @@ class Warehouse(TableStore):
         warehouse.create(WAREHOUSE_TABLES)
         return warehouse
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Self:
-        """Open a warehouse that must exist, so that a mistyped path is not read as empty."""
-        warehouse = cls(spark, root)
-        if not warehouse.version:
-            raise FileNotFoundError(f"there is no warehouse in {root}")
-        return warehouse
-
     @classmethod
     def scratch_copy(
         cls, spark: SparkSession, folder: str, tables: Iterable[Table] = WAREHOUSE_TABLES

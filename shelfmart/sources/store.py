@@ -18,7 +18,7 @@ from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,14 @@ class TableStore:
         self._in_transaction = False
         self.refresh()
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """Open a store that must exist, so that a mistyped path is not read as empty."""
+        store = cls(spark, root)
+        if not store.version:
+            raise FileNotFoundError(f"no tables have been published in {root}")
+        return store
+
     @property
     def properties(self) -> dict[str, Any]:
         """Small values that are published with the tables. Set them inside a transaction."""
@@ -164,6 +172,7 @@ class TableStore:
             quarantine(rows, self.quarantine_folder(name), same_dates)
 
     def quarantine_folder(self, name: str) -> str:
+        """The plain Parquet folder that holds the rows set aside under a name."""
         return f"{self.root}/quarantine/{name}"
 
     def unused_folders(self) -> list[str]:

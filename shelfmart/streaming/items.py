@@ -36,7 +36,8 @@ WINNER_LOG = Table(
     date_column="collection_date",
 )
 
-DAILY_STATS = Table(
+# The unrounded figures are kept, because a change on its first date re-bases a category's index.
+OVERVIEW = Table(
     "category_overview",
     {
         "category_name": "string",
@@ -172,12 +173,12 @@ class CategoryOverview(WinnerJob):
             .where("skus > 0")
         )
         revised = category_daily_stats(prices, "category_name", F.col("skus"))
-        kept = self.store.read(DAILY_STATS).where(~on_dates("collection_date", arrival.dates))
+        kept = self.store.read(OVERVIEW).where(~on_dates("collection_date", arrival.dates))
         stats = revised.unionByName(kept.select(*revised.columns))
-        self.store.replace(DAILY_STATS, with_overview_figures(stats, "category_name"))
+        self.store.replace(OVERVIEW, with_overview_figures(stats, "category_name"))
 
     def result(self) -> DataFrame:
-        return self.store.read(DAILY_STATS).drop("mean_price", "lowest_price", "highest_price")
+        return self.store.read(OVERVIEW).drop("mean_price", "lowest_price", "highest_price")
 
 
 class PriceMoves(WinnerJob):

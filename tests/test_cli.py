@@ -57,7 +57,17 @@ def test_a_daily_run_straight_from_gzip_files(spark, tmp_path, capsys):
     exported = read_csv(spark, str(tmp_path / "v_sku_daily_metrics"))
     assert tuples(exported, "sku", "current_price") == [("sku-1", "10.0")]
     assert shelfmart("fetch-list", output=tmp_path / "pending", **source) == 0
-    assert "1 URLs to fetch" in capsys.readouterr().out
+    assert shelfmart("read", str(tmp_path / "pending"), "fetch_list") == 0
+    assert f"{SHOP}/two" in capsys.readouterr().out
+
+
+def test_applied_corrections_leave_nothing_to_correct(spark, awkward_dir, tmp_path, capsys):
+    folders = {"warehouse": tmp_path / "warehouse", "input": awkward_dir}
+    assert shelfmart("init", **folders) == 0
+    assert shelfmart("corrections", "--apply", output=tmp_path / "found", **folders) == 0
+    assert shelfmart("corrections", output=tmp_path / "found", **folders) == 0
+    before, after = capsys.readouterr().out.splitlines()
+    assert before != after == "0 corrections"
 
 
 def test_a_streamed_warehouse_can_be_checked_and_exported(spark, tmp_path, capsys):
@@ -93,5 +103,5 @@ def test_a_warehouse_started_from_stored_tables(spark, tmp_path, capsys):
 
 def test_a_missing_warehouse_is_reported(spark, tmp_path, caplog):
     assert shelfmart("export", warehouse=tmp_path / "typo", export_dir=tmp_path / "export") == 1
-    assert "there is no warehouse" in caplog.text
+    assert "no tables have been published" in caplog.text
     assert not (tmp_path / "export").exists()
