@@ -38,7 +38,7 @@ def day_slice(rows: DataFrame, day: date | None = None) -> DataFrame:
 
 def distinct_dates(rows: DataFrame, column: str = "collection_date") -> list[date]:
     """The dates in a column, oldest first. The calendar bounds the length of the list."""
-    return rows.select(F.sort_array(F.collect_set(column))).first()[0]
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
 def newest_date(rows: DataFrame) -> date:
@@ -51,9 +51,12 @@ def collection_calendar(rows: DataFrame) -> DataFrame:
 
     There is at most one row per calendar day, so the result is marked for broadcasting.
     """
-    dates = rows.selectExpr("sort_array(collect_set(collection_date)) AS dates")
     return F.broadcast(
-        dates.selectExpr("dates", "posexplode(dates) AS (date_no, collection_date)").selectExpr(
+        rows.select("collection_date")
+        .distinct()
+        .selectExpr("sort_array(collect_list(collection_date)) AS dates")
+        .selectExpr("dates", "posexplode(dates) AS (date_no, collection_date)")
+        .selectExpr(
             "collection_date",
             "date_no",
             "get(dates, date_no - 1) AS previous_date",

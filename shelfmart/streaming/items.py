@@ -78,6 +78,7 @@ class Arrival(NamedTuple):
     log: DataFrame
 
     def log_of_dates(self) -> DataFrame:
+        """The log of the touched dates alone."""
         return self.log.where(on_dates("collection_date", self.dates))
 
     def winners_of(self, skus: DataFrame) -> DataFrame:

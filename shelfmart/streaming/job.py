@@ -1,8 +1,8 @@
 """What the streaming jobs share: file sources, saved progress and exactly-once batches.
 
 A correction may arrive weeks late, so no watermark could ever release state. The jobs therefore
-keep their state in date-partitioned tables instead of on the executors, and a batch reads only
-the dates or keys that it touches.
+keep their state in date-partitioned tables instead of on the executors, and a batch recomputes
+only the dates or SKUs that it touches.
 """
 
 from abc import ABC, abstractmethod
