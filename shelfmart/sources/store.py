@@ -179,9 +179,14 @@ class TableStore:
         """The folders that no table uses any more, for a retention job to remove."""
         unused = []
         for name, content in self._manifest["folders"].items():
-            used = {folder for folders in content.values() for folder in folders}
-            present = files.list_names(self.spark, f"{self.root}/{name}")
-            unused += [f"{self.root}/{name}/{folder}" for folder in present if folder not in used]
+            for folder in files.list_names(self.spark, f"{self.root}/{name}"):
+                path = f"{self.root}/{name}/{folder}"
+                used = {key for key, folders in content.items() if folder in folders}
+                if not used:
+                    unused.append(path)
+                elif _WHOLE not in used:
+                    held = files.list_names(self.spark, path)
+                    unused += [f"{path}/{part}" for part in held if _date_key(part) not in used]
         return unused
 
     @property
@@ -213,4 +218,8 @@ class TableStore:
             return folder, [_WHOLE]
         # Rebalancing gathers a small date in one file and splits a large one over many tasks.
         rows.hint("rebalance", table.date_column).write.partitionBy(table.date_column).parquet(path)
-        return folder, [name.partition("=")[2] for name in files.list_names(self.spark, path)]
+        return folder, [_date_key(name) for name in files.list_names(self.spark, path)]
+
+
+def _date_key(partition_folder: str) -> str:
+    return partition_folder.partition("=")[2]

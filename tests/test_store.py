@@ -31,6 +31,7 @@ def test_only_the_named_dates_are_replaced(spark, store):
     assert keys(store) == [("a", 1), ("b", 2)]
     assert keys(store, [day(2), day(9)]) == [("b", 2)]
     assert tuples(earlier, "sku") == [("a",)] * 3
+    assert [path[-10:] for path in store.unused_folders()] == ["2026-03-02", "2026-03-03"]
 
 
 def test_an_adopted_table_is_changed_without_touching_the_original(spark, store, tmp_path):
