@@ -42,14 +42,6 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(F.xxhash64(*content).alias("high"), F.xxhash64(F.lit(1), *content).alias("low"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def bounded_slices(values: pa.Array) -> Iterator[slice]:
     """Cut texts or lists into runs of about ``BATCH_BYTES``. A single value is never cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -79,15 +71,20 @@ def fields_of(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a narrow table, and if it is small let a join with it leave the texts unshuffled."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+def broadcast_if_few(keys: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Measure a narrow table, and if it is small let a join with it leave the texts unshuffled.
+
+    A row that holds lists counts as so many ``entries``.
+    """
+    size = keys.count() if entries is None else keys.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, picked by id hash.
 
-    Null ids and labels are left out. Of several labels or texts for an id the greatest counts.
+    Null ids and labels are left out. Copies of a text come once, with their lowest id and their
+    greatest label.
     """
     texts = texts_of(docs)
     chosen = (
@@ -99,4 +96,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .limit(max_rows)
     )
     sample = texts.join(F.broadcast(chosen), "doc_id")
-    return sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))

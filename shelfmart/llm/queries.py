@@ -11,14 +11,27 @@ from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import Ragged, list_rows
 from shelfmart.llm.byte_bpe import ByteVocabulary, decode_ids, encode_texts
+from shelfmart.llm.decontamination import contamination_report
 from shelfmart.llm.frames import batch_udf
-from shelfmart.llm.inputs import read_documents, read_pages, tokenizer_path
+from shelfmart.llm.inputs import (
+    read_benchmark,
+    read_documents,
+    read_labels,
+    read_pages,
+    tokenizer_path,
+)
+from shelfmart.llm.jaccard_join import similarity_groups
+from shelfmart.llm.quality_model import grade_documents, train_quality_model
+from shelfmart.llm.quality_rules import apply_rules, calibrate_cutoffs
+from shelfmart.llm.secret_scan import PATTERNS, find_secrets, learn_secret_model
 from shelfmart.llm.token_counts import count_tokens
 from shelfmart.llm.token_files import read_token_files, write_token_files
+from shelfmart.llm.toxicity import score_toxicity, train_toxicity_model
 from shelfmart.llm.url_filter import UrlRule, judge_urls
 from shelfmart.sources.scratch import scratch_folder
 
 END_OF_DOCUMENT_ID = 2
+TOXIC_FROM_SCORE = 0.7
 
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -47,11 +60,40 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, even with some words replaced."""
+    return contamination_report(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked by its URL, and by which rule or terms."""
     return judge_urls(read_pages(spark, data_dir), URL_RULES)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, by pattern and by the formats that the patterns' matches teach."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    docs = read_documents(spark, data_dir)
+    return find_secrets(docs, learn_secret_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links at a Jaccard similarity of 0.75 on five-word shingles."""
+    return similarity_groups(read_documents(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again; report digests of both."""
     vocabulary = ByteVocabulary(tokenizer_path("byte_bpe_50k.tiktoken"))
@@ -63,6 +105,50 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to be better than junk.
+
+    The grades are 0 for junk, 1 for prose that is toxic and 2 for other prose. The labels of the
+    ``held_out`` third of the documents are not learned from.
+    """
+    grade = "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 THEN if(toxic = 1, 1, 2) END"
+    ratings = _training_labels(spark, data_dir).selectExpr("doc_id", f"{grade} AS grade")
+    docs = read_documents(spark, data_dir)
+    graded = grade_documents(docs, train_quality_model(docs, ratings, n_grades=3))
+    return graded.withColumn("held_out", _held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned without the labels of the ``held_out`` third."""
+    docs = read_documents(spark, data_dir)
+    model = train_toxicity_model(docs, _training_labels(spark, data_dir))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+        "n_matches",
+        "density",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and verdict, under cutoffs calibrated on the labels per language."""
+    docs = read_documents(spark, data_dir)
+    return apply_rules(docs, calibrate_cutoffs(docs, read_labels(spark, data_dir))).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "failed_rules"),
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_labels(spark, data_dir).where(~_held_out())
+
+
 def _little_endian(ids: str) -> Column:
     """A list of ids as unsigned 32-bit integers, low byte first."""
 
