@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import offsets_of, run_starts
 
-# A task's working arrays are some twenty times the size of the texts that they describe.
-BATCH_BYTES = 3 * 1024 * 1024
+# Small enough that a batch's result, up to twice as large, fits in the worker's socket buffer.
+# A worker that blocks on writing stops reading, and a socket that is full both ways can stall.
+BATCH_BYTES = 768 * 1024
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Rows of a few numbers each, so some tens of megabytes.
