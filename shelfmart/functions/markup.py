@@ -109,20 +109,26 @@ class _Selectors(dict):
         matches, ends = {}, {}
         # Each open element carries the steps that an element inside it may match.
         stack = [("", -1, self._first_steps)]
+        # Where each tag's open elements began, so that a stray end tag needs no search.
+        opened = {tag: [-1] for tag in _ENDS}
+
+        def close_innermost(at: int) -> None:
+            ends[opened[stack.pop()[0]].pop()] = at
+
         for at, (tag, fits) in enumerate(outline):
             if tag in _ENDS:
                 while stack[-1][0] in _ENDS[tag]:
-                    ends[stack.pop()[1]] = at
+                    close_innermost(at)
                 allowed = stack[-1][2]
                 matches[at] = allowed & fits
                 stack.append((tag, at, allowed | matches[at] << 1))
+                opened[tag].append(at)
             elif closed := _END_TAGS.get(tag):
-                depth = -1
-                while stack[depth][0] not in (closed, "table", ""):
-                    depth -= 1
-                if stack[depth][0] == closed:
-                    for _ in range(-depth):
-                        ends[stack.pop()[1]] = at
+                began = opened[closed][-1]
+                # An end tag does not reach out of the table that it stands in.
+                if began >= max(opened["table"][-1], 0):
+                    while stack[-1][1] >= began:
+                        close_innermost(at)
         return {
             name: [slice(at, ends.get(at)) for at, steps in matches.items() if steps & last_step]
             for name, last_step in self._last_step.items()
