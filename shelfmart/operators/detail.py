@@ -58,11 +58,14 @@ def latest_sku_metrics(facts: DataFrame, products: DataFrame, categories: DataFr
     newest = materialize(
         star_join(facts, products, categories)
         .groupBy("sku")
-        .agg(F.max("collection_date").alias("collection_date"))
+        .agg(
+            F.max("collection_date").alias("collection_date"),
+            F.max_by("category_key", "collection_date").alias("category_key"),
+        )
     )
     # One aggregate per SKU, where the wide table needs a sliding one per fact.
     series = (
-        facts.join(newest.toDF("sku", "newest_date"), "sku")
+        facts.join(newest.selectExpr("sku", "collection_date AS newest_date"), "sku")
         .where("collection_date <= newest_date")
         .withColumn("recency", _recency())
         .groupBy("sku")
@@ -72,7 +75,7 @@ def latest_sku_metrics(facts: DataFrame, products: DataFrame, categories: DataFr
         )
         .withColumn("price_volatility_30d", round_half_away(F.col("spread"), 4))
     )
-    cards = with_ranks(facts).join(newest, SKU_DAY, "left_semi").join(series, "sku")
+    cards = _ranks_among_peers(facts, newest).join(series, "sku")
     return star_join(cards, products, categories).select(
         *SKU_DAY,
         "title",
@@ -109,10 +112,9 @@ def price_history(
         star_join(facts, products, categories).where(chosen).select("sku", *CATEGORY_DAY, "title")
     )
     averages = with_series_metrics(facts.join(picked, "sku", "left_semi"))
-    peers = facts.join(picked.select(*CATEGORY_DAY).distinct(), CATEGORY_DAY, "left_semi")
-    ranks = with_ranks(peers).join(picked, SKU_DAY, "left_semi")
     return (
-        ranks.join(picked.select(*SKU_DAY, "title"), SKU_DAY)
+        _ranks_among_peers(facts, picked)
+        .join(picked.select(*SKU_DAY, "title"), SKU_DAY)
         .join(averages.select(*SKU_DAY, "avg_price_7d", "avg_price_30d"), SKU_DAY)
         .select(
             *SKU_DAY,
@@ -128,6 +130,12 @@ def price_history(
     )
 
 
+def _ranks_among_peers(facts: DataFrame, picked: DataFrame) -> DataFrame:
+    """The picked facts with their ranks, for which only their own category-days are ranked."""
+    peers = facts.join(picked.select(*CATEGORY_DAY).distinct(), CATEGORY_DAY, "left_semi")
+    return with_ranks(peers).join(picked, SKU_DAY, "left_semi")
+
+
 def _recency() -> Column:
     return F.row_number().over(Window.partitionBy("sku").orderBy(F.desc("collection_date")))
 

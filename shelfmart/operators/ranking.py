@@ -7,12 +7,15 @@ number of rows below it. The ladder is summed up in narrow bands of values and j
 no task ever sees a whole group, and many rows of one value cost no more than one.
 """
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfmart.sources.scratch import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.shelfmart.maxGroupRows"
 # About what one ordinary shuffle partition holds.
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
@@ -30,26 +33,31 @@ def with_order_statistics(
     ranked: str | None = None,
     medians: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add each row's standing in its group. Group and value columns must hold no nulls.
+    """Add each row's standing in its group.
 
     ``ranked`` names the column by which ``rows_below``, ``rows_above`` and ``group_size`` are
-    counted. ``medians`` maps each new column to the column whose group median it holds.
+    counted. ``medians`` maps each new column to the column whose group median it holds. A null
+    is a group like any other. As a value it ranks lowest and is left out of the median.
     """
     medians = medians or {}
     groups, all_small = _count_groups(rows, group)
     if all_small:
         return rows.withColumns(_window_statistics(group, ranked, medians))
 
+    columns = {ranked, *medians.values()} - {None}
+    ladders = {column: _ladder(rows, group, column) for column in columns}
+    if ranked in medians.values():
+        ladders[ranked] = materialize(ladders[ranked])
     result = rows
     if ranked:
         key = [*group, ranked]
-        ladder = _ladder(rows, group, ranked).select(*key, "rows_below", "rows_above", "group_size")
-        result = result.join(ladder, key)
+        standing = ladders[ranked].select(*key, "rows_below", "rows_above", "group_size")
+        result = _join_with_nulls(result, standing, key)
     for name, column in medians.items():
-        middle = _ladder_quantiles(rows, group, column, {name: 0.5}).drop("group_size")
+        middle = _quantiles_of(ladders[column], group, column, {name: 0.5}).drop("group_size")
         if groups <= MAX_BROADCAST_GROUPS:
             middle = F.broadcast(middle)
-        result = result.join(middle, group)
+        result = _join_with_nulls(result, middle, group)
     return result
 
 
@@ -62,8 +70,8 @@ def group_quantiles(
     """
     _, all_small = _count_groups(rows, group)
     if not all_small:
-        parts = (_ladder_quantiles(rows, group, *wanted) for wanted in quantiles.items())
-        return reduce(lambda left, right: left.join(right.drop("group_size"), group), parts)
+        parts = (_quantiles_of(_ladder(rows, group, c), group, c, quantiles[c]) for c in quantiles)
+        return reduce(lambda a, b: _join_with_nulls(a, b.drop("group_size"), group), parts)
 
     lists = (F.percentile(c, list(wanted.values())).alias(c) for c, wanted in quantiles.items())
     named = (
@@ -104,50 +112,59 @@ def _window_statistics(
 
 def _ladder(rows: DataFrame, group: list[str], column: str) -> DataFrame:
     """One row per group and distinct value, with its ``ties`` and its position."""
-    magnitude = F.signum(column) * F.log1p(F.abs(column))
-    # A join key that might be null would add a filter to one use of the rungs, and the two uses
-    # could then not share one scan and shuffle.
-    band = F.coalesce(F.floor(magnitude * BANDS_PER_LOG_UNIT), F.lit(0))
+    magnitude = F.nanvl(F.signum(column) * F.log1p(F.abs(column)), F.lit(math.inf))
+    band = F.floor(F.coalesce(magnitude * BANDS_PER_LOG_UNIT, F.lit(-math.inf)))
     rungs = rows.groupBy(*group, column).agg(F.count("*").alias("ties")).withColumn("band", band)
 
     in_group = Window.partitionBy(*group)
     bands = (
         rungs.groupBy(*group, "band")
-        .agg(F.sum("ties").alias("band_size"))
+        .agg(
+            F.sum("ties").alias("band_size"),
+            F.sum(F.when(F.isnull(column), F.col("ties")).otherwise(0)).alias("band_nulls"),
+        )
         .select(
             *group,
             "band",
             _sum_before("band_size", in_group.orderBy("band")).alias("below_band"),
             F.sum("band_size").over(in_group).alias("group_size"),
+            F.sum("band_nulls").over(in_group).alias("nulls"),
         )
     )
     in_band = Window.partitionBy(*group, "band").orderBy(column)
     return (
-        rungs.join(bands, [*group, "band"])
+        _join_with_nulls(rungs, bands, [*group, "band"])
         .withColumn("rows_below", F.col("below_band") + _sum_before("ties", in_band))
         .withColumn("rows_above", F.expr("group_size - rows_below - ties"))
     )
 
 
+def _join_with_nulls(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """An inner join in which null equals null."""
+    renamed = {column: f"matched_{column}" for column in key}
+    same = [F.col(column).eqNullSafe(F.col(matched)) for column, matched in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same).drop(*renamed.values())
+
+
 def _sum_before(column: str, ordered: WindowSpec) -> Column:
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(column).over(so_far) - F.col(column)
 
 
-def _ladder_quantiles(
-    rows: DataFrame, group: list[str], column: str, wanted: Mapping[str, float]
+def _quantiles_of(
+    ladder: DataFrame, group: list[str], column: str, wanted: Mapping[str, float]
 ) -> DataFrame:
     def quantile(fraction: float) -> Column:
-        position = (F.col("group_size") - 1) * fraction
+        position = F.expr("group_size - nulls - 1") * fraction
         lower, upper = (
-            F.max(F.when(F.col("rows_below") <= index, F.col(column)))
+            F.max(F.when(F.expr("rows_below - nulls") <= index, F.col(column)))
             for index in (F.floor(position), F.ceil(position))
         )
         weight = position - F.floor(position)
         return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)
 
     return (
-        _ladder(rows, group, column)
-        .groupBy(*group, "group_size")
+        ladder.groupBy(*group, "group_size", "nulls")
         .agg(*(quantile(fraction).alias(name) for name, fraction in wanted.items()))
+        .drop("nulls")
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmart.functions.money import relative_change
-from shelfmart.operators import detail, overview, peers, series, shortlist
+from shelfmart.operators import detail, overview, peers, ranking, series, shortlist
 from shelfmart.operators.runs import run_log_status
 from shelfmart.schemas import RUN_LOG
 from tests.support.compare import rows_of, tuples
@@ -146,3 +146,19 @@ def test_status_shows_an_unfinished_latest_run(spark):
     status = run_log_status(frame(spark, RUN_LOG, log))
     assert tuples(status) == [(day(1), "running", None, 2, 1, 50.0)]
     assert tuples(run_log_status(frame(spark, RUN_LOG, []))) == [(None, None, None, 0, 0, None)]
+
+
+def test_nulls_rank_lowest_and_stay_out_of_the_median(spark, either_ranking):
+    prices = [("a", None), ("a", -10.0), ("a", 20.0), ("a", 30.0), ("b", None), (None, 5.0)]
+    rows = spark.createDataFrame(prices, "shelf string, price double")
+    ranked = ranking.with_order_statistics(rows, ["shelf"], "price", {"median": "price"})
+    assert tuples(ranked, "shelf", "price", "rows_below", "rows_above", "median") == [
+        ("a", -10, 1, 2, 20),
+        ("a", 20, 2, 1, 20),
+        ("a", 30, 3, 0, 20),
+        ("a", None, 0, 3, 20),
+        ("b", None, 0, 0, None),
+        (None, 5, 0, 0, 5),
+    ]
+    quartiles = ranking.group_quantiles(rows, ["shelf"], {"price": {"upper": 0.75}})
+    assert tuples(quartiles) == [("a", 4, 25), ("b", 1, None), (None, 1, 5)]
