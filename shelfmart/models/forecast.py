@@ -2,8 +2,8 @@
 
 The change in a SKU's log price is a linear function of how far the price stands from its recent
 levels and of the SKU's weekend habit. All SKUs share one set of coefficients per horizon, fitted
-by forecasting each stored week from the end of the week before. Spark sums the normal equations,
-so only a few hundred numbers ever leave the executors.
+by forecasting the week after every stored fact. Spark sums the normal equations, so only a
+few hundred numbers ever leave the executors.
 """
 
 from datetime import date, timedelta
@@ -40,19 +40,14 @@ def price_forecast(facts: DataFrame, cutoff: date | None = None) -> DataFrame:
     """
     cutoff = cutoff or newest_date(facts) - timedelta(days=HORIZON_DAYS)
     usable = facts.where(both_prices_plausible())
-    states = materialize(
-        _series_states(usable.where(F.col("collection_date") <= cutoff))
-        .withColumn("ends_week", F.weekday("collection_date") == cutoff.weekday())
-        .withColumn("is_last", F.expr("ahead[0] IS NULL"))
-        .where("ends_week OR is_last")
-    )
+    states = materialize(_series_states(usable.where(F.col("collection_date") <= cutoff)))
 
     week = F.sequence(F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), HORIZON_DAYS))
     forecast = F.col("current_price") * F.exp(_expected_change(_fit(states)))
     plausible = F.least(F.greatest(forecast, F.lit(MIN_PRICE)), F.lit(MAX_PRICE))
     actual = usable.selectExpr("sku", "collection_date AS forecast_date", "current_price AS actual")
     return (
-        states.where("is_last")
+        states.where("ahead[0] IS NULL")
         .withColumn("forecast_date", F.explode(week))
         .join(actual.where(F.col("forecast_date") > cutoff), ["sku", "forecast_date"], "left")
         .select(

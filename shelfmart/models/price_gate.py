@@ -1,91 +1,152 @@
 """A price check learned from history, in place of one fixed plausible range.
 
 A price is scored by its distance from what is expected, on a log scale and in units of the usual
-spread. On the basis ``history``, a known SKU is expected near its own recent level. On the basis
-``list_price``, a new one is expected at the market's usual share of its list price.
+spread. A known SKU is held against its own ``history``: the selling and list prices of its whole
+series, the recent ones weighing most. A new one is expected at the market's usual share of its
+``list_price``, and both its prices within the ``market``'s usual range.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.operators.rows import latest_date
 from shelfmart.schemas import SKU_DAY
+from shelfmart.sources.scratch import materialize
 
-RECENT_FACTS = 28
+HALF_LIFE_DAYS = 14
 CALIBRATION_DAYS = 7
 
-# Even where no price ever moved, a change of a few percent is not suspect.
+# Even where no price ever moved, a change of a few percent is not suspect. Nor, in a market with
+# a single price level, is a product at twice that level.
 MIN_SPREAD = 0.02
+MIN_MARKET_SPREAD = 0.25
 MIN_THRESHOLD = 3.0
 
 
-class Market(NamedTuple):
-    """The usual log ratio of selling price to list price over all SKUs, and its spread."""
+class Usual(NamedTuple):
+    """The median of a logarithm, and half the range between its first and last decile."""
 
-    gap: float
+    level: float
     spread: float
 
 
+class Market(NamedTuple):
+    """Over all SKUs, the usual ratio of selling price to list price and the usual price."""
+
+    gap: Usual
+    price: Usual
+
+
 def learned_price_gate(
     facts: DataFrame, observations: DataFrame, false_alarm_rate: float = 0.005
 ) -> DataFrame:
     """Score each incoming item once, and mark it ``suspect`` above a learned ``threshold``.
 
-    Each basis has its own threshold: the score that ``false_alarm_rate`` of the last stored week
-    exceeds when measured against the weeks before. A missing, zero or negative price has no score
-    and is always suspect.
+    Each ``basis`` has its own threshold: the score that ``false_alarm_rate`` of the last stored
+    week exceeds when measured against the weeks before. A new SKU is reported on the basis
+    ``market`` where only that makes it suspect. A missing selling price, and any price of zero
+    or less, is always suspect.
     """
     usable = facts.where("current_price > 0 AND list_price > 0")
     market = learn_market(usable)
     held_out = F.col("collection_date") > F.date_sub(latest_date(facts), CALIBRATION_DAYS)
-    rehearsal = _with_scores(usable.where(held_out), learn_levels(usable.where(~held_out)), market)
-    history_threshold, list_threshold = rehearsal.select(
-        *(
-            F.greatest(F.percentile_approx(score, 1 - false_alarm_rate), F.lit(MIN_THRESHOLD))
-            for score in ("history_score", "list_score")
-        )
-    ).first()
-
+    # Stored, so that one shuffle of the facts serves twice and a join with it can be split.
+    series = materialize(learn_levels(usable.withColumn("held_out", held_out)))
+
+    rehearsal = series.select(F.col("before_held_out").alias("own"), F.inline("held_out"))
+    scores = _scores(market)
+    limits = (F.percentile_approx(score, 1 - false_alarm_rate) for score in scores.values())
+    learned = rehearsal.select(*limits).first()
+    thresholds = {basis: max(limit or 0.0, MIN_THRESHOLD) for basis, limit in zip(scores, learned)}
+
+    basis = (
+        F.when(F.isnotnull("own"), "history")
+        .when(scores["list_price"] > thresholds["list_price"], "list_price")
+        .when(scores["market"] > thresholds["market"], "market")
+        .when(F.col("list_price") > 0, "list_price")
+    )
+    levels = {
+        "history": F.col("own.level"),
+        "list_price": F.log("list_price") + market.gap.level,
+        "market": market.price.level,
+    }
     items = observations.select("ingest_seq", *SKU_DAY, "list_price", "current_price").distinct()
-    known = F.isnotnull("level")
-    scored = _with_scores(items, learn_levels(usable), market).select(
-        *items.columns,
-        F.when(known, "history").when(F.col("list_price") > 0, "list_price").alias("basis"),
-        F.exp(F.coalesce("level", "list_level")).alias("expected_price"),
-        F.coalesce("history_score", "list_score").alias("score"),
-        F.when(known, history_threshold).otherwise(list_threshold).alias("threshold"),
+    impossible = "current_price IS NULL OR least(current_price, list_price) <= 0"
+    return (
+        items.join(series.select("sku", "own"), "sku", "left")
+        .withColumn("basis", basis)
+        .select(
+            *items.columns,
+            "basis",
+            F.exp(_by_basis(levels)).alias("expected_price"),
+            _by_basis(scores).alias("score"),
+            _by_basis(thresholds).alias("threshold"),
+        )
+        .withColumn("suspect", F.expr(f"{impossible} OR coalesce(score > threshold, false)"))
     )
-    suspect = "coalesce(score > threshold, current_price IS NULL OR current_price <= 0)"
-    return scored.withColumn("suspect", F.expr(suspect))
 
 
 def learn_market(facts: DataFrame) -> Market:
     """Describe all prices by median and deciles, which a few misread ones do not move."""
-    gaps = F.percentile_approx(F.expr("ln(current_price / list_price)"), [0.1, 0.5, 0.9], 1_000)
-    low, usual, high = facts.agg(gaps).first()[0] or (0.0, 0.0, 0.0)
-    return Market(usual, max((high - low) / 2, MIN_SPREAD))
+    logs = F.expr("ln(current_price / list_price)"), F.log("current_price")
+    quantiles = (F.percentile_approx(value, [0.1, 0.5, 0.9], 1_000) for value in logs)
+    gaps, prices = facts.agg(*quantiles).first()
+    if not prices:
+        return Market(Usual(0.0, MIN_SPREAD), Usual(0.0, float("inf")))
+    return Market(
+        Usual(gaps[1], max((gaps[2] - gaps[0]) / 2, MIN_SPREAD)),
+        Usual(prices[1], max((prices[2] - prices[0]) / 2, MIN_MARKET_SPREAD)),
+    )
 
 
 def learn_levels(facts: DataFrame) -> DataFrame:
-    """Each SKU's recent log price: the median as ``level``, half the decile range as ``spread``."""
-    newest_first = Window.partitionBy("sku").orderBy(F.desc("collection_date"))
-    recent = F.when(F.col("recency") <= RECENT_FACTS, F.log("current_price"))
-    return (
-        facts.withColumn("recency", F.row_number().over(newest_first))
-        .groupBy("sku")
-        .agg(F.percentile(recent, [0.1, 0.5, 0.9]).alias("at"))
-        .selectExpr("sku", "at[1] AS level", "(at[2] - at[0]) / 2 AS spread")
-    )
+    """Per SKU its ``own`` usual prices, those ``before_held_out``, and the ``held_out`` facts.
+
+    The first two are age-weighted quantiles of log prices: the medians as ``level`` and
+    ``list_level``, and half the selling prices' decile range as ``spread``.
+    """
+    series = Window.partitionBy("sku")
+    age = F.datediff(F.max("collection_date").over(series), "collection_date")
+    weighted = facts.withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
+    weights = {"own": F.col("weight"), "before_held_out": F.expr("if(held_out, NULL, weight)")}
+    shares = {
+        f"{name}_{price}": F.try_divide(
+            F.sum(weight).over(series.orderBy(price)), F.sum(weight).over(series)
+        )
+        for name, weight in weights.items()
+        for price in ("current_price", "list_price")
+    }
 
+    def usual(name: str) -> Column:
+        def quantile(price: str, share: float) -> Column:
+            return F.expr(f"ln(min({price}) FILTER (WHERE {name}_{price} >= {share}))")
 
-def _with_scores(prices: DataFrame, levels: DataFrame, market: Market) -> DataFrame:
+        return F.struct(
+            quantile("current_price", 0.5).alias("level"),
+            quantile("list_price", 0.5).alias("list_level"),
+            ((quantile("current_price", 0.9) - quantile("current_price", 0.1)) / 2).alias("spread"),
+        ).alias(name)
+
+    recent = "collect_list(struct(list_price, current_price)) FILTER (WHERE held_out) AS held_out"
+    return weighted.withColumns(shares).groupBy("sku").agg(*map(usual, weights), F.expr(recent))
+
+
+def _scores(market: Market) -> dict[str, Column]:
+    selling, listed = F.log("current_price"), F.log("list_price")
+    usual, gap = market.price, market.gap
     # A SKU that has been steady lately may still start a promotion like any other.
-    own_spread = F.hypot("spread", market.spread / 2)
-    return (
-        prices.join(levels, "sku", "left")
-        .withColumn("list_level", F.log("list_price") + market.gap)
-        .withColumn("history_score", F.expr("abs(ln(current_price) - level)") / own_spread)
-        .withColumn("list_score", F.expr("abs(ln(current_price) - list_level)") / market.spread)
-    )
+    own_spread = F.hypot("own.spread", gap.spread / 2)
+    moved = F.abs(selling - F.col("own.level")) / own_spread
+    relisted = F.abs(listed - F.col("own.list_level")) / usual.spread
+    off_market = F.greatest(F.abs(selling - usual.level), F.abs(listed + gap.level - usual.level))
+    return {
+        "history": F.greatest(moved, relisted),
+        "list_price": F.abs(selling - listed - gap.level) / gap.spread,
+        "market": off_market / usual.spread,
+    }
+
+
+def _by_basis(values: dict[str, Column | float]) -> Column:
+    return F.coalesce(*(F.when(F.col("basis") == basis, value) for basis, value in values.items()))

@@ -1,6 +1,6 @@
-"""Models fitted to the stored tables. Measures of their quality are logged at level INFO."""
+"""Models fitted to the stored tables. Measures of their quality are printed to standard error."""
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +14,6 @@ from shelfmart.sources.tables import (
     read_star,
 )
 
-logger = logging.getLogger(__name__)
-
 
 def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product should cost for its category and rating, and how far off it is."""
@@ -62,5 +60,5 @@ def learned_price_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(subject: str, summary: DataFrame) -> None:
-    """Log a summary of one row, or of one row per segment."""
-    logger.info("%s: %s", subject, [row.asDict() for row in summary.collect()])
+    """Print a summary of one row, or of one row per segment."""
+    print(f"{subject}:", *(row.asDict() for row in summary.collect()), file=sys.stderr)

@@ -212,6 +212,9 @@ def test_learned_gate_on_new_products_and_impossible_prices(spark):
         item(5, price=0),
         item(6, price=None),
         item(7, None, list_price=None),
+        item(8, "new", price=99_999, list_price=99_999),
+        item(9, "new", price=99_999, list_price=None),
+        item(10, price=20, list_price=2_000),
     ]
     scored = price_gate.learned_price_gate(facts, frame(spark, OBSERVATIONS, offers))
     assert tuples(scored, "ingest_seq", "basis", "suspect") == [
@@ -222,4 +225,46 @@ def test_learned_gate_on_new_products_and_impossible_prices(spark):
         (5, "history", True),
         (6, "history", True),
         (7, None, False),
+        (8, "market", True),
+        (9, "market", True),
+        (10, "history", True),
     ]
+
+
+def test_learned_gate_catches_what_the_fixed_range_catches(spark, medium_dir):
+    implausible = "NOT (current_price BETWEEN 0.01 AND 500 AND list_price BETWEEN 0.01 AND 500)"
+    scored = models.learned_price_gate(spark, medium_dir).where(implausible)
+    assert set(tuples(scored, "suspect")) == {(True,)}
+
+
+def test_learned_gate_remembers_promotions_of_more_than_a_month_ago(spark):
+    history = [fact("steady", on, 20) for on in range(80)]
+    history += [fact("promoted", on, 10 if on < 50 else 20) for on in range(80)]
+    offers = frame(
+        spark, OBSERVATIONS, [item(1, sku, 81, 10, list_price=20) for sku in ("promoted", "steady")]
+    )
+    scored = price_gate.learned_price_gate(star(spark, history).facts, offers)
+    assert tuples(scored, "sku", "suspect") == [("promoted", False), ("steady", True)]
+
+
+def test_the_forecast_learns_without_facts_on_the_weekday_of_its_cutoff(spark):
+    weekends_cheap = [fact(on=on, price=8 if day(on).weekday() >= 5 else 10) for on in range(80)]
+    cutoff = day(74)
+    facts = star(
+        spark, [f for f in weekends_cheap if (f["collection_date"] - cutoff).days % 7]
+    ).facts
+    errors = forecast.forecast_errors(forecast.price_forecast(facts, cutoff)).first()
+    assert errors.model_error < errors.last_price_error / 2
+
+
+@pytest.mark.parametrize(
+    ("query", "figure"),
+    [
+        (models.price_forecast, "last_price_error"),
+        (models.category_from_title, "held-out titles: {"),
+        (models.price_behaviour_segments, "'segment': "),
+    ],
+)
+def test_models_report_their_quality(spark, small_dir, capsys, query, figure):
+    query(spark, small_dir)
+    assert figure in capsys.readouterr().err

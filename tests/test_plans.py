@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from shelfmart.models.price_gate import learned_price_gate
 from shelfmart.operators.ranking import MAX_GROUP_ROWS_SETTING
 from shelfmart.operators.shortlist import repricing_shortlist
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.queries.catalogue import QUERIES
 from shelfmart.schemas import FACT_PRICE_DAILY
+from shelfmart.sources.tables import read_facts
 
 
 @pytest.fixture
@@ -59,3 +61,32 @@ def test_no_window_holds_the_rows_of_a_large_category(spark, small_dir, plan_of,
 @pytest.mark.parametrize("name", ["product_records", "listing_links", "page_attributes"])
 def test_each_page_is_parsed_once(spark, small_dir, plan_of, name):
     assert plan_of(QUERIES[name](spark, small_dir)).count("read_pages(") == 1
+
+
+def test_large_categories_build_their_ladder_once(spark, small_dir, plan_of, setting):
+    setting(MAX_GROUP_ROWS_SETTING, "1")
+    plan = plan_of(QUERIES["sku_daily_metrics"](spark, small_dir))
+    assert plan.count("fact_price_daily.parquet") == 1
+
+
+def test_latest_metrics_rank_only_the_category_days_that_they_show(spark, small_dir, plan_of):
+    below_ranking = plan_of(QUERIES["latest_sku_metrics"](spark, small_dir)).partition("[rank(")[2]
+    first_join = re.search(r"Join \[category_key#\d+L, collection_date#.*", below_ranking)
+    assert "LeftSemi" in first_join[0]
+
+
+def test_the_price_gate_splits_a_flood_of_items_without_a_sku(spark, small_dir, plan_of, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    flood = spark.range(20_000).selectExpr(
+        "id AS ingest_seq",
+        "if(id % 5 = 0, string(id), NULL) AS sku",
+        "current_date() AS collection_date",
+        "10d AS list_price",
+        "9d AS current_price",
+    )
+    scored = learned_price_gate(read_facts(spark, small_dir), flood)
+    assert len(scored.collect()) == 20_000
+    assert "skew=true" in plan_of(scored)
