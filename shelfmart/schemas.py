@@ -1,16 +1,20 @@
 """Declared schemas of the raw inputs and the warehouse. No reader infers a schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its SQL type per column and the date that partitions it, if any."""
+    """A table's name, its SQL type per column and the date that partitions it, if any.
+
+    ``patch_key`` names the columns by which an upsert replaces stored rows.
+    """
 
     name: str
     types: Mapping[str, str]
     date_column: str | None = None
+    patch_key: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -113,6 +117,7 @@ DIM_PRODUCT = Table(
         "valid_to": "date",
         "is_current": "boolean",
     },
+    patch_key=["sku"],
 )
 
 FACT_PRICE_DAILY = Table(
@@ -129,6 +134,7 @@ FACT_PRICE_DAILY = Table(
         "loaded_at": "timestamp",
     },
     date_column="collection_date",
+    patch_key=SKU_DAY,
 )
 
 FACT_STAGING = Table("fact_staging", {"stage_seq": "bigint", **FACT_PRICE_DAILY.types})

@@ -10,14 +10,19 @@ folders make up each table::
 
 Writing the next manifest publishes a change. Nothing is overwritten or deleted, so running
 readers are undisturbed and a stopped job needs no clean-up. There is one writer at a time.
+
+A small change to a large table is written as a *patch*, a folder whose rows hide the earlier rows
+of their keys. Folders are merged when they become many, or by ``compact``.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
+from itertools import count
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +37,15 @@ from shelfmart.sources.tables import conform, empty_table, table_path
 # The manifest's key for the content of a table without a date column.
 _WHOLE = "all"
 
-# A date that appends have spread over more folders than this is rewritten as one.
+# Among folders, this stands for the adopted rows. Like them, it comes before all others.
+_ADOPTED = ""
+_PATCH = "_patch"
+
+# A date, or a table without dates, that is spread over more folders is rewritten as one.
 MAX_FOLDERS_PER_DATE = 32
 
+Condenser = Callable[[DataFrame], DataFrame] | None
+
 
 class TableStore:
     """A folder of tables, seen as of its opening, its last ``refresh`` or its last transaction."""
@@ -45,6 +56,7 @@ class TableStore:
         self.version = 0
         self._manifest: dict[str, dict] = {"adopted": {}, "folders": {}, "properties": {}}
         self._in_transaction = False
+        self._writes = count()
         self.refresh()
 
     @classmethod
@@ -120,22 +132,21 @@ class TableStore:
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """A table, or only some of its dates. A table that was never written is empty."""
         folders = self._folders(table)
-        adopted = self._manifest["adopted"].get(table.name)
-        reader = self.spark.read.schema(table.ddl)
-        if table.date_column is None:
-            paths = self._paths(table, [_WHOLE]) or ([adopted] if adopted else [])
-            return reader.parquet(*paths) if paths else empty_table(self.spark, table)
-
-        rows = reader.parquet(adopted) if adopted else empty_table(self.spark, table)
-        rewritten = set(map(date.fromisoformat, folders))
-        if dates is None:
-            rows = rows.where(~on_dates(table.date_column, rewritten))
-        else:
-            rows = rows.where(on_dates(table.date_column, set(dates) - rewritten))
-        if paths := self._paths(table, folders if dates is None else map(str, dates)):
-            own = reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
-            rows = rows.unionByName(own.select(*table.columns))
-        return rows
+        keys = set(folders) if dates is None or not table.date_column else set(map(str, dates))
+        patched = {key for key in keys if self._paths(table, [key], _PATCH)}
+        rows = self._scan(table, keys - patched)
+        if adopted := self._manifest["adopted"].get(table.name):
+            if table.date_column is None and not folders:
+                return self.spark.read.schema(table.ddl).parquet(adopted)
+            if table.date_column is not None:
+                written = set(map(date.fromisoformat, folders))
+                untouched = ~on_dates(table.date_column, written)
+                if dates is not None:
+                    untouched = on_dates(table.date_column, set(dates) - written)
+                rows = self._adopted_rows(table).where(untouched).unionByName(rows)
+        if patched:
+            rows = rows.unionByName(self._scan_patched(table, patched))
+        return rows.select(*table.columns)
 
     def written_dates(self, table: Table) -> list[date]:
         """The dates for which this store has written rows of a table, oldest first."""
@@ -151,23 +162,44 @@ class TableStore:
             content = {str(day): [] for day in dates} | {key: [folder] for key in keys}
             self._manifest["folders"].setdefault(table.name, {}).update(content)
 
-    def append(self, table: Table, rows: DataFrame) -> list[date]:
-        """Add rows to a table with a date column without rewriting it, and return their dates."""
-        if table.date_column is None or table.name in self._manifest["adopted"]:
-            raise ValueError(f"{table.name} can only be replaced")
+    def append(self, table: Table, rows: DataFrame, condense: Condenser = None) -> list[date]:
+        """Add rows to a table with a date column without rewriting it, and return their dates.
+
+        Whenever a date's folders are merged, ``condense`` may reduce its rows to those that count.
+        """
+        if table.date_column is None:
+            raise ValueError(f"{table.name} has no dates to append to")
+        return list(map(date.fromisoformat, self._add(table, rows, "", condense)))
+
+    def upsert(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        """Let rows take the place of all stored rows with their ``patch_key``, writing no others.
+
+        Naming their ``dates`` saves reading the rest. Rows with new keys are appended, which keeps
+        the patches that every later read has to apply small.
+        """
+        if not (key := list(table.patch_key)):
+            raise ValueError(f"{table.name} has no key to upsert by")
         with self.transaction():
-            folder, keys = self._write(table, rows)
-            folders = self._manifest["folders"].setdefault(table.name, {})
-            for key in keys:
-                folders.setdefault(key, []).append(folder)
-            if scattered := [key for key in keys if len(folders[key]) > MAX_FOLDERS_PER_DATE]:
-                self.replace(table, self.read(table, list(map(date.fromisoformat, scattered))))
-        return list(map(date.fromisoformat, keys))
+            if table.date_column is not None:
+                stored = self.read(table, dates)
+                self.append(table, rows.join(stored, key, "left_anti"))
+                rows = rows.join(stored, key, "left_semi")
+            self._add(table, rows, _PATCH)
+
+    def compact(self, table: Table) -> None:
+        """Merge the folders of each date that has several, so that reads have no patch to apply."""
+        with self.transaction():
+            self._merge(table, [key for key, held in self._folders(table).items() if len(held) > 1])
+
+    def fingerprint(self, tables: Iterable[Table]) -> str:
+        """A text that changes whenever the content of one of the tables may have."""
+        state = [(self._manifest["adopted"].get(t.name), self._folders(t)) for t in tables]
+        return hashlib.sha256(json.dumps([self.root, state], sort_keys=True).encode()).hexdigest()
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set rows with a ``collection_date`` aside. They stay even if a transaction fails."""
-        count, dates = rows.selectExpr("count(*)", "collect_set(collection_date)").first()
-        if count:
+        found, dates = rows.selectExpr("count(*)", "collect_set(collection_date)").first()
+        if found:
             same_dates = on_dates("collection_date", dates) | F.isnull("collection_date")
             quarantine(rows, self.quarantine_folder(name), same_dates)
 
@@ -200,17 +232,63 @@ class TableStore:
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._manifest["folders"].get(table.name, {})
 
-    def _paths(self, table: Table, keys: Iterable[str]) -> list[str]:
+    def _paths(self, table: Table, keys: Iterable[str], suffix: str = "") -> list[str]:
         return [
             f"{self.root}/{table.name}/{folder}"
             + (f"/{table.date_column}={key}" if table.date_column else "")
-            for key in keys
+            for key in sorted(keys)
             for folder in self._folders(table).get(key, [])
+            if folder != _ADOPTED and folder.endswith(suffix)
         ]
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, list[str]]:
+    def _adopted_rows(self, table: Table) -> DataFrame:
+        rows = self.spark.read.schema(table.ddl).parquet(self._manifest["adopted"][table.name])
+        return rows.withColumn("load", F.lit(_ADOPTED))
+
+    def _scan(self, table: Table, keys: Collection[str], suffix: str = "") -> DataFrame:
+        """All rows under some manifest keys, with a ``load`` that sorts in the order of writing."""
+        if paths := self._paths(table, keys, suffix):
+            reader = self.spark.read.schema(f"{table.ddl}, load string")
+            rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
+        else:
+            rows = empty_table(self.spark, table).withColumn("load", F.lit(_ADOPTED))
+        extended = [key for key in keys if _ADOPTED in self._folders(table).get(key, [])]
+        if not extended or suffix:
+            return rows
+        adopted = self._adopted_rows(table)
+        if table.date_column:
+            adopted = adopted.where(on_dates(table.date_column, map(date.fromisoformat, extended)))
+        return rows.unionByName(adopted)
+
+    def _scan_patched(self, table: Table, keys: Collection[str]) -> DataFrame:
+        same_key = (f"stored.{column} <=> patch.{column}" for column in table.patch_key)
+        hidden = F.expr(" AND ".join([*same_key, "stored.load < patch.load"]))
+        patches = self._scan(table, keys, _PATCH).alias("patch")
+        return self._scan(table, keys).alias("stored").join(patches, hidden, "left_anti")
+
+    def _add(
+        self, table: Table, rows: DataFrame, suffix: str, condense: Condenser = None
+    ) -> list[str]:
+        with self.transaction():
+            folders = self._manifest["folders"].setdefault(table.name, {})
+            start = [_ADOPTED] if table.name in self._manifest["adopted"] else []
+            folder, keys = self._write(table, rows, suffix if folders or start else "")
+            for key in keys:
+                folders[key] = [*folders.get(key, start), folder]
+            scattered = [key for key in keys if len(folders[key]) > MAX_FOLDERS_PER_DATE]
+            self._merge(table, scattered, condense)
+        return keys
+
+    def _merge(self, table: Table, keys: list[str], condense: Condenser = None) -> None:
+        if keys:
+            dates = list(map(date.fromisoformat, keys)) if table.date_column else None
+            rows = self.read(table, dates)
+            self.replace(table, condense(rows) if condense else rows)
+
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> tuple[str, list[str]]:
         """Write rows to a new folder, and return its name and the manifest keys that it holds."""
-        folder = f"load={self.version + 1:09d}_{uuid.uuid4().hex[:12]}"
+        number = f"{self.version + 1:09d}_{next(self._writes):09d}"
+        folder = f"load={number}_{uuid.uuid4().hex[:12]}{suffix}"
         path = f"{self.root}/{table.name}/{folder}"
         rows = conform(rows, table)
         if table.date_column is None:

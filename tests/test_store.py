@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from shelfmart.parallel import side_by_side
-from shelfmart.schemas import DIM_CATEGORY
+from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT
 from shelfmart.schemas import FACT_PRICE_DAILY as FACTS
 from shelfmart.sources import scratch
 from shelfmart.sources import store as store_module
 from shelfmart.sources.store import TableStore
 from tests.support.compare import tuples
-from tests.support.rows import categories, day, fact, frame, write_tables
+from tests.support.rows import categories, day, fact, frame, version, write_tables
 
 
 @pytest.fixture
@@ -74,6 +74,26 @@ def test_many_appends_to_a_date_are_gathered(spark, store, monkeypatch):
     assert len(store.unused_folders()) == 3
 
 
+def test_later_patches_hide_earlier_rows_until_they_are_merged(spark, store, tmp_path):
+    stored = {"fact_price_daily": [fact("a"), fact("b"), fact("a", 2)]}
+    stored["dim_product"] = [version(1, "a"), version(2, "a", since=2), version(3, "b")]
+    store.adopt(write_tables(tmp_path / "plain", **stored), [FACTS, DIM_PRODUCT])
+    with store.transaction():
+        for price in (1, 2, 3):
+            store.upsert(FACTS, frame(spark, FACTS, [fact("a", 1, price), fact("c", 1, price)]))
+            store.upsert(DIM_PRODUCT, frame(spark, DIM_PRODUCT, [version(10 + price, "a")]))
+
+    for _ in range(2):
+        reopened = TableStore(spark, store.root)
+        prices = tuples(reopened.read(FACTS), "sku", "current_price")
+        assert prices == [("a", 3), ("a", 9), ("b", 9), ("c", 3)]
+        assert keys(reopened, [day(1)]) == [("a", 1), ("b", 1), ("c", 1)]
+        assert tuples(reopened.read(DIM_PRODUCT), "sku", "product_key") == [("a", 13), ("b", 3)]
+        store.compact(FACTS)
+        store.compact(DIM_PRODUCT)
+    assert len(store.read(FACTS, [day(1)]).inputFiles()) == 1
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.scratch_scope():
