@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.operators.crawl import CRAWL_ORDER
 from shelfmart.operators.detail import SKU_DAILY_METRICS
-from shelfmart.operators.gates import quality_gates
+from shelfmart.operators.gates import DEFAULT_LIMITS, quality_gates
 from shelfmart.operators.rows import newest_date
 from shelfmart.plans import collection, daily_run, loading, metrics_table, views
+from shelfmart.plans.repair import repair_warehouse
 from shelfmart.plans.run_log import GatesFailed
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.queries.catalogue import QUERIES
-from shelfmart.schemas import DIM_CATEGORY, FACT_STAGING, RUN_LOG, WAREHOUSE_TABLES
+from shelfmart.schemas import DIM_CATEGORY, FACT_STAGING, WAREHOUSE_TABLES
 from shelfmart.session import build_session
-from shelfmart.sources import archive
 from shelfmart.sources.store import TableStore
 from shelfmart.sources.tables import has_table, read_observations, read_table
 from shelfmart.streaming import items, monitors, pages
@@ -33,6 +33,7 @@ STREAM_JOBS = {
     "shortlist": items.LiveShortlist,
     "pages": pages.PageExtraction,
     "priced-items": pages.PricedItems,
+    "progress": pages.CollectionProgress,
     "quality": monitors.QualityMonitor,
     "fetches": monitors.FetchMonitor,
 }
@@ -46,15 +47,20 @@ STORED_TABLES = {
         collection.FETCH_LIST,
         collection.CORRECTIONS,
         items.OVERVIEW,
-        items.PRICE_ALERTS,
         items.SHORTLIST,
-        pages.PAGE_RECORDS,
-        pages.PAGES_AND_PRICES,
         monitors.HOURLY_QUALITY,
         monitors.FETCH_SESSIONS,
     )
 }
 
+# The tables that a stream keeps as a log, and the jobs that settle what counts in them.
+LOGGED_TABLES = {
+    "price_alerts": items.PriceMoves,
+    "page_records": pages.PageExtraction,
+    "priced_items": pages.PricedItems,
+    "collection_progress": pages.CollectionProgress,
+}
+
 
 def init(spark: SparkSession, args: Namespace) -> None:
     """Create a warehouse, empty or starting from the tables in the input folder."""
@@ -94,6 +100,26 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     print(loading.load_history(Warehouse.set_up(spark, args.warehouse), batch, args.verify))
 
 
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Build a warehouse from every date of the gzip archive, as after a parser fix."""
+    warehouse = Warehouse.set_up(spark, args.warehouse)
+    archived = collection.archived_pages(args.archive, warehouse, strict=args.strict)
+    source = collection.Crawl.read(spark, args.input, archived)
+    print(collection.rebuild_warehouse(source, warehouse, args.strict))
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Relink facts with dangling keys and rebuild product history in date order."""
+    print(f"{len(repair_warehouse(Warehouse.open(spark, args.warehouse)))} dates rewritten")
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small folders and patches that loads have added, so that reads are fastest."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    for table in WAREHOUSE_TABLES:
+        warehouse.compact(table)
+
+
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Merge staged fact rows into the stored facts."""
     staged = read_table(spark, args.input, FACT_STAGING)
@@ -107,7 +133,10 @@ def store_metrics(spark: SparkSession, args: Namespace) -> None:
 
 def gates(spark: SparkSession, args: Namespace) -> None:
     """Apply the six quality gates to a stored date."""
-    verdicts = quality_gates(*Warehouse.open(spark, args.warehouse).star(), args.date).collect()
+    warehouse = Warehouse.open(spark, args.warehouse)
+    day = args.date or max(warehouse.fact_dates(), default=date.today())
+    star = warehouse.star_around(day, DEFAULT_LIMITS.trailing_dates)
+    verdicts = quality_gates(*star, day).collect()
     for gate in verdicts:
         print(f"{'pass' if gate.passed else 'FAIL'}  {gate.name}: {gate.detail}")
     if failed := [gate.name for gate in verdicts if not gate.passed]:
@@ -116,8 +145,7 @@ def gates(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Replace the dashboard's CSV files and print their paths."""
-    warehouse = Warehouse.open(spark, args.warehouse)
-    written = views.export_dashboard(warehouse.star(), warehouse.read(RUN_LOG), args.export_dir)
+    written = views.export_warehouse(Warehouse.open(spark, args.warehouse), args.export_dir)
     print(*(path for paths in written.values() for path in paths), sep="\n")
 
 
@@ -159,12 +187,20 @@ def corrections(spark: SparkSession, args: Namespace) -> None:
 
 def read(spark: SparkSession, args: Namespace) -> None:
     """Print the published rows of a table that a job keeps, or copy them to plain Parquet."""
-    _deliver(TableStore.open(spark, args.folder).read(STORED_TABLES[args.table]), args.output)
+    store = TableStore.open(spark, args.folder)
+    if job := LOGGED_TABLES.get(args.table):
+        _deliver(job(spark, store.root).result(), args.output)
+    else:
+        _deliver(store.read(STORED_TABLES[args.table]), args.output)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current with the files that land in the input folder."""
     create = STREAM_JOBS[args.job]
+    if args.archive:
+        if not issubclass(create, pages.PageJob):
+            raise SystemExit(f"the {args.job} stream does not read the gzip archive")
+        create = partial(create, archive_root=args.archive)
     if create is monitors.QualityMonitor:
         if not args.warehouse:
             raise SystemExit("the quality monitor needs --warehouse for the known categories")
@@ -181,7 +217,11 @@ def unused(spark: SparkSession, args: Namespace) -> None:
 _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "job": {"choices": list(STREAM_JOBS)},
-    "table": {"choices": list(STORED_TABLES), "metavar": "table", "help": "one of %(choices)s"},
+    "table": {
+        "choices": [*STORED_TABLES, *LOGGED_TABLES],
+        "metavar": "table",
+        "help": "one of %(choices)s",
+    },
     "folder": {"help": "a warehouse, or the output folder of a job"},
     "statement": {"help": "a Spark SQL query"},
     "--warehouse": {"help": "the warehouse folder"},
@@ -204,6 +244,9 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, str]] = {
     run_archive: ("--warehouse --input --export-dir", "--date --archive --strict"),
     catch_up: ("--warehouse --input", ""),
     backfill: ("--warehouse --input", "--verify"),
+    rebuild: ("--warehouse --archive --input", "--strict"),
+    repair: ("--warehouse", ""),
+    compact: ("--warehouse", ""),
     restate: ("--warehouse --input", ""),
     store_metrics: ("--warehouse", ""),
     gates: ("--warehouse", "--date"),
@@ -214,7 +257,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, str]] = {
     fetch_list: ("--input --output", "--date --archive --strict"),
     corrections: ("--warehouse --input --output", "--date --archive --strict --apply"),
     read: ("folder table", "--output"),
-    stream: ("job --input --output", "--warehouse --interval --max-files"),
+    stream: ("job --input --output", "--archive --warehouse --interval --max-files"),
     unused: ("--warehouse", ""),
 }
 
@@ -250,12 +293,7 @@ def _parser() -> argparse.ArgumentParser:
 def _crawl(spark: SparkSession, args: Namespace, store: TableStore) -> collection.Crawl:
     archived = None
     if args.archive:
-        damaged = store.quarantine_folder("archive_lines")
-        archived = archive.with_page_seq(
-            archive.read_pages(
-                spark, args.archive, args.date, strict=args.strict, quarantine_folder=damaged
-            )
-        )
+        archived = collection.archived_pages(args.archive, store, args.date, args.strict)
     return collection.Crawl.read(spark, args.input, archived)
 
 

@@ -4,6 +4,8 @@ None carries a broadcast hint. Spark broadcasts a dimension while its measured s
 otherwise shuffles it and splits hot keys.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,17 @@ def star_join(facts: DataFrame, products: DataFrame, categories: DataFrame) -> D
     return with_category_name(facts.join(versions, "product_key"), categories)
 
 
-def described_facts(facts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def described_facts(
+    facts: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    version_columns: Sequence[str] = ("valid_from", "valid_to", "rating"),
+) -> DataFrame:
     """Every fact with its keys replaced by what they stand for, null where a key dangles."""
-    versions = products.select("product_key", "title", "valid_from", "valid_to", "rating")
     return (
-        facts.join(versions, "product_key", "left")
+        facts.join(products.select("product_key", "title", *version_columns), "product_key", "left")
         .join(categories, "category_key", "left")
-        .select(*SKU_DAY, "title", "category_name", "valid_from", "valid_to", "rating", *MEASURES)
+        .select(*SKU_DAY, "title", "category_name", *version_columns, *MEASURES)
     )
 
 

@@ -12,8 +12,10 @@ from shelfmart.functions.dates import on_dates
 from shelfmart.operators import crawl
 from shelfmart.operators.rows import distinct_dates
 from shelfmart.parallel import side_by_side
-from shelfmart.plans.loading import Batch
+from shelfmart.plans.loading import Batch, LoadCounts, load_history
+from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import CRAWL_STARTS, OBSERVATIONS, PAGE_ARCHIVE, PRICE_FEED, Table
+from shelfmart.sources.archive import read_pages
 from shelfmart.sources.scratch import materialize, scratch_scope
 from shelfmart.sources.store import TableStore
 from shelfmart.sources.tables import empty_table, has_table, read_table
@@ -85,6 +87,28 @@ class Crawl:
         return Batch(self.on([run_date]).replay(strict), crawl.CRAWL_ORDER, LINK_QUARANTINE)
 
 
+def archived_pages(
+    root: str, store: TableStore, day: date | None = None, strict: bool = False
+) -> DataFrame:
+    """The dated pages of a gzip archive, numbered in order, with damaged lines set aside."""
+    damaged = store.quarantine_folder("archive_lines")
+    pages = read_pages(
+        store.spark, root, day, strict=strict, quarantine_folder=damaged, numbered=True
+    )
+    return pages.where("collection_date IS NOT NULL")
+
+
+def rebuild_warehouse(source: Crawl, warehouse: Warehouse, strict: bool = False) -> LoadCounts:
+    """Load every date of a crawl with its product history, as after a parser fix.
+
+    Start from an empty warehouse, because stored facts that the crawl does not give survive.
+    Links without an item are quarantined, and rebuilding again changes no row.
+    """
+    with scratch_scope():
+        batch = Batch(source.replay(strict), crawl.CRAWL_ORDER, LINK_QUARANTINE)
+        return load_history(warehouse, batch, verify=True)
+
+
 def collect_items(
     source: Crawl, store: TableStore, day: date | None = None, strict: bool = False
 ) -> DataFrame:

@@ -2,10 +2,12 @@
 
 ``load_day`` extends product history at its end, which costs one day's work. ``load_history``
 takes items of any date and rebuilds the history of their SKUs. ``restate_facts`` merges fact rows
-that are already keyed.
+that are already keyed. These rewrite the dates that they change. ``load_increment`` is for small
+and frequent batches, and writes only the facts and versions that differ.
 """
 
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -30,6 +32,11 @@ from shelfmart.schemas import DIM_CATEGORY, DIM_DATE, DIM_PRODUCT, FACT_PRICE_DA
 from shelfmart.sources.scratch import materialize, scratch_scope
 from shelfmart.sources.tables import single_row
 
+logger = logging.getLogger(__name__)
+
+# Gives the winning items of some SKUs on some dates, those being loaded included.
+WinnerLookup = Callable[[DataFrame, Collection[date]], DataFrame]
+
 
 class IntegrityError(Exception):
     """A load would have published repeated keys, dangling keys or forbidden nulls."""
@@ -67,13 +74,21 @@ def load_day(warehouse: Warehouse, batch: Batch, run_date: date) -> LoadCounts:
     with scratch_scope(), warehouse.transaction():
         counts, winners = _admit(warehouse, items, batch)
         compared = _extend_products(warehouse, add_dimensions(warehouse, winners, [run_date]))
+        if run_date < max(warehouse.fact_dates(), default=run_date):
+            logger.warning(
+                "%s is older than the stored facts; a changed title or category will leave product "
+                "versions out of order. Load past dates with backfill, or mend them with repair.",
+                run_date,
+            )
         opened = warehouse.read(DIM_PRODUCT).where(F.col("valid_from") == run_date)
         facts = compared.join(opened.select("sku", "product_key"), "sku", "left").withColumn(
             "product_key", F.expr("if(opens, product_key, current_key)")
         )
-        stored = warehouse.read(FACT_PRICE_DAILY, [run_date]).drop("loaded_at")
-        changed = facts.select(*stored.columns).subtract(stored)
-        _upsert_facts(warehouse, _stamped(changed), [run_date])
+        dates = [run_date]
+        if run_date in warehouse.fact_dates():
+            facts = _differing_facts(warehouse, facts, dates)
+            dates = distinct_dates(facts)
+        _upsert_facts(warehouse, _stamped(facts), dates)
     return counts
 
 
@@ -86,30 +101,50 @@ def load_history(warehouse: Warehouse, batch: Batch, verify: bool = False) -> Lo
     with scratch_scope(), warehouse.transaction():
         counts, winners = _admit(warehouse, batch.items, batch)
         sightings = add_dimensions(warehouse, winners, distinct_dates(batch.items))
-        write_facts(warehouse, rebuild_versions(warehouse, sightings))
-        if verify and (findings := integrity_report(warehouse.read).collect()):
-            raise IntegrityError("; ".join("{}: {} ({})".format(*found) for found in findings))
+        facts, products, categories = warehouse.star()
+        timeline = materialize(versions.revised_timeline(sightings, facts, products, categories))
+        rebuilt = versions.replace_history(products, timeline, warehouse.key_floor())
+        warehouse.replace(DIM_PRODUCT, rebuilt)
+        changed = timeline.where("changed")
+        _upsert_facts(warehouse, _stamped(_keyed(warehouse, changed)), distinct_dates(changed))
+        if verify:
+            raise_for_findings(integrity_report(warehouse.read))
     return counts
 
 
-def rebuild_versions(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
-    """Replace the versions of the sighted SKUs by those that their whole timeline now gives.
+def load_increment(
+    warehouse: Warehouse, winners: DataFrame, dates: Collection[date], recall: WinnerLookup
+) -> None:
+    """Load accepted items of some dates, one per SKU and date, in place of any stored facts.
 
-    Returns the entries whose fact is new, differs or falls into another version, for
-    ``write_facts`` to write in the same transaction.
+    Most items only confirm a stored version. A SKU with any other item has its history replayed
+    from that item's date on, so items that arrive in date order read no earlier facts. A fact
+    keeps no rating or address of its own, so the replay has to ``recall`` the items.
     """
-    facts, products, categories = warehouse.star()
-    timeline = materialize(versions.revised_timeline(sightings, facts, products, categories))
-    rebuilt = versions.replace_history(products, timeline, warehouse.key_floor())
-    warehouse.replace(DIM_PRODUCT, rebuilt)
-    return timeline.where("changed").select(*versions.FACT_ENTRY)
-
-
-def write_facts(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Upsert facts that name their version by ``valid_from``. Other dates are not written."""
-    keys = warehouse.read(DIM_PRODUCT).select(*versions.VERSION, "product_key")
-    facts = _stamped(entries.join(keys, versions.VERSION))
-    _upsert_facts(warehouse, facts, distinct_dates(entries))
+    with scratch_scope(), warehouse.transaction():
+        sightings, products = add_dimensions(warehouse, winners, dates), warehouse.read(DIM_PRODUCT)
+        entries = materialize(versions.with_confirmed_version(sightings, products))
+        unconfirmed = entries.where("valid_from IS NULL")
+        if disturbed := distinct_dates(unconfirmed):
+            starts = unconfirmed.groupBy("sku").agg(F.min("collection_date").alias("since"))
+            later = [day for day in warehouse.fact_dates() if day >= disturbed[0]]
+            stored = warehouse.read(FACT_PRICE_DAILY, later)
+            items = recall(starts, {*disturbed, *later})
+            history = with_category_key(items, warehouse.read(DIM_CATEGORY))
+            timeline = materialize(versions.replayed_timeline(history, starts, stored, products))
+            openings, floor = timeline.where("opens"), warehouse.key_floor()
+            warehouse.upsert(DIM_PRODUCT, versions.open_versions(openings, products, floor))
+            entries, dates = upsert(entries, timeline.where("is_fact"), SKU_DAY), {*dates, *later}
+        facts = _stamped(_differing_facts(warehouse, _keyed(warehouse, entries), dates))
+        if dates := distinct_dates(facts):
+            warehouse.upsert(FACT_PRICE_DAILY, facts, dates)
+        _refresh_any_metrics(warehouse, facts)
+
+
+def raise_for_findings(report: DataFrame) -> None:
+    """Raise ``IntegrityError`` if an ``integrity_report`` has any row."""
+    if findings := report.collect():
+        raise IntegrityError("; ".join("{}: {} ({})".format(*found) for found in findings))
 
 
 def merge_product_history(warehouse: Warehouse, batch: Batch) -> LoadCounts:
@@ -133,13 +168,13 @@ def merge_product_history(warehouse: Warehouse, batch: Batch) -> LoadCounts:
     return counts
 
 
-def restate_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Merge staged fact rows into the stored facts, and return the rows that were written.
+def restate_facts(warehouse: Warehouse, staged: DataFrame) -> list[date]:
+    """Merge staged fact rows into the stored facts, and return the dates that were rewritten.
 
     Rows with a forbidden null or an unknown key are quarantined. Of the rest, the last by
     ``stage_seq`` replaces the stored fact of its SKU and date in full.
     """
-    with warehouse.transaction():
+    with scratch_scope(), warehouse.transaction():
         checked = check_staged_facts(staged, warehouse.read)
         accepted = checked.where("size(broken_rules) = 0").drop("broken_rules")
         _, winners = side_by_side(
@@ -147,8 +182,9 @@ def restate_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
             lambda: warehouse.quarantine("fact_staging", checked.where("size(broken_rules) > 0")),
             lambda: materialize(latest_by(accepted, SKU_DAY, "stage_seq").drop("stage_seq")),
         )
-        _upsert_facts(warehouse, winners, distinct_dates(winners))
-    return winners
+        dates = distinct_dates(winners)
+        _upsert_facts(warehouse, winners, dates)
+    return dates
 
 
 def add_dimensions(warehouse: Warehouse, items: DataFrame, dates: Collection[date]) -> DataFrame:
@@ -200,18 +236,34 @@ def _extend_products(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     compared = materialize(versions.compare_with_current(sightings, products))
     if not compared.where("opens").isEmpty():
         extended = versions.extend_history(products, compared, warehouse.key_floor())
-        warehouse.replace(DIM_PRODUCT, extended)
+        warehouse.upsert(DIM_PRODUCT, extended)
     return compared
 
 
+def _keyed(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """Facts that name their version by ``valid_from``, with its ``product_key``."""
+    keys = warehouse.read(DIM_PRODUCT).select(*versions.VERSION, "product_key")
+    return entries.select(*versions.FACT_ENTRY).join(keys, versions.VERSION)
+
+
+def _differing_facts(warehouse: Warehouse, facts: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Those of the facts that are not already stored just so."""
+    stored = warehouse.read(FACT_PRICE_DAILY, dates).drop("loaded_at")
+    return materialize(facts.select(*stored.columns).subtract(stored))
+
+
 def _stamped(facts: DataFrame) -> DataFrame:
     return facts.withColumn("loaded_at", F.lit(datetime.now(UTC)))
 
 
 def _upsert_facts(warehouse: Warehouse, facts: DataFrame, dates: Collection[date]) -> None:
-    """The last step of every load: write the facts, and refresh any stored metrics."""
+    """The last step of a batch load: rewrite the dates, and refresh any stored metrics."""
     if dates:
         stored = warehouse.read(FACT_PRICE_DAILY, dates)
         warehouse.replace(FACT_PRICE_DAILY, upsert(stored, facts, SKU_DAY))
+    _refresh_any_metrics(warehouse, facts)
+
+
+def _refresh_any_metrics(warehouse: Warehouse, written: DataFrame) -> None:
     if warehouse.has(SKU_DAILY_METRICS):
-        refresh_metrics(warehouse, facts)
+        refresh_metrics(warehouse, written)

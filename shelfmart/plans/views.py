@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfmart.operators import detail, overview, peers, runs, series, shortlist
 from shelfmart.parallel import side_by_side
 from shelfmart.plans.warehouse import Warehouse
-from shelfmart.schemas import RUN_LOG, WAREHOUSE_TABLES
-from shelfmart.sources.csv_files import read_csv, write_csv
+from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT, FACT_PRICE_DAILY, RUN_LOG, WAREHOUSE_TABLES
+from shelfmart.sources.csv_files import files_stamped, read_csv, write_csv
 from shelfmart.sources.tables import Star
 
 # Each view as a function of the star schema and the run log, basic metrics first.
@@ -71,14 +71,38 @@ def profile_views(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.sql(" UNION ALL ".join(selects))
 
 
-def export_dashboard(star: Star, run_log: DataFrame, export_dir: str) -> dict[str, list[str]]:
-    """Replace the dashboard's four CSV sets, and return the files written for each view."""
+def export_dashboard(
+    star: Star,
+    run_log: DataFrame,
+    export_dir: str,
+    stored_metrics: DataFrame | None = None,
+    star_stamp: str = "",
+) -> dict[str, list[str]]:
+    """Replace the dashboard's four CSV sets, and return the files of each view.
+
+    The wide table is copied from ``stored_metrics`` if given. The sets that depend on the star
+    alone stay as they are if they were last made from a star with the same ``star_stamp``.
+    """
+    spark = run_log.sparkSession
 
     def export(name: str) -> list[str]:
-        return write_csv(VIEWS[name](star, run_log), f"{export_dir}/{name}")
+        folder, stamp = f"{export_dir}/{name}", "" if name == "v_run_log_status" else star_stamp
+        if unchanged := files_stamped(spark, folder, stamp):
+            return unchanged
+        is_stored = name == "v_sku_daily_metrics" and stored_metrics is not None
+        return write_csv(stored_metrics if is_stored else VIEWS[name](star, run_log), folder, stamp)
 
     exports = (partial(export, name) for name in DASHBOARD_VIEWS)
-    return dict(zip(DASHBOARD_VIEWS, side_by_side(run_log.sparkSession, *exports)))
+    return dict(zip(DASHBOARD_VIEWS, side_by_side(spark, *exports)))
+
+
+def export_warehouse(warehouse: Warehouse, export_dir: str) -> dict[str, list[str]]:
+    """Export a warehouse as last published, computing only what is neither stored nor exported."""
+    star = warehouse.star()
+    wide = detail.SKU_DAILY_METRICS
+    stored_metrics = warehouse.read(wide) if warehouse.has(wide) else None
+    stamp = warehouse.fingerprint([FACT_PRICE_DAILY, DIM_PRODUCT, DIM_CATEGORY])
+    return export_dashboard(star, warehouse.read(RUN_LOG), export_dir, stored_metrics, stamp)
 
 
 def read_export(spark: SparkSession, export_dir: str, name: str) -> DataFrame:

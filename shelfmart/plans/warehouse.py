@@ -1,6 +1,7 @@
 """The stored star schema and its audit log."""
 
 from collections.abc import Iterable
+from datetime import date
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from shelfmart.sources.scratch import scratch_folder
 from shelfmart.sources.store import TableStore
 from shelfmart.sources.tables import Star
 
+_SURVEY = "adopted_facts"
+
 
 class Warehouse(TableStore):
     """The five warehouse tables in one folder. Facts and log are partitioned by date."""
@@ -34,20 +37,39 @@ class Warehouse(TableStore):
     def adopt(self, folder: str, tables: Iterable[Table]) -> None:
         with self.transaction():
             super().adopt(folder, tables)
-            self.properties.pop("key_floor", None)
+            self.properties.pop(_SURVEY, None)
 
     def star(self) -> Star:
         """Facts, products and categories as last published, consistent with one another."""
         self.refresh()
         return Star(*(self.read(table) for table in (FACT_PRICE_DAILY, DIM_PRODUCT, DIM_CATEGORY)))
 
+    def star_around(self, day: date, earlier_dates: int) -> Star:
+        """The star with only the facts of a day, of so many dates before it and of the newest."""
+        self.refresh()
+        dates = self.fact_dates()
+        earlier = [stored for stored in reversed(dates) if stored < day][:earlier_dates]
+        facts = self.read(FACT_PRICE_DAILY, {day, *earlier, *dates[-1:]})
+        return Star(facts, self.read(DIM_PRODUCT), self.read(DIM_CATEGORY))
+
+    def fact_dates(self) -> list[date]:
+        """The dates that have facts, oldest first."""
+        untouched = set(self._survey()["dates"]) - set(self._folders(FACT_PRICE_DAILY))
+        return sorted([*map(date.fromisoformat, untouched), *self.written_dates(FACT_PRICE_DAILY)])
+
     def key_floor(self) -> int:
-        """A number above which no fact's key dangles, so that a new key adopts no old fact.
+        """A number above which no fact's key dangles, so that a new key adopts no old fact."""
+        return self._survey()["highest_key"]
 
-        Only adopted facts can hold such keys, so the facts are scanned once and never again.
-        """
-        with self.transaction():
-            if "key_floor" not in self.properties:
-                highest = F.max(F.greatest("product_key", "category_key"))
-                self.properties["key_floor"] = self.read(FACT_PRICE_DAILY).agg(highest).first()[0]
-        return self.properties["key_floor"] or 0
+    def _survey(self) -> dict:
+        """What the manifest cannot tell about adopted facts. The next load publishes the answer."""
+        self.refresh()
+        if _SURVEY not in self.properties:
+            highest_key = F.max(F.greatest("product_key", "category_key"))
+            facts = self.read(FACT_PRICE_DAILY)
+            by_date = facts.groupBy("collection_date").agg(highest_key).collect()
+            self.properties[_SURVEY] = {
+                "highest_key": max((key or 0 for _, key in by_date), default=0),
+                "dates": sorted(str(day) for day, _ in by_date if day),
+            }
+        return self.properties[_SURVEY]

@@ -9,7 +9,16 @@ from shelfmart.functions.dates import SECONDS_PER_DAY
 from shelfmart.operators import crawl, extraction
 from shelfmart.operators.rows import distinct_dates
 from shelfmart.operators.shortlist import in_shortlist_order, shortlist_of_items
-from shelfmart.plans.collection import Crawl, collect_items, write_corrections, write_fetch_list
+from shelfmart.operators.star import described_facts
+from shelfmart.plans.collection import (
+    Crawl,
+    archived_pages,
+    collect_items,
+    rebuild_warehouse,
+    write_corrections,
+    write_fetch_list,
+)
+from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import ARCHIVE_LINES, CRAWL_STARTS, PAGE_ARCHIVE, SKU_DAY
 from shelfmart.sources import archive
 from shelfmart.sources.quarantine import quarantine
@@ -65,10 +74,12 @@ def product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.product_records(_pages(spark, data_dir))
 
 
-def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_pages(
+    spark: SparkSession, data_dir: str, quarantine_folder: str | None = None
+) -> DataFrame:
     """Quarantine the product pages that do not parse, and list them with the reason."""
     failures = extraction.rejected_pages(_pages(spark, data_dir))
-    kept = quarantine(failures, scratch_folder(spark, "quarantine"))
+    kept = quarantine(failures, quarantine_folder or scratch_folder(spark, "quarantine"))
     return kept.select("page_seq", "collection_date", "url", "reason")
 
 
@@ -123,6 +134,18 @@ def shortlist_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_shortlist_order(shortlist_of_items(materialize(items)))
 
 
+def rebuild_from_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as gzip files in two appends, and build a warehouse from those files."""
+    root, pages = scratch_folder(spark, "archive"), _pages(spark, data_dir)
+    middle = pages.agg(F.percentile_approx("page_seq", 0.5)).first()[0]
+    archive.append_pages(pages.where(F.col("page_seq") <= middle), root)
+    archive.append_pages(pages.where(F.col("page_seq") > middle), root)
+
+    warehouse = Warehouse.set_up(spark, scratch_folder(spark, "warehouse"))
+    rebuild_warehouse(Crawl.read(spark, data_dir, archived_pages(root, warehouse)), warehouse)
+    return described_facts(*warehouse.star(), ["valid_from", "valid_to", "rating", "source_url"])
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PAGE_ARCHIVE)
 

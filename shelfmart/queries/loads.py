@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import on_dates
 from shelfmart.operators import versions
+from shelfmart.operators.constraints import check_staged_facts
 from shelfmart.operators.detail import SKU_DAILY_METRICS
 from shelfmart.operators.items import accepted_items
 from shelfmart.operators.rows import day_slice, distinct_dates, newest_date
 from shelfmart.operators.star import described_facts, flag_missing, in_known_category
-from shelfmart.plans import loading, metrics_table
+from shelfmart.plans import loading, metrics_table, repair
 from shelfmart.plans.daily_run import observations_of
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import (
@@ -71,11 +72,12 @@ def resolve_keys_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after merging the staged ones, each ``inserted``, ``replaced`` or ``kept``."""
     warehouse = Warehouse.scratch_copy(spark, data_dir)
-    before = warehouse.read(FACT_PRICE_DAILY)
-    written = loading.restate_facts(warehouse, read_table(spark, data_dir, FACT_STAGING))
-    stored = before.selectExpr(*SKU_DAY, "'replaced' AS action")
-    stored = stored.where(on_dates("collection_date", warehouse.written_dates(FACT_PRICE_DAILY)))
-    actions = written.select(*SKU_DAY).join(stored, SKU_DAY, "left").fillna({"action": "inserted"})
+    before, staged = warehouse.read(FACT_PRICE_DAILY), read_table(spark, data_dir, FACT_STAGING)
+    rewritten = on_dates("collection_date", loading.restate_facts(warehouse, staged))
+    accepted = check_staged_facts(staged, warehouse.read).where("size(broken_rules) = 0")
+    stored = before.where(rewritten).selectExpr(*SKU_DAY, "'replaced' AS action")
+    written = accepted.select(*SKU_DAY).distinct()
+    actions = written.join(stored, SKU_DAY, "left").fillna({"action": "inserted"})
     merged = warehouse.read(FACT_PRICE_DAILY)
     return merged.join(actions, SKU_DAY, "left").fillna({"action": "kept"})
 
@@ -136,5 +138,15 @@ def backfill_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts and their versions after relinking dangling keys and rebuilding product history."""
+    warehouse = Warehouse.scratch_copy(
+        spark, data_dir, [FACT_PRICE_DAILY, DIM_PRODUCT, DIM_CATEGORY]
+    )
+    repair.repair_warehouse(warehouse)
+    described = ["valid_from", "valid_to", "is_current", "rating", "source_url"]
+    return described_facts(*warehouse.star(), described).drop("currency", "available_count")
+
+
 def _named_versions(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DIM_PRODUCT).join(warehouse.read(DIM_CATEGORY), "category_key", "left")

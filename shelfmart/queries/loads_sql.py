@@ -116,3 +116,28 @@ BACKFILL_WAREHOUSE = f"""
     FROM ({_in_versions("entries")})
     GROUP BY sku, version_no, title, category
     WINDOW history AS (PARTITION BY sku ORDER BY version_no)"""
+
+REPAIR_WAREHOUSE = f"""
+    WITH sourced AS (
+        SELECT f.sku, collection_date, title, rating, source_url, list_price, current_price,
+               coalesce(own.category_key, lent.category_key) AS category
+        FROM fact_price_daily f
+        JOIN dim_product p ON p.sku = f.sku
+        LEFT JOIN dim_category own ON own.category_key = f.category_key
+        LEFT JOIN dim_category lent ON lent.category_key = p.category_key
+        WHERE p.product_key = f.product_key
+           OR valid_from <= collection_date AND collection_date < coalesce(valid_to, 'infinity')
+        QUALIFY row_number() OVER (
+            PARTITION BY f.sku, collection_date
+            ORDER BY p.product_key = f.product_key DESC, valid_from DESC, p.product_key DESC) = 1),
+    entries AS ({_in_versions("(FROM sourced WHERE category IS NOT NULL)")}),
+    versions AS (
+        SELECT sku, version_no, rating, source_url, collection_date AS valid_from,
+               lead(collection_date) OVER series AS valid_to
+        FROM entries WHERE opens {sql.SERIES})
+    SELECT sku, collection_date, title, category_name, valid_from, valid_to,
+           valid_to IS NULL AS is_current, versions.rating, versions.source_url,
+           list_price, current_price
+    FROM entries
+    JOIN versions USING (sku, version_no)
+    JOIN dim_category ON category_key = category"""

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmart.schemas import ARCHIVE_LINES
 from shelfmart.sources.scratch import scratch_folder
-from shelfmart.sources.tables import read_categories
+from shelfmart.sources.tables import read_categories, read_table
 from shelfmart.streaming.items import CategoryOverview, LiveShortlist, PriceMoves, WarehouseIngest
 from shelfmart.streaming.monitors import FetchMonitor, QualityMonitor
-from shelfmart.streaming.pages import PageExtraction, PricedItems
-from shelfmart.streaming.replay import replay
+from shelfmart.streaming.pages import CollectionProgress, PageExtraction, PricedItems
+from shelfmart.streaming.replay import replay, replay_lines
 
 
 def stream_warehouse_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +52,11 @@ def stream_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced items from a stream of pages and a stream of selling prices."""
     return replay(PricedItems(spark, scratch_folder(spark, "stream")), data_dir)
+
+
+def stream_collection_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which linked products are parsed, rejected or pending, followed as the gzip files landed."""
+    job = CollectionProgress(
+        spark, scratch_folder(spark, "stream"), scratch_folder(spark, "archive")
+    )
+    return replay_lines(job, read_table(spark, data_dir, ARCHIVE_LINES))

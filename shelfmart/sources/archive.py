@@ -2,49 +2,66 @@
 
 An archive is a folder of *entries*. An entry is a file such as ``2026-01-02.jsonl.gz`` or a
 folder of part files such as ``collection_date=2026-01-02``. Its name, after any ``label=``,
-begins with the collection date.
+begins with the collection date. Each append adds a numbered folder to the entries that it touches,
+so lines were archived in the order of their files' paths, and then of their positions in the file.
 """
 
 import re
-from datetime import date
+import uuid
+from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import ISO_UTC_OPTIONS
 from shelfmart.functions.evaluation import computed_once
-from shelfmart.schemas import Table
+from shelfmart.schemas import PAGE_ARCHIVE, Table
 from shelfmart.sources import files
 from shelfmart.sources.quarantine import quarantine
 from shelfmart.sources.scratch import materialize
-from shelfmart.sources.tables import empty_table, spread_small_input
+from shelfmart.sources.tables import empty_table
 
 PAGE_FIELDS = ["url", "status_code", "fetched_at", "html"]
-
-# Texts are read as variants, because a string field would also accept a number or an object.
-_LINE_SCHEMA = "array<struct<url: variant, status_code: int, fetched_at: variant, html: variant>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
+_LINE_SCHEMA = "array<struct<url: string, status_code: int, fetched_at: string, html: string>>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+# ISO 8601 in its extended or its basic form. Minutes, seconds and their fraction are optional.
+_ISO_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 # All Unicode white space, of which the ideographic space U+3000 is the last.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _ENTRY_LABEL = "(?:collection_date|file_name)="
-_RAW_LINES = Table("raw_lines", {"file_name": "string", "line": "string"})
+_APPEND_PREFIX = "seq-"
+_RAW_LINES = Table("raw_lines", {"file_name": "string", "part": "string", "line": "string"})
+
+# The low 33 bits of monotonically_increasing_id count the rows of a partition.
+_POSITIONS_PER_PART = 1 << 33
 
 
 def append_pages(pages: DataFrame, root: str) -> None:
-    """Add pages to the archive as new files under their collection dates."""
-    (
-        spread_small_input(pages.select("collection_date", *PAGE_FIELDS))
-        .write.partitionBy("collection_date")
-        .options(compression="gzip", **ISO_UTC_OPTIONS)
-        .json(root, mode="append")
-    )
+    """Add pages to the archive as new files under their collection dates.
+
+    They are archived in the order of ``page_seq``, or without that column in the order of the
+    rows. A page without ``fetched_at`` is stamped with the present time.
+    """
+    now = F.lit(datetime.now(UTC))
+    fetched_at = F.coalesce("fetched_at", now) if "fetched_at" in pages.columns else now
+    ordered = _in_order(pages.withColumn("fetched_at", fetched_at), "collection_date", "page_seq")
+    writer = ordered.select("collection_date", *PAGE_FIELDS).write.partitionBy("collection_date")
+    _append(pages.sparkSession, writer.format("json").options(**ISO_UTC_OPTIONS), root)
 
 
 def restore_files(lines: DataFrame, root: str) -> None:
-    """Write a table of raw lines back as an archive, unchanged, one entry per ``file_name``."""
-    writer = lines.select("file_name", "line").write.mode("append").partitionBy("file_name")
-    writer.text(root, compression="gzip")
+    """Append raw lines unchanged and in the order of ``line_seq``, one entry per ``file_name``."""
+    ordered = _in_order(lines, "file_name", "line_seq").select("file_name", "line")
+    _append(lines.sparkSession, ordered.write.partitionBy("file_name").format("text"), root)
 
 
 def read_pages(
@@ -54,81 +71,129 @@ def read_pages(
     *,
     strict: bool = False,
     quarantine_folder: str | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
-    """The pages of one date or of all. A date without an entry has no pages.
+    """The pages of one date or of all, however long. A date without an entry has no pages.
 
     Blank lines are skipped. A line that is not one JSON object with the four fields in their
     types is damaged: it is copied to ``quarantine_folder``, if given, and then left out, or with
     ``strict`` makes the scan fail.
+
+    ``numbered`` adds a ``page_seq`` that rises in the order of archiving, whatever the fetch
+    times. The pages are then written to scratch space, so that each file is unpacked once.
     """
-    lines = _parse_lines(_read_lines(spark, root, day))
+    lines = parse_lines(_read_lines(spark, root, day))
     if quarantine_folder:
         quarantine(lines.where("NOT is_good").select("file_name", "line"), quarantine_folder)
     failure = "raise_error(concat('damaged line in archive file ', file_name))"
-    keep = f"if(is_good, true, {failure})" if strict else "is_good"
-    return lines.where(keep).select("collection_date", *PAGE_FIELDS)
+    pages = lines.where(f"if(is_good, true, {failure})" if strict else "is_good")
+    return _with_page_seq(pages) if numbered else pages.select("collection_date", *PAGE_FIELDS)
 
 
-def with_page_seq(pages: DataFrame) -> DataFrame:
-    """Number pages read from files, which carry no order, so that a later fetch of a URL wins.
+def located_lines(text: DataFrame) -> DataFrame:
+    """The lines of a scan or a stream of text files, with their entry's ``file_name``.
 
-    The result is written to scratch space, which fixes the numbers and unpacks each file once.
+    ``part`` names the file, or the piece of a file, that one task reads. It sorts in line order.
     """
-    in_order = pages.orderBy("collection_date", "url", "fetched_at", F.sha2("html", 256))
-    return materialize(in_order.withColumn("page_seq", F.monotonically_increasing_id()))
-
-
-def archive_summary(pages: DataFrame) -> DataFrame:
-    """Per collection date, the number of pages, URLs and characters, and the span of fetches."""
-    return pages.groupBy("collection_date").agg(
-        F.count("*").alias("pages"),
-        F.count_distinct("url").alias("distinct_urls"),
-        F.sum(F.length("html")).alias("html_chars"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    )
-
-
-def _read_lines(spark: SparkSession, root: str, day: date | None) -> DataFrame:
-    wanted = re.compile(f"(?:{_ENTRY_LABEL})?{day or ''}")
-    entries = [f"{root}/{name}" for name in files.list_names(spark, root) if wanted.match(name)]
-    if not entries:
-        return empty_table(spark, _RAW_LINES)
     path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, f"/{_ENTRY_LABEL}([^/]+)/[^/]+$", 1)
-    return spark.read.text(entries, lineSep="\n", recursiveFileLookup=True).select(
+    folder = F.regexp_extract(path, rf"/{_ENTRY_LABEL}([^/]+)/(?:{_APPEND_PREFIX}\d+/)?[^/]+$", 1)
+    return text.select(
         F.when(folder == "", F.col("_metadata.file_name")).otherwise(folder).alias("file_name"),
+        F.format_string("%s %019d", path, "_metadata.file_block_start").alias("part"),
         F.col("value").alias("line"),
     )
 
 
-def _parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the page fields and ``is_good`` to every line that is not blank."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the page fields, ``is_good`` and a ``position`` that rises within each ``part``.
+
+    The lines must come unshuffled from ``located_lines``. Blank ones are dropped.
+    """
     is_bare = F.expr("startswith(line, '{') AND endswith(line, '}')")
     content = F.when(is_bare, F.col("line")).otherwise(F.btrim("line", F.lit(_WHITE_SPACE)))
-    # Reading the line as the content of an array exposes any text after the object.
-    objects = F.from_json(F.expr("concat('[', content, ']')"), _LINE_SCHEMA, _STRICT_JSON)
-    instant = F.regexp_extract(_text("fetched_at"), _ISO_INSTANT, 0).try_cast("timestamp")
+    # A line is one whole object only if an element that it cannot know comes second in an array.
+    mark = uuid.uuid4().hex
+    in_array = F.concat(F.lit("["), "content", F.lit(f', {{"url": "{mark}"}}]'))
     page = F.when(
-        F.expr("size(objects) = 1 AND endswith(content, '}')"),
+        F.expr(f"size(objects) = 2 AND get(objects, 1).url = '{mark}'"),
         F.struct(
             _text("url").alias("url"),
             F.expr("objects[0].status_code AS status_code"),
-            instant.alias("fetched_at"),
+            _instant(F.expr("objects[0].fetched_at")).alias("fetched_at"),
             _text("html").alias("html"),
         ),
     )
     file_date = F.regexp_extract("file_name", r"\A\d{4}-\d\d-\d\d", 0).try_cast("date")
     return (
-        lines.withColumn("content", content)
+        lines.withColumn("position", F.monotonically_increasing_id() % _POSITIONS_PER_PART)
+        .withColumn("content", content)
         .where("content != ''")
-        .withColumn("objects", computed_once(objects))
+        .withColumn("objects", computed_once(F.from_json(in_array, _LINE_SCHEMA, _STRICT_JSON)))
         .withColumn("page", computed_once(page))
-        .select("file_name", "line", file_date.alias("collection_date"), "page.*")
+        .select(*lines.columns, "position", file_date.alias("collection_date"), "page.*")
         .withColumn("is_good", F.expr(" AND ".join(f"{c} IS NOT NULL" for c in PAGE_FIELDS)))
     )
 
 
+def archive_summary(pages: DataFrame) -> DataFrame:
+    """Per collection date, the number of pages, URLs and characters, and the span of fetches."""
+    return pages.groupBy("collection_date").agg(
+        F.count("*").alias("pages"),
+        F.count_distinct("url").alias("distinct_urls"),
+        F.sum(F.length("html")).alias("html_chars"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+
+
+def _read_lines(spark: SparkSession, root: str, day: date | None) -> DataFrame:
+    wanted = re.compile(f"(?:{_ENTRY_LABEL})?{day or ''}")
+    entries = [f"{root}/{name}" for name in files.list_names(spark, root) if wanted.match(name)]
+    if not entries:
+        return empty_table(spark, _RAW_LINES)
+    return located_lines(spark.read.text(entries, **TEXT_OPTIONS))
+
+
+def _in_order(rows: DataFrame, entry: str, sequence: str) -> DataFrame:
+    """Arrange rows so that an entry's part files, taken by name, hold them in sequence."""
+    if sequence in rows.columns:
+        rows = rows.repartitionByRange(entry, sequence)
+    else:
+        rows = rows.withColumn(sequence, F.monotonically_increasing_id())
+    return rows.sortWithinPartitions(entry, sequence)
+
+
+def _append(spark: SparkSession, writer: DataFrameWriter, root: str) -> None:
+    """Write under a hidden name, and give each entry its new files in one step."""
+    with files.TemporaryFolder(spark, root, "_staging") as staging:
+        writer.options(compression="gzip", maxRecordsPerFile=0).save(staging, mode="append")
+        for entry in files.list_names(spark, staging):
+            folder = f"{root}/{entry}"
+            earlier = (n for n in files.list_names(spark, folder) if n.startswith(_APPEND_PREFIX))
+            number = int(max(earlier, default="0").removeprefix(_APPEND_PREFIX)) + 1
+            files.make_folder(spark, folder)
+            files.rename(spark, f"{staging}/{entry}", f"{folder}/{_APPEND_PREFIX}{number:09d}")
+
+
+def _with_page_seq(pages: DataFrame) -> DataFrame:
+    pages = materialize(pages.select("part", "position", "collection_date", *PAGE_FIELDS))
+    # Only the names of the files are sorted, which Spark has already listed in one place.
+    part_no = F.row_number().over(Window.orderBy("part")).cast("bigint")
+    parts = materialize(pages.select("part").distinct().withColumn("part_no", part_no))
+    page_seq = F.col("part_no") * _POSITIONS_PER_PART + F.col("position")
+    return pages.join(parts, "part").withColumn("page_seq", page_seq).select(*PAGE_ARCHIVE.columns)
+
+
+def _instant(text: Column) -> Column:
+    # A zero in front makes missing minutes and seconds a number, and is then trimmed again.
+    spelled = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:0$5:0$6.$7\\0$8")
+    trimmed = F.regexp_replace(spelled, r":0(\d\d)", ":$1")
+    return F.when(text.rlike(_ISO_INSTANT), trimmed.try_cast("timestamp"))
+
+
 def _text(field: str) -> Column:
+    """A string field also takes in other JSON values, so what looks like one is read again."""
     value = F.expr(f"objects[0].{field}")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    typed = F.from_json("content", f"{field} variant", _STRICT_JSON)[field]
+    looks_other = value.rlike(r"\A([-\[{\d]|true\z|false\z)")
+    return F.when(looks_other & (F.schema_of_variant(typed) != "STRING"), None).otherwise(value)

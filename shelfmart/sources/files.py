@@ -47,16 +47,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def replace_file(spark: SparkSession, source: str, target: str) -> None:
-    """Put a file in another's place, so that a reader sees either the old or the new content."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    system, location = _locate(spark, target)
-    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(_locate(spark, source)[1], location, overwrite)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -1,26 +1,24 @@
 """Streams of collected items. The last item per SKU and date wins, whichever batch brings it."""
 
 from abc import abstractmethod
+from collections.abc import Collection
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import on_dates
 from shelfmart.functions.money import percent_change
-from shelfmart.operators.dimensions import with_category_key
 from shelfmart.operators.items import LOADED_FIELDS, accepted_items, rejected_items, winning_items
 from shelfmart.operators.overview import category_daily_stats, with_overview_figures
 from shelfmart.operators.rows import distinct_dates, latest_by, upsert
-from shelfmart.operators.series import previous
+from shelfmart.operators.series import following, previous
 from shelfmart.operators.shortlist import PREMIUM_THRESHOLD, SHORTLIST_TYPES, shortlist_of_items
 from shelfmart.operators.star import described_facts
-from shelfmart.operators.versions import with_confirmed_version
 from shelfmart.parallel import side_by_side
-from shelfmart.plans.loading import add_dimensions, rebuild_versions, write_facts
+from shelfmart.plans.loading import load_increment
 from shelfmart.plans.warehouse import Warehouse
-from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT, OBSERVATIONS, SKU_DAY, Table
+from shelfmart.schemas import OBSERVATIONS, SKU_DAY, Table
 from shelfmart.sources.scratch import materialize
 from shelfmart.streaming.job import StreamJob
 
@@ -54,6 +52,7 @@ OVERVIEW = Table(
     },
 )
 
+# An alert that no longer ``stands`` was withdrawn by a late or corrected price.
 PRICE_ALERTS = Table(
     "price_alerts",
     {
@@ -63,95 +62,74 @@ PRICE_ALERTS = Table(
         "prior_date": "date",
         "prior_price": "double",
         "change_pct": "double",
+        "stands": "boolean",
     },
     date_column="collection_date",
+    patch_key=SKU_DAY,
 )
 
-SHORTLIST = Table("repricing_shortlist", SHORTLIST_TYPES)
-
-
-class Arrival(NamedTuple):
-    """A batch's new winners, the dates that it touched, and the log with these winners in it."""
-
-    fresh: DataFrame
-    dates: list[date]
-    log: DataFrame
-
-    def log_of_dates(self) -> DataFrame:
-        """The log of the touched dates alone."""
-        return self.log.where(on_dates("collection_date", self.dates))
+# Each SKU's two newest prices: enough to place a later price, or a correction of the newest.
+LAST_PRICES = Table(
+    "last_prices",
+    {"sku": "string", "collection_date": "date", "current_price": "double"},
+    patch_key=["sku"],
+)
 
-    def winners_of(self, skus: DataFrame) -> DataFrame:
-        """The present winners of some SKUs, on all dates."""
-        return latest_by(self.log.join(skus, "sku", "left_semi"), SKU_DAY, "ingest_seq")
+SHORTLIST = Table("repricing_shortlist", SHORTLIST_TYPES)
 
 
 class WinnerJob(StreamJob):
     """Quarantines incomplete items and passes on only those that change a SKU-day's winner."""
 
     inputs = (OBSERVATIONS,)
+    ignores_repeats = True
 
     @abstractmethod
-    def update(self, arrival: Arrival) -> None:
-        """Bring the job's own tables up to date."""
+    def update(self, fresh: DataFrame, dates: list[date]) -> None:
+        """Bring the job's own tables up to date with new winners, which are already in the log."""
 
     def relevant_dates(self, dates: list[date]) -> list[date]:
         """Those of a batch's dates, oldest first, that can affect the result."""
         return dates
 
     def apply(self, batch: DataFrame) -> None:
-        _, arrival = side_by_side(
+        _, fresh = side_by_side(
             self.spark,
             lambda: self.store.quarantine(OBSERVATIONS.name, rejected_items(batch)),
             lambda: self._find_winners(batch),
         )
-        if arrival:
-            side_by_side(
-                self.spark,
-                lambda: self.store.append(WINNER_LOG, arrival.fresh),
-                lambda: self.update(arrival),
-            )
+        if dates := self.store.append(WINNER_LOG, fresh):
+            self.update(fresh, dates)
+
+    def winners_of(self, skus: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
+        """The present winners of some SKUs, on some dates or on all."""
+        logged = self.store.read(WINNER_LOG, dates).join(skus, "sku", "left_semi")
+        return latest_by(logged, SKU_DAY, "ingest_seq")
 
-    def _find_winners(self, batch: DataFrame) -> Arrival | None:
-        if not (dates := self.relevant_dates(distinct_dates(accepted_items(batch)))):
-            return None
-        touched = on_dates("collection_date", dates)
-        log = self.store.read(WINNER_LOG)
-        rivals = log.where(touched).selectExpr(
+    def _find_winners(self, batch: DataFrame) -> DataFrame:
+        dates = self.relevant_dates(distinct_dates(accepted_items(batch)))
+        rivals = self.store.read(WINNER_LOG, dates).selectExpr(
             *SKU_DAY,
             "ingest_seq AS displaced_seq",
             "category AS displaced_category",
             "current_price AS displaced_price",
         )
         contested = rivals.join(batch.select(*SKU_DAY).distinct(), SKU_DAY, "left_semi")
-        fresh = materialize(
-            winning_items(batch.where(touched))
+        return materialize(
+            winning_items(batch.where(on_dates("collection_date", dates)))
             .join(latest_by(contested, SKU_DAY, "displaced_seq"), SKU_DAY, "left")
             .where("displaced_seq IS NULL OR displaced_seq < ingest_seq")
             .drop("displaced_seq")
         )
-        return Arrival(fresh, dates, log.unionByName(fresh))
 
 
 class WarehouseIngest(WinnerJob):
-    """Loads items into the star schema as they arrive.
-
-    Most items only confirm a stored version and become facts at once. History is rebuilt just
-    for the SKUs with an item that opens, splits or joins versions.
-    """
+    """Loads items into the star schema as they arrive, writing only what each batch changes."""
 
     store_type = Warehouse
 
-    def update(self, arrival: Arrival) -> None:
-        sightings = add_dimensions(self.store, arrival.fresh, arrival.dates)
-        entries = materialize(with_confirmed_version(sightings, self.store.read(DIM_PRODUCT)))
-        disturbed = entries.where("valid_from IS NULL").select("sku")
-        if not disturbed.isEmpty():
-            categories = self.store.read(DIM_CATEGORY)
-            history = materialize(with_category_key(arrival.winners_of(disturbed), categories))
-            revised = rebuild_versions(self.store, history)
-            entries = entries.join(disturbed, "sku", "left_anti").unionByName(revised)
-        write_facts(self.store, entries)
+    def update(self, fresh: DataFrame, dates: list[date]) -> None:
+        load_increment(self.store, fresh, dates, self.winners_of)
 
     def result(self) -> DataFrame:
         return described_facts(*self.store.star())
@@ -160,10 +138,10 @@ class WarehouseIngest(WinnerJob):
 class CategoryOverview(WinnerJob):
     """Size, price level, spread and index per category text and date."""
 
-    def update(self, arrival: Arrival) -> None:
+    def update(self, fresh: DataFrame, dates: list[date]) -> None:
         # A log row adds its own price and withdraws the one it displaced. Counting prices that
         # way finds the present ones without sorting the log by SKU.
-        entries = arrival.log_of_dates().selectExpr(
+        entries = self.store.read(WINNER_LOG, dates).selectExpr(
             "collection_date",
             """stack(2, category, current_price, 1, displaced_category, displaced_price, -1)
                AS (category_name, current_price, sign)""",
@@ -174,7 +152,7 @@ class CategoryOverview(WinnerJob):
             .where("skus > 0")
         )
         revised = category_daily_stats(prices, "category_name", F.col("skus"))
-        kept = self.store.read(OVERVIEW).where(~on_dates("collection_date", arrival.dates))
+        kept = self.store.read(OVERVIEW).where(~on_dates("collection_date", dates))
         stats = revised.unionByName(kept.select(*revised.columns))
         self.store.replace(OVERVIEW, with_overview_figures(stats, "category_name"))
 
@@ -189,30 +167,47 @@ class PriceMoves(WinnerJob):
         super().__init__(spark, root)
         self.min_change_pct = min_change_pct
 
-    def update(self, arrival: Arrival) -> None:
+    def update(self, fresh: DataFrame, dates: list[date]) -> None:
         # A new winner changes its own move and that of the next winner of its SKU.
-        marks = arrival.fresh.select(*SKU_DAY, F.lit(True).alias("is_fresh"))
-        moves = materialize(
-            arrival.winners_of(marks)
-            .join(marks, SKU_DAY, "left")
+        prices = fresh.select(*LAST_PRICES.columns, F.lit(True).alias("is_fresh"))
+        known = self._prices_around(prices).withColumn("is_fresh", F.lit(False))
+        series = materialize(
+            upsert(known, prices, SKU_DAY)
             .withColumns(
                 {
                     "prior_date": previous("collection_date"),
                     "prior_price": previous("current_price"),
-                    "follows_fresh": previous("is_fresh"),
+                    "is_revised": F.col("is_fresh") | previous("is_fresh"),
+                    "is_recent": F.isnull(following("collection_date", 2)),
                 }
             )
-            .where("is_fresh OR follows_fresh")
+            .where("is_revised OR is_recent")
             .withColumn("change_pct", percent_change("current_price", "prior_price"))
-            .select(*PRICE_ALERTS.columns)
+            .withColumn("stands", (F.abs("change_pct") >= self.min_change_pct).eqNullSafe(True))
         )
+        moves = series.where("is_revised")
         revised = distinct_dates(moves)
-        merged = upsert(self.store.read(PRICE_ALERTS, revised), moves, SKU_DAY)
-        alerts = merged.where(F.abs("change_pct") >= self.min_change_pct)
-        self.store.replace(PRICE_ALERTS, alerts, revised)
+        standing = self.store.read(PRICE_ALERTS, revised).where("stands")
+        withdrawn = moves.where("NOT stands").join(standing, SKU_DAY, "left_semi")
+        alerts = moves.where("stands").unionByName(withdrawn)
+        side_by_side(
+            self.spark,
+            lambda: self.store.upsert(PRICE_ALERTS, alerts, revised),
+            lambda: self.store.upsert(LAST_PRICES, series.where("is_recent")),
+        )
 
     def result(self) -> DataFrame:
-        return self.store.read(PRICE_ALERTS)
+        return self.store.read(PRICE_ALERTS).where("stands").drop("stands")
+
+    def _prices_around(self, prices: DataFrame) -> DataFrame:
+        """The last two prices of each SKU, or all if a new one is too late for those to do."""
+        firsts = prices.groupBy("sku").agg(F.min("collection_date").alias("first_fresh"))
+        recent = materialize(self.store.read(LAST_PRICES).join(firsts, "sku"))
+        overtaken = recent.where("collection_date >= first_fresh")
+        late = overtaken.groupBy("sku").count().where("count = 2")
+        if late.isEmpty():
+            return recent.select(*LAST_PRICES.columns)
+        return upsert(recent.select(*LAST_PRICES.columns), self.winners_of(late), ["sku"])
 
 
 class LiveShortlist(WinnerJob):
@@ -226,8 +221,8 @@ class LiveShortlist(WinnerJob):
         latest = max(self.store.written_dates(WINNER_LOG), default=date.min)
         return [day for day in dates[-1:] if day >= latest]
 
-    def update(self, arrival: Arrival) -> None:
-        winners = latest_by(arrival.log_of_dates(), SKU_DAY, "ingest_seq")
+    def update(self, fresh: DataFrame, dates: list[date]) -> None:
+        winners = latest_by(self.store.read(WINNER_LOG, dates), SKU_DAY, "ingest_seq")
         self.store.replace(SHORTLIST, shortlist_of_items(materialize(winners), self.threshold))
 
     def result(self) -> DataFrame:

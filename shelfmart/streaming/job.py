@@ -1,21 +1,25 @@
 """What the streaming jobs share: file sources, saved progress and exactly-once batches.
 
 A correction may arrive weeks late, so no watermark could ever release state. The jobs therefore
-keep their state in date-partitioned tables instead of on the executors, and a batch recomputes
-only the dates or SKUs that it touches.
+keep their state in date-partitioned tables instead of on the executors, and a batch writes
+only what it changes.
 """
 
 from abc import ABC, abstractmethod
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfmart.schemas import Table
 from shelfmart.sources.scratch import scratch_scope
 from shelfmart.sources.store import TableStore
 
 
+class ProgressMismatch(Exception):
+    """The saved progress is not that from which the tables were made, so rows could count twice."""
+
+
 class StreamJob(ABC):
     """Keeps tables under ``root`` current with the Parquet files in ``<landing>/<input name>``.
 
@@ -24,6 +28,8 @@ class StreamJob(ABC):
 
     inputs: tuple[Table, ...]
     store_type: type[TableStore] = TableStore
+    # Whether rows that were applied before can be applied again without changing the result.
+    ignores_repeats = False
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,8 +51,10 @@ class StreamJob(ABC):
         With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it ends
         when the files that have landed are done.
         """
-        streams = (self._arrivals(f"{landing}/{t.name}", t, max_files) for t in self.inputs)
-        source = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        source = self.arrivals(reader, landing)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             source.writeStream.foreachBatch(self.process)
@@ -55,16 +63,29 @@ class StreamJob(ABC):
             .start()
         )
 
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        """The rows of all inputs as one stream."""
+        streams = (reader.schema(t.ddl).parquet(f"{landing}/{t.name}") for t in self.inputs)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch once. Spark repeats the last batch after a stop, so its number is
-        published in the same transaction as its effects."""
-        with scratch_scope(), self.store.transaction():
-            if batch_id != self.store.properties.get("last_batch_id"):
-                self.apply(batch)
-                self.store.properties["last_batch_id"] = batch_id
+        """Apply a batch so that its rows count once, although Spark may repeat it after a stop.
 
-    def _arrivals(self, folder: str, table: Table, max_files: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(folder)
+        A job that ``ignores_repeats`` applies every batch, and so also survives the loss of its
+        saved progress. Any other publishes the query's id and the batch's number together with
+        its effects, skips that batch if it comes again, and refuses any but the next.
+        """
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(), self.store.transaction():
+            done = self.store.properties
+            if not self.ignores_repeats and "last_batch_id" in done:
+                steps = batch_id - done["last_batch_id"]
+                if done.get("query_id", query_id) != query_id or steps not in (0, 1):
+                    raise ProgressMismatch(
+                        f"batch {batch_id} does not follow the last one applied to "
+                        f"{self.store.root}; restore its progress folder or start in a new folder"
+                    )
+                if steps == 0:
+                    return
+            self.apply(batch)
+            done.update(query_id=query_id, last_batch_id=batch_id)

@@ -1,17 +1,26 @@
-"""Streams of archived pages, parsed as they land."""
+"""Streams of archived pages, parsed as they land in a table or in the gzip archive.
 
-from pyspark.sql import DataFrame
+A batch only appends its own rows to a log. Which copy of a page counts is settled when the log is
+read, and superseded rows go whenever a date's folders are merged.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfmart.functions import urls
 from shelfmart.operators.crawl import usable_prices
-from shelfmart.operators.extraction import with_product_fields
-from shelfmart.operators.rows import distinct_dates, latest_by
+from shelfmart.operators.extraction import with_links, with_product_fields
+from shelfmart.operators.rows import latest_by
 from shelfmart.parallel import side_by_side
 from shelfmart.schemas import PAGE_ARCHIVE, PRICE_FEED, SKU_DAY, URL_DAY, Table
+from shelfmart.sources import archive
 from shelfmart.sources.scratch import materialize
 from shelfmart.streaming.job import StreamJob
 
+# A page from a table is ordered by its number, and one from the gzip archive by its place there.
+_ORDER = {"page_seq": "bigint", "part": "string", "position": "bigint"}
+
 _RECORD_FIELDS = {
     "sku": "string",
     "title": "string",
@@ -26,20 +35,20 @@ PAGE_RECORDS = Table(
     {
         "collection_date": "date",
         "url": "string",
-        "page_seq": "bigint",
+        **_ORDER,
         "parsed": "boolean",
         **_RECORD_FIELDS,
     },
     date_column="collection_date",
 )
 
-# The latest page and the latest price of each SKU and date; either side may still be missing.
+# A batch's latest page and latest price of each SKU and date; either side may still be missing.
 PAGES_AND_PRICES = Table(
     "pages_and_prices",
     {
         "sku": "string",
         "collection_date": "date",
-        "page_seq": "bigint",
+        **_ORDER,
         "title": "string",
         "list_price": "double",
         "feed_seq": "bigint",
@@ -48,75 +57,158 @@ PAGES_AND_PRICES = Table(
     date_column="collection_date",
 )
 
+# A batch's last copy of each page, listing or not, and the number of its copies in the batch.
+COLLECTED_PAGES = Table(
+    "collected_pages",
+    {**PAGE_RECORDS.types, "product_hrefs": "array<string>", "copies": "bigint"},
+    date_column="collection_date",
+)
+
 
-class PageExtraction(StreamJob):
+class PageJob(StreamJob):
+    """Takes its pages from ``<landing>/page_archive``, or from the gzip archive in a folder.
+
+    Damaged lines of the archive are quarantined, and entries without a date are ignored.
+    """
+
+    inputs = (PAGE_ARCHIVE,)
+
+    def __init__(self, spark: SparkSession, root: str, archive_root: str | None = None):
+        super().__init__(spark, root)
+        self.archive_root = archive_root
+        if archive_root:
+            self.inputs = tuple(table for table in self.inputs if table is not PAGE_ARCHIVE)
+
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        if not self.archive_root:
+            return super().arrivals(reader, landing)
+        lines = archive.located_lines(reader.text(self.archive_root, **archive.TEXT_OPTIONS))
+        if not self.inputs:
+            return lines
+        return lines.unionByName(super().arrivals(reader, landing), allowMissingColumns=True)
+
+    def pages_of(self, batch: DataFrame) -> DataFrame:
+        """A batch's pages: date, URL, body and the columns that order their copies."""
+        if self.archive_root:
+            lines = archive.parse_lines(batch.select("file_name", "part", "line").dropna())
+            damaged = lines.where("NOT is_good").select("collection_date", "file_name", "line")
+            self.store.quarantine("archive_lines", materialize(damaged))
+            pages = lines.where("is_good AND collection_date IS NOT NULL")
+        else:
+            pages = batch.where("page_seq IS NOT NULL")
+        absent = {c: F.lit(None).cast(kind) for c, kind in _ORDER.items() if c not in pages.columns}
+        return pages.withColumns(absent).select(*URL_DAY, *_ORDER, "html")
+
+
+class PageExtraction(PageJob):
     """The record of each product page's latest copy per date, empty if that copy does not parse.
 
     Pages that do not parse are quarantined with their body and reason.
     """
 
-    inputs = (PAGE_ARCHIVE,)
+    ignores_repeats = True
 
     def apply(self, batch: DataFrame) -> None:
+        pages = self.pages_of(batch).where(~urls.is_listing("url"))
         checked = materialize(
-            _parse(batch.where(~urls.is_listing("url"))).selectExpr(
-                *URL_DAY,
-                "page_seq",
-                "reason",
-                "reason IS NULL AS parsed",
-                "if(reason IS NULL, NULL, html) AS html",
-                *(f"if(reason IS NULL, {field}, NULL) AS {field}" for field in _RECORD_FIELDS),
-            )
+            _parsed_or_empty(pages).select(*PAGE_RECORDS.columns, "html", "reason")
         )
         failures = checked.where("NOT parsed").select("page_seq", *URL_DAY, "html", "reason")
+        records = _latest_copies(checked.select(*PAGE_RECORDS.columns))
         side_by_side(
             self.spark,
             lambda: self.store.quarantine("pages", failures),
-            lambda: self._merge(checked.select(*PAGE_RECORDS.columns)),
+            lambda: self.store.append(PAGE_RECORDS, records, _latest_copies),
         )
 
     def result(self) -> DataFrame:
-        return self.store.read(PAGE_RECORDS)
-
-    def _merge(self, records: DataFrame) -> None:
-        copies = self.store.read(PAGE_RECORDS, distinct_dates(records)).unionByName(records)
-        self.store.replace(PAGE_RECORDS, latest_by(copies, URL_DAY, "page_seq"))
+        return _latest_copies(self.store.read(PAGE_RECORDS)).drop("part", "position")
 
 
-class PricedItems(StreamJob):
+class PricedItems(PageJob):
     """Joins product pages with selling prices by SKU and date, whichever side arrives first.
 
     An item sells at its list price until a price comes, and a price waits for its page.
     """
 
     inputs = (PAGE_ARCHIVE, PRICE_FEED)
+    ignores_repeats = True
 
     def apply(self, batch: DataFrame) -> None:
-        pages = _parse(batch.where("page_seq IS NOT NULL").select(*PAGE_ARCHIVE.columns))
-        arrived = materialize(
-            pages.where("reason IS NULL")
-            .select(*SKU_DAY, "page_seq", "title", "list_price")
+        arrived = (
+            _parse(self.pages_of(batch))
+            .where("reason IS NULL")
+            .select(*SKU_DAY, *_ORDER, "title", "list_price")
             .unionByName(usable_prices(batch), allowMissingColumns=True)
         )
-        stored = self.store.read(PAGES_AND_PRICES, distinct_dates(arrived))
-        merged = (
-            stored.unionByName(arrived)
-            .groupBy(*SKU_DAY)
-            .agg(
-                F.max("page_seq").alias("page_seq"),
-                F.max_by("title", "page_seq").alias("title"),
-                F.max_by("list_price", "page_seq").alias("list_price"),
-                F.max("feed_seq").alias("feed_seq"),
-                F.max_by("feed_price", "feed_seq").alias("feed_price"),
-            )
-        )
-        self.store.replace(PAGES_AND_PRICES, merged)
+        self.store.append(PAGES_AND_PRICES, _latest_sides(arrived), _latest_sides)
 
     def result(self) -> DataFrame:
-        items = self.store.read(PAGES_AND_PRICES).where("page_seq IS NOT NULL")
+        items = _latest_sides(self.store.read(PAGES_AND_PRICES)).where("list_price IS NOT NULL")
         price = "coalesce(feed_price, list_price) AS current_price"
         return items.selectExpr(*SKU_DAY, "title", "list_price", price, "feed_seq")
 
 
+class CollectionProgress(PageJob):
+    """Which products of a running collection are ``parsed``, ``rejected`` or still ``pending``.
+
+    There is a row for each URL that a listing of the date links to, and for every archived page
+    that is no listing. The last copy of a page counts, and that goes for listings too.
+    """
+
+    def apply(self, batch: DataFrame) -> None:
+        pages = materialize(self.pages_of(batch))
+        listings = with_links(pages.where(urls.is_listing("url")))
+        others = pages.where(~urls.is_listing("url"))
+        copies = _parsed_or_empty(listings.unionByName(others, allowMissingColumns=True))
+        counted = _counted_copies(copies.withColumn("copies", F.lit(1)))
+        self.store.append(COLLECTED_PAGES, counted, _counted_copies)
+
+    def result(self) -> DataFrame:
+        pages = _counted_copies(self.store.read(COLLECTED_PAGES))
+        is_listing = urls.is_listing("url")
+        links = (
+            pages.where(is_listing)
+            .select(*URL_DAY, F.explode("product_hrefs").alias("href"))
+            .select("collection_date", urls.resolve("url", "href").alias("url"))
+            .distinct()
+        )
+        return (
+            pages.join(links.withColumn("linked", F.lit(True)), URL_DAY, "full")
+            .fillna({"linked": False, "copies": 0})
+            .where(F.col("linked") | ~is_listing)
+            .selectExpr(
+                *(*URL_DAY, "linked", "copies"),
+                "if(copies = 0, 'pending', if(parsed, 'parsed', 'rejected')) AS state",
+                *("sku", "title", "list_price", "available_count"),
+            )
+        )
+
+
+def _latest_copies(records: DataFrame) -> DataFrame:
+    return latest_by(records, URL_DAY, *_ORDER)
+
+
+def _counted_copies(pages: DataFrame) -> DataFrame:
+    described = [c for c in COLLECTED_PAGES.columns if c not in (*URL_DAY, "copies")]
+    last = F.max_by(F.struct(*described), F.struct(*_ORDER)).alias("last")
+    counted = pages.groupBy(*URL_DAY).agg(last, F.sum("copies").alias("copies"))
+    return counted.select(*URL_DAY, "last.*", "copies")
+
+
+def _latest_sides(rows: DataFrame) -> DataFrame:
+    # Nulls sort first, so a row without a page or without a price loses to any that has one.
+    page = F.max(F.struct(*_ORDER, "title", "list_price")).alias("page")
+    price = F.max(F.struct("feed_seq", "feed_price")).alias("price")
+    return rows.groupBy(*SKU_DAY).agg(page, price).select(*SKU_DAY, "page.*", "price.*")
+
+
+def _parsed_or_empty(pages: DataFrame) -> DataFrame:
+    """The record fields of pages that are ``parsed``; the others keep their body instead."""
+    fields = {field: F.expr(f"if(reason IS NULL, {field}, NULL)") for field in _RECORD_FIELDS}
+    body = F.expr("if(reason IS NULL, NULL, html)")
+    return _parse(pages).withColumns(fields | {"parsed": F.isnull("reason"), "html": body})
+
+
 def _parse(pages: DataFrame) -> DataFrame:
     return with_product_fields(pages).withColumnRenamed("price_incl_tax", "list_price")

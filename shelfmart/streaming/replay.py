@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.sources import files
+from shelfmart.sources import archive, files
 from shelfmart.sources.scratch import scratch_folder, scratch_scope
 from shelfmart.sources.tables import read_table, spread_small_input
 from shelfmart.streaming.job import StreamJob
+from shelfmart.streaming.pages import PageJob
 
 
 def replay(job: StreamJob, folder: str, deliveries: int = 3) -> DataFrame:
@@ -31,6 +32,23 @@ def replay(job: StreamJob, folder: str, deliveries: int = 3) -> DataFrame:
     return job.result()
 
 
+def replay_lines(job: PageJob, lines: DataFrame, deliveries: int = 3) -> DataFrame:
+    """Let raw lines land in the job's gzip archive, a share of each file at a time, in order.
+
+    As in ``replay``, the job is started anew for each delivery.
+    """
+    spans = lines.groupBy("file_name").agg(
+        F.min("line_seq").alias("first"), F.max("line_seq").alias("last")
+    )
+    share = F.expr("(double(line_seq) - first) / (double(last) - first + 1)")
+    delivery = F.least(F.floor(share * deliveries), F.lit(deliveries - 1))
+    for number in range(deliveries):
+        due = lines.join(spans, "file_name").where(delivery == number)
+        archive.restore_files(due, job.archive_root)
+        job.start(job.archive_root).awaitTermination()
+    return job.result()
+
+
 def _in_deliveries(rows: DataFrame, sequence: str, deliveries: int) -> DataFrame:
     """Number each row's ``delivery`` so that all are of about the same size."""
     shares = [number / deliveries for number in range(1, deliveries)]

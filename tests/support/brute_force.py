@@ -1,7 +1,10 @@
 """Slow, plain versions of the page jobs, on the standard library's HTML and URL handling."""
 
+import json
 import re
 from collections import Counter
+from contextlib import suppress
+from datetime import date, datetime
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 from xml.etree.ElementTree import Element, SubElement
@@ -259,3 +262,51 @@ class Archive:
             | self.prices.get((sku, when), {"feed_seq": None})
             for (sku, when), record in records.items()
         ]
+
+    def rebuild_from_raw_archive(self):
+        winners = {(i["sku"], i["collection_date"]): i for i in self.collect_from_archive()}
+        facts, tracked, version = [], (None,), {}
+        for (sku, when), item in sorted(winners.items()):
+            if tracked != (sku, item["title"], item["category"]):
+                if tracked[0] == sku:
+                    version["valid_to"] = when
+                tracked = (sku, item["title"], item["category"])
+                version = {"title": item["title"], "category_name": item["category"]}
+                version |= {"valid_from": when, "valid_to": None}
+                version |= pick(item, "rating", "source_url")
+            facts.append((item, version))
+        measures = ("list_price", "current_price", "currency", "available_count")
+        return [pick(i, "sku", "collection_date") | v | pick(i, *measures) for i, v in facts]
+
+    def stream_collection_progress(self):
+        pages = []
+        for row in sorted(read_rows(self.folder, "archive_lines"), key=lambda row: row["line_seq"]):
+            with suppress(ValueError, KeyError, TypeError):
+                page = json.loads(row["line"])
+                types = [type(page[field]) for field in ("url", "status_code", "html")]
+                if types == [str, int, str] and datetime.fromisoformat(page["fetched_at"]).tzinfo:
+                    pages.append(
+                        page | {"collection_date": date.fromisoformat(row["file_name"][:10])}
+                    )
+        return self.progress(pages)
+
+    @staticmethod
+    def progress(pages):
+        latest = {(page["collection_date"], page["url"]): page["html"] for page in pages}
+        copies = Counter((page["collection_date"], page["url"]) for page in pages)
+        listings = {key for key in latest if "/catalogue/category/" in key[1]}
+        linked = {
+            (when, urljoin(url, href))
+            for when, url in listings
+            for href in Document(latest[when, url]).product_hrefs()
+        }
+        return [
+            {"collection_date": key[0], "url": key[1]}
+            | {"linked": key in linked, "copies": copies[key]}
+            | {"state": "parsed" if record else "rejected" if key in latest else "pending"}
+            | {"sku": record.get("sku"), "title": record.get("title")}
+            | {"list_price": record.get("price_incl_tax")}
+            | {"available_count": record.get("available_count")}
+            for key in linked | (latest.keys() - listings)
+            for record in [parse_product(latest.get(key, ""))[0] or {}]
+        ]

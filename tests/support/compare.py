@@ -1,8 +1,10 @@
 """Comparing a DataFrame with expected rows, given directly or as DuckDB SQL."""
 
 import math
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from tests.support.rows import TABLES
 
@@ -18,6 +20,11 @@ def tuples(frame, *columns):
     return sorted(found, key=_sortable)
 
 
+def rows_written(folder):
+    """The rows of all Parquet files under a folder, whether still in use or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def connect(folder):
     """A private, in-memory DuckDB with a view of each table in the folder."""
     database = duckdb.connect()

@@ -60,6 +60,20 @@ def test_a_daily_run_straight_from_gzip_files(spark, tmp_path, capsys):
     assert shelfmart("read", str(tmp_path / "pending"), "fetch_list") == 0
     assert f"{SHOP}/two" in capsys.readouterr().out
 
+    assert shelfmart("stream", "progress", output=tmp_path / "progress", **source) == 0
+    assert shelfmart("read", str(tmp_path / "progress"), "collection_progress") == 0
+    assert "pending" in capsys.readouterr().out
+
+    archived = {path: path.read_bytes() for path in (tmp_path / "raw").rglob("*.gz")}
+    assert shelfmart("rebuild", warehouse=tmp_path / "anew", **source) == 0
+    assert {path: path.read_bytes() for path in (tmp_path / "raw").rglob("*.gz")} == archived
+    for command in ("repair", "compact"):
+        assert shelfmart(command, warehouse=tmp_path / "anew") == 0
+    rebuilt = Warehouse.open(spark, str(tmp_path / "anew"))
+    assert tuples(rebuilt.star().facts, "sku") == [("sku-1",)]
+    set_aside = spark.read.parquet(rebuilt.quarantine_folder("product_links"))
+    assert tuples(set_aside, "source_url", "reason") == [(f"{SHOP}/two", "not_archived")]
+
 
 def test_applied_corrections_leave_nothing_to_correct(spark, awkward_dir, tmp_path, capsys):
     folders = {"warehouse": tmp_path / "warehouse", "input": awkward_dir}
@@ -76,7 +90,7 @@ def test_a_streamed_warehouse_can_be_checked_and_exported(spark, tmp_path, capsy
     assert shelfmart("stream", "warehouse", input=tmp_path, output=tmp_path / "w") == 0
     assert shelfmart("gates", warehouse=tmp_path / "w") == 0
     assert shelfmart("export", warehouse=tmp_path / "w", export_dir=tmp_path / "export") == 0
-    assert "v_category_overview/part-000000.csv" in capsys.readouterr().out
+    assert "v_category_overview/000001/part-000000.csv" in capsys.readouterr().out
 
 
 def test_a_warehouse_started_from_stored_tables(spark, tmp_path, capsys):

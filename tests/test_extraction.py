@@ -1,13 +1,15 @@
 """Page parsing and link resolution. The damaged markup here is made up for the tests."""
 
 from random import Random
+from time import perf_counter
 
 from shelfmart.functions import urls
 from shelfmart.operators import extraction
+from shelfmart.queries.archive import rejected_pages
 from shelfmart.schemas import PAGE_ARCHIVE
 from tests.support.brute_force import Document
-from tests.support.compare import rows_of
-from tests.support.rows import SHOP, frame, page, product_html
+from tests.support.compare import rows_of, tuples
+from tests.support.rows import SHOP, frame, page, product_html, write_tables
 
 # The examples of RFC 3986, section 5.4, for the base http://a/b/c/d;p?q, and some that a
 # normalising resolver would change.
@@ -145,3 +147,18 @@ def test_randomly_nested_markup_agrees_with_a_full_tree(spark):
         assert row["next_href"] == next(iter(document.next_hrefs()), None)
         own = {label["label"]: label["value"] for label in labels if label["page_seq"] == number}
         assert own == document.labels()
+
+
+def test_stray_end_tags_under_deep_nesting_cost_no_more_than_other_tags(spark):
+    html = "<div>" * 100_000 + "</p>" * 100_000 + product_html()
+    started = perf_counter()
+    records = extraction.product_records(frame(spark, PAGE_ARCHIVE, [page(1, SHOP, html)]))
+    assert tuples(records, "sku", "title") == [("sku-1", "Harbour Tales")]
+    assert perf_counter() - started < 60
+
+
+def test_a_rejected_page_is_set_aside_with_its_body(spark, tmp_path):
+    folder = write_tables(tmp_path, page_archive=[page(1, SHOP, "<p>Back soon</p>")])
+    rejected_pages(spark, folder, str(tmp_path / "quarantine"))
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert tuples(set_aside, "html", "reason") == [("<p>Back soon</p>", "no_title")]

@@ -3,15 +3,18 @@
 import csv
 import gzip
 import json
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfmart.schemas import PAGE_ARCHIVE
-from shelfmart.sources import archive
+from shelfmart.operators.rows import latest_by
+from shelfmart.schemas import PAGE_ARCHIVE, URL_DAY
+from shelfmart.sources import archive, files
 from shelfmart.sources.csv_files import read_csv, write_csv
+from shelfmart.sources.tables import read_table
 from tests.support.compare import rows_of, tuples
 from tests.support.rows import NOON, SHOP, day, frame, page
 
@@ -56,12 +59,16 @@ def test_a_date_or_an_archive_without_files_has_no_pages(spark, tmp_path):
 
 def test_damaged_lines_are_set_aside_or_fail(spark, tmp_path):
     good = [line(), f" \t{line(extra=[1])} \r", line(fetched_at="2026-03-01T13:30:00.0+01:30")]
+    good += [line(fetched_at="2026-03-01T12:00+00:00"), line(fetched_at="20260301T13+01")]
     damaged = [
         line()[:-4],
         line() + " x",
         line() * 2,
         f"{line()},{line()}",
         f"{line()}]",
+        line() + "] junk {}",
+        line() + ', {"url": "x"}] junk {}',
+        line(html=True),
         f"[{line()}]",
         line().replace('"', "'"),
         line(url=5),
@@ -79,18 +86,57 @@ def test_damaged_lines_are_set_aside_or_fail(spark, tmp_path):
     write_members(root / "2026-03-01.jsonl.gz", [*damaged[:3], "", *good, " \t", *damaged[3:]])
 
     pages = archive.read_pages(spark, str(root), day(1), quarantine_folder=set_aside)
-    assert tuples(pages) == [(day(1), SHOP, 200, NOON, "<p>")] * 3
+    assert tuples(pages) == [(day(1), SHOP, 200, NOON, "<p>")] * 5
     expected = sorted(("2026-03-01.jsonl.gz", text) for text in damaged)
     assert tuples(spark.read.parquet(set_aside)) == expected
     with pytest.raises(PySparkException, match="damaged line in archive file 2026-03-01"):
         archive.read_pages(spark, str(root), strict=True).collect()
 
 
-def test_a_later_fetch_gets_the_higher_number(spark, tmp_path):
-    refetch = line(html="new", fetched_at="2026-03-01T12:00:01Z")
-    write_members(tmp_path / "2026-03-01.jsonl.gz", [refetch, line(html="old")])
-    numbered = archive.with_page_seq(archive.read_pages(spark, str(tmp_path)))
-    assert [html for _, html in tuples(numbered, "page_seq", "html")] == ["old", "new"]
+def test_fractions_and_bodies_that_look_like_other_json(spark, tmp_path):
+    bodies = ["-5", "[1]", "true", '{"a": 1}']
+    lines = [line(html=html, fetched_at="2026-03-01T12:00:00,5+00:00") for html in bodies]
+    write_members(tmp_path / "2026-03-01.jsonl.gz", lines)
+    pages = archive.read_pages(spark, str(tmp_path), strict=True)
+    assert tuples(pages, "html", "fetched_at") == [
+        (b, NOON + timedelta(seconds=0.5)) for b in bodies
+    ]
+
+
+def test_no_page_is_too_long(spark, tmp_path):
+    short = frame(spark, PAGE_ARCHIVE, [page(1, SHOP, "")]).drop("html")
+    archive.append_pages(short.selectExpr("*", "repeat('<p>x ', 5000000) AS html"), str(tmp_path))
+    pages = archive.read_pages(spark, str(tmp_path), strict=True)
+    assert tuples(pages.selectExpr("length(html)")) == [(25_000_000,)]
+
+
+def test_a_page_without_a_fetch_time_is_stamped(spark, tmp_path):
+    unstamped = frame(spark, PAGE_ARCHIVE, [page(1, SHOP, "", fetched_at=None)])
+    before = datetime.now(UTC)
+    for pages in (unstamped, unstamped.drop("fetched_at", "page_seq")):
+        archive.append_pages(pages, str(tmp_path))
+    stamps = tuples(archive.read_pages(spark, str(tmp_path)), "fetched_at")
+    assert len(stamps) == 2 and all(before <= at <= datetime.now(UTC) for (at,) in stamps)
+
+
+def test_the_later_line_and_the_later_append_get_the_higher_number(spark, tmp_path):
+    fetched_last = line(html="0", fetched_at="2026-03-01T12:00:01Z")
+    write_members(tmp_path / "2026-03-01.jsonl.gz", [fetched_last, line(html="1")])
+    for appended in ([page(9, SHOP, "3"), page(8, SHOP, "2")], [page(1, SHOP, "4")]):
+        archive.append_pages(frame(spark, PAGE_ARCHIVE, appended), str(tmp_path))
+    numbered = archive.read_pages(spark, str(tmp_path), numbered=True)
+    assert [html for _, html in tuples(numbered, "page_seq", "html")] == list("01234")
+
+
+def test_a_round_trip_changes_no_winning_copy(spark, medium_dir, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pages = read_table(spark, medium_dir, PAGE_ARCHIVE)
+    archive.append_pages(pages, str(tmp_path))
+    before, after = (
+        tuples(latest_by(rows, URL_DAY, "page_seq").selectExpr(*URL_DAY, "fetched_at", "md5(html)"))
+        for rows in (pages, archive.read_pages(spark, str(tmp_path), numbered=True))
+    )
+    assert before == after
 
 
 def test_csv_keeps_text_and_order_over_several_files(spark, tmp_path, setting):
@@ -121,7 +167,7 @@ def test_csv_leaves_no_stale_row_and_no_other_file_is_touched(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     assert len(write_csv(spark.range(100, numPartitions=3), str(tmp_path))) == 3
     assert len(write_csv(spark.range(100).where("id < 0"), str(tmp_path))) == 1
-    assert [records(path) for path in tmp_path.rglob("part-*")] == [[["id"]]] * 3
+    assert [records(path) for path in tmp_path.glob("[0-9]*/part-*")] == [[["id"]]]
     assert rows_of(read_csv(spark, str(tmp_path))) == []
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
@@ -132,3 +178,22 @@ def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
     with pytest.raises(PySparkException, match="no data today"):
         write_csv(failing, str(tmp_path))
     assert tuples(read_csv(spark, str(tmp_path))) == [("0",), ("1",), ("2",)]
+
+
+@pytest.mark.parametrize("failing_rename", range(5))
+def test_a_stop_while_publishing_leaves_the_old_or_the_new_rows(
+    spark, tmp_path, monkeypatch, failing_rename
+):
+    write_csv(spark.range(8, numPartitions=4), str(tmp_path))
+    rename, calls = files.rename, count()
+
+    def unreliable_rename(*arguments):
+        if next(calls) == failing_rename:
+            raise OSError("no connection")
+        rename(*arguments)
+
+    monkeypatch.setattr(files, "rename", unreliable_rename)
+    with pytest.raises(OSError):
+        write_csv(spark.range(4, 10, numPartitions=3), str(tmp_path))
+    expected = range(4, 10) if failing_rename == 4 else range(8)
+    assert tuples(read_csv(spark, str(tmp_path))) == [(str(n),) for n in expected]

@@ -2,12 +2,14 @@
 
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from shelfmart.operators.detail import SKU_DAILY_METRICS, sku_daily_metrics
+from shelfmart.operators.gates import quality_gates
 from shelfmart.operators.star import described_facts
-from shelfmart.plans import daily_run, loading, metrics_table, views
+from shelfmart.plans import daily_run, loading, metrics_table, repair, views
 from shelfmart.plans.drill import DrillOutage, OutageWarehouse
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import (
@@ -19,9 +21,10 @@ from shelfmart.schemas import (
     RUN_LOG,
     WAREHOUSE_TABLES,
 )
+from shelfmart.sources.scratch import shared_folder
 from shelfmart.sources.tables import read_observations, read_table
 from tests.support import rows
-from tests.support.compare import assert_same_rows, rows_of, tuples
+from tests.support.compare import assert_same_rows, rows_of, rows_written, tuples
 from tests.support.rows import day, fact, frame, item
 
 
@@ -205,3 +208,83 @@ def test_catching_up_resumes_with_the_unfinished_dates(spark, warehouse):
         (2, day(2), "failed"),
         (3, day(2), "success"),
     ]
+
+
+def test_a_load_writes_only_the_versions_and_dates_that_it_changes(spark, warehouse, caplog):
+    def written():
+        return [rows_written(f"{warehouse.root}/{t.name}") for t in (DIM_PRODUCT, FACT_PRICE_DAILY)]
+
+    steady = [item(n, f"sku-{n}") for n in range(1, 100)]
+    loading.load_day(warehouse, batch(spark, item(0, "sku-0"), *steady), day(1))
+    for _ in range(2):
+        loading.load_day(warehouse, batch(spark, item(0, "sku-0", title="New"), *steady), day(2))
+        assert written() == [102, 200]
+    assert "backfill" not in caplog.text
+    loading.load_day(warehouse, batch(spark, item(1, title="Late")), day(0))
+    assert "backfill" in caplog.text
+
+
+def test_refused_facts_and_backdated_items_are_set_aside(spark, warehouse):
+    loading.load_day(warehouse, batch(spark, item(1)), day(2))
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    [stored] = rows_of(warehouse.read(FACT_PRICE_DAILY))
+    staged = [stored | {"stage_seq": 1}, stored | {"stage_seq": 2, "product_key": -1}]
+    assert loading.restate_facts(warehouse, frame(spark, FACT_STAGING, staged)) == [day(2)]
+    assert set(scratch.iterdir()) == before
+    refused = spark.read.parquet(warehouse.quarantine_folder("fact_staging"))
+    assert tuples(refused, "stage_seq", "broken_rules") == [(2, ["unknown_product"])]
+
+    loading.merge_product_history(warehouse, batch(spark, item(7, title="Old"), item(8, on=3)))
+    backdated = spark.read.parquet(warehouse.quarantine_folder("backdated"))
+    assert tuples(backdated, "ingest_seq", "title") == [(7, "Old")]
+
+
+def test_the_gates_read_only_the_dates_that_they_compare(spark, awkward_dir):
+    warehouse = Warehouse.scratch_copy(spark, awkward_dir)
+    warehouse.replace(FACT_PRICE_DAILY, warehouse.read(FACT_PRICE_DAILY))
+    pruned = warehouse.star_around(day(30), 14)
+    assert len(pruned.facts.inputFiles()) == 16 < len(warehouse.fact_dates())
+    everything = quality_gates(*warehouse.star(), day(30))
+    assert rows_of(quality_gates(*pruned, day(30))) == rows_of(everything)
+
+
+def test_an_export_reuses_stored_metrics_and_unchanged_sets(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    loading.load_day(warehouse, batch(spark, item(1)), day(1))
+    metrics_table.build_metrics(warehouse)
+    monkeypatch.setitem(views.VIEWS, "v_sku_daily_metrics", None)
+    export = partial(views.export_warehouse, warehouse, str(tmp_path / "export"))
+    first, second = export(), export()
+    assert [name for name in first if first[name] != second[name]] == ["v_run_log_status"]
+
+    loading.load_day(warehouse, batch(spark, item(1, price=7)), day(2))
+    export()
+    wide = views.read_export(spark, str(tmp_path / "export"), "v_sku_daily_metrics")
+    assert wide.columns == SKU_DAILY_METRICS.columns
+    assert tuples(wide, "avg_price_7d") == [("8.0",), ("9.0",)]
+
+
+def test_a_repair_changes_only_keys_and_only_once(spark, awkward_dir):
+    warehouse = Warehouse.scratch_copy(spark, awkward_dir)
+    original = warehouse.read(FACT_PRICE_DAILY)
+    assert repair.repair_warehouse(warehouse)
+    once = content(warehouse)
+    assert repair.repair_warehouse(warehouse) == []
+    assert content(warehouse) == once
+
+    lost = spark.read.parquet(warehouse.quarantine_folder(repair.REPAIR_QUARANTINE)).drop("reason")
+    assert lost.count() > 0 and lost.subtract(original).isEmpty()
+    keys = ("product_key", "category_key")
+    together = warehouse.read(FACT_PRICE_DAILY).unionByName(lost)
+    assert tuples(together.drop(*keys)) == tuples(original.drop(*keys))
+
+
+def test_a_repair_publishes_nothing_while_facts_repeat(spark, tmp_path):
+    stored = {"dim_category": rows.categories("Fiction"), "dim_product": [rows.version()]}
+    folder = rows.write_tables(tmp_path, fact_price_daily=[fact(product_key=9)] * 2, **stored)
+    warehouse = Warehouse.scratch_copy(spark, folder)
+    with pytest.raises(loading.IntegrityError, match="duplicate_sku_collection_date"):
+        repair.repair_warehouse(warehouse)
+    assert tuples(warehouse.star().facts, "product_key") == [(9,), (9,)]

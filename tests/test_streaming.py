@@ -1,18 +1,23 @@
 """Streams whose batches come out of order, twice, or after a crash."""
 
+import gzip
+import shutil
 from datetime import timedelta
-from itertools import count
+from itertools import count, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfmart.queries import streams_sql
-from shelfmart.schemas import OBSERVATIONS, PAGE_ARCHIVE, PRICE_FEED
-from shelfmart.sources.tables import read_categories
+from shelfmart.schemas import FACT_PRICE_DAILY, OBSERVATIONS, PAGE_ARCHIVE, PRICE_FEED
+from shelfmart.sources.archive import append_pages
+from shelfmart.sources.tables import read_categories, read_table
 from shelfmart.streaming import items, monitors, pages
-from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.rows import NOON, SHOP, day, item, page, product_html, read_rows, to_arrow
+from shelfmart.streaming.job import ProgressMismatch
+from tests.support.brute_force import Archive
+from tests.support.compare import assert_same_rows, rows_written, run_sql, tuples
+from tests.support.rows import NOON, SHOP, day, frame, item, page, product_html, read_rows, to_arrow
 
 
 @pytest.fixture
@@ -123,3 +128,89 @@ def test_a_price_waits_for_its_page(spark, root, deliver):
     assert deliver(job, [price], PRICE_FEED).isEmpty()
     priced = deliver(job, [page(1, SHOP, product_html())], PAGE_ARCHIVE)
     assert tuples(priced, "list_price", "current_price", "feed_seq") == [(10, 7.5, 4)]
+
+
+@pytest.mark.parametrize(
+    "job_type", [items.WarehouseIngest, items.PriceMoves, pages.PageExtraction, pages.PricedItems]
+)
+def test_ten_equal_batches_write_equally_many_rows(spark, root, job_type):
+    job, totals = job_type(spark, root), []
+    for number in range(10):
+        skus = {n: f"sku-{n}" for n in range(20 * number, 20 * number + 20)}
+        if OBSERVATIONS in job.inputs:
+            rows = [item(n, sku, on, price=on) for n, sku in skus.items() for on in (1, 2)]
+            batch = frame(spark, OBSERVATIONS, rows)
+        else:
+            rows = [page(n, f"{SHOP}/{sku}", product_html(sku)) for n, sku in skus.items()]
+            no_prices = frame(spark, PRICE_FEED, [])
+            batch = frame(spark, PAGE_ARCHIVE, rows).unionByName(
+                no_prices, allowMissingColumns=True
+            )
+        job.process(batch, number)
+        totals.append(rows_written(root))
+    [per_batch] = {after - before for before, after in pairwise(totals)}
+    assert per_batch <= totals[0]
+    assert job.result().select("sku").distinct().count() == 200
+
+
+@pytest.mark.parametrize("job_type", [items.WarehouseIngest, items.PriceMoves])
+def test_items_in_date_order_read_no_earlier_date(spark, root, job_type, monkeypatch):
+    job, dates_read = job_type(spark, root), set()
+    job.process(frame(spark, OBSERVATIONS, [item(n, on=n) for n in (1, 2, 3)]), 0)
+    read = job.store.read
+
+    def watched_read(table, dates=None):
+        if table in (FACT_PRICE_DAILY, items.WINNER_LOG):
+            dates_read.update(["all"] if dates is None else dates)
+        return read(table, dates)
+
+    monkeypatch.setattr(job.store, "read", watched_read)
+    for seq, title in [(4, "Renamed"), (6, "Corrected")]:
+        rows = [item(seq, on=4, title=title, price=seq), item(seq + 1, "new", on=4)]
+        job.process(frame(spark, OBSERVATIONS, rows), seq)
+    assert dates_read == {day(4)}
+    assert ("sku-1", day(4), 6) in tuples(job.result(), "sku", "collection_date", "current_price")
+
+
+def test_lost_progress_loses_no_row_and_counts_none_twice(spark, awkward_dir, tmp_path, deliver):
+    ingest = items.WarehouseIngest(spark, str(tmp_path / "ingest"))
+    monitor = monitors.QualityMonitor(
+        spark, str(tmp_path / "watch"), read_categories(spark, awkward_dir)
+    )
+    for job in (ingest, monitor):
+        deliver(job, [item(1)])
+        shutil.rmtree(f"{job.store.root}/progress")
+    assert tuples(deliver(ingest, [item(2, "sku-2")]), "sku") == [("sku-1",), ("sku-2",)]
+    with pytest.raises(StreamingQueryException, match=ProgressMismatch.__name__):
+        deliver(monitor, [item(3)])
+
+
+def unnumbered_records(archive):
+    return [record | {"page_seq": None} for record in archive.stream_page_extraction()]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "expected"),
+    [
+        (pages.PageExtraction, unnumbered_records),
+        (pages.PricedItems, Archive.stream_price_feed_join),
+        (pages.CollectionProgress, lambda archive: archive.progress(archive.pages)),
+    ],
+    ids=["pages", "prices", "progress"],
+)
+def test_page_streams_follow_the_gzip_archive(
+    spark, awkward_dir, root, tmp_path, job_type, expected
+):
+    raw, archived = tmp_path / "raw", read_table(spark, awkward_dir, PAGE_ARCHIVE)
+    for folder in (raw, tmp_path / PRICE_FEED.name):
+        folder.mkdir()
+    shutil.copy(f"{awkward_dir}/{PRICE_FEED.name}.parquet", tmp_path / PRICE_FEED.name)
+    # A damaged line, made up for the test.
+    (raw / "2026-03-01.jsonl.gz").write_bytes(gzip.compress(b"cut off\n"))
+    for part in ("page_seq < 500", "page_seq >= 500"):
+        append_pages(archived.where(part), str(raw))
+        job = job_type(spark, root, str(raw))
+        job.start(str(tmp_path)).awaitTermination()
+    assert_same_rows(job.result(), expected(Archive(awkward_dir)))
+    damaged = spark.read.parquet(job.store.quarantine_folder("archive_lines"))
+    assert tuples(damaged, "file_name", "line") == [("2026-03-01.jsonl.gz", "cut off")]
