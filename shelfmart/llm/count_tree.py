@@ -39,7 +39,7 @@ class _Boxes(NamedTuple):
 
 
 class CountTree:
-    """A bulk-loaded R-tree. Box ``i`` holds boxes ``i * FANOUT`` and following of the next level."""
+    """A bulk-loaded R-tree. Box ``i`` holds the next level's boxes from ``i * FANOUT`` on."""
 
     def __init__(self, points: np.ndarray):
         self._order = _packing_order(points, np.arange(len(points)))
@@ -58,7 +58,8 @@ class CountTree:
             bound = _paired_sums(np.minimum, probes, probe, level.upper, box)
             bound = np.minimum(bound, level.largest[box])
             # The best partner would hold the shared tokens and as little else as the box allows.
-            keep = is_similar(bound, sizes[probe], np.maximum(bound, level.smallest[box]), threshold)
+            partner_size = np.maximum(bound, level.smallest[box])
+            keep = is_similar(bound, sizes[probe], partner_size, threshold)
             probe, box = probe[keep], box[keep]
         return probe, self._order[box]
 

@@ -50,6 +50,7 @@ FILTER_BITS_PER_SEED, FILTER_PROBES, MAX_FILTER_BITS = 128, 4, 1 << 28
 # A document is compared with at most about this many benchmark words at a time.
 ITEM_WORDS_PER_GROUP = 500_000
 
+_WORDS_AND_SEEDS = "words array<long>, seeds array<long>"
 _OVERLAP = {
     "item_id": pa.int64(),
     "doc_start": pa.int64(),
@@ -100,8 +101,8 @@ def contamination_report(
     return (
         texts_of(docs)
         .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-        .select("doc_id", F.isnotnull("n_overlaps").alias("contaminated"), "n_overlaps", "most_equal")
         .fillna(0, ["n_overlaps", "most_equal"])
+        .selectExpr("doc_id", "n_overlaps > 0 AS contaminated", "n_overlaps", "most_equal")
     )
 
 
@@ -120,7 +121,7 @@ def _keyed_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     def describe_items(batch: pa.Array) -> pa.Array:
         return _words_and_seeds(batch, masks, None)
 
-    described = batch_udf(describe_items, "words array<long>, seeds array<long>")(clean_text())
+    described = batch_udf(describe_items, _WORDS_AND_SEEDS)(clean_text())
     items = materialize(
         benchmark.select(F.col("item_id").cast("long"), fields_of(described))
         .withColumn("item", F.xxhash64("item_id", "words"))
@@ -133,14 +134,13 @@ def _keyed_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words, seeds = _words_and_seeds(batch["text"], masks, seed_filter).flatten()
-            columns = {"doc_id": batch["doc_id"], "row": batch["row"], "words": words, "seeds": seeds}
-            yield pa.record_batch(columns).filter(pc.greater(pc.list_value_length(seeds), 0))
+            rows = batch.drop_columns("text").append_column("words", words)
+            yield rows.append_column("seeds", seeds).filter(
+                pc.greater(pc.list_value_length(seeds), 0)
+            )
 
-    suspects = materialize(
-        texts.mapInArrow(
-            screen, "doc_id long, row struct<high long, low long>, words array<long>, seeds array<long>"
-        ).distinct()
-    )
+    suspect = f"doc_id long, row struct<high long, low long>, {_WORDS_AND_SEEDS}"
+    suspects = materialize(texts.mapInArrow(screen, suspect).distinct())
     hits = (
         suspects.select("row", F.explode("seeds").alias("seed"))
         .join(item_seeds, "seed")

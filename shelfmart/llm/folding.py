@@ -1,4 +1,4 @@
-"""Undoing disguised spelling: ``Ｓtúpіd``, ``$tup1d`` and ``stupid`` all fold to one word."""
+"""Undoing disguised spelling: ``Ｓtupіd``, ``$tup1d`` and ``stupid`` all fold to one word."""
 
 import unicodedata
 
@@ -28,9 +28,10 @@ _FOLDED_CODE_POINTS = 0x20000
 
 
 class Folder:
-    """Folds case, accents, width, homoglyphs and substitutes, and parts words by single spaces.
+    """Folds case, width, homoglyphs and substitutes, and parts words by single spaces.
 
-    ``l`` becomes ``i``, because ``1`` and ``|`` are written for either.
+    ``l`` becomes ``i``, because ``1`` and ``|`` are written for either. Invisible characters
+    and loose marks are dropped. Accented letters stay, as they tell words apart in many languages.
     """
 
     def __init__(self) -> None:
@@ -72,9 +73,15 @@ class Folder:
         letters[places] = meanings[places]
 
 
+def accent_table() -> dict[int, str]:
+    """For ``str.translate``: each accented Latin letter to the folded letter under the accent."""
+    bases = {point: unicodedata.normalize("NFD", chr(point))[0] for point in range(0x1F00)}
+    return {point: base.replace("l", "i") for point, base in bases.items() if base.isascii()}
+
+
 def _fold_character(character: str, latin: dict[str, str]) -> int:
     if unicodedata.category(character) in ("Mn", "Me", "Cf"):
         return _DROPPED
-    base = unicodedata.normalize("NFKD", latin.get(character, character))[0]
+    base = unicodedata.normalize("NFKC", latin.get(character, character))[0]
     letter = latin.get(base, base).lower()[0].replace("l", "i")
     return ord(letter) if unicodedata.category(letter)[0] in "LM" else _SPACE

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,4 +96,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .limit(max_rows)
     )
     sample = texts.join(F.broadcast(chosen), "doc_id")
-    return sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    return sample.groupBy("text").agg(
+        F.min("doc_id").alias("doc_id"), F.max("label").alias("label")
+    )

@@ -140,7 +140,7 @@ def _cell_seats(members: DataFrame, tile_documents: int) -> DataFrame:
 def _join_cell(cell: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Table:
     """Per linked document its ``n_links`` in this cell and the ``root`` that they connect it to."""
     cell = cell.sort_by("doc_id")
-    block, low_tile, high_tile = (cell[key][0].as_py() for key in ("block", "low_tile", "high_tile"))
+    block, low_tile, high_tile = (cell[c][0].as_py() for c in ("block", "low_tile", "high_tile"))
     doc_ids, copies, tiles = (cell[column].to_numpy() for column in ("doc_id", "copies", "tile"))
     sets = shingle_sets(cell["text"].combine_chunks(), shingle_words)
 

@@ -75,7 +75,9 @@ def grade_documents(
 
     def grade(texts: pa.Array) -> pa.Array:
         tails = model.tails(text_features(texts))
-        return struct_array(expected_grade=tails.sum(axis=1), tail_probability=tails[:, min_grade - 1])
+        return struct_array(
+            expected_grade=tails.sum(axis=1), tail_probability=tails[:, min_grade - 1]
+        )
 
     graded = batch_udf(grade, "expected_grade double, tail_probability double")
     return (

@@ -152,7 +152,8 @@ def _judged(texts: DataFrame, calibration: DataFrame, keep: str) -> DataFrame:
     return (
         _measured(texts, keep, "stratum")
         .join(own, "stratum", "left")
-        .select(keep, *SIGNALS, "base_failed", F.array_compact(F.array(*failed)).alias("failed_rules"))
+        .withColumn("failed_rules", F.array_compact(F.array(*failed)))
+        .select(keep, *SIGNALS, "base_failed", "failed_rules")
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
     )
 

@@ -35,6 +35,10 @@ MIN_LANES = 256
 HOT_HOLDERS, FEW_HOLDERS = 256, 3
 MAX_HOT_SHINGLES = 500_000
 
+_PROFILE = (
+    "n_shingles long, fingerprint binary, recurring array<struct<shingle long, holders long>>"
+)
+# Keys with this bit come from a hash. The others are positions in the table of hot shingles.
 _ORDINARY = np.uint32(1 << 31)
 
 
@@ -52,14 +56,14 @@ def profile_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
         place[pd.Index(shingles).get_indexer(sets.values)] = np.arange(len(sets.values))
         order = np.argsort(place[:-1])
         recurring = struct_array(shingle=shingles[order].view(np.int64), holders=holders[order])
+        by_holder = np.searchsorted(place[order], sets.offsets)
         return struct_array(
             n_shingles=sets.lengths,
             fingerprint=pa.array([xxhash.xxh3_128_digest(row) for row in sets.rows()]),
-            recurring=Ragged(recurring, np.searchsorted(place[order], sets.offsets)).to_list_array(),
+            recurring=Ragged(recurring, by_holder).to_list_array(),
         )
 
-    result = "n_shingles long, fingerprint binary, recurring array<struct<shingle long, holders long>>"
-    return texts.select("doc_id", fields_of(batch_udf(profile, result)("text")))
+    return texts.select("doc_id", fields_of(batch_udf(profile, _PROFILE)("text")))
 
 
 def prefix_blocks(

@@ -38,6 +38,7 @@ def measure_texts(texts: pa.Array) -> pa.StructArray:
     words = split_words(texts)
     lengths = pc.utf8_length(words.distinct).to_numpy()
     spelling = byte_rows(words.distinct)
+    has_letter = pc.match_substring_regex(words.distinct, r"\pL")
     lines = _lines_with_words(texts)
     return struct_array(
         n_words=words.codes.lengths,
@@ -47,7 +48,7 @@ def measure_texts(texts: pa.Array) -> pa.StructArray:
         n_repeat_words=words.codes.sums(in_repeated_window(words.hashes(), REPEAT_WINDOW_WORDS)),
         n_lines=lines.lengths,
         n_shouted_words=words.totals(np.asarray(pc.utf8_is_upper(words.distinct)) & (lengths > 1)),
-        n_letterless_words=words.totals(pc.invert(pc.match_substring_regex(words.distinct, r"\pL"))),
+        n_letterless_words=words.totals(pc.invert(has_letter)),
         n_stuttered_words=words.codes.sums(equals_previous(words.codes)),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import Ragged, struct_array
-from shelfmart.llm.folding import Folder
+from shelfmart.llm.folding import Folder, accent_table
 from shelfmart.llm.frames import batch_udf, fields_of, labelled_sample, texts_of
 from shelfmart.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from shelfmart.sources.scratch import materialize
@@ -49,12 +49,17 @@ _MIN_EXAMPLES_FOR_CURVE = 10
 
 
 class Lexicon:
-    """Weights of folded patterns, in which a space is the edge of a word."""
+    """Weights of folded patterns, in which a space is the edge of a word.
+
+    A pattern without accents also matches with accents added. One with accents needs just those.
+    """
 
     def __init__(self, weights: Mapping[str, float], exceptions: Collection[str]):
+        self._weights = {**weights, **dict.fromkeys(exceptions)}
+        self._accents = accent_table()
         self._automaton = ahocorasick.Automaton()
-        for pattern, weight in {**weights, **dict.fromkeys(exceptions)}.items():
-            self._automaton.add_word(pattern, (len(pattern), weight))
+        for bare in {pattern.translate(self._accents) for pattern in self._weights}:
+            self._automaton.add_word(bare, bare)
         self._automaton.make_automaton()
 
     def measure(self, folded: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +71,15 @@ class Lexicon:
 
     def _matches(self, text: str) -> list[float]:
         """One weight per word at which a term starts: that of the longest."""
-        weights, excepted = {}, set()
-        found = self._automaton.iter(f" {text} ") if len(self._automaton) else ()
-        for last, (length, weight) in found:
+        text, weights, excepted = f" {text} ", {}, set()
+        found = self._automaton.iter(text.translate(self._accents)) if self._weights else ()
+        for last, bare in found:
+            start = last + 1 - len(bare)
+            weight = self._weights.get(text[start : last + 1], self._weights.get(bare, 0.0))
             if weight is None:
-                excepted.update(range(last + 1 - length, last))
-            else:
-                weights[last + 1 - length] = weight
+                excepted.update(range(start, last))
+            elif weight:
+                weights[start] = weight
         return [weight for start, weight in weights.items() if start not in excepted]
 
 
@@ -179,7 +186,7 @@ def _learn_terms(sample: DataFrame) -> DataFrame:
     terms = F.array(whole_word, *(F.substring(whole_word, 1, 1 + n) for n in STEM_LENGTHS))
     weights = (_weight(F.col(f"toxic_{n}"), F.col(f"all_{n}"), base_rates[n]) for n in parts)
     return (
-        sample.select("label", "fold", F.explode(F.array_distinct(F.split("folded", " "))).alias("word"))
+        sample.withColumn("word", F.explode(F.array_distinct(F.split("folded", " "))))
         .where("word != ''")
         .groupBy("word")
         .agg(*named)

@@ -32,7 +32,9 @@ SOFT_TERMS = {
     **{"free": 0.4, "cheap": 0.4, "buy": 0.4, "win": 0.4, "bonus": 0.4},
 }
 
-_HITS = "strict_hits long, soft_hits long, soft_weight double, terms array<string>, rejected boolean"
+_HITS = (
+    "strict_hits long, soft_hits long, soft_weight double, terms array<string>, rejected boolean"
+)
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -145,4 +147,6 @@ class _Vocabulary:
         for start, end, _ in reversed(hits):
             if end in from_right or not url[end : end + 1].isalpha():
                 from_right.update((start, end))
-        return Counter(term for start, end, term in hits if start in from_left and end in from_right)
+        return Counter(
+            term for start, end, term in hits if start in from_left and end in from_right
+        )

@@ -39,7 +39,9 @@ def tangled_corpus():
     passages = [prose(f"passage {n}", rng.randint(6, 40)) for n in range(6)]
     chain = prose("chain", 400).split()
     texts = [prose("copy", 30)] * 40 + [prose("copy", 30).upper().replace(" ", "\n ")]
-    texts += [replace_words(prose(0, 90), rng.sample(range(90), n % 5), f"e{n}") for n in range(150)]
+    texts += [
+        replace_words(prose(0, 90), rng.sample(range(90), n % 5), f"e{n}") for n in range(150)
+    ]
     texts += [" ".join(chain[at : at + 60]) for at in range(0, 340, 6)]
     texts += [
         " ".join([*rng.sample(passages, rng.randint(1, 4)), prose(n, rng.choice([0, 1, 3, 50]))])
@@ -50,7 +52,9 @@ def tangled_corpus():
 
 
 @pytest.mark.parametrize("percent, width, tile_documents", [(75, 5, 512), (75, 5, 24), (50, 2, 60)])
-def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch, percent, width, tile_documents):
+def test_groups_and_links_equal_those_of_all_pairs(
+    spark, monkeypatch, percent, width, tile_documents
+):
     if tile_documents < 512:
         monkeypatch.setattr(shingle_blocks, "HOT_HOLDERS", 20)
         monkeypatch.setattr(shingle_blocks, "MAX_HOT_SHINGLES", 120)
@@ -81,7 +85,9 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_a_common_passage_puts_no_document_in_a_block(spark):
-    texts = texts_of(documents(spark, [(n, f"{prose(n, 40)} {prose(-1e9, 60)}") for n in range(400)]))
+    texts = texts_of(
+        documents(spark, [(n, f"{prose(n, 40)} {prose(-1e9, 60)}") for n in range(400)])
+    )
     profiles = shingle_blocks.profile_sets(texts, 5)
     sets = profiles.selectExpr("doc_id", "n_shingles", "1 AS copies")
     assert shingle_blocks.prefix_blocks(texts, profiles, sets, 5, Fraction(3, 4)).isEmpty()
@@ -92,7 +98,9 @@ def test_the_tree_returns_just_the_pairs_that_the_bound_allows():
     points, threshold = count_vectors(shingle_sets(pa.array(texts), 5)), Fraction(3, 4)
     sizes, bounds = points.sum(axis=1), np.minimum(points[:, None], points).sum(axis=2)
     allowed = is_similar(bounds, sizes[:, None], sizes, threshold)
-    assert sorted(zip(*CountTree(points).search(points, threshold))) == list(zip(*allowed.nonzero()))
+    assert sorted(zip(*CountTree(points).search(points, threshold))) == list(
+        zip(*allowed.nonzero())
+    )
     assert allowed.mean() < 0.15
 
 

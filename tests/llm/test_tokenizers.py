@@ -34,7 +34,9 @@ TOKENIZER = tokenizer_path("byte_bpe_50k.json")
 def rank_encoder(path):
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -106,7 +108,9 @@ def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
 def test_round_trip_of_the_stored_documents(spark, small_dir):
     encode, expected = rank_encoder(RANKS), []
     for doc_id, text in stored(small_dir, "documents", "doc_id", "text"):
-        digests = (hashlib.sha256(b).hexdigest() for b in (little_endian(encode(text)), text.encode()))
+        digests = (
+            hashlib.sha256(b).hexdigest() for b in (little_endian(encode(text)), text.encode())
+        )
         expected.append((doc_id, len(encode(text)), *digests))
     assert ordered(queries.bpe_round_trip(spark, small_dir)) == ordered(expected)
 
@@ -137,7 +141,9 @@ def test_token_files_hold_one_stream_in_id_order(spark, tmp_path, setting, path)
 
     read = read_token_files(spark, folder).orderBy("start").collect()
     expected = [
-        (i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for i, text in rows
+        (
+            i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
+        ) for i, text in rows
     ]
     assert ordered((row.doc_id, row.ids) for row in read) == ordered(expected)
     assert [row.doc_id for row in read] == [None, None, *sorted(i for i, _ in rows if i)]
