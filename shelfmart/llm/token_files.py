@@ -14,32 +14,27 @@ any file system will do. A row of ``blocks`` holds some whole documents:
 that has it is complete.
 """
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from shelfmart.llm.arrays import Ragged, byte_rows, cut_before, list_rows, run_starts
+from shelfmart.llm.arrays import Ragged, run_starts
 from shelfmart.llm.bit_packing import bit_width, pack, unpack
 from shelfmart.llm.frames import limit_batches, text_batches, texts_of
+from shelfmart.llm.word_encoder import WordEncoder
 
 ROW_GROUP_BYTES = 16 * 1024 * 1024
-REMEMBERED_WORD_BYTES = 8 * 1024 * 1024
 
 _BLOCK = (
     "offset long, doc_ids array<long>, doc_ends array<long>, n_ids long, width long, packed binary"
 )
 _STORED_BLOCK = f"{_BLOCK}, shard int, first_doc long, last_doc long"
 
-# The first UTF-8 bytes of the white space characters beyond ASCII.
-_SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
-
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, block_ids: int = 65_536
@@ -58,7 +53,7 @@ def write_token_files(
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = None, 0
         for batch in text_batches(batches):
-            encoder = encoder or _Encoder(definition)
+            encoder = encoder or WordEncoder(definition)
             ids = _with_end_id(encoder.encode(batch["text"]), end_id)
             yield _blocks(batch["doc_id"], ids, offset, width, block_ids)
             offset += len(ids.values)
@@ -136,49 +131,6 @@ def read_id_range(spark: SparkSession, folder: str, start: int, stop: int) -> Da
     )
 
 
-class _Encoder:
-    """A tokenizer that is asked only once about each word, where words are encoded apart."""
-
-    def __init__(self, definition: str):
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._words_are_apart = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        )
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        data = byte_rows(texts)
-        starts_word = np.zeros(len(data.values), bool)
-        if self._words_are_apart:
-            # A space before anything but white space always starts a pre-token.
-            no_space = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), _SPACE_LEAD_BYTES)
-            starts_word[:-1] = (data.values[:-1] == 0x20) & no_space.take(data.values[1:])
-        words = cut_before(data, starts_word)
-        return words.joined(self._ids_of(words.distinct))
-
-    def _ids_of(self, words: pa.Array) -> Ragged:
-        if self._words.nbytes > REMEMBERED_WORD_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._ids]
-        for first in range(0, len(new), 2048):
-            batch = new[first : first + 2048].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(encoded)
-        return list_rows(self._ids.take(places))
-
-
 def _with_end_id(ids: Ragged, end_id: int) -> Ragged:
     values = np.insert(ids.values, ids.offsets[1:], end_id)
     return Ragged(values, ids.offsets + np.arange(len(ids.offsets)))
