@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmart.llm import queries
+from shelfmart.llm.__main__ import main
 from shelfmart.llm.url_filter import UrlRule, judge_urls
 from tests.llm.corpus import ordered, stored
 
@@ -60,8 +61,9 @@ def test_tied_rules_repeated_rows_and_empty_inputs(spark):
         judge_urls(pages, [UrlRule("maybe", "net")])
 
 
-def test_every_stored_page_is_judged(spark, small_dir):
+def test_every_stored_page_is_judged_from_the_command_line(spark, small_dir, tmp_path):
     rows = stored(small_dir, "pages", "page_id", "url")
     expected = [(i, *re.search("://([^/?#]*)([^?#]*)", url).groups()) for i, url in rows]
-    verdicts = queries.url_verdicts(spark, small_dir)
+    main(["url_verdicts", "--input", small_dir, "--output", str(tmp_path / "verdicts")])
+    verdicts = spark.read.parquet(str(tmp_path / "verdicts"))
     assert ordered(verdicts.select("page_id", "host", "path")) == ordered(expected)
