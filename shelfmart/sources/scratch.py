@@ -11,6 +11,7 @@ from shelfmart.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_local_folders: dict[str, str] = {}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -18,12 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmart-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
+    if (application := context.applicationId) not in _local_folders:
+        own = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "shelfmart")
+        _local_folders.setdefault(application, own.path)
+    return _local_folders[application]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
