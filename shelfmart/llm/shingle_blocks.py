@@ -10,11 +10,10 @@ it. Near copies share their leaders, so a document joins a few blocks rather tha
 The order is by *level*, the bit length of the number of other holders, and then by leader. It
 affects how much is compared but never which pairs are found.
 
-Counting holders takes one shuffle of all shingles. They travel as packed 32-bit keys in *lanes*
+Counting holders takes a shuffle of all shingles. They travel as packed 32-bit keys in ``lanes``
 of bounded size. Keys that collide are counted as one shingle, which keeps the filter exact.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -24,8 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.llm.arrays import Ragged, byte_rows, run_starts, scramble, struct_array
-from shelfmart.llm.frames import batch_udf, fields_of, text_batches
+from shelfmart.llm.arrays import Ragged, run_starts, scramble, struct_array
+from shelfmart.llm.frames import batch_udf, fields_of
+from shelfmart.llm.lanes import Postings, per_lane
 from shelfmart.llm.shingles import shingle_sets
 
 SHINGLES_PER_LANE = 2_000_000
@@ -111,19 +111,17 @@ def _shared_shingles(texts: DataFrame, profiles: DataFrame, shingle_words: int)
     hot_shingles = pd.Index(hot["shingle"].to_numpy().view(np.uint64))
     hot_holders, hot_leaders = hot["holders"].to_numpy(), hot["leader"].to_numpy()
 
-    def to_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets = shingle_sets(batch["text"], shingle_words)
-            doc_ids = np.repeat(batch["doc_id"].to_numpy(), sets.lengths)
-            hot_number = hot_shingles.get_indexer(sets.values)
-            is_hot = hot_number >= 0
-            keys, routes = sets.values.astype(np.uint32) | _ORDINARY, sets.values
-            keys[is_hot], routes[is_hot] = hot_number[is_hot], scramble(doc_ids[is_hot])
-            lanes = (routes >> np.uint64(32)) * np.uint64(n_lanes) >> np.uint64(32)
-            yield _pack_lanes(lanes.astype(np.min_scalar_type(n_lanes)), keys, doc_ids)
-
-    def count_lane(lane: pa.Table) -> pa.Table:
-        keys, doc_ids = _unpack_lane(lane)
+    def postings_of(batch: pa.RecordBatch) -> Postings:
+        sets = shingle_sets(batch["text"], shingle_words)
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), sets.lengths)
+        hot_number = hot_shingles.get_indexer(sets.values)
+        is_hot = hot_number >= 0
+        keys, routes = sets.values.astype(np.uint32) | _ORDINARY, sets.values
+        keys[is_hot], routes[is_hot] = hot_number[is_hot], scramble(doc_ids[is_hot])
+        lanes = (routes >> np.uint64(32)) * np.uint64(n_lanes) >> np.uint64(32)
+        return Postings(lanes.astype(np.uint32), keys, doc_ids)
+
+    def count_lane(keys: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
         order = np.argsort(keys)
         keys, doc_ids = keys[order], doc_ids[order]
         starts = run_starts(keys)
@@ -141,33 +139,5 @@ def _shared_shingles(texts: DataFrame, profiles: DataFrame, shingle_words: int)
         counted = pa.table(classes).group_by(list(classes), use_threads=False)
         return counted.aggregate([([], "count_all")]).rename_columns([*classes, "shingles"])
 
-    return (
-        texts.mapInArrow(to_lanes, "lane long, keys binary, id_steps binary")
-        .groupBy("lane")
-        .applyInArrow(count_lane, "doc_id long, level int, leader long, shingles long")
-    )
-
-
-def _pack_lanes(lanes: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
-    """One row per lane. Ids are sent as compressed differences, most of which are zero."""
-    order = np.argsort(lanes, kind="stable")
-    lanes = lanes[order]
-    offsets = np.append(run_starts(lanes), len(lanes))
-    steps = (np.diff(row, prepend=0) for row in Ragged(doc_ids[order], offsets).rows())
-    packed_steps = [pa.compress(row, "zstd", asbytes=True) for row in steps]
-    return pa.record_batch(
-        {
-            "lane": lanes[offsets[:-1]].astype(np.int64),
-            "keys": Ragged(keys[order].view(np.uint8), 4 * offsets).to_bytes_array(pa.binary()),
-            "id_steps": pa.array(packed_steps, pa.binary()),
-        }
-    )
-
-
-def _unpack_lane(lane: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = byte_rows(lane["keys"].combine_chunks())
-    doc_ids = [
-        np.frombuffer(pa.decompress(steps, 2 * key_bytes, "zstd"), np.int64).cumsum()
-        for steps, key_bytes in zip(lane["id_steps"].to_pylist(), keys.lengths.tolist())
-    ]
-    return keys.values.view(np.uint32), np.concatenate(doc_ids)
+    result = "doc_id long, level int, leader long, shingles long"
+    return per_lane(texts, postings_of, n_lanes, count_lane, result)

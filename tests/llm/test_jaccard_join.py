@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmart.llm import queries, shingle_blocks
+from shelfmart.llm import lanes, queries, shingle_blocks
 from shelfmart.llm.count_tree import CountTree, count_vectors, is_similar
 from shelfmart.llm.frames import texts_of
 from shelfmart.llm.jaccard_join import drop_near_duplicates, similarity_groups
@@ -58,6 +58,8 @@ def test_groups_and_links_equal_those_of_all_pairs(
     if tile_documents < 512:
         monkeypatch.setattr(shingle_blocks, "HOT_HOLDERS", 20)
         monkeypatch.setattr(shingle_blocks, "MAX_HOT_SHINGLES", 120)
+        monkeypatch.setattr(lanes, "MAX_DIRECT_LANES", 16)
+        monkeypatch.setattr(lanes, "GATHERED_POSTINGS", 1_000)
     rows = tangled_corpus()
     groups = similarity_groups(documents(spark, rows), percent / 100, width, tile_documents)
     assert ordered(groups) == brute_force(rows, percent, width)
