@@ -4,12 +4,15 @@ Where an operator yields bulky output such as ids or spans, its query reports si
 by which two runs or two implementations can be compared.
 """
 
-import numpy as np
+import hashlib
+import zlib
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.llm.arrays import Ragged, list_rows
+from shelfmart.llm.arrays import list_rows
 from shelfmart.llm.byte_bpe import ByteVocabulary, decode_ids, encode_texts
 from shelfmart.llm.decontamination import contamination_report
 from shelfmart.llm.frames import batch_udf
@@ -56,7 +59,7 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "start",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(_little_endian("ids")).alias("ids_crc32"),
+        _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"),
     )
 
 
@@ -100,7 +103,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_texts(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+        _digest_of_ids(lambda raw: hashlib.sha256(raw).hexdigest(), "string").alias("ids_sha256"),
         F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -149,11 +152,10 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_labels(spark, data_dir).where(~_held_out())
 
 
-def _little_endian(ids: str) -> Column:
-    """A list of ids as unsigned 32-bit integers, low byte first."""
+def _digest_of_ids(digest: Callable[[bytes], int | str], result_type: str) -> Column:
+    """A digest of the ``ids`` as unsigned 32-bit integers, low byte first."""
 
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        values, offsets = list_rows(lists)
-        return Ragged(values.astype("<u4").view(np.uint8), 4 * offsets).to_bytes_array(pa.binary())
+    def digests(lists: pa.Array) -> pa.Array:
+        return pa.array([digest(ids.astype("<u4").tobytes()) for ids in list_rows(lists).rows()])
 
-    return batch_udf(to_bytes, "binary")(ids)
+    return batch_udf(digests, result_type)("ids")

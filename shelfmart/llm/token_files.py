@@ -49,12 +49,15 @@ def write_token_files(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     width = bit_width(highest_id + 1)
+    # Each worker keeps its copy of this list for the whole stage, and so the words it has seen.
+    encoders = docs.sparkSession.sparkContext.broadcast([])
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = None, 0
+        offset = 0
         for batch in text_batches(batches):
-            encoder = encoder or WordEncoder(definition)
-            ids = _with_end_id(encoder.encode(batch["text"]), end_id)
+            if not encoders.value:
+                encoders.value.append(WordEncoder(definition))
+            ids = _with_end_id(encoders.value[0].encode(batch["text"]), end_id)
             yield _blocks(batch["doc_id"], ids, offset, width, block_ids)
             offset += len(ids.values)
 

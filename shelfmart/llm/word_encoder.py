@@ -9,7 +9,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfmart.llm.arrays import Ragged, byte_rows, cut_before, offsets_of, ranges
 
-MAX_REMEMBERED_WORDS = 750_000
+MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_IDS = 5_000_000
 WORDS_PER_CALL = 128
 
