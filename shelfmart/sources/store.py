@@ -22,6 +22,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
+from functools import reduce
 from itertools import count
 from typing import Any, Self
 
@@ -134,19 +135,12 @@ class TableStore:
         folders = self._folders(table)
         keys = set(folders) if dates is None or not table.date_column else set(map(str, dates))
         patched = {key for key in keys if self._paths(table, [key], _PATCH)}
-        rows = self._scan(table, keys - patched)
-        if adopted := self._manifest["adopted"].get(table.name):
-            if table.date_column is None and not folders:
-                return self.spark.read.schema(table.ddl).parquet(adopted)
-            if table.date_column is not None:
-                written = set(map(date.fromisoformat, folders))
-                untouched = ~on_dates(table.date_column, written)
-                if dates is not None:
-                    untouched = on_dates(table.date_column, set(dates) - written)
-                rows = self._adopted_rows(table).where(untouched).unionByName(rows)
+        parts = [*self._untouched_rows(table, dates), *self._scans(table, keys - patched)]
         if patched:
-            rows = rows.unionByName(self._scan_patched(table, patched))
-        return rows.select(*table.columns)
+            parts.append(self._patched_rows(table, patched))
+        if not parts:
+            return empty_table(self.spark, table)
+        return reduce(DataFrame.unionByName, parts).selectExpr(*table.columns)
 
     def written_dates(self, table: Table) -> list[date]:
         """The dates for which this store has written rows of a table, oldest first."""
@@ -241,30 +235,40 @@ class TableStore:
             if folder != _ADOPTED and folder.endswith(suffix)
         ]
 
-    def _adopted_rows(self, table: Table) -> DataFrame:
+    def _adopted_rows(self, table: Table, keys: Iterable[str] | None = None) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).parquet(self._manifest["adopted"][table.name])
+        if table.date_column and keys is not None:
+            rows = rows.where(on_dates(table.date_column, map(date.fromisoformat, keys)))
         return rows.withColumn("load", F.lit(_ADOPTED))
 
-    def _scan(self, table: Table, keys: Collection[str], suffix: str = "") -> DataFrame:
-        """All rows under some manifest keys, with a ``load`` that sorts in the order of writing."""
-        if paths := self._paths(table, keys, suffix):
-            reader = self.spark.read.schema(f"{table.ddl}, load string")
-            rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
-        else:
-            rows = empty_table(self.spark, table).withColumn("load", F.lit(_ADOPTED))
-        extended = [key for key in keys if _ADOPTED in self._folders(table).get(key, [])]
-        if not extended or suffix:
-            return rows
-        adopted = self._adopted_rows(table)
-        if table.date_column:
-            adopted = adopted.where(on_dates(table.date_column, map(date.fromisoformat, extended)))
-        return rows.unionByName(adopted)
-
-    def _scan_patched(self, table: Table, keys: Collection[str]) -> DataFrame:
+    def _untouched_rows(self, table: Table, dates: Collection[date] | None) -> list[DataFrame]:
+        """The adopted rows, if any, of the dates to which nothing has been written."""
+        written = self._folders(table)
+        if table.name not in self._manifest["adopted"] or _WHOLE in written:
+            return []
+        if dates is not None:
+            return [self._adopted_rows(table, set(map(str, dates)) - set(written))]
+        is_written = on_dates(table.date_column, map(date.fromisoformat, written))
+        return [self._adopted_rows(table).where(~is_written)]
+
+    def _scans(self, table: Table, keys: Collection[str]) -> list[DataFrame]:
+        """All rows that the manifest lists under some keys, hidden by patches or not."""
+        scans = [self._scan(table, paths)] if (paths := self._paths(table, keys)) else []
+        if extended := [key for key in keys if _ADOPTED in self._folders(table).get(key, [])]:
+            scans.append(self._adopted_rows(table, extended))
+        return scans
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        """Rows with the name of their folder as ``load``, which sorts in the order of writing."""
+        reader = self.spark.read.schema(f"{table.ddl}, load string")
+        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
+
+    def _patched_rows(self, table: Table, keys: Collection[str]) -> DataFrame:
         same_key = (f"stored.{column} <=> patch.{column}" for column in table.patch_key)
         hidden = F.expr(" AND ".join([*same_key, "stored.load < patch.load"]))
-        patches = self._scan(table, keys, _PATCH).alias("patch")
-        return self._scan(table, keys).alias("stored").join(patches, hidden, "left_anti")
+        stored = reduce(DataFrame.unionByName, self._scans(table, keys))
+        patches = self._scan(table, self._paths(table, keys, _PATCH))
+        return stored.alias("stored").join(patches.alias("patch"), hidden, "left_anti")
 
     def _add(
         self, table: Table, rows: DataFrame, suffix: str, condense: Condenser = None
@@ -272,6 +276,7 @@ class TableStore:
         with self.transaction():
             folders = self._manifest["folders"].setdefault(table.name, {})
             start = [_ADOPTED] if table.name in self._manifest["adopted"] else []
+            # A table's first folder has nothing to hide.
             folder, keys = self._write(table, rows, suffix if folders or start else "")
             for key in keys:
                 folders[key] = [*folders.get(key, start), folder]
