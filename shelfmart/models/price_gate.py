@@ -19,9 +19,9 @@ HALF_LIFE_DAYS = 14
 CALIBRATION_DAYS = 7
 
 # Even where no price ever moved, a change of a few percent is not suspect. Nor, in a market with
-# a single price level, is a product at twice that level.
+# a single price level, is a product at four times that level.
 MIN_SPREAD = 0.02
-MIN_MARKET_SPREAD = 0.25
+MIN_MARKET_SPREAD = 0.5
 MIN_THRESHOLD = 3.0
 
 
