@@ -1,11 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with the same set are counted and represented by one of them.
-2. ``shingle_blocks`` deals the different sets into blocks that lose no pair. Large blocks are cut
-   into tiles, and each pair of tiles is a cell of bounded size.
-3. In each cell ``count_tree`` finds the similar pairs through an R-tree of count vectors. A cell
+2. ``shingle_blocks`` deals the different sets into blocks that lose no pair.
+3. ``block_cells`` cuts the blocks into cells of bounded size, leaving out the pairs inside a
+   clique of very close copies, whose links are known without comparing them.
+4. In each cell ``count_tree`` finds the similar pairs through an R-tree of count vectors. A cell
    reports a count and one edge per document, never its pairs.
-4. The edges of all cells are joined into components.
+5. The edges of all cells and cliques are joined into components.
 """
 
 from fractions import Fraction
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import list_rows
+from shelfmart.llm.block_cells import cell_seats, clique_links, with_cliques
 from shelfmart.llm.count_tree import CountTree, count_vectors, is_similar, overlaps
 from shelfmart.llm.frames import broadcast_if_few, texts_of
 from shelfmart.llm.shingle_blocks import prefix_blocks, profile_sets
@@ -24,7 +26,6 @@ from shelfmart.operators.graphs import connected_components
 from shelfmart.sources.scratch import materialize
 
 TILE_DOCUMENTS = 512
-TILE_SHINGLES = 400_000
 
 
 def similarity_groups(
@@ -58,14 +59,16 @@ def similarity_groups(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     members = materialize(prefix_blocks(texts, profiles, sets, shingle_words, ratio))
-    seats = materialize(_cell_seats(members, tile_documents))
+    members = with_cliques(members, texts, shingle_words, ratio, tile_documents)
+    seats = materialize(cell_seats(members, tile_documents))
     found = materialize(
         texts.join(broadcast_if_few(seats, F.size("cells") + F.size("blocks")), "doc_id")
-        .select("doc_id", "text", "copies", "blocks", F.inline("cells"))
+        .select("doc_id", "text", "copies", "blocks", "clique", F.inline("cells"))
         .groupBy("block", "low_tile", "high_tile")
         .applyInArrow(join_cell, "doc_id long, root long, n_links long")
     )
 
+    found = found.unionByName(clique_links(members))
     linked = materialize(sets.join(_linked_sets(found), "doc_id", "left")).select(
         "fingerprint",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -105,38 +108,6 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return chosen.union(docs.where(F.col("doc_id").isNull()))
 
 
-def _cell_seats(members: DataFrame, tile_documents: int) -> DataFrame:
-    """Each member with the ``cells`` that it takes part in, and its own tile in each."""
-    seats = members.withColumn("block", F.explode("blocks"))
-    first_block = F.col("blocks")[0]
-    by_load = F.greatest(F.count("*") / tile_documents, F.sum("n_shingles") / TILE_SHINGLES)
-    blocks = materialize(
-        seats.groupBy("block")
-        .agg(
-            F.count("*").alias("members"),
-            F.least(F.ceil(by_load), F.count("*")).alias("tiles"),
-            F.min(first_block).alias("earliest"),
-            F.max(first_block).alias("latest"),
-        )
-        # A block has nothing to add if all its members have met in one earlier block.
-        .where("members > 1 AND (earliest < latest OR earliest = block)")
-        .select("block", "tiles")
-    )
-    cell = F.struct(
-        "block",
-        "tile",
-        F.least("tile", "other_tile").alias("low_tile"),
-        F.greatest("tile", "other_tile").alias("high_tile"),
-    )
-    return (
-        seats.join(blocks, "block")
-        .withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy("doc_id", "copies", "blocks")
-        .agg(F.collect_list(cell).alias("cells"))
-    )
-
-
 def _join_cell(cell: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Table:
     """Per linked document its ``n_links`` in this cell and the ``root`` that they connect it to."""
     cell = cell.sort_by("doc_id")
@@ -151,7 +122,10 @@ def _join_cell(cell: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Ta
     if low_tile == high_tile:
         a, b = a[a < b], b[a < b]
 
-    # A pair may meet in several blocks, and counts in the first.
+    # A pair counts in its clique if it has one, and else in the first block in which it meets.
+    cliques = cell["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    is_open = (cliques[a] != cliques[b]) | (cliques[a] < 0)
+    a, b = a[is_open], b[is_open]
     blocks = list_rows(cell["blocks"].combine_chunks())
     is_first = overlaps(blocks.where(blocks.values < block), a, b) == 0
     a, b = a[is_first], b[is_first]

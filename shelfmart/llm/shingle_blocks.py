@@ -71,9 +71,11 @@ def prefix_blocks(
 ) -> DataFrame:
     """The rows of ``sets`` that need comparing, each with the sorted list of its ``blocks``.
 
-    ``sets`` names one ``doc_id`` per different set, with its ``n_shingles`` and ``copies``.
+    ``sets`` names one ``doc_id`` per different set, with its ``n_shingles`` and ``copies``. Among
+    edited copies of one text, ``mean_level`` is highest for those that were edited least.
     """
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("level"), "leader")
+    document = Window.partitionBy("doc_id")
+    common_first = document.orderBy(F.desc("level"), "leader")
     # A class of shingles reaches into the prefix if it and the commoner ones make up ``t * n``.
     in_prefix = (
         F.col("this_or_commoner") * threshold.denominator
@@ -85,8 +87,11 @@ def prefix_blocks(
         .agg(F.sum("shingles").alias("shingles"))
         .join(sets, "doc_id")
         .withColumn("this_or_commoner", F.sum("shingles").over(common_first))
+        .withColumn(
+            "mean_level", F.expr("sum(level * shingles)").over(document) / F.col("n_shingles")
+        )
         .where(in_prefix)
-        .groupBy("doc_id", "n_shingles", "copies")
+        .groupBy("doc_id", "n_shingles", "copies", "mean_level")
         .agg(F.sort_array(F.collect_set("leader")).alias("blocks"))
     )
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmart.llm import lanes, queries, shingle_blocks
+from shelfmart.llm import jaccard_join, lanes, queries, shingle_blocks
 from shelfmart.llm.count_tree import CountTree, count_vectors, is_similar
 from shelfmart.llm.frames import texts_of
 from shelfmart.llm.jaccard_join import drop_near_duplicates, similarity_groups
@@ -95,6 +95,19 @@ def test_a_common_passage_puts_no_document_in_a_block(spark):
     assert shingle_blocks.prefix_blocks(texts, profiles, sets, 5, Fraction(3, 4)).isEmpty()
 
 
+def test_a_large_group_of_close_copies_is_counted_without_pairing_its_members(spark, monkeypatch):
+    text, seats, cell_seats = prose(1, 120), [], jaccard_join.cell_seats
+    rows = [(n, replace_words(text, {n % 120}, f"e{n}")) for n in range(600)]
+    rows += [(600, text), (601, text), (602, replace_words(text, {20, 50, 80}))]
+    monkeypatch.setattr(
+        jaccard_join, "cell_seats", lambda *a: seats.append(cell_seats(*a)) or seats[0]
+    )
+    assert ordered(similarity_groups(documents(spark, rows), tile_documents=20)) == brute_force(
+        rows
+    )
+    assert seats[0].selectExpr("sum(size(cells))").first()[0] < 3 * len(rows)
+
+
 def test_the_tree_returns_just_the_pairs_that_the_bound_allows():
     texts = [text for _, text in tangled_corpus() if text.strip()]
     points, threshold = count_vectors(shingle_sets(pa.array(texts), 5)), Fraction(3, 4)
