@@ -140,7 +140,7 @@ def _keyed_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
             )
 
     suspect = f"doc_id long, row struct<high long, low long>, {_WORDS_AND_SEEDS}"
-    suspects = materialize(texts.mapInArrow(screen, suspect).distinct())
+    suspects = materialize(texts.mapInArrow(screen, suspect))
     hits = (
         suspects.select("row", F.explode("seeds").alias("seed"))
         .join(item_seeds, "seed")
@@ -159,7 +159,8 @@ def _keyed_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
         ]
         return pa.array(found, pa.list_(pa.struct(_OVERLAP)))
 
-    return suspects.join(hits, "row").select("doc_id", "row", F.inline(verify("words", "items")))
+    overlaps = F.inline(verify("words", "items"))
+    return suspects.join(hits, "row").select("doc_id", "row", overlaps).distinct()
 
 
 def _plain_words(texts: pa.Array) -> Ragged:
