@@ -8,7 +8,7 @@ import pandas as pd
 
 from shelfmart.llm.arrays import Ragged, offsets_of
 
-# A sequence needs about as many rounds as it has symbols. Beyond this length the same merges are
+# A sequence needs about as many steps as it has symbols. Beyond this length the same merges are
 # made in the same order from a heap, which keeps a megabyte without a space from taking hours.
 LONGEST_IN_STEP = 256
 
@@ -47,7 +47,7 @@ class MergeTable:
         return Ragged(merged, sequences.offsets).where(merged != _MERGED_AWAY)
 
     def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Each round makes one merge in every sequence; those with none left drop out."""
+        """Each step makes one merge in every sequence; those with none left drop out."""
         result = np.full(len(symbols), _MERGED_AWAY, np.int32)
         symbols = symbols.astype(np.int64)
         places = positions = np.arange(len(symbols))
