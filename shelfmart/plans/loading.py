@@ -175,15 +175,26 @@ def restate_facts(warehouse: Warehouse, staged: DataFrame) -> list[date]:
     ``stage_seq`` replaces the stored fact of its SKU and date in full.
     """
     with scratch_scope(), warehouse.transaction():
-        checked = check_staged_facts(staged, warehouse.read)
-        accepted = checked.where("size(broken_rules) = 0").drop("broken_rules")
-        _, winners = side_by_side(
-            warehouse.spark,
-            lambda: warehouse.quarantine("fact_staging", checked.where("size(broken_rules) > 0")),
-            lambda: materialize(latest_by(accepted, SKU_DAY, "stage_seq").drop("stage_seq")),
-        )
-        dates = distinct_dates(winners)
-        _upsert_facts(warehouse, winners, dates)
+        return write_facts(warehouse, admit_staged_facts(warehouse, staged))
+
+
+def admit_staged_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Quarantine the staged facts that break a rule, and pick the winners among the rest."""
+    checked = check_staged_facts(staged, warehouse.read)
+    accepted = checked.where("size(broken_rules) = 0").drop("broken_rules")
+    _, winners = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.quarantine("fact_staging", checked.where("size(broken_rules) > 0")),
+        lambda: materialize(latest_by(accepted, SKU_DAY, "stage_seq").drop("stage_seq")),
+    )
+    return winners
+
+
+def write_facts(warehouse: Warehouse, facts: DataFrame) -> list[date]:
+    """Let keyed facts replace those of their SKU and date, and return the dates rewritten."""
+    dates = distinct_dates(facts)
+    with warehouse.transaction():
+        _upsert_facts(warehouse, facts, dates)
     return dates
 
 

@@ -12,7 +12,7 @@ from shelfmart.sources.scratch import scratch_folder
 from shelfmart.sources.store import TableStore
 from shelfmart.sources.tables import Star
 
-_SURVEY = "adopted_facts"
+_ADOPTED_FACTS = "adopted_facts"
 
 
 class Warehouse(TableStore):
@@ -37,7 +37,7 @@ class Warehouse(TableStore):
     def adopt(self, folder: str, tables: Iterable[Table]) -> None:
         with self.transaction():
             super().adopt(folder, tables)
-            self.properties.pop(_SURVEY, None)
+            self.properties.pop(_ADOPTED_FACTS, None)
 
     def star(self) -> Star:
         """Facts, products and categories as last published, consistent with one another."""
@@ -54,22 +54,22 @@ class Warehouse(TableStore):
 
     def fact_dates(self) -> list[date]:
         """The dates that have facts, oldest first."""
-        untouched = set(self._survey()["dates"]) - set(self._folders(FACT_PRICE_DAILY))
+        untouched = set(self._adopted_facts()["dates"]) - set(self._folders(FACT_PRICE_DAILY))
         return sorted([*map(date.fromisoformat, untouched), *self.written_dates(FACT_PRICE_DAILY)])
 
     def key_floor(self) -> int:
         """A number above which no fact's key dangles, so that a new key adopts no old fact."""
-        return self._survey()["highest_key"]
+        return self._adopted_facts()["highest_key"]
 
-    def _survey(self) -> dict:
+    def _adopted_facts(self) -> dict:
         """What the manifest cannot tell about adopted facts. The next load publishes the answer."""
         self.refresh()
-        if _SURVEY not in self.properties:
+        if _ADOPTED_FACTS not in self.properties:
             highest_key = F.max(F.greatest("product_key", "category_key"))
             facts = self.read(FACT_PRICE_DAILY)
             by_date = facts.groupBy("collection_date").agg(highest_key).collect()
-            self.properties[_SURVEY] = {
+            self.properties[_ADOPTED_FACTS] = {
                 "highest_key": max((key or 0 for _, key in by_date), default=0),
                 "dates": sorted(str(day) for day, _ in by_date if day),
             }
-        return self.properties[_SURVEY]
+        return self.properties[_ADOPTED_FACTS]

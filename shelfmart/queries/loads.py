@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import on_dates
 from shelfmart.operators import versions
-from shelfmart.operators.constraints import check_staged_facts
 from shelfmart.operators.detail import SKU_DAILY_METRICS
 from shelfmart.operators.items import accepted_items
 from shelfmart.operators.rows import day_slice, distinct_dates, newest_date
@@ -72,12 +71,11 @@ def resolve_keys_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after merging the staged ones, each ``inserted``, ``replaced`` or ``kept``."""
     warehouse = Warehouse.scratch_copy(spark, data_dir)
-    before, staged = warehouse.read(FACT_PRICE_DAILY), read_table(spark, data_dir, FACT_STAGING)
-    rewritten = on_dates("collection_date", loading.restate_facts(warehouse, staged))
-    accepted = check_staged_facts(staged, warehouse.read).where("size(broken_rules) = 0")
+    before = warehouse.read(FACT_PRICE_DAILY)
+    written = loading.admit_staged_facts(warehouse, read_table(spark, data_dir, FACT_STAGING))
+    rewritten = on_dates("collection_date", loading.write_facts(warehouse, written))
     stored = before.where(rewritten).selectExpr(*SKU_DAY, "'replaced' AS action")
-    written = accepted.select(*SKU_DAY).distinct()
-    actions = written.join(stored, SKU_DAY, "left").fillna({"action": "inserted"})
+    actions = written.select(*SKU_DAY).join(stored, SKU_DAY, "left").fillna({"action": "inserted"})
     merged = warehouse.read(FACT_PRICE_DAILY)
     return merged.join(actions, SKU_DAY, "left").fillna({"action": "kept"})
 

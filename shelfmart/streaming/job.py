@@ -51,7 +51,8 @@ class StreamJob(ABC):
         With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it ends
         when the files that have landed are done.
         """
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        # By default Spark would pass over a file that lands with a time more than a week old.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         source = self.arrivals(reader, landing)

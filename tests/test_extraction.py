@@ -151,10 +151,12 @@ def test_randomly_nested_markup_agrees_with_a_full_tree(spark):
 
 def test_stray_end_tags_under_deep_nesting_cost_no_more_than_other_tags(spark):
     html = "<div>" * 100_000 + "</p>" * 100_000 + product_html()
-    started = perf_counter()
     records = extraction.product_records(frame(spark, PAGE_ARCHIVE, [page(1, SHOP, html)]))
-    assert tuples(records, "sku", "title") == [("sku-1", "Harbour Tales")]
-    assert perf_counter() - started < 60
+    assert tuples(records, "sku") == [("sku-1",)]
+    # Timed on a second run, when the workers have started.
+    started = perf_counter()
+    assert tuples(records, "title") == [("Harbour Tales",)]
+    assert perf_counter() - started < 10
 
 
 def test_a_rejected_page_is_set_aside_with_its_body(spark, tmp_path):
