@@ -96,7 +96,7 @@ def test_verdicts_on_the_stored_documents(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     rows = stored(medium_dir, "documents", "doc_id", "text")
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in rows]
-    assert ordered(verdicts.select("doc_id", *BASE_COLUMNS)) == ordered(expected)
+    assert ordered(verdicts.select("doc_id", *COUNTS, "base_failed")) == ordered(expected)
     labelled = verdicts.where("NOT base_failed").join(read_labels(spark, medium_dir), "doc_id")
     kept = labelled.toPandas().groupby("quality")["kept"].mean()
     assert kept[0] < 0.25 and kept[1] > 0.99
