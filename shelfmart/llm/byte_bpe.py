@@ -1,9 +1,9 @@
 """Byte-level BPE by overlapping chunks, and decoding back to bytes.
 
-Finding pre-tokens is the costly part of encoding. A text is cut into chunks that overlap, and
-each chunk is pre-tokenised on its own, on any executor. A chunk may begin in the middle of a
-pre-token, but the split pattern never looks back: once the chunk shares a boundary with what came
-before, all its later boundaries are right. The chunks are stitched there and the pieces encoded.
+A text is cut into chunks that overlap, and each chunk is pre-tokenised on its own, on any
+executor. A chunk may begin in the middle of a pre-token, but the split pattern never looks back:
+once the chunk shares a boundary with what came before, all its later boundaries are right. The
+chunks are stitched there and the pieces encoded.
 """
 
 import base64
@@ -13,7 +13,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +20,7 @@ from shelfmart.functions.evaluation import computed_once
 from shelfmart.llm.arrays import Pieces, Ragged, byte_rows, list_rows, offsets_of, pieces_of
 from shelfmart.llm.frames import batch_udf, row_key, texts_of
 from shelfmart.llm.merging import MergeTable
-
-# The split pattern that goes with the rank files: contractions, words, numbers, signs, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A match depends on no more than this many characters after its end.
-_LOOKAHEAD = 2
+from shelfmart.llm.pre_tokens import LOOKAHEAD, pre_token_sizes, pre_tokenise
 
 
 class ByteVocabulary:
@@ -74,7 +68,7 @@ def encode_texts(
         raise ValueError("chunk_chars must be positive and overlap must not be negative")
 
     def encode_single_chunks(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(_as_pieces(map(_pre_tokenise, texts.to_pylist())))
+        return vocabulary.encode(pre_tokenise(texts))
 
     @F.arrow_udf("array<int>")
     def encode_stitched(texts: pa.Array, chunk_sizes: pa.Array) -> pa.Array:
@@ -108,19 +102,18 @@ def stitch(text: str, chunk_sizes: list[np.ndarray], chunk_chars: int) -> list[s
     """The pre-tokens of a text, given the sizes of the pre-tokens found in each of its chunks.
 
     Where a chunk does not share the last boundary known to be right, as when a pre-token is
-    longer than the overlap, the text is matched on from that boundary until the two agree.
+    longer than the overlap, it is pre-tokenised again from that boundary.
     """
-    pattern = regex.compile(SPLIT_PATTERN)
     bounds = [0]
     for number, sizes in enumerate(chunk_sizes):
         found = number * chunk_chars + offsets_of(sizes)
-        if found[-1] < len(text):
-            found = found[found <= found[-1] - _LOOKAHEAD]
-        while (at := np.searchsorted(found, bounds[-1])) < len(found):
-            if found[at] == bounds[-1]:
-                bounds += found[at + 1 :].tolist()
-                break
-            bounds.append(pattern.match(text, bounds[-1]).end())
+        sure, stop = bounds[-1], found[-1]
+        if len(sizes) == 1 and stop < len(text):
+            continue
+        if sure not in found:
+            found = sure + offsets_of(pre_token_sizes(pa.array([text[sure:stop]])).values)
+        settled = stop if stop == len(text) else stop - LOOKAHEAD
+        bounds += found[(found > sure) & (found <= settled)].tolist()
     return [text[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
@@ -135,7 +128,7 @@ def _pre_tokenise_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> Da
         .select("doc_id", "row", chunks.alias("number", "chunk"))
         .groupBy("doc_id", "row", "number", "chunk")
         .agg(F.count("*").cast("int").alias("copies"))
-        .withColumn("sizes", batch_udf(_pre_token_sizes, "array<int>")("chunk"))
+        .withColumn("sizes", batch_udf(_size_lists, "array<int>")("chunk"))
         .withColumn("own_text", F.substring("chunk", 1, chunk_chars))
         .groupBy("doc_id", "row", "copies")
         .agg(in_order.alias("chunks"))
@@ -148,13 +141,8 @@ def _pre_tokenise_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> Da
     )
 
 
-def _pre_tokenise(chunk: str) -> list[str]:
-    return regex.findall(SPLIT_PATTERN, chunk, concurrent=False)
-
-
-def _pre_token_sizes(chunks: pa.Array) -> pa.Array:
-    sizes = [list(map(len, _pre_tokenise(chunk))) for chunk in chunks.to_pylist()]
-    return pa.array(sizes, pa.list_(pa.int32()))
+def _size_lists(chunks: pa.Array) -> pa.Array:
+    return pre_token_sizes(chunks).to_list_array()
 
 
 def _as_pieces(texts: Iterable[list[str]]) -> Pieces:

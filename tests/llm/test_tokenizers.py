@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 
 from shelfmart.llm import queries
 from shelfmart.llm.bit_packing import bit_width, pack, unpack
-from shelfmart.llm.byte_bpe import SPLIT_PATTERN, ByteVocabulary, decode_ids, encode_texts, stitch
+from shelfmart.llm.byte_bpe import ByteVocabulary, decode_ids, encode_texts, stitch
 from shelfmart.llm.inputs import tokenizer_path
+from shelfmart.llm.pre_tokens import SPLIT_PATTERN, pre_token_sizes, pre_tokenise
 from shelfmart.llm.token_counts import PieceCounter, count_tokens
 from shelfmart.llm.token_files import read_id_range, read_token_files, write_token_files
 from tests.llm.corpus import ODD_ROWS, documents, jumbled_texts, ordered, prose, stored
@@ -75,6 +76,24 @@ def test_token_counts_of_the_stored_documents(spark, small_dir, pieces):
     assert ordered(queries.token_counts(spark, small_dir)) == ordered(expected)
 
 
+def test_texts_are_cut_where_the_split_pattern_cuts_them():
+    texts = jumbled_texts(3000, PARTS) + jumbled_texts(5000, list("'''  \nstrevmldS1."), longest=12)
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    distinct, codes = pre_tokenise(pa.array(texts))
+    assert [distinct.take(row).to_pylist() for row in codes.rows()] == expected
+    sizes = pre_token_sizes(pa.array(texts)).to_list_array()
+    assert sizes.to_pylist() == [list(map(len, pre_tokens)) for pre_tokens in expected]
+
+
+def test_every_character_is_a_letter_number_or_sign_as_it_is_for_tiktoken(vocabulary):
+    # A sign takes in the apostrophe, which changes the ids even if no merge holds the character.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF]
+    texts = ["".join(f"a{chr(point)}'s" for point in points[n::500]) for n in range(500)]
+    encoded = vocabulary.encode(pre_tokenise(pa.array(texts))).to_pylist()
+    encode = rank_encoder(RANKS)
+    assert [n for n, text in enumerate(texts) if encoded[n] != encode(text)] == []
+
+
 @pytest.mark.parametrize("chunk_chars, overlap", [(1, 0), (2, 1), (5, 3), (7, 20), (16, 8)])
 def test_stitching_restores_the_pre_tokens_wherever_chunks_are_cut(chunk_chars, overlap):
     for text in jumbled_texts(400, PARTS):
