@@ -99,13 +99,19 @@ def drop_near_duplicates(
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Keep the row with the greatest text per id. Texts are shuffled only if an id repeats."""
+    """Keep the row with the greatest text per id. Only the rows of repeated ids are grouped."""
     named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
         return docs
+    repeated = broadcast_if_few(materialize(repeated))
+    single, rivals = (
+        named.join(repeated, named["doc_id"] == repeated["doc_id"], how)
+        for how in ("left_anti", "left_semi")
+    )
     greatest = F.max_by(F.struct("*"), F.coalesce(F.col("text").cast("string"), F.lit("")))
-    chosen = named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
-    return chosen.union(docs.where(F.col("doc_id").isNull()))
+    chosen = rivals.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
+    return single.union(chosen).union(docs.where(F.col("doc_id").isNull()))
 
 
 def _join_cell(cell: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Table:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmart.llm import jaccard_join, lanes, queries, shingle_blocks
+from shelfmart.llm import frames, jaccard_join, lanes, queries, shingle_blocks
 from shelfmart.llm.count_tree import CountTree, count_vectors, is_similar
 from shelfmart.llm.frames import texts_of
 from shelfmart.llm.jaccard_join import drop_near_duplicates, similarity_groups
@@ -108,6 +108,16 @@ def test_a_large_group_of_close_copies_is_counted_without_pairing_its_members(sp
     assert seats[0].selectExpr("sum(size(cells))").first()[0] < 3 * len(rows)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, frames.MAX_BROADCAST_KEYS])
+def test_a_repeated_id_keeps_its_greatest_text(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", max_broadcast)
+    untouched = [(1, "a"), (2, None), (None, "b"), (None, "b")]
+    docs = documents(spark, [*untouched, (3, "c"), (3, "d"), (3, None), *[(4, None)] * 50])
+    kept = jaccard_join._one_row_per_id(docs)
+    assert kept.dtypes == docs.dtypes
+    assert ordered(kept.select("doc_id", "text")) == ordered([*untouched, (3, "d"), (4, None)])
+
+
 def test_the_tree_returns_just_the_pairs_that_the_bound_allows():
     texts = [text for _, text in tangled_corpus() if text.strip()]
     points, threshold = count_vectors(shingle_sets(pa.array(texts), 5)), Fraction(3, 4)
