@@ -80,6 +80,16 @@ def broadcast_if_few(keys: DataFrame, entries: Column | None = None) -> DataFram
     return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys
 
 
+def narrowed_to(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """At least the rows with these ``doc_id``. Others go only if that takes no shuffle.
+
+    This spares work on texts that a later join, of narrow rows, would leave out anyway.
+    """
+    if ids.count() > MAX_BROADCAST_KEYS:
+        return texts
+    return texts.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, picked by id hash.
 

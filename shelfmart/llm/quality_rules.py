@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.llm.frames import batch_udf, broadcast_if_few, fields_of, texts_of
+from shelfmart.llm.frames import batch_udf, broadcast_if_few, fields_of, narrowed_to, texts_of
 from shelfmart.llm.text_signals import SIGNALS, measure_texts
 from shelfmart.sources.scratch import materialize
 
@@ -67,13 +67,17 @@ def calibrate_cutoffs(
 
     Strata with too few good labels for that, and the null stratum, are pooled into one, whose row
     has a null ``stratum``. A null cutoff turns its rule off; where no level can be vouched for,
-    all are null. Null ids and labels are left out, and copies of a text count once.
+    all are null. Null ids and labels are left out, and copies of a text count once. However many
+    labels there are, only counts are shuffled, never texts.
     """
     marks = labels.selectExpr("bigint(doc_id) AS doc_id", "int(quality) > 0 AS good").dropna()
-    labelled = _stratified(docs, stratum).join(broadcast_if_few(marks), "doc_id")
+    marks = materialize(marks.distinct())
+    texts = narrowed_to(_stratified(docs, stratum), marks.select("doc_id"))
     counts = materialize(
-        _measured(labelled, "stratum", "good", F.xxhash64("text"))
+        _measured(texts, "doc_id", "stratum", F.xxhash64("text"))
         .where("NOT base_failed")
+        .join(marks, "doc_id")
+        .drop("doc_id")
         .distinct()
         .select("stratum", "good", F.posexplode(_first_rejecting_levels()).alias("ladder", "level"))
         .groupBy("stratum", "ladder", "level")

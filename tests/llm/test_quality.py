@@ -1,12 +1,14 @@
+import io
 import math
 import random
 import re
 from collections import Counter
+from contextlib import redirect_stdout
 
 import numpy as np
 import pytest
 
-from shelfmart.llm import queries
+from shelfmart.llm import frames, quality_rules, queries
 from shelfmart.llm.arrays import Ragged
 from shelfmart.llm.inputs import read_labels
 from shelfmart.llm.ordinal import SparseRows, fit_ordinal
@@ -18,6 +20,7 @@ from shelfmart.llm.quality_rules import (
     calibrate_cutoffs,
     drop_low_quality,
 )
+from shelfmart.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, jumbled_texts, ordered, prose, stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -34,6 +37,13 @@ def plain_counts(text):
     return len(words), *counts, len(repeated), failed
 
 
+def shuffled_columns(frame):
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def test_counts_equal_plain_ones_on_odd_rows(spark, odd_labels):
     parts = ["a ", "b ", "a b c d e f g h ", "\n", "\r\n", " \n", "é🙂 ", "#<", " ", "\x1c", "\t"]
     rows = ODD_ROWS + list(enumerate(jumbled_texts(600, parts), 100))
@@ -92,6 +102,22 @@ def test_each_stratum_keeps_its_own_good_documents(spark):
     assert kept.xs(1, level="quality").min() >= 0.95
 
 
+def test_labels_too_many_to_broadcast_give_the_same_cutoffs(spark, monkeypatch, setting):
+    docs = documents(spark, [(n, prose(n, 30) + "#" * 40 * (n < 30)) for n in range(500)])
+    marks = [(n, int(n >= 30)) for n in range(400)] + [(50, 1)] * 200
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    expected = calibrate_cutoffs(docs, labels).collect()
+    assert sum(row.n_good for row in expected) == 370
+
+    written = []
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(quality_rules, "materialize", lambda r: written.append(r) or materialize(r))
+    assert ordered(calibrate_cutoffs(docs, labels)) == ordered(expected)
+    shuffled = set().union(*map(shuffled_columns, written))
+    assert "n_words" in shuffled and "text" not in shuffled
+
+
 def test_verdicts_on_the_stored_documents(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     rows = stored(medium_dir, "documents", "doc_id", "text")
