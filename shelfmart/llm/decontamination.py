@@ -6,9 +6,13 @@ hit the two texts are compared word by word, allowing for substitutions.
 
 The corpus is read once and is not shuffled. A Bloom filter of the benchmark's seeds, of bounded
 size, keeps nearly all clean documents out of the join, so neither side has to be small.
+
+The join pairs a document with *groups* of items, never with single ones, and each group meets its
+documents in *blocks* of bounded size. So a stock phrase that thousands of items share costs a
+document one row per group, and a passage that a third of the corpus holds fills many blocks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.llm.arrays import (
-    Ragged,
-    list_rows,
-    offsets_of,
-    ranges,
-    scramble,
-    split_words,
-    struct_array,
-    window_hashes,
-)
+from shelfmart.llm.arrays import Ragged, list_rows, scramble, split_words, struct_array
 from shelfmart.llm.frames import (
     batch_udf,
     broadcast_if_few,
@@ -36,28 +31,24 @@ from shelfmart.llm.frames import (
     text_batches,
     texts_of,
 )
+from shelfmart.llm.spaced_seeds import Overlaps, block_overlaps, masked_seeds
 from shelfmart.sources.scratch import materialize
 
 # A 1 is a word that must be equal. One of these masks fits any twelve words of which two were
 # replaced, and any longer passage of which every fourth word was.
 MASKS = ("111111", "1110111", "11110011", "110010111", "1101010011")
 
-# An overlap goes on for as long as two words in three agree.
-MATCH_SCORE, SUBSTITUTION_SCORE = 1, -2
-
 FILTER_BITS_PER_SEED, FILTER_PROBES, MAX_FILTER_BITS = 128, 4, 1 << 28
 
-# A document is compared with at most about this many benchmark words at a time.
-ITEM_WORDS_PER_GROUP = 500_000
+# A block holds about this many words of each side.
+ITEM_WORDS_PER_GROUP, DOC_WORDS_PER_BLOCK = 250_000, 500_000
 
 _WORDS_AND_SEEDS = "words array<long>, seeds array<long>"
-_OVERLAP = {
-    "item_id": pa.int64(),
-    "doc_start": pa.int64(),
-    "item_start": pa.int64(),
-    "n_words": pa.int64(),
-    "n_equal": pa.int64(),
-}
+_ROW = "doc_id long, row struct<high long, low long>"
+_OVERLAP = "doc_id long, item_id long, doc_start long, item_start long, n_words long, n_equal long"
+
+# From a block's documents, its items and their overlaps to the rows that it gives.
+_Report = Callable[[pa.Table, pa.Table, Iterator[Overlaps]], Iterator[pa.RecordBatch]]
 
 
 class OverlapRule(NamedTuple):
@@ -83,7 +74,7 @@ def find_overlaps(
     Null and empty texts on either side match nothing, nor do empty tables. Null ids are passed
     through. A repeated document or item is reported once.
     """
-    return _keyed_overlaps(docs, benchmark, rule).drop("row")
+    return _verify_blocks(docs, benchmark, rule, _list_overlaps, _OVERLAP)
 
 
 def contamination_report(
@@ -91,12 +82,13 @@ def contamination_report(
 ) -> DataFrame:
     """Per row ``doc_id``, whether it is ``contaminated``, ``n_overlaps`` and ``most_equal`` words.
 
-    Rows that share an id, or have none, share their findings.
+    Rows that share an id, or have none, share their findings. Null and empty texts are clean,
+    and an empty table gives an empty result.
     """
     found = materialize(
-        find_overlaps(docs, benchmark, rule)
+        _contaminated_rows(docs, benchmark, rule)
         .groupBy(F.col("doc_id").alias("found_id"))
-        .agg(F.count("*").alias("n_overlaps"), F.max("n_equal").alias("most_equal"))
+        .agg(F.sum("n_overlaps").alias("n_overlaps"), F.max("most_equal").alias("most_equal"))
     )
     return (
         texts_of(docs)
@@ -110,26 +102,66 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows, with all their columns, whose own text has no overlap with the benchmark."""
-    found = materialize(_keyed_overlaps(docs, benchmark, rule).select("row").distinct())
+    found = materialize(_contaminated_rows(docs, benchmark, rule).select("row").distinct())
     return docs.join(broadcast_if_few(found), row_key(docs) == found["row"], "left_anti")
 
 
-def _keyed_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    texts = texts_of(docs, row_key(docs).alias("row"))
-    masks = [tuple(i for i, bit in enumerate(mask) if bit == "1") for mask in rule.masks]
+def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Per row and group of items that overlap, ``n_overlaps`` and the ``most_equal`` words."""
+    result = f"{_ROW}, n_overlaps long, most_equal long"
+    return _verify_blocks(docs, benchmark, rule, _count_overlaps, result)
+
 
-    def describe_items(batch: pa.Array) -> pa.Array:
-        return _words_and_seeds(batch, masks, None)
+def _verify_blocks(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, report: _Report, result: str
+) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches)
+        is_item = block["row"].is_null().to_numpy()
+        suspects, items = block.filter(~is_item), block.filter(is_item)
+        doc_words, item_words = _stored_words(suspects), _stored_words(items)
+        min_equal = np.minimum(rule.min_equal, rule.min_item_share * item_words.lengths)
+        found = block_overlaps(doc_words, item_words, rule.masks, min_equal)
+        yield from report(suspects, items, found)
 
-    described = batch_udf(describe_items, _WORDS_AND_SEEDS)(clean_text())
-    items = materialize(
-        benchmark.select(F.col("item_id").cast("long"), fields_of(described))
-        .withColumn("item", F.xxhash64("item_id", "words"))
+    blocks = _blocks(docs, benchmark, rule.masks)
+    return blocks.groupBy("group", "block").applyInArrow(verify, result)
+
+
+def _blocks(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """The ``words`` per ``group`` and ``block``: documents with their ``row``, items without."""
+    texts = texts_of(docs, row_key(docs).alias("row"))
+    describe = batch_udf(lambda batch: _words_and_seeds(batch, masks, None), _WORDS_AND_SEEDS)
+    described = benchmark.select(F.col("item_id").cast("long"), fields_of(describe(clean_text())))
+    items = materialize(described.distinct())
+    item_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
+    n_groups = F.lit(item_words // ITEM_WORDS_PER_GROUP + 1)
+    items = items.withColumn("group", F.pmod(F.xxhash64("item_id", "words"), n_groups))
+    item_seeds = items.select("group", F.explode("seeds").alias("seed"))
+
+    suspects = _suspects(texts, masks, _build_filter(item_seeds, item_words * len(masks)))
+    hits = materialize(
+        suspects.select("row", F.size("words").alias("n_words"), F.explode("seeds").alias("seed"))
+        .join(item_seeds.distinct(), "seed")
+        .drop("seed")
         .distinct()
     )
-    item_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    item_seeds = items.select("item", F.explode("seeds").alias("seed"))
-    seed_filter = _build_filter(item_seeds, item_words * len(masks))
+    n_blocks = F.ceil(F.sum("n_words") / DOC_WORDS_PER_BLOCK).alias("n_blocks")
+    groups = broadcast_if_few(hits.groupBy("group").agg(n_blocks))
+    # Repeated rows would all land in one block, so they are merged on the way.
+    doc_side = (
+        suspects.join(hits.join(groups, "group"), "row")
+        .select("group", F.pmod("row.low", "n_blocks").alias("block"), "doc_id", "row", "words")
+        .dropDuplicates(["group", "row"])
+    )
+    item_side = items.join(groups, "group").selectExpr(
+        "group", "explode(sequence(0L, n_blocks - 1)) AS block", "item_id", "words"
+    )
+    return doc_side.unionByName(item_side, allowMissingColumns=True)
+
+
+def _suspects(texts: DataFrame, masks: Sequence[str], seed_filter: np.ndarray) -> DataFrame:
+    """The rows of which some ``seeds`` pass the filter, with those and all their ``words``."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -139,28 +171,33 @@ def _keyed_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
                 pc.greater(pc.list_value_length(seeds), 0)
             )
 
-    suspect = f"doc_id long, row struct<high long, low long>, {_WORDS_AND_SEEDS}"
-    suspects = materialize(texts.mapInArrow(screen, suspect))
-    hits = (
-        suspects.select("row", F.explode("seeds").alias("seed"))
-        .join(item_seeds, "seed")
-        .select("row", "item")
-        .distinct()
-        .join(items, "item")
-        .groupBy("row", F.pmod("item", F.lit(item_words // ITEM_WORDS_PER_GROUP + 1)))
-        .agg(F.collect_list(F.struct("item_id", "words")).alias("items"))
-    )
+    return materialize(texts.mapInArrow(screen, f"{_ROW}, {_WORDS_AND_SEEDS}"))
+
+
+def _list_overlaps(
+    suspects: pa.Table, items: pa.Table, found: Iterator[Overlaps]
+) -> Iterator[pa.RecordBatch]:
+    doc_ids, item_ids = suspects["doc_id"].combine_chunks(), items["item_id"].combine_chunks()
+    for doc, item, *extent in found:
+        columns = [doc_ids.take(doc), item_ids.take(item), *extent]
+        yield pa.record_batch(columns, ["doc_id", "item_id", *Overlaps._fields[2:]])
 
-    @F.arrow_udf(f"array<struct<{', '.join(f'{name} long' for name in _OVERLAP)}>>")
-    def verify(doc_words: pa.Array, hit_items: pa.Array) -> pa.Array:
-        found = [
-            list(_overlaps_of(words, row.values, masks, rule))
-            for words, row in zip(list_rows(doc_words).rows(), hit_items)
-        ]
-        return pa.array(found, pa.list_(pa.struct(_OVERLAP)))
 
-    overlaps = F.inline(verify("words", "items"))
-    return suspects.join(hits, "row").select("doc_id", "row", overlaps).distinct()
+def _count_overlaps(
+    suspects: pa.Table, items: pa.Table, found: Iterator[Overlaps]
+) -> Iterator[pa.RecordBatch]:
+    n_overlaps, most_equal = np.zeros((2, len(suspects)), np.int64)
+    for overlaps in found:
+        np.add.at(n_overlaps, overlaps.doc, 1)
+        np.maximum.at(most_equal, overlaps.doc, overlaps.n_equal)
+    keys = {name: suspects[name] for name in ("doc_id", "row")}
+    counted = pa.table(keys | {"n_overlaps": n_overlaps, "most_equal": most_equal})
+    yield from counted.filter(n_overlaps > 0).to_batches()
+
+
+def _stored_words(rows: pa.Table) -> Ragged:
+    values, offsets = list_rows(rows["words"].combine_chunks())
+    return Ragged(values.view(np.uint64), offsets)
 
 
 def _plain_words(texts: pa.Array) -> Ragged:
@@ -171,13 +208,13 @@ def _plain_words(texts: pa.Array) -> Ragged:
 
 
 def _words_and_seeds(
-    texts: pa.Array, masks: list[tuple[int, ...]], seed_filter: np.ndarray | None
+    texts: pa.Array, masks: Sequence[str], seed_filter: np.ndarray | None
 ) -> pa.StructArray:
     """Each text's words and its distinct seeds, or those of them that pass the filter."""
     words = _plain_words(texts)
     found = []
     for mask in masks:
-        seeds = _seeds(words, mask)
+        seeds = masked_seeds(words, mask)
         if seed_filter is None:
             places = np.arange(len(seeds.values))
         else:
@@ -191,12 +228,6 @@ def _words_and_seeds(
     )
 
 
-def _seeds(words: Ragged, mask: tuple[int, ...]) -> Ragged:
-    """Seeds marked with their mask, so that those of different masks do not meet."""
-    values, offsets = window_hashes(words, mask)
-    return Ragged(values ^ np.uint64(sum(1 << position for position in mask)), offsets)
-
-
 def _build_filter(item_seeds: DataFrame, n_seeds: int) -> np.ndarray:
     """The bytes of a Bloom filter. Beyond its largest size it only lets more seeds through."""
     n_bits = min(1 << max(n_seeds * FILTER_BITS_PER_SEED, 64).bit_length(), MAX_FILTER_BITS)
@@ -232,43 +263,3 @@ def _passing(seeds: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
 def _next_probe(hashes: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = scramble(hashes)
     return hashes, hashes.view(np.int64) & (n_bits - 1)
-
-
-def _overlaps_of(
-    doc: np.ndarray, items: pa.StructArray, masks: list[tuple[int, ...]], rule: OverlapRule
-) -> Iterator[tuple[int | None, int, int, int, int]]:
-    """The best overlap on each diagonal on which a seed of the document meets one of an item."""
-    doc_seeds, doc_places = _placed_seeds(doc, masks)
-    order = np.argsort(doc_seeds)
-    doc_seeds, doc_places = doc_seeds[order], doc_places[order]
-    item_ids, item_words = items.flatten()
-    for item_id, item in zip(item_ids.to_pylist(), list_rows(item_words).rows()):
-        seeds, places = _placed_seeds(item, masks)
-        firsts = np.searchsorted(doc_seeds, seeds)
-        counts = np.searchsorted(doc_seeds, seeds, "right") - firsts
-        # Marked a few seeds at a time: in repetitive text every seed may meet every other.
-        is_hit = np.zeros(len(doc) + len(item), bool)
-        for some in np.array_split(np.arange(len(seeds)), counts.sum() // 1_000_000 + 1):
-            met = doc_places[ranges(firsts[some], counts[some])]
-            is_hit[met - np.repeat(places[some], counts[some]) + len(item)] = True
-        for shift in (np.flatnonzero(is_hit) - len(item)).tolist():
-            first, last = max(0, -shift), min(len(item), len(doc) - shift)
-            equal = item[first:last] == doc[first + shift : last + shift]
-            start, end = _best_stretch(equal)
-            n_equal = int(equal[start:end].sum())
-            if n_equal >= min(rule.min_equal, rule.min_item_share * len(item)):
-                yield item_id, first + shift + start, first + start, end - start, n_equal
-
-
-def _placed_seeds(words: np.ndarray, masks: list[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
-    row = Ragged(words.view(np.uint64), np.array([0, len(words)]))
-    seeds = [_seeds(row, mask).values for mask in masks]
-    return np.concatenate(seeds), np.concatenate([np.arange(len(values)) for values in seeds])
-
-
-def _best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    scores = offsets_of(np.where(equal, MATCH_SCORE, SUBSTITUTION_SCORE))
-    # Of equally good stretches, the longest.
-    gains = scores - np.minimum.accumulate(scores)
-    end = len(gains) - 1 - int(gains[::-1].argmax())
-    return int(scores[: end + 1].argmin()), end

@@ -22,6 +22,7 @@ def test_passages_are_found_through_substitutions_and_layout(spark, monkeypatch,
     if cramped:
         monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
         monkeypatch.setattr(decontamination, "ITEM_WORDS_PER_GROUP", 5)
+        monkeypatch.setattr(decontamination, "DOC_WORDS_PER_BLOCK", 50)
     words = ITEM.split()
     texts = [
         ITEM,
@@ -45,6 +46,32 @@ def test_passages_are_found_through_substitutions_and_layout(spark, monkeypatch,
     ]
 
 
+def test_a_run_that_is_too_short_hides_no_overlap_beside_it(spark):
+    texts = [replace_words(ITEM, {*range(kept, 28), 32, 35}) for kept in (0, 9, 10)]
+    found = find_overlaps(documents(spark, list(enumerate(texts))), benchmark(spark, (7, ITEM)))
+    assert ordered(found) == [
+        (0, 7, 28, 28, 12, 10),
+        (1, 7, 28, 28, 12, 10),
+        (2, 7, 0, 0, 10, 10),
+        (2, 7, 28, 28, 12, 10),
+    ]
+
+
+def test_a_stock_phrase_pairs_no_document_with_every_item(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "DOC_WORDS_PER_BLOCK", 5000)
+    questions = [(n, f"which of the following is the {prose(f'q{n}', 20)}") for n in range(400)]
+    rows = [(n, f"{prose(n, 44)} which of the following is the") for n in range(399)]
+    docs = documents(spark, rows + [(399, questions[5][1])] * 200)
+    items = benchmark(spark, *questions)
+
+    blocks = decontamination._blocks(docs, items, decontamination.MASKS)
+    sizes = [row["count"] - len(questions) for row in blocks.groupBy("block").count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 400 and max(sizes) < 150
+    assert ordered(contamination_report(docs, items).where("contaminated").distinct()) == [
+        (399, True, 1, 26)
+    ]
+
+
 def test_no_two_substitutions_hide_twelve_words():
     for replaced in combinations(range(12), 2):
         assert any(
