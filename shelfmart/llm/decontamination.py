@@ -70,6 +70,7 @@ def find_overlaps(
     Returns ``doc_id``, ``item_id``, the first word in each (``doc_start``, ``item_start``, from
     0), the length ``n_words`` and how many of those are equal (``n_equal``). Words are runs of
     letters, marks and digits, in lower case, so punctuation and layout do not hide a passage.
+    Chinese and Japanese are written without spaces, so each of their characters is a word.
 
     Null and empty texts on either side match nothing, nor do empty tables. Null ids are passed
     through. A repeated document or item is reported once.
@@ -201,9 +202,10 @@ def _stored_words(rows: pa.Table) -> Ragged:
 
 
 def _plain_words(texts: pa.Array) -> Ragged:
-    """The hashed runs of letters, marks and digits, in lower case."""
+    """The hashed runs of letters, marks and digits in lower case, and single CJK characters."""
     raw = split_words(texts)
     plain = pc.replace_substring_regex(pc.utf8_lower(raw.distinct), r"[^\pL\pM\pN]+", " ")
+    plain = pc.replace_substring_regex(plain, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
     return raw.joined(split_words(plain).hashes())
 
 

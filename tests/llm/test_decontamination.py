@@ -57,6 +57,14 @@ def test_a_run_that_is_too_short_hides_no_overlap_beside_it(spark):
     ]
 
 
+def test_passages_are_found_in_text_without_spaces(spark):
+    # A run of different ideographs, made up for the test.
+    item = "".join(map(chr, range(0x4E00, 0x4E14)))
+    texts = [f"これは{item[:9]}の{item[10:]}です", f"これは{item[:9]}です"]
+    found = find_overlaps(documents(spark, list(enumerate(texts))), benchmark(spark, (7, item)))
+    assert ordered(found) == [(0, 7, 3, 0, 20, 19)]
+
+
 def test_a_stock_phrase_pairs_no_document_with_every_item(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "DOC_WORDS_PER_BLOCK", 5000)
     questions = [(n, f"which of the following is the {prose(f'q{n}', 20)}") for n in range(400)]
