@@ -5,6 +5,10 @@ A stage takes the session, the documents that the stage before it kept, and the
 their names, and every stage turns an empty table into an empty one.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,9 @@ from shelfmart.llm.inputs import read_benchmark, read_documents, read_labels, to
 from shelfmart.llm.jaccard_join import drop_near_duplicates
 from shelfmart.llm.quality_rules import calibrate_cutoffs, drop_low_quality
 from shelfmart.llm.secret_scan import learn_secret_model, redact_secrets
-from shelfmart.sources.scratch import materialize
+from shelfmart.session import build_session
+from shelfmart.sources import files
+from shelfmart.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +61,51 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet and read by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents`` in scratch space, and return the last one's table."""
+    *_, encoded = write_stages(spark, sf_dir, scratch_folder(spark, "corpus")).values()
+    return spark.read.parquet(encoded)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Write each stage as Parquet under ``output`` for the next to read; return their folders.
+
+    A stage counts as done once the file ``<stage>.done`` names its folder, so a run that stopped
+    goes on from there. The input must not change in between, and an ``output`` that was begun
+    from another folder is refused. A stage's scratch tables are freed as soon as it is written.
+    """
+    _claim(spark, output, files.absolute(spark, sf_dir))
+    docs, folders = read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        marker = f"{output}/{name}.done"
+        if not files.exists(spark, marker):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
+            files.publish_text(spark, output, f"{name}.done", attempt)
+        folders[name] = f"{output}/{files.read_text(spark, marker)}"
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def _claim(spark: SparkSession, output: str, source: str) -> None:
+    if not files.exists(spark, f"{output}/input.txt"):
+        files.publish_text(spark, output, "input.txt", source)
+    if (earlier := files.read_text(spark, f"{output}/input.txt")) != source:
+        raise ValueError(f"{output} holds a run over {earlier}; choose a new output folder")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage kept and where."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--input", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    for name, folder in write_stages(spark, args.input, args.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
