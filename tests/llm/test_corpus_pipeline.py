@@ -1,8 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfmart.llm.byte_bpe import ByteVocabulary, decode_ids
 from shelfmart.llm.inputs import tokenizer_path
+from shelfmart.sources import files
+from shelfmart.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose, replace_words
 
 
@@ -42,3 +45,40 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, odd_docs, no_docs, s
         assert len(result.collect()) == expected
         assert stage is corpus_pipeline.encode or result.dtypes == odd_docs.dtypes
         assert stage(spark, no_docs, small_dir).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    calls, scratch = [], []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        kept = materialize(docs.where("doc_id > 0"))
+        scratch.extend(kept.inputFiles())
+        return kept
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        breaks = F.lit(len(calls) == 2) & (F.col("doc_id") == 4)
+        return docs.where(F.when(breaks, F.raise_error("stopped")).otherwise(F.expr("doc_id > 1")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    documents(spark, [(n, "text") for n in range(5)]).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = ["--input", str(tmp_path), "--output", f"{tmp_path}/corpus"]
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+
+    assert calls == ["first", "second", "second"]
+    report = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert report == [["first", "4"], ["second", "3"]]
+    assert scratch and not any(files.exists(spark, path) for path in scratch)
+    with pytest.raises(ValueError, match="new output folder"):
+        corpus_pipeline.write_stages(spark, f"{tmp_path}/other", f"{tmp_path}/corpus")
+
+
+def test_an_empty_corpus_gives_an_empty_table(spark, no_docs, odd_labels, tmp_path):
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    odd_labels.write.parquet(f"{tmp_path}/labels.parquet")
+    no_docs.selectExpr("doc_id AS item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert (encoded.columns, encoded.collect()) == (["doc_id", "ids", "n_tokens"], [])
