@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.llm.frames import batch_udf, clean_text, fields_of, limit_batches
+from shelfmart.sources.scratch import materialize
 
 # Words that mark adult, gambling, pill or pirate sites on their own.
 STRICT_TERMS = (
@@ -48,7 +49,7 @@ class UrlRule(NamedTuple):
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     strict_terms: Collection[str] = STRICT_TERMS,
     soft_terms: Mapping[str, float] = SOFT_TERMS,
     min_soft_terms: int = 2,
@@ -61,23 +62,29 @@ def judge_urls(
     ``min_soft_weight`` together. ``strict_hits``, ``soft_hits``, ``soft_weight`` and ``terms``
     show what was found, whether or not a rule decided.
 
+    A few ``rules`` are best given as a list, which shuffles nothing. A blocklist of any size is
+    a table of ``verdict``, ``host`` and ``path``, and is joined. There a null path fits every URL
+    of its host, and a row without a host or verdict is left out.
+
     Terms are sought in the whole URL, percent-decoded and in lower case. A term counts only if
     no letter touches it, other than that of another term: ``freebets`` has two, ``essex`` none.
 
     A URL that is null or lacks ``://`` has an empty host and path. Null and repeated ids are
-    passed through, and an empty table gives an empty result. Nothing is shuffled.
+    passed through, and an empty table gives an empty result.
     """
     vocabulary = _Vocabulary(strict_terms, soft_terms, min_soft_terms, min_soft_weight)
     limit_batches(pages.sparkSession)
     url = clean_text("url")
-    host = F.regexp_extract(url, "://([^/?#]*)", 1)
-    judged = pages.select(
-        "page_id",
-        F.translate(host, _ASCII_UPPER, _ASCII_UPPER.lower()).alias("host"),
+    address = (
+        _lower_ascii(F.regexp_extract(url, "://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1).alias("path"),
-        fields_of(batch_udf(vocabulary.judge, _HITS)(url)),
     )
-    rule = _longest_rule(rules)
+    judged = pages.select("page_id", *address, fields_of(batch_udf(vocabulary.judge, _HITS)(url)))
+    if isinstance(rules, DataFrame):
+        judged = judged.join(_joined_rules(pages.select(*address), rules), ["host", "path"], "left")
+    else:
+        judged = judged.withColumn("rule", _longest_rule(rules))
+    rule = F.col("rule")
     by_vocabulary = F.when(F.col("rejected"), "block").otherwise("allow")
     return judged.select(
         *("page_id", "host", "path"),
@@ -88,12 +95,12 @@ def judge_urls(
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
-    if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
-        raise ValueError(f"a rule must allow or block, not {unknown.pop()}")
+    _check_verdicts({rule.verdict for rule in rules})
+    rules = [rule._replace(host=rule.host.encode().lower().decode()) for rule in rules]
     dotted_host = F.concat(F.lit("."), "host")
     fitting = [
         F.when(
-            dotted_host.endswith(f".{host.lower()}") & F.col("path").startswith(path),
+            dotted_host.endswith(f".{host}") & F.col("path").startswith(path),
             F.struct(F.lit(host + path).alias("name"), F.lit(verdict).alias("verdict")),
         )
         for verdict, host, path in sorted(
@@ -103,6 +110,47 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _joined_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each different ``host`` and ``path`` that a rule fits, with the deciding ``rule``.
+
+    An address is looked up by each domain above it and then by each length that the paths of
+    that domain's rules have. So it never meets all the rules of a host that has very many.
+    """
+    rules = materialize(
+        rules.select(
+            "verdict",
+            _lower_ascii(F.col("host")).alias("domain"),
+            F.coalesce("path", F.lit("")).alias("prefix"),
+        )
+        .dropna()
+        .distinct()
+    )
+    _check_verdicts({row.verdict for row in rules.select("verdict").distinct().take(3)})
+    depths = rules.select(F.regexp_count("domain", F.lit(r"\.")) + 1).distinct().collect()
+    domains = F.array(*(F.substring_index("host", ".", -depth) for (depth,) in depths))
+    lengths = materialize(rules.select("domain", F.length("prefix").alias("length")).distinct())
+    name = F.concat("domain", "prefix")
+    precedence = F.struct(-F.length(name), F.col("verdict") != "block", "domain", "prefix")
+    return materialize(
+        addresses.distinct()
+        .withColumn("domain", F.explode(F.array_distinct(domains.cast("array<string>"))))
+        .join(lengths, "domain")
+        .withColumn("prefix", F.left("path", "length"))
+        .join(rules, ["domain", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.min_by(F.struct(name.alias("name"), "verdict"), precedence).alias("rule"))
+    )
+
+
+def _check_verdicts(verdicts: set[str]) -> None:
+    if unknown := verdicts - {"allow", "block"}:
+        raise ValueError(f"a rule must allow or block, not {unknown.pop()}")
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, _ASCII_UPPER, _ASCII_UPPER.lower())
+
+
 class _Vocabulary:
     def __init__(
         self, strict: Collection[str], soft: Mapping[str, float], min_terms: int, min_weight: float

@@ -1,5 +1,6 @@
 """The addresses here are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -18,6 +19,11 @@ def judged(spark, urls, *columns, **options):
     return dict(zip(urls, map(tuple, rows)))
 
 
+def rule_table(spark, rules):
+    table = spark.createDataFrame(rules, "verdict string, host string, path string")
+    return table.withColumns(dict.fromkeys(["domain", "prefix", "length"], F.lit("extra")))
+
+
 def test_the_longest_rule_decides_before_the_vocabulary(spark):
     expected = {
         "https://casino.ORG/x": ("casino.org", "/x", "org/", "allow"),
@@ -36,6 +42,32 @@ def test_the_longest_rule_decides_before_the_vocabulary(spark):
     assert judged(spark, list(expected), *columns, rules=queries.URL_RULES) == expected
 
 
+def test_a_table_of_rules_decides_like_the_same_list(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rng = random.Random(4)
+
+    def address():
+        host = ".".join(rng.choices(["a", "B", "ab", "É"], k=rng.randint(1, 4)))
+        return host, "/".join(["", *rng.choices(["", "x", "xy"], k=rng.randint(0, 3))])
+
+    rules = [UrlRule(rng.choice(["allow", "block"]), *address()) for _ in range(60)]
+    urls = [None, "", "xxx", *("http://" + "".join(address()) for _ in range(600))]
+    listed = judged(spark, urls, "host", "path", "rule", "verdict", rules=rules)
+    table = rule_table(spark, rules * 2)
+    assert judged(spark, urls, "host", "path", "rule", "verdict", rules=table) == listed
+    assert len({rule for _, _, rule, _ in listed.values()}) > 20
+
+
+def test_odd_tables_of_rules(spark):
+    rules = rule_table(spark, [("block", "a.net", None), ("block", None, "/"), (None, "org", "/")])
+    expected = {"http://b.a.net": ("a.net", "block"), "http://a.org/": (None, "allow")}
+    assert judged(spark, list(expected), "rule", "verdict", rules=rules) == expected
+    assert judged(spark, [""], "rule", rules=rule_table(spark, [])) == {"": (None,)}
+    assert judged(spark, [], "rule", rules=rules) == {}
+    with pytest.raises(ValueError):
+        judged(spark, [], "rule", rules=rule_table(spark, [("maybe", "net", "/")]))
+
+
 def test_one_strict_or_several_weighty_soft_terms_block(spark):
     expected = {
         "http://a.net/XXX/xxx2": ("block", 2, 0, ["xxx"]),
