@@ -8,6 +8,7 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterable
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,13 @@ N_SYMBOLS = END + 1
 
 _UNSEEN_COUNT = 0.05
 
+# A merge is judged by so many symbols. By one alone, a random tail that happens to begin with a
+# letter of the fixed prefix would merge into the prefix.
+_FIT_DEPTH = 8
+
+# For fewer rows than this, a step on arrays costs more than a plain step for each.
+_MIN_ROWS_IN_STEP = 64
+
 
 class Automaton(NamedTuple):
     """Per state and symbol the next state and the log2 probability. State 0 is the start."""
@@ -29,15 +37,23 @@ class Automaton(NamedTuple):
     log_probability: np.ndarray
 
     def log_likelihood(self, symbols: Ragged) -> np.ndarray:
-        """The log2 probability of each row. All rows advance together, a symbol at a time."""
-        lengths = symbols.lengths
+        """The log2 probability of each row. Rows advance together, and the longest end alone."""
+        values, offsets, lengths = *symbols, symbols.lengths
         states, totals = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
-        rows = np.arange(len(lengths))
-        for position in range(lengths.max(initial=0)):
-            rows = rows[lengths[rows] > position]
-            step = states[rows], symbols.values[symbols.offsets[rows] + position]
+        rows, position = np.arange(len(lengths)), 0
+        while len(rows := rows[lengths[rows] > position]) >= _MIN_ROWS_IN_STEP:
+            step = states[rows], values[offsets[rows] + position]
             totals[rows] += self.log_probability[step]
             states[rows] = self.next_state[step]
+            position += 1
+
+        next_state, log_probability = self.next_state.tolist(), self.log_probability.tolist()
+        for row in rows:
+            state, total = int(states[row]), float(totals[row])
+            for symbol in values[offsets[row] + position : offsets[row + 1]].data:
+                total += log_probability[state][symbol]
+                state = next_state[state][symbol]
+            states[row], totals[row] = state, total
         return totals + self.log_probability[states, END]
 
 
@@ -47,6 +63,37 @@ def bigram_automaton(counts: np.ndarray) -> Automaton:
     return Automaton(next_state, _log_shares(counts + 1.0))
 
 
+def bigram_rows(symbols: Ragged) -> Ragged:
+    """The steps of each row in a bigram automaton, as places in its flattened counts."""
+    values, offsets = symbols
+    following = np.insert(values, offsets[1:], END).astype(np.int64)
+    states = (np.roll(following, 1) + 1) % N_SYMBOLS
+    return Ragged(states * N_SYMBOLS + following, offsets + np.arange(len(offsets)))
+
+
+def held_out_likelihood(counts: np.ndarray, symbols: Ragged) -> np.ndarray:
+    """The log2 probability of each counted row in the bigram automaton of all the others."""
+    bigrams = bigram_rows(symbols)
+    cells, own = np.unique(bigrams.owners * counts.size + bigrams.values, return_counts=True)
+    _, row_state = np.unique(cells // N_SYMBOLS, return_inverse=True)
+    rows, bigram = np.divmod(cells, counts.size)
+    totals = counts.sum(axis=1)[bigram // N_SYMBOLS] - np.bincount(row_state, own)[row_state]
+    shares = (counts.ravel()[bigram] - own + 1) / (totals + N_SYMBOLS)
+    return np.bincount(rows, own * np.log2(shares))
+
+
+def concatenate(first: Automaton, second: Automaton) -> Automaton:
+    """Where ``first`` would end, ``second`` begins. A symbol leads on in the likelier of them."""
+    stay = first.log_probability.copy()
+    move = stay[:, [END]] + second.log_probability[0]
+    stay[:, END] = -np.inf
+    later = second.next_state + len(stay)
+    return Automaton(
+        np.vstack([np.where(move > stay, later[0], first.next_state), later]),
+        np.vstack([np.logaddexp2(stay, move), second.log_probability]),
+    )
+
+
 def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Automaton:
     """Build the examples' prefix tree and merge the states that no test can tell apart.
 
@@ -54,7 +101,7 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Auto
     among those compatible with it, or else is kept itself.
     """
     margin = math.sqrt(math.log(2 / significance) / 2)
-    kept = {_prefix_tree(examples): 0}
+    kept = {_State(sorted(examples), 0): 0}
     while edges := [(s, symbol) for s in kept for symbol in s.next if s.next[symbol] not in kept]:
         parent, symbol = max(edges, key=lambda edge: edge[0].counts[edge[1]])
         state = parent.next[symbol]
@@ -71,20 +118,26 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Auto
 
 
 class _State:
-    def __init__(self) -> None:
-        self.counts: Counter[int] = Counter()
-        self.next: dict[int, _State] = {}
+    """The node of the prefix tree for examples that share their first ``depth`` characters.
+
+    Successors are made on first use, so a long example's tail is merged away as it is unfolded.
+    """
 
+    def __init__(self, examples: list[str], depth: int) -> None:
+        self._depth = depth
+        self._branches: dict[int, list[str]] = {}
+        for example in examples:
+            symbol = ALPHABET.index(example[depth]) if depth < len(example) else END
+            self._branches.setdefault(symbol, []).append(example)
+        self.counts = Counter({symbol: len(branch) for symbol, branch in self._branches.items()})
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example in sorted(examples):
-        state = root
-        for symbol in map(ALPHABET.index, example):
-            state.counts[symbol] += 1
-            state = state.next.get(symbol) or state.next.setdefault(symbol, _State())
-        state.counts[END] += 1
-    return root
+    @cached_property
+    def next(self) -> dict[int, "_State"]:
+        return {
+            symbol: _State(branch, self._depth + 1)
+            for symbol, branch in self._branches.items()
+            if symbol != END
+        }
 
 
 def _compatible(kept: _State, state: _State, margin: float) -> bool:
@@ -103,11 +156,14 @@ def _compatible(kept: _State, state: _State, margin: float) -> bool:
 
 
 def _fit(kept: _State, state: _State) -> float:
-    total = kept.counts.total() + _UNSEEN_COUNT * N_SYMBOLS
-    return sum(
-        count * math.log((kept.counts[symbol] + _UNSEEN_COUNT) / total)
-        for symbol, count in state.counts.items()
-    )
+    fit, pairs = 0.0, [(kept, state)]
+    for _ in range(_FIT_DEPTH):
+        for a, b in pairs:
+            total = a.counts.total() + _UNSEEN_COUNT * N_SYMBOLS
+            for symbol, count in b.counts.items():
+                fit += count * math.log((a.counts[symbol] + _UNSEEN_COUNT) / total)
+        pairs = [(a.next.get(symbol, a), b.next[symbol]) for a, b in pairs for symbol in b.next]
+    return fit
 
 
 def _fold(kept: _State, state: _State) -> None:
