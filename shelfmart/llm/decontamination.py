@@ -2,7 +2,8 @@
 
 A seed is the hash of the words that a mask picks from a window; the positions that the mask skips
 may hold any word. Seeds of documents are joined with seeds of benchmark items, and around each
-hit the two texts are compared word by word, allowing for substitutions.
+hit the two texts are compared word by word, allowing for substitutions. Masks are added as the
+items' lengths require, so that every overlap that counts has a seed.
 
 The corpus is read once and is not shuffled. A Bloom filter of the benchmark's seeds, of bounded
 size, keeps nearly all clean documents out of the join, so neither side has to be small.
@@ -12,7 +13,8 @@ documents in *blocks* of bounded size. So a stock phrase that thousands of items
 document one row per group, and a passage that a third of the corpus holds fills many blocks.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +33,13 @@ from shelfmart.llm.frames import (
     text_batches,
     texts_of,
 )
-from shelfmart.llm.spaced_seeds import Overlaps, block_overlaps, masked_seeds
+from shelfmart.llm.spaced_seeds import (
+    SEEDED_WITHIN,
+    Overlaps,
+    block_overlaps,
+    masked_seeds,
+    missing_masks,
+)
 from shelfmart.sources.scratch import materialize
 
 # A 1 is a word that must be equal. One of these masks fits any twelve words of which two were
@@ -54,7 +62,8 @@ _Report = Callable[[pa.Table, pa.Table, Iterator[Overlaps]], Iterator[pa.RecordB
 class OverlapRule(NamedTuple):
     """An overlap counts with ``min_equal`` equal words, or ``min_item_share`` of a short item.
 
-    An item that is shorter than every mask is too short to be evidence and is never found.
+    Masks are added for the overlaps that none of ``masks`` fits. An item that is shorter than all
+    of ``masks`` is too short to be evidence and is never found.
     """
 
     min_equal: int = 10
@@ -116,23 +125,50 @@ def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule)
 def _verify_blocks(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, report: _Report, result: str
 ) -> DataFrame:
+    added = _added_masks(benchmark, rule)
+    masks = (*rule.masks, *added)
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = pa.Table.from_batches(batches)
         is_item = block["row"].is_null().to_numpy()
         suspects, items = block.filter(~is_item), block.filter(is_item)
         doc_words, item_words = _stored_words(suspects), _stored_words(items)
         min_equal = np.minimum(rule.min_equal, rule.min_item_share * item_words.lengths)
-        found = block_overlaps(doc_words, item_words, rule.masks, min_equal)
+        found = block_overlaps(doc_words, item_words, masks, min_equal)
         yield from report(suspects, items, found)
 
-    blocks = _blocks(docs, benchmark, rule.masks)
+    blocks = _blocks(docs, benchmark, masks, added)
     return blocks.groupBy("group", "block").applyInArrow(verify, result)
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str]) -> DataFrame:
+def _added_masks(benchmark: DataFrame, rule: OverlapRule) -> dict[str, range]:
+    """The masks that the rule's own lack, each with the lengths of the items that it serves.
+
+    Light masks hit often by chance, so none serves longer items than those that need it.
+    """
+    count_words = batch_udf(lambda batch: pa.array(_plain_words(batch).lengths), "long")
+    lengths = benchmark.select(count_words(clean_text())).distinct().collect()
+    shortest = min(map(len, rule.masks))
+    added, covered = {}, None
+    for length in sorted((n for (n,) in lengths if n >= shortest), reverse=True):
+        min_equal = max(math.ceil(min(rule.min_equal, rule.min_item_share * length)), 1)
+        if (need := (min_equal, min(length, SEEDED_WITHIN))) != covered:
+            missing, covered = missing_masks((*rule.masks, *added), *need), need
+            added |= dict.fromkeys(missing, range(shortest, length + 1))
+    return added
+
+
+def _blocks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    masks: Sequence[str],
+    item_lengths: Mapping[str, range] | None = None,
+) -> DataFrame:
     """The ``words`` per ``group`` and ``block``: documents with their ``row``, items without."""
     texts = texts_of(docs, row_key(docs).alias("row"))
-    describe = batch_udf(lambda batch: _words_and_seeds(batch, masks, None), _WORDS_AND_SEEDS)
+    describe = batch_udf(
+        lambda batch: _words_and_seeds(batch, masks, None, item_lengths), _WORDS_AND_SEEDS
+    )
     described = benchmark.select(F.col("item_id").cast("long"), fields_of(describe(clean_text())))
     items = materialize(described.distinct())
     item_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
@@ -210,9 +246,15 @@ def _plain_words(texts: pa.Array) -> Ragged:
 
 
 def _words_and_seeds(
-    texts: pa.Array, masks: Sequence[str], seed_filter: np.ndarray | None
+    texts: pa.Array,
+    masks: Sequence[str],
+    seed_filter: np.ndarray | None,
+    lengths: Mapping[str, range] | None = None,
 ) -> pa.StructArray:
-    """Each text's words and its distinct seeds, or those of them that pass the filter."""
+    """Each text's words and its distinct seeds, or those of them that pass the filter.
+
+    A mask that has ``lengths`` seeds only texts of so many words.
+    """
     words = _plain_words(texts)
     found = []
     for mask in masks:
@@ -222,6 +264,9 @@ def _words_and_seeds(
         else:
             places = _passing(seeds.values, seed_filter)
         owners = np.searchsorted(seeds.offsets, places, "right") - 1
+        if lengths and mask in lengths:
+            served = (words.lengths >= lengths[mask].start) & (words.lengths < lengths[mask].stop)
+            places, owners = places[served[owners]], owners[served[owners]]
         found.append(np.column_stack([owners, seeds.values[places].view(np.int64)]))
     owners, values = np.unique(np.concatenate(found), axis=0).T
     return struct_array(

@@ -4,8 +4,9 @@ A hit lines a document up with an item. That alignment is a *diagonal*, and the
 compared word by word along it. All diagonals are worked on together, in steps of bounded size.
 """
 
+import re
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import combinations, filterfalse, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,12 @@ MATCH_SCORE, SUBSTITUTION_SCORE = 1, -2
 # About how many hits, or pairs of words, one step holds.
 STEP_ELEMENTS = 1 << 18
 
+# An added mask picks this many words, if the overlaps that it is for have as many equal ones.
+MASK_WEIGHT = 6
+
+# Masks are added until one fits within so many first words of any longer overlap.
+SEEDED_WITHIN = 24
+
 
 class Overlaps(NamedTuple):
     """One entry per overlap: the rows of its two texts, its first word in each, and its size."""
@@ -37,6 +44,25 @@ def masked_seeds(words: Ragged, mask: str) -> Ragged:
     return Ragged(values ^ np.uint64(int(mask, 2)), offsets)
 
 
+def missing_masks(masks: Sequence[str], min_equal: int, n_words: int) -> list[str]:
+    """The masks to add so that every stretch with ``min_equal`` of up to ``n_words`` has a seed.
+
+    Each is the one that seeds most of the stretches left, among those that fit the shortest.
+    """
+    added, weight = [], min(MASK_WEIGHT, min_equal)
+    left = sorted(_unseeded(masks, min_equal, n_words), key=len)
+    while left:
+        ones = [at for at, bit in enumerate(left[0]) if bit == "1"][: 2 * weight]
+        fitting = {
+            "".join("01"[at in picked] for at in range(picked[0], picked[-1] + 1))
+            for picked in combinations(ones, weight)
+        }
+        missed = {mask: list(filterfalse(_any_of([mask]).search, left)) for mask in fitting}
+        added.append(min(missed, key=lambda mask: (len(missed[mask]), len(mask), mask)))
+        left = missed[added[-1]]
+    return added
+
+
 def block_overlaps(
     docs: Ragged, items: Ragged, masks: Sequence[str], min_equal: np.ndarray
 ) -> Iterator[Overlaps]:
@@ -56,6 +82,24 @@ def block_overlaps(
                 yield Overlaps(doc[at], item[at], *starts, *sizes)
 
 
+def _unseeded(masks: Sequence[str], min_equal: int, n_words: int) -> Iterator[str]:
+    """How the stretches that no mask fits can begin, with a 1 for each equal word."""
+    seeded, begun = _any_of(masks).search, [("1", MATCH_SCORE, 0)]
+    while begun:
+        equal, score, peak = begun.pop()
+        if score < 0 or len(equal) > n_words or seeded(equal):
+            continue
+        if len(equal) == SEEDED_WITHIN or (score >= peak and equal.count("1") >= min_equal):
+            yield equal
+        else:
+            steps = ("0", SUBSTITUTION_SCORE), ("1", MATCH_SCORE)
+            begun += [(equal + bit, score + gain, max(peak, score)) for bit, gain in steps]
+
+
+def _any_of(masks: Sequence[str]) -> re.Pattern[str]:
+    return re.compile("|".join(masks).replace("0", "."))
+
+
 def _hit_diagonals(
     docs: Ragged, items: Ragged, masks: Sequence[str]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,10 +1,11 @@
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from shelfmart.llm import decontamination, queries
 from shelfmart.llm.decontamination import contamination_report, drop_contaminated, find_overlaps
 from tests.llm.corpus import ODD_ROWS, documents, ordered, prose, replace_words, stored
+from tests.llm.test_spaced_seeds import best_stretches
 
 ITEM, SHORT_ITEM = prose("item", 40), prose("short", 7)
 
@@ -89,6 +90,28 @@ def test_no_two_substitutions_hide_twelve_words():
         )
 
 
+@pytest.mark.parametrize("min_equal, share", [(10, 0.8), (7, 0.6)])
+def test_every_overlap_that_the_rule_accepts_is_found(spark, min_equal, share):
+    # Items, and copies with words replaced, made up for the test.
+    items = {n: " ".join(f"item{n}word{i}" for i in range(n)) for n in (*range(6, 12), 14, 59)}
+    copies = [equal for n in range(6, 12) for equal in product((True, False), repeat=n)]
+    copies += [[i not in out for i in range(14)] for out in combinations(range(14), 4)]
+    copies += [[i % 3 != phase for i in range(59)] for phase in range(3)]
+    texts = [
+        replace_words(items[len(equal)], {i for i, same in enumerate(equal) if not same})
+        for equal in copies
+    ]
+    expected = [
+        (doc_id, len(equal), start, start, length, n_equal)
+        for doc_id, equal in enumerate(copies)
+        for start, length in best_stretches(equal, 0, len(equal))
+        if (n_equal := sum(equal[start : start + length])) >= min(min_equal, share * len(equal))
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    rule = decontamination.OverlapRule(min_equal, share)
+    assert ordered(find_overlaps(docs, benchmark(spark, *items.items()), rule)) == ordered(expected)
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     items = benchmark(spark, (None, prose(7, 20)), (1, prose(6, 20)), (2, prose(9, 20)), (3, ""))
     kept = drop_contaminated(odd_docs, items)
