@@ -29,6 +29,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan ``conv_id``, ``turn``, ``role`` and ``text``, one row per turn."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in the folder, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name)

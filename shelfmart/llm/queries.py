@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import list_rows
 from shelfmart.llm.byte_bpe import ByteVocabulary, decode_ids, encode_texts
+from shelfmart.llm.conversation_trie import prefix_trie
 from shelfmart.llm.decontamination import contamination_report
 from shelfmart.llm.frames import batch_udf
 from shelfmart.llm.inputs import (
     read_benchmark,
+    read_conversations,
     read_documents,
     read_labels,
     read_pages,
     tokenizer_path,
 )
 from shelfmart.llm.jaccard_join import similarity_groups
+from shelfmart.llm.language_id import identify_languages, train_language_model
 from shelfmart.llm.quality_model import grade_documents, train_quality_model
 from shelfmart.llm.quality_rules import apply_rules, calibrate_cutoffs
 from shelfmart.llm.secret_scan import PATTERNS, find_secrets, learn_secret_model
+from shelfmart.llm.source_divergence import audit_sources
 from shelfmart.llm.token_counts import count_tokens
 from shelfmart.llm.token_files import read_token_files, write_token_files
 from shelfmart.llm.toxicity import score_toxicity, train_toxicity_model
@@ -144,6 +148,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its members and the words it saves."""
+    return prefix_trie(read_conversations(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents outside the ``held_out`` third."""
+    docs = read_documents(spark, data_dir)
+    predicted = identify_languages(docs, train_language_model(docs.where(~_held_out())))
+    return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and its ten most telling terms."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
