@@ -10,12 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.operators.crawl import CRAWL_ORDER
-from shelfmart.operators.detail import SKU_DAILY_METRICS
 from shelfmart.operators.gates import DEFAULT_LIMITS, quality_gates
 from shelfmart.operators.rows import newest_date
-from shelfmart.plans import collection, daily_run, loading, metrics_table, views
+from shelfmart.operators.trail import FACT_TRAIL
+from shelfmart.plans import collection, daily_run, loading, lookup, metrics_table, views
+from shelfmart.plans.corrections import correct_facts
 from shelfmart.plans.repair import repair_warehouse
 from shelfmart.plans.run_log import GatesFailed
+from shelfmart.plans.salvage import TornArchive, salvage_archive
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.queries.catalogue import QUERIES
 from shelfmart.schemas import DIM_CATEGORY, FACT_STAGING, WAREHOUSE_TABLES
@@ -31,6 +33,7 @@ STREAM_JOBS = {
     "overview": items.CategoryOverview,
     "price-moves": items.PriceMoves,
     "shortlist": items.LiveShortlist,
+    "page-log": pages.PageLog,
     "pages": pages.PageExtraction,
     "priced-items": pages.PricedItems,
     "progress": pages.CollectionProgress,
@@ -42,7 +45,9 @@ STORED_TABLES = {
     table.name: table
     for table in (
         *WAREHOUSE_TABLES,
-        SKU_DAILY_METRICS,
+        *metrics_table.METRICS_TABLES,
+        FACT_TRAIL,
+        pages.ARCHIVED_PAGES,
         collection.COLLECTED_ITEMS,
         collection.FETCH_LIST,
         collection.CORRECTIONS,
@@ -87,9 +92,10 @@ def run_archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Load, check and log every date after the last stored one."""
+    """Load, check and log every date after the last stored one, and optionally export each."""
     warehouse = Warehouse.set_up(spark, args.warehouse)
-    runs = daily_run.catch_up(warehouse, read_observations(spark, args.input))
+    observations = read_observations(spark, args.input)
+    runs = daily_run.catch_up(warehouse, observations, export_dir=args.export_dir)
     if complaints := [done.complaint for done in runs if done.failed_gates]:
         raise GatesFailed("\n".join(complaints))
 
@@ -108,15 +114,20 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     print(collection.rebuild_warehouse(source, warehouse, args.strict))
 
 
+def salvage(spark: SparkSession, args: Namespace) -> None:
+    """Copy the whole pages of a torn gzip archive to a new one, and quarantine the rest."""
+    print(salvage_archive(spark, args.archive, args.output, args.strict))
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Relink facts with dangling keys and rebuild product history in date order."""
     print(f"{len(repair_warehouse(Warehouse.open(spark, args.warehouse)))} dates rewritten")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small folders and patches that loads have added, so that reads are fastest."""
+    """Merge small folders, patches and adopted tables, so that reads and lookups are fastest."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    for table in WAREHOUSE_TABLES:
+    for table in STORED_TABLES.values():
         warehouse.compact(table)
 
 
@@ -126,6 +137,25 @@ def restate(spark: SparkSession, args: Namespace) -> None:
     loading.restate_facts(Warehouse.open(spark, args.warehouse), staged)
 
 
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Apply staged fact rows one by one, and record in fact_trail what each replaced."""
+    correct_facts(Warehouse.open(spark, args.warehouse), read_table(spark, args.input, FACT_STAGING))
+
+
+def product(spark: SparkSession, args: Namespace) -> None:
+    """Look up a SKU's facts and current version, or with --trail its corrections."""
+    find = lookup.sku_trail if args.trail else lookup.sku_facts
+    _deliver(find(Warehouse.open(spark, args.warehouse), args.sku), args.output)
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Look up the prices, averages, discounts and ranks of one SKU or one title."""
+    if (args.sku is None) == (args.title is None):
+        raise SystemExit("give either --sku or --title")
+    warehouse = Warehouse.open(spark, args.warehouse)
+    _deliver(lookup.product_history(warehouse, args.title, args.sku), args.output)
+
+
 def store_metrics(spark: SparkSession, args: Namespace) -> None:
     """Store the wide metrics table in the warehouse, where every later load refreshes it."""
     metrics_table.build_metrics(Warehouse.open(spark, args.warehouse))
@@ -144,7 +174,7 @@ def gates(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Replace the dashboard's CSV files and print their paths."""
+    """Bring the dashboard's CSV files up to date and print their paths."""
     written = views.export_warehouse(Warehouse.open(spark, args.warehouse), args.export_dir)
     print(*(path for paths in written.values() for path in paths), sep="\n")
 
@@ -230,11 +260,14 @@ _ARGUMENTS = {
     "--export-dir": {"help": "the folder of the dashboard's CSV sets"},
     "--archive": {"help": "read pages from this gzip archive instead of the page_archive table"},
     "--date": {"type": date.fromisoformat, "help": "a collection date, as YYYY-MM-DD"},
-    "--strict": {"action": "store_true", "help": "fail on a damaged line or an unparsable page"},
+    "--strict": {"action": "store_true", "help": "fail on torn bytes, bad lines or bad pages"},
+    "--sku": {"help": "a product code"},
+    "--title": {"help": "a product title, spelled exactly"},
+    "--trail": {"action": "store_true", "help": "show the corrections instead of the facts"},
     "--verify": {"action": "store_true", "help": "publish only if every constraint holds"},
     "--apply": {"action": "store_true", "help": "also load the corrections into the warehouse"},
     "--interval": {"help": "keep running with a batch this often, such as '5 minutes'"},
-    "--max-files": {"type": int, "help": "the most files per input and batch"},
+    "--max-files": {"type": int, "help": "the most Parquet files per input and batch"},
 }
 
 # Each command with its required and its optional arguments.
@@ -242,12 +275,16 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, str]] = {
     init: ("--warehouse", "--input"),
     run: ("--warehouse --input --export-dir", "--date"),
     run_archive: ("--warehouse --input --export-dir", "--date --archive --strict"),
-    catch_up: ("--warehouse --input", ""),
+    catch_up: ("--warehouse --input", "--export-dir"),
     backfill: ("--warehouse --input", "--verify"),
     rebuild: ("--warehouse --archive --input", "--strict"),
+    salvage: ("--archive --output", "--strict"),
     repair: ("--warehouse", ""),
     compact: ("--warehouse", ""),
     restate: ("--warehouse --input", ""),
+    correct: ("--warehouse --input", ""),
+    product: ("--warehouse --sku", "--trail --output"),
+    history: ("--warehouse", "--sku --title --output"),
     store_metrics: ("--warehouse", ""),
     gates: ("--warehouse", "--date"),
     export: ("--warehouse --export-dir", ""),
@@ -261,6 +298,15 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, str]] = {
     unused: ("--warehouse", ""),
 }
 
+_REPORTED_ERRORS = (
+    GatesFailed,
+    loading.IntegrityError,
+    collection.UnparsablePage,
+    TornArchive,
+    FileNotFoundError,
+    FileExistsError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -269,8 +315,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfmart").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (GatesFailed, loading.IntegrityError, collection.UnparsablePage, FileNotFoundError) as e:
-        logger.error("%s", e)
+    except _REPORTED_ERRORS as error:
+        logger.error("%s", error)
         return 1
     return 0
 

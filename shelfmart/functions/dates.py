@@ -35,6 +35,11 @@ def on_dates(column: str, dates: Iterable[date]) -> Column:
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
+def on_or_after(day: str | None) -> Column:
+    """Whether ``collection_date`` is not known to lie before a day, given in ISO form."""
+    return F.coalesce(F.col("collection_date") >= F.lit(day).cast("date"), F.lit(True))
+
+
 def utc_date(instant: str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -9,6 +9,7 @@ from shelfmart.operators.rows import latest_date
 from shelfmart.operators.series import MONTH_SPAN, with_series_metrics
 from shelfmart.operators.star import star_join
 from shelfmart.schemas import CATEGORY_DAY, SKU_DAY, Table
+from shelfmart.sources.keys import Keys
 from shelfmart.sources.scratch import materialize
 
 SKU_DAILY_METRICS = Table(
@@ -36,6 +37,7 @@ SKU_DAILY_METRICS = Table(
         "price_volatility_30d": "double",
     },
     date_column="collection_date",
+    lookup_keys=["sku", "title"],
 )
 
 
@@ -98,38 +100,43 @@ def price_history(
 ) -> DataFrame:
     """Prices, averages, discount and rank of one title or one SKU, newest first.
 
-    With neither given, the title shared by the most SKUs is shown. Only the series and the
-    category-days of the picked facts are computed.
+    With neither given, the title shared by the most SKUs is shown. Each scan of the facts is
+    filtered by the product's keys, SKUs or categories, so that Parquet can skip the rest.
     """
     if title is not None and sku is not None:
         raise ValueError("pick a product by title or by sku, not both")
     if sku is not None:
-        chosen = F.col("sku") == sku
+        chosen = Keys.listed("sku", [sku])
     else:
-        chosen = F.col("title") == (_most_shared_title(products) if title is None else title)
+        has_title = F.col("title") == (_most_shared_title(products) if title is None else title)
+        chosen = Keys.of(products.where(has_title), "product_key")
 
     picked = materialize(
-        star_join(facts, products, categories).where(chosen).select("sku", *CATEGORY_DAY, "title")
+        star_join(chosen.narrow(facts), products, categories).select("sku", *CATEGORY_DAY, "title")
     )
-    averages = with_series_metrics(facts.join(picked, "sku", "left_semi"))
-    return (
-        _ranks_among_peers(facts, picked)
+    averages = with_series_metrics(Keys.of(picked).narrow(facts))
+    return newest_first(
+        _ranks_among_peers(Keys.of(picked, "category_key").narrow(facts), picked)
         .join(picked.select(*SKU_DAY, "title"), SKU_DAY)
         .join(averages.select(*SKU_DAY, "avg_price_7d", "avg_price_30d"), SKU_DAY)
-        .select(
-            *SKU_DAY,
-            _recency().alias("recency"),
-            "title",
-            "current_price",
-            "avg_price_7d",
-            "avg_price_30d",
-            discount_depth().alias("discount_depth"),
-            "category_price_rank",
-        )
-        .orderBy(F.desc("collection_date"), "sku")
+        .withColumn("discount_depth", discount_depth())
     )
 
 
+def newest_first(metrics: DataFrame) -> DataFrame:
+    """A product's rows of the wide metrics as its price history."""
+    return metrics.select(
+        *SKU_DAY,
+        _recency().alias("recency"),
+        "title",
+        "current_price",
+        "avg_price_7d",
+        "avg_price_30d",
+        "discount_depth",
+        "category_price_rank",
+    ).orderBy(F.desc("collection_date"), "sku")
+
+
 def _ranks_among_peers(facts: DataFrame, picked: DataFrame) -> DataFrame:
     """The picked facts with their ranks, for which only their own category-days are ranked."""
     peers = facts.join(picked.select(*CATEGORY_DAY).distinct(), CATEGORY_DAY, "left_semi")

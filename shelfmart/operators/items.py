@@ -30,7 +30,10 @@ def accepted_items(items: DataFrame) -> DataFrame:
     return with_rejection_reason(items).where("reason IS NULL").drop("reason")
 
 
-def winning_items(items: DataFrame, order: Sequence[str] = INGEST_ORDER) -> DataFrame:
+def winning_items(
+    items: DataFrame, order: Sequence[str] = INGEST_ORDER, counted: bool = False
+) -> DataFrame:
     """The last accepted item per SKU and date, with the default currency filled in."""
     accepted = accepted_items(items).select(*order, "collection_date", *LOADED_FIELDS)
-    return latest_by(accepted, SKU_DAY, *order).fillna({"currency": DEFAULT_CURRENCY})
+    winners = latest_by(accepted, SKU_DAY, *order, counted=counted)
+    return winners.fillna({"currency": DEFAULT_CURRENCY})

@@ -50,8 +50,12 @@ def with_overview_figures(stats: DataFrame, category: str = "category_key") -> D
 
 def category_overview(facts: DataFrame, categories: DataFrame) -> DataFrame:
     """Size, price level, spread and index per category and day. The basket is not held fixed."""
-    overview = with_overview_figures(category_daily_stats(facts))
-    return with_category_name(overview, categories).select(
+    return overview_of_stats(category_daily_stats(facts), categories)
+
+
+def overview_of_stats(stats: DataFrame, categories: DataFrame) -> DataFrame:
+    """The category overview from the ``category_daily_stats`` of all dates."""
+    return with_category_name(with_overview_figures(stats), categories).select(
         "category_key", "category_name", "collection_date", *OVERVIEW_FIGURES
     )
 

@@ -1,10 +1,11 @@
 """Exact ranks, medians and quantiles within groups of any size.
 
 A window puts a whole group into one task, and adaptive execution cannot split it. So the groups
-are counted first. While all of them are small, one window or aggregate does the work. Beyond
-that, the rows are reduced to a *ladder*, which holds each distinct value once together with the
-number of rows below it. The ladder is summed up in narrow bands of values and joined back, so
-no task ever sees a whole group, and many rows of one value cost no more than one.
+are counted first, unless their sizes are known. While all of them are small, one window or
+aggregate does the work. Beyond that, the rows are reduced to a *ladder*, which holds each distinct
+value once together with the number of rows below it. The ladder is summed up in narrow bands of
+values and joined back, so no task ever sees a whole group, and many rows of one value cost no more
+than one.
 """
 
 import math
@@ -86,10 +87,21 @@ def group_quantiles(
     )
 
 
+def with_group_sizes(rows: DataFrame, group: list[str], groups: int, largest: int) -> DataFrame:
+    """Note upper bounds on the number and size of groups, so that ranking need not count them.
+
+    The note is metadata of the first group column, and so passes through filters and joins. It only
+    chooses between two plans with the same result.
+    """
+    return rows.withMetadata(group[0], {",".join(group): [groups, largest]})
+
+
 def _count_groups(rows: DataFrame, group: list[str]) -> tuple[int, bool]:
     """The number of groups, and whether each is small enough for one task."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    groups, largest = rows.groupBy(*group).count().selectExpr("count(*)", "max(count)").first()
+    noted = rows.schema[group[0]].metadata.get(",".join(group))
+    sizes = rows.groupBy(*group).count()
+    groups, largest = noted or sizes.selectExpr("count(*)", "max(count)").first()
     return groups, not groups or largest <= limit
 
 

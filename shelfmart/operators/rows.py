@@ -7,18 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
-    """Per key, the row that comes last by the ``order`` columns.
+def latest_by(rows: DataFrame, key: Sequence[str], *order: str, counted: bool = False) -> DataFrame:
+    """Per key, the row that comes last by the ``order`` columns, if ``counted`` with ``copies``.
 
     An aggregate, not a window: each task reduces its own copies of a hot key before the shuffle.
     """
     values = [column for column in rows.columns if column not in key]
     latest = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS latest")
-    return (
-        rows.groupBy(*key)
-        .agg(latest)
-        .selectExpr(*(column if column in key else f"latest.{column}" for column in rows.columns))
-    )
+    columns = [column if column in key else f"latest.{column}" for column in rows.columns]
+    grouped = rows.groupBy(*key).agg(latest, F.count("*").alias("copies"))
+    return grouped.selectExpr(*columns, *(["copies"] if counted else []))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:

@@ -44,7 +44,7 @@ def following(column: str | Column, facts_ahead: int = 1) -> Column:
 def with_series_metrics(facts: DataFrame) -> DataFrame:
     """Add moving averages, price changes and volatility. Spark prunes those left unused."""
     month = last_facts(MONTH_SPAN)
-    return facts.withColumns(
+    looking_back = facts.withColumns(
         {
             "avg_price_7d": F.avg("current_price").over(last_facts(WEEK_SPAN)),
             "avg_price_30d": F.avg("current_price").over(month),
@@ -53,7 +53,13 @@ def with_series_metrics(facts: DataFrame) -> DataFrame:
             "prior_day_price": previous("current_price"),
             "prior_week_price": previous("current_price", WEEK_SPAN),
         }
-    ).withColumns(
+    )
+    return with_series_figures(looking_back)
+
+
+def with_series_figures(looking_back: DataFrame) -> DataFrame:
+    """Add the figures that follow from a fact's earlier prices and their deviation."""
+    return looking_back.withColumns(
         {
             "days_in_30d_window": F.expr(f"CAST(least(fact_no, {MONTH_SPAN}) AS bigint)"),
             "price_volatility_30d": round_half_away(F.col("deviation_30d"), 4),

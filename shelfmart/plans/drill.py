@@ -1,8 +1,5 @@
 """A staged outage, for rehearsing how the daily job recovers from dying in mid-load."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from shelfmart.plans.warehouse import Warehouse
@@ -16,7 +13,8 @@ class DrillOutage(Exception):
 class OutageWarehouse(Warehouse):
     """A warehouse that fails at the worst moment: dimensions and facts written, none published."""
 
-    def replace(self, table: Table, rows: DataFrame, dates: Collection[date] = ()) -> None:
-        super().replace(table, rows, dates)
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> tuple[str, list[str]]:
+        written = super()._write(table, rows, suffix)
         if table is FACT_PRICE_DAILY:
             raise DrillOutage(f"drill: stopped before publishing {table.name}")
+        return written

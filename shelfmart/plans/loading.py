@@ -2,8 +2,8 @@
 
 ``load_day`` extends product history at its end, which costs one day's work. ``load_history``
 takes items of any date and rebuilds the history of their SKUs. ``restate_facts`` merges fact rows
-that are already keyed. These rewrite the dates that they change. ``load_increment`` is for small
-and frequent batches, and writes only the facts and versions that differ.
+that are already keyed. ``load_increment`` is for small and frequent batches, and reads only the
+stored rows of their SKUs. All write just the facts and versions that they bring or change.
 """
 
 import logging
@@ -16,26 +16,26 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators import versions
 from shelfmart.operators.constraints import check_staged_facts, integrity_report
-from shelfmart.operators.detail import SKU_DAILY_METRICS
 from shelfmart.operators.dimensions import calendar_rows, unseen_categories, with_category_key
-from shelfmart.operators.items import (
-    INGEST_ORDER,
-    rejected_items,
-    winning_items,
-    with_rejection_reason,
-)
+from shelfmart.operators.items import INGEST_ORDER, rejected_items, winning_items
 from shelfmart.operators.rows import distinct_dates, latest_by, upsert
 from shelfmart.parallel import side_by_side
 from shelfmart.plans.metrics_table import refresh_metrics
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import DIM_CATEGORY, DIM_DATE, DIM_PRODUCT, FACT_PRICE_DAILY, SKU_DAY
-from shelfmart.sources.scratch import materialize, scratch_scope
+from shelfmart.sources.keys import Keys
+from shelfmart.sources.scratch import (
+    materialize,
+    materialize_dated,
+    materialize_observing,
+    scratch_scope,
+)
 from shelfmart.sources.tables import single_row
 
 logger = logging.getLogger(__name__)
 
 # Gives the winning items of some SKUs on some dates, those being loaded included.
-WinnerLookup = Callable[[DataFrame, Collection[date]], DataFrame]
+WinnerLookup = Callable[[Keys, Collection[date]], DataFrame]
 
 
 class IntegrityError(Exception):
@@ -86,8 +86,7 @@ def load_day(warehouse: Warehouse, batch: Batch, run_date: date) -> LoadCounts:
         )
         dates = [run_date]
         if run_date in warehouse.fact_dates():
-            facts = _differing_facts(warehouse, facts, dates)
-            dates = distinct_dates(facts)
+            facts, dates = _differing_facts(warehouse, facts, dates, Keys.of(winners))
         _upsert_facts(warehouse, _stamped(facts), dates)
     return counts
 
@@ -102,43 +101,57 @@ def load_history(warehouse: Warehouse, batch: Batch, verify: bool = False) -> Lo
         counts, winners = _admit(warehouse, batch.items, batch)
         sightings = add_dimensions(warehouse, winners, distinct_dates(batch.items))
         facts, products, categories = warehouse.star()
-        timeline = materialize(versions.revised_timeline(sightings, facts, products, categories))
-        rebuilt = versions.replace_history(products, timeline, warehouse.key_floor())
-        warehouse.replace(DIM_PRODUCT, rebuilt)
-        changed = timeline.where("changed")
-        _upsert_facts(warehouse, _stamped(_keyed(warehouse, changed)), distinct_dates(changed))
+        timeline, dates = materialize_dated(
+            versions.revised_timeline(sightings, facts, products, categories), "changed"
+        )
+        openings, floor = timeline.where("opens"), warehouse.key_floor()
+        rebuilt = materialize(versions.open_versions(openings, products, floor))
+        revised = materialize(versions.changed_histories(rebuilt, products))
+        if not revised.isEmpty():
+            warehouse.patch(DIM_PRODUCT, revised)
+        _upsert_facts(warehouse, _stamped(_keyed(timeline.where("changed"), rebuilt)), dates)
         if verify:
             raise_for_findings(integrity_report(warehouse.read))
     return counts
 
 
 def load_increment(
-    warehouse: Warehouse, winners: DataFrame, dates: Collection[date], recall: WinnerLookup
+    warehouse: Warehouse,
+    winners: DataFrame,
+    dates: Collection[date],
+    skus: Keys,
+    recall: WinnerLookup,
 ) -> None:
-    """Load accepted items of some dates, one per SKU and date, in place of any stored facts.
+    """Load accepted items of some dates and SKUs, one per SKU and date, in place of stored facts.
 
     Most items only confirm a stored version. A SKU with any other item has its history replayed
     from that item's date on, so items that arrive in date order read no earlier facts. A fact
     keeps no rating or address of its own, so the replay has to ``recall`` the items.
     """
     with scratch_scope(), warehouse.transaction():
-        sightings, products = add_dimensions(warehouse, winners, dates), warehouse.read(DIM_PRODUCT)
-        entries = materialize(versions.with_confirmed_version(sightings, products))
-        unconfirmed = entries.where("valid_from IS NULL")
-        if disturbed := distinct_dates(unconfirmed):
+        sightings = add_dimensions(warehouse, winners, dates)
+        products = warehouse.read(DIM_PRODUCT, keys=skus)
+        entries, disturbed = materialize_dated(
+            versions.with_confirmed_version(sightings, products), "valid_from IS NULL"
+        )
+        if disturbed:
+            unconfirmed = entries.where("valid_from IS NULL")
             starts = unconfirmed.groupBy("sku").agg(F.min("collection_date").alias("since"))
+            replayed = Keys.of(unconfirmed)
             later = [day for day in warehouse.fact_dates() if day >= disturbed[0]]
-            stored = warehouse.read(FACT_PRICE_DAILY, later)
-            items = recall(starts, {*disturbed, *later})
+            stored = warehouse.read(FACT_PRICE_DAILY, later, replayed)
+            items = recall(replayed, {*disturbed, *later})
             history = with_category_key(items, warehouse.read(DIM_CATEGORY))
             timeline = materialize(versions.replayed_timeline(history, starts, stored, products))
-            openings, floor = timeline.where("opens"), warehouse.key_floor()
-            warehouse.upsert(DIM_PRODUCT, versions.open_versions(openings, products, floor))
+            openings = timeline.where("opens")
+            floor = max(warehouse.highest_product_key(), warehouse.key_floor())
+            warehouse.patch(DIM_PRODUCT, versions.open_versions(openings, products, floor))
             entries, dates = upsert(entries, timeline.where("is_fact"), SKU_DAY), {*dates, *later}
-        facts = _stamped(_differing_facts(warehouse, _keyed(warehouse, entries), dates))
-        if dates := distinct_dates(facts):
-            warehouse.upsert(FACT_PRICE_DAILY, facts, dates)
-        _refresh_any_metrics(warehouse, facts)
+        keyed = _keyed(entries, warehouse.read(DIM_PRODUCT, keys=skus))
+        facts, dates = _differing_facts(warehouse, keyed, dates, skus)
+        if dates:
+            warehouse.upsert(FACT_PRICE_DAILY, _stamped(facts), dates, skus)
+        refresh_metrics(warehouse, facts, dates)
 
 
 def raise_for_findings(report: DataFrame) -> None:
@@ -169,7 +182,7 @@ def merge_product_history(warehouse: Warehouse, batch: Batch) -> LoadCounts:
 
 
 def restate_facts(warehouse: Warehouse, staged: DataFrame) -> list[date]:
-    """Merge staged fact rows into the stored facts, and return the dates that were rewritten.
+    """Merge staged fact rows into the stored facts, and return the dates that they fall on.
 
     Rows with a forbidden null or an unknown key are quarantined. Of the rest, the last by
     ``stage_seq`` replaces the stored fact of its SKU and date in full.
@@ -191,7 +204,7 @@ def admit_staged_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def write_facts(warehouse: Warehouse, facts: DataFrame) -> list[date]:
-    """Let keyed facts replace those of their SKU and date, and return the dates rewritten."""
+    """Let keyed facts replace those of their SKU and date, and return their dates."""
     dates = distinct_dates(facts)
     with warehouse.transaction():
         _upsert_facts(warehouse, facts, dates)
@@ -229,16 +242,14 @@ def add_categories(warehouse: Warehouse, items: DataFrame) -> None:
 
 
 def _admit(warehouse: Warehouse, items: DataFrame, batch: Batch) -> tuple[LoadCounts, DataFrame]:
-    """Count the items, quarantine the rejected ones and pick the winners, writing no table."""
-    tally = with_rejection_reason(items).selectExpr("count(*)", "count_if(reason IS NULL)")
-    counts, winners, *_ = side_by_side(
+    """Pick the winners and quarantine the rejected items. Each pass counts while it writes."""
+    winning = winning_items(items, batch.order, counted=True)
+    (winners, seen), rejected = side_by_side(
         warehouse.spark,
-        lambda: LoadCounts(*tally.first()),
-        lambda: materialize(winning_items(items, batch.order)),
+        lambda: materialize_observing(winning, accepted="coalesce(sum(copies), 0)"),
         lambda: warehouse.quarantine(batch.source, rejected_items(items)),
-        warehouse.key_floor,
     )
-    return counts, winners
+    return LoadCounts(seen["accepted"] + rejected, seen["accepted"]), winners.drop("copies")
 
 
 def _extend_products(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
@@ -247,20 +258,22 @@ def _extend_products(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     compared = materialize(versions.compare_with_current(sightings, products))
     if not compared.where("opens").isEmpty():
         extended = versions.extend_history(products, compared, warehouse.key_floor())
-        warehouse.upsert(DIM_PRODUCT, extended)
+        warehouse.patch(DIM_PRODUCT, extended)
     return compared
 
 
-def _keyed(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+def _keyed(entries: DataFrame, products: DataFrame) -> DataFrame:
     """Facts that name their version by ``valid_from``, with its ``product_key``."""
-    keys = warehouse.read(DIM_PRODUCT).select(*versions.VERSION, "product_key")
+    keys = products.select(*versions.VERSION, "product_key")
     return entries.select(*versions.FACT_ENTRY).join(keys, versions.VERSION)
 
 
-def _differing_facts(warehouse: Warehouse, facts: DataFrame, dates: Collection[date]) -> DataFrame:
-    """Those of the facts that are not already stored just so."""
-    stored = warehouse.read(FACT_PRICE_DAILY, dates).drop("loaded_at")
-    return materialize(facts.select(*stored.columns).subtract(stored))
+def _differing_facts(
+    warehouse: Warehouse, facts: DataFrame, dates: Collection[date], skus: Keys
+) -> tuple[DataFrame, list[date]]:
+    """Those of the facts that are not already stored just so, and their dates."""
+    stored = warehouse.read(FACT_PRICE_DAILY, dates, skus).drop("loaded_at")
+    return materialize_dated(facts.select(*stored.columns).subtract(stored))
 
 
 def _stamped(facts: DataFrame) -> DataFrame:
@@ -268,13 +281,9 @@ def _stamped(facts: DataFrame) -> DataFrame:
 
 
 def _upsert_facts(warehouse: Warehouse, facts: DataFrame, dates: Collection[date]) -> None:
-    """The last step of a batch load: rewrite the dates, and refresh any stored metrics."""
-    if dates:
-        stored = warehouse.read(FACT_PRICE_DAILY, dates)
-        warehouse.replace(FACT_PRICE_DAILY, upsert(stored, facts, SKU_DAY))
-    _refresh_any_metrics(warehouse, facts)
-
-
-def _refresh_any_metrics(warehouse: Warehouse, written: DataFrame) -> None:
-    if warehouse.has(SKU_DAILY_METRICS):
-        refresh_metrics(warehouse, written)
+    """The last step of a batch load: write the facts alone, and refresh any stored metrics."""
+    if not set(dates).isdisjoint(warehouse.fact_dates()):
+        warehouse.patch(FACT_PRICE_DAILY, facts)
+    elif dates:
+        warehouse.replace(FACT_PRICE_DAILY, facts)
+    refresh_metrics(warehouse, facts, dates)

@@ -1,17 +1,50 @@
-"""A stored copy of the wide metrics table, kept right without recomputing all of it."""
+"""Stored metrics that every load keeps right, at a cost that follows what the load changed.
+
+Three tables are kept: the wide metrics, each category's daily statistics, and the tail of each
+SKU's price series. Facts of the newest date only carry the tails forward, so a daily load reads no
+older fact. Facts of earlier dates have the series of their own SKUs computed again.
+"""
+
+from collections.abc import Collection
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.dates import on_dates
 from shelfmart.functions.money import discount_depth
 from shelfmart.operators.detail import SKU_DAILY_METRICS, sku_daily_metrics
+from shelfmart.operators.overview import category_daily_stats
 from shelfmart.operators.peers import with_peer_metrics
-from shelfmart.operators.rows import distinct_dates, upsert
+from shelfmart.operators.rows import day_slice, upsert
 from shelfmart.operators.series import MONTH_SPAN, so_far, with_series_metrics
 from shelfmart.operators.star import star_join
+from shelfmart.operators.tails import (
+    SERIES_TAILS,
+    carried_forward,
+    newest_series_metrics,
+    series_tails,
+)
+from shelfmart.parallel import side_by_side
 from shelfmart.plans.warehouse import Warehouse
-from shelfmart.schemas import DIM_PRODUCT, FACT_PRICE_DAILY, SKU_DAY
-from shelfmart.sources.scratch import materialize, scratch_scope
+from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT, FACT_PRICE_DAILY, SKU_DAY, Table
+from shelfmart.sources.keys import Keys
+from shelfmart.sources.scratch import materialize, materialize_dated, scratch_scope
+
+CATEGORY_STATS = Table(
+    "category_daily_stats",
+    {
+        "category_key": "bigint",
+        "collection_date": "date",
+        "sku_count": "bigint",
+        "mean_price": "double",
+        "lowest_price": "double",
+        "highest_price": "double",
+    },
+)
+
+METRICS_TABLES = (SKU_DAILY_METRICS, CATEGORY_STATS, SERIES_TAILS)
 
 _SERIES_COLUMNS = [
     *SKU_DAY,
@@ -26,46 +59,98 @@ _SERIES_COLUMNS = [
 
 
 def build_metrics(warehouse: Warehouse) -> None:
-    """Store the whole metrics table in the warehouse. From then on every load refreshes it."""
-    with warehouse.transaction():
-        stale = warehouse.written_dates(SKU_DAILY_METRICS)
-        warehouse.replace(SKU_DAILY_METRICS, sku_daily_metrics(*warehouse.star()), stale)
+    """Store the metrics of all history in the warehouse. From then on every load refreshes them."""
+    with scratch_scope(), warehouse.transaction():
+        star, stale = warehouse.star(), warehouse.written_dates(SKU_DAILY_METRICS)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(SKU_DAILY_METRICS, sku_daily_metrics(*star), stale),
+            lambda: warehouse.replace(CATEGORY_STATS, category_daily_stats(star.facts)),
+            lambda: warehouse.replace(SERIES_TAILS, series_tails(star.facts)),
+        )
 
 
-def refresh_metrics(warehouse: Warehouse, written: DataFrame) -> None:
-    """Update the metrics for the facts that the open transaction has just ``written``.
+def ensure_metrics(warehouse: Warehouse) -> None:
+    """Build the stored metrics unless the warehouse has all their tables."""
+    warehouse.refresh()
+    if not all(map(warehouse.has, METRICS_TABLES)):
+        build_metrics(warehouse)
 
-    A fact reaches the series metrics of its SKU's next 29 facts, and the peer metrics of its
-    date. Only the series of restated SKUs are computed again, and only the dates that they reach
-    are rewritten.
-    """
+
+def refresh_metrics(warehouse: Warehouse, written: DataFrame, dates: Collection[date]) -> None:
+    """Update any stored metrics for the facts, of some dates, that the open transaction wrote."""
+    if not warehouse.has(SKU_DAILY_METRICS):
+        return
     with scratch_scope(), warehouse.transaction():
-        facts, products, categories = warehouse.star()
-        last_restated = F.expr("max(if(restated, fact_no, NULL))").over(so_far())
-        marks = _restated_sku_days(warehouse, written).withColumn("restated", F.lit(True))
-        revised = materialize(
-            with_series_metrics(facts.join(marks, "sku", "left_semi").join(marks, SKU_DAY, "left"))
-            .withColumn("facts_since", F.col("fact_no") - last_restated)
-            .where(F.col("facts_since") < MONTH_SPAN)
-            .select(*_SERIES_COLUMNS)
-        )
-        if not (dates := distinct_dates(revised)):
+        ensure_metrics(warehouse)
+        restated = written.select(*SKU_DAY)
+        if (retitled := _retitled_sku_days(warehouse)) is not None:
+            refresh = partial(_revise, warehouse, materialize(restated.union(retitled).distinct()))
+        elif not dates:
             return
+        elif list(dates) == warehouse.fact_dates()[-1:]:
+            refresh = partial(_extend, warehouse, written, *dates)
+        else:
+            refresh = partial(_revise, warehouse, restated)
+        side_by_side(warehouse.spark, refresh, lambda: _refresh_category_stats(warehouse, dates))
+
+
+def _extend(warehouse: Warehouse, written: DataFrame, newest: date) -> None:
+    """Make the newest date's metrics from its own facts and the tails."""
+    if newest in warehouse.written_dates(SKU_DAILY_METRICS):
+        tails = warehouse.read(SERIES_TAILS, keys=Keys.of(written))
+        warehouse.patch(SERIES_TAILS, carried_forward(tails, written))
+    else:
+        # A new date moves nearly every tail, so a patch would be as large as the table.
+        tails, facts = warehouse.read(SERIES_TAILS), warehouse.read(FACT_PRICE_DAILY, [newest])
+        warehouse.replace(SERIES_TAILS, upsert(tails, carried_forward(tails, facts), ["sku"]))
+    series = day_slice(newest_series_metrics(warehouse.read(SERIES_TAILS)), newest)
+    _write_dates(warehouse, series, [newest])
+
+
+def _revise(warehouse: Warehouse, restated: DataFrame) -> None:
+    """Compute the series of restated SKUs again, and rewrite only the dates that they reach.
+
+    A fact reaches the series metrics of its SKU's next 29 facts, and the peer metrics of its date.
+    """
+    facts = warehouse.read(FACT_PRICE_DAILY, keys=Keys.of(restated))
+    last_restated = F.expr("max(if(restated, fact_no, NULL))").over(so_far())
+    marks = restated.withColumn("restated", F.lit(True))
+    revised, dates = materialize_dated(
+        with_series_metrics(facts.join(marks, SKU_DAY, "left"))
+        .withColumn("facts_since", F.col("fact_no") - last_restated)
+        .where(F.col("facts_since") < MONTH_SPAN)
+        .select(*_SERIES_COLUMNS)
+    )
+    if dates:
         stored = warehouse.read(SKU_DAILY_METRICS, dates).select(*_SERIES_COLUMNS)
-        measured = with_peer_metrics(warehouse.read(FACT_PRICE_DAILY, dates)).join(
-            upsert(stored, revised, SKU_DAY), SKU_DAY
+        side_by_side(
+            warehouse.spark,
+            lambda: _write_dates(warehouse, upsert(stored, revised, SKU_DAY), dates),
+            lambda: warehouse.patch(SERIES_TAILS, series_tails(facts)),
         )
-        rows = star_join(measured, products, categories)
-        warehouse.replace(SKU_DAILY_METRICS, rows.withColumn("discount_depth", discount_depth()))
-
-
-def _restated_sku_days(warehouse: Warehouse, written: DataFrame) -> DataFrame:
-    """The SKU-days that were written, and those whose version the load retitled or removed."""
-    facts, products, _ = warehouse.star()
-    published = Warehouse(warehouse.spark, warehouse.root).read(DIM_PRODUCT)
-    touched = written.select(*SKU_DAY)
-    if published.sameSemantics(products):
-        return touched
-    outdated = published.join(products, ["product_key", "title"], "left_anti")
-    retitled = facts.join(outdated, "product_key", "left_semi").select(*SKU_DAY)
-    return materialize(touched.union(retitled).distinct())
+
+
+def _write_dates(warehouse: Warehouse, series: DataFrame, dates: Collection[date]) -> None:
+    compared = with_peer_metrics(warehouse.read(FACT_PRICE_DAILY, dates))
+    measured = compared.join(series.select(*_SERIES_COLUMNS), SKU_DAY)
+    rows = star_join(measured, warehouse.read(DIM_PRODUCT), warehouse.read(DIM_CATEGORY))
+    warehouse.replace(SKU_DAILY_METRICS, rows.withColumn("discount_depth", discount_depth()), dates)
+
+
+def _refresh_category_stats(warehouse: Warehouse, dates: Collection[date]) -> None:
+    kept = warehouse.read(CATEGORY_STATS).where(~on_dates("collection_date", dates))
+    revised = category_daily_stats(warehouse.read(FACT_PRICE_DAILY, dates))
+    warehouse.replace(CATEGORY_STATS, kept.unionByName(revised).hint("rebalance"))
+
+
+def _retitled_sku_days(warehouse: Warehouse) -> DataFrame | None:
+    """The SKU-days whose version the load has retitled or removed, if there is such a version."""
+    published = Warehouse(warehouse.spark, warehouse.root)
+    if published.fingerprint([DIM_PRODUCT]) == warehouse.fingerprint([DIM_PRODUCT]):
+        return None
+    before, after = published.read(DIM_PRODUCT), warehouse.read(DIM_PRODUCT)
+    outdated = Keys.of(before.join(after, ["product_key", "title"], "left_anti"), "product_key")
+    if not outdated.buckets:
+        return None
+    return warehouse.read(FACT_PRICE_DAILY, keys=outdated).select(*SKU_DAY)

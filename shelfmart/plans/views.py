@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators import detail, overview, peers, runs, series, shortlist
 from shelfmart.parallel import side_by_side
+from shelfmart.plans.metrics_table import CATEGORY_STATS, ensure_metrics
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT, FACT_PRICE_DAILY, RUN_LOG, WAREHOUSE_TABLES
-from shelfmart.sources.csv_files import files_stamped, read_csv, write_csv
+from shelfmart.sources.csv_files import read_csv, refresh_csv, refresh_dated_csv, write_csv
+from shelfmart.sources.scratch import scratch_scope
 from shelfmart.sources.tables import Star
 
 # Each view as a function of the star schema and the run log, basic metrics first.
@@ -71,38 +73,46 @@ def profile_views(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.sql(" UNION ALL ".join(selects))
 
 
-def export_dashboard(
-    star: Star,
-    run_log: DataFrame,
-    export_dir: str,
-    stored_metrics: DataFrame | None = None,
-    star_stamp: str = "",
-) -> dict[str, list[str]]:
-    """Replace the dashboard's four CSV sets, and return the files of each view.
-
-    The wide table is copied from ``stored_metrics`` if given. The sets that depend on the star
-    alone stay as they are if they were last made from a star with the same ``star_stamp``.
-    """
-    spark = run_log.sparkSession
+def export_dashboard(star: Star, run_log: DataFrame, export_dir: str) -> dict[str, list[str]]:
+    """Replace the dashboard's four CSV sets in full, and return the files of each view."""
 
     def export(name: str) -> list[str]:
-        folder, stamp = f"{export_dir}/{name}", "" if name == "v_run_log_status" else star_stamp
-        if unchanged := files_stamped(spark, folder, stamp):
-            return unchanged
-        is_stored = name == "v_sku_daily_metrics" and stored_metrics is not None
-        return write_csv(stored_metrics if is_stored else VIEWS[name](star, run_log), folder, stamp)
+        return write_csv(VIEWS[name](star, run_log), f"{export_dir}/{name}")
 
     exports = (partial(export, name) for name in DASHBOARD_VIEWS)
-    return dict(zip(DASHBOARD_VIEWS, side_by_side(spark, *exports)))
+    return dict(zip(DASHBOARD_VIEWS, side_by_side(run_log.sparkSession, *exports)))
 
 
 def export_warehouse(warehouse: Warehouse, export_dir: str) -> dict[str, list[str]]:
-    """Export a warehouse as last published, computing only what is neither stored nor exported."""
-    star = warehouse.star()
-    wide = detail.SKU_DAILY_METRICS
-    stored_metrics = warehouse.read(wide) if warehouse.has(wide) else None
-    stamp = warehouse.fingerprint([FACT_PRICE_DAILY, DIM_PRODUCT, DIM_CATEGORY])
-    return export_dashboard(star, warehouse.read(RUN_LOG), export_dir, stored_metrics, stamp)
+    """Bring the four CSV sets up to date with a warehouse, and return the files of each view.
+
+    Only the dates of the wide set and the other sets whose content may have changed are written,
+    and no facts are read but those of the newest date. For that, the first export of a warehouse
+    stores its metrics there, and so counts as a write.
+    """
+    ensure_metrics(warehouse)
+    spark, read, wide = warehouse.spark, warehouse.read, detail.SKU_DAILY_METRICS
+    star_stamp = warehouse.fingerprint([FACT_PRICE_DAILY, DIM_PRODUCT, DIM_CATEGORY])
+
+    def market_overview() -> DataFrame:
+        return overview.overview_of_stats(read(CATEGORY_STATS), read(DIM_CATEGORY))
+
+    def newest_shortlist() -> DataFrame:
+        facts = read(FACT_PRICE_DAILY, warehouse.fact_dates()[-1:])
+        return shortlist.repricing_shortlist(facts, read(DIM_PRODUCT), read(DIM_CATEGORY))
+
+    refreshes = (
+        (refresh_dated_csv, warehouse.date_stamps(wide), partial(read, wide)),
+        (refresh_csv, star_stamp, market_overview),
+        (refresh_csv, star_stamp, newest_shortlist),
+        (refresh_csv, warehouse.fingerprint([RUN_LOG]), lambda: runs.run_log_status(read(RUN_LOG))),
+    )
+    exports = (
+        partial(refresh, spark, f"{export_dir}/{name}", *source)
+        for name, (refresh, *source) in zip(DASHBOARD_VIEWS, refreshes)
+    )
+    with scratch_scope():
+        return dict(zip(DASHBOARD_VIEWS, side_by_side(spark, *exports)))
 
 
 def read_export(spark: SparkSession, export_dir: str, name: str) -> DataFrame:

@@ -1,18 +1,30 @@
 """The stored star schema and its audit log."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT, FACT_PRICE_DAILY, WAREHOUSE_TABLES, Table
+from shelfmart.operators.ranking import with_group_sizes
+from shelfmart.schemas import (
+    CATEGORY_DAY,
+    DIM_CATEGORY,
+    DIM_PRODUCT,
+    FACT_PRICE_DAILY,
+    WAREHOUSE_TABLES,
+    Table,
+)
+from shelfmart.sources.keys import Keys
 from shelfmart.sources.scratch import scratch_folder
-from shelfmart.sources.store import TableStore
+from shelfmart.sources.store import ADOPTED, TableStore
 from shelfmart.sources.tables import Star
 
 _ADOPTED_FACTS = "adopted_facts"
+_HIGHEST_PRODUCT_KEY = "highest_product_key"
+# Per folder of facts and date, the number of categories and the size of the largest.
+_GROUP_SIZES = "group_sizes"
 
 
 class Warehouse(TableStore):
@@ -36,8 +48,19 @@ class Warehouse(TableStore):
 
     def adopt(self, folder: str, tables: Iterable[Table]) -> None:
         with self.transaction():
-            super().adopt(folder, tables)
-            self.properties.pop(_ADOPTED_FACTS, None)
+            super().adopt(folder, tables := list(tables))
+            self.properties.pop(_HIGHEST_PRODUCT_KEY, None)
+            if FACT_PRICE_DAILY in tables:
+                self._survey_adopted_facts()
+
+    def read(
+        self, table: Table, dates: Collection[date] | None = None, keys: Keys | None = None
+    ) -> DataFrame:
+        """As in any store. Facts also tell how large their categories are, which saves counting."""
+        rows = super().read(table, dates, keys)
+        if table is not FACT_PRICE_DAILY or (sizes := self._group_sizes(dates)) is None:
+            return rows
+        return with_group_sizes(rows, CATEGORY_DAY, *sizes)
 
     def star(self) -> Star:
         """Facts, products and categories as last published, consistent with one another."""
@@ -61,15 +84,65 @@ class Warehouse(TableStore):
         """A number above which no fact's key dangles, so that a new key adopts no old fact."""
         return self._adopted_facts()["highest_key"]
 
+    def highest_product_key(self) -> int:
+        """A number that no version's key exceeds. Once asked for, it is kept up by each write."""
+        if _HIGHEST_PRODUCT_KEY not in self.properties:
+            self._note_product_keys(self.read(DIM_PRODUCT))
+        return self.properties[_HIGHEST_PRODUCT_KEY]
+
     def _adopted_facts(self) -> dict:
-        """What the manifest cannot tell about adopted facts. The next load publishes the answer."""
+        """What the folders cannot tell about adopted facts: their dates and their highest key."""
         self.refresh()
-        if _ADOPTED_FACTS not in self.properties:
-            highest_key = F.max(F.greatest("product_key", "category_key"))
-            facts = self.read(FACT_PRICE_DAILY)
-            by_date = facts.groupBy("collection_date").agg(highest_key).collect()
-            self.properties[_ADOPTED_FACTS] = {
-                "highest_key": max((key or 0 for _, key in by_date), default=0),
-                "dates": sorted(str(day) for day, _ in by_date if day),
-            }
-        return self.properties[_ADOPTED_FACTS]
+        is_adopted = FACT_PRICE_DAILY.name in self._manifest["adopted"]
+        if is_adopted and _ADOPTED_FACTS not in self.properties:
+            self._survey_adopted_facts()
+        return self.properties.get(_ADOPTED_FACTS, {"highest_key": 0, "dates": []})
+
+    def _survey_adopted_facts(self) -> None:
+        highest_key = self._note_group_sizes(ADOPTED, self._adopted_rows(FACT_PRICE_DAILY))
+        dates = sorted(self.properties[_GROUP_SIZES][ADOPTED])
+        self.properties[_ADOPTED_FACTS] = {"highest_key": highest_key, "dates": dates}
+
+    def _may_be_adopted(self, table: Table, slot: str) -> bool:
+        is_other_date = table is FACT_PRICE_DAILY and slot not in self._adopted_facts()["dates"]
+        return super()._may_be_adopted(table, slot) and not is_other_date
+
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> tuple[str, list[str]]:
+        folder, slots = super()._write(table, rows, suffix)
+        paths = (f"{self.root}/{table.name}/{folder}",)
+        if table is FACT_PRICE_DAILY and slots:
+            self._note_group_sizes(folder, self._scan(table, paths))
+        elif table is DIM_PRODUCT and _HIGHEST_PRODUCT_KEY in self.properties:
+            self._note_product_keys(self._scan(table, paths))
+        return folder, slots
+
+    def _note_product_keys(self, versions: DataFrame) -> None:
+        highest = versions.agg(F.max("product_key")).first()[0] or 0
+        earlier = self.properties.get(_HIGHEST_PRODUCT_KEY, 0)
+        self.properties[_HIGHEST_PRODUCT_KEY] = max(highest, earlier)
+
+    def _note_group_sizes(self, folder: str, facts: DataFrame) -> int:
+        """Measure a folder's facts for the manifest, and return their highest key."""
+        highest_key = F.max(F.greatest("product_key", "category_key")).alias("key")
+        groups = facts.groupBy(*CATEGORY_DAY).agg(F.count("*").alias("size"), highest_key)
+        by_date = groups.groupBy("collection_date").agg(F.count("*"), F.max("size"), F.max("key"))
+        measured = by_date.collect()
+        in_use = {ADOPTED}.union(*self._folders(FACT_PRICE_DAILY).values())
+        noted = self.properties.get(_GROUP_SIZES, {})
+        self.properties[_GROUP_SIZES] = {name: noted[name] for name in noted if name in in_use} | {
+            folder: {str(day): [count, largest] for day, count, largest, _ in measured if day}
+        }
+        return max((key or 0 for *_, key in measured), default=0)
+
+    def _group_sizes(self, dates: Collection[date] | None) -> tuple[int, int] | None:
+        """Upper bounds on the number of category-days and on their size, if all are on record."""
+        noted, folders = self.properties.get(_GROUP_SIZES, {}), self._folders(FACT_PRICE_DAILY)
+        try:
+            if FACT_PRICE_DAILY.name in self._manifest["adopted"]:
+                folders = dict.fromkeys(noted[ADOPTED], [ADOPTED]) | folders
+            slots = folders if dates is None else map(str, dates)
+            by_date = [[noted[name][slot] for name in folders.get(slot, [])] for slot in slots]
+        except KeyError:
+            return None
+        count = sum(count for parts in by_date for count, _ in parts)
+        return count, max((sum(largest for _, largest in parts) for parts in by_date), default=0)

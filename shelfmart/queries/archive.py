@@ -33,9 +33,8 @@ def read_archive_files(
     """Restore the raw lines as gzip files and read their pages, setting damaged lines aside."""
     root = scratch_folder(spark, "archive")
     archive.restore_files(read_table(spark, data_dir, ARCHIVE_LINES), root)
-    pages = archive.read_pages(
-        spark, root, day, strict=strict, quarantine_folder=scratch_folder(spark, "quarantine")
-    )
+    damaged = _output(spark).quarantine_folder("archive_lines")
+    pages = archive.read_pages(spark, root, day, strict=strict, quarantine_folder=damaged)
     return pages.withColumn("html_chars", F.length("html").cast("bigint")).drop("html")
 
 

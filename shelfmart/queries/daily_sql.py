@@ -1,6 +1,7 @@
 """The results of ``shelfmart.queries.daily`` in DuckDB SQL."""
 
 from shelfmart.queries import sql_parts as sql
+from shelfmart.queries.loads_sql import UPSERT_FACTS
 
 
 def _after_runs(condition: str) -> str:
@@ -83,3 +84,23 @@ CATCH_UP_RUNS = f"""
     {_after_runs("collection_date > ALL (SELECT DISTINCT collection_date FROM fact_price_daily)")}
     SELECT *, (SELECT count(*) FROM versions WHERE valid_from = run_date) AS versions_opened
     FROM logged"""
+
+# Facts of the new dates have no keys here, so a date's peers are told by key or by name.
+DAILY_DASHBOARD_REFRESH = f"""
+    WITH merged AS ({UPSERT_FACTS}),
+    facts AS (
+        SELECT f.sku, collection_date, title, category_name, list_price, current_price,
+               available_count, CAST(f.category_key AS VARCHAR) AS peer_group
+        FROM merged f LEFT JOIN dim_product USING (product_key)
+        LEFT JOIN dim_category c ON c.category_key = f.category_key
+        UNION ALL
+        SELECT sku, collection_date, title, category, list_price, current_price,
+               available_count, category
+        FROM ({sql.WINNERS})
+        WHERE collection_date > ALL (SELECT DISTINCT collection_date FROM merged))
+    SELECT sku, {sql.WIDE_COLUMNS},
+           CAST(coalesce(premium_to_category_median > 0.15, false)
+                AND collection_date = (SELECT max(collection_date) FROM facts) AS BIGINT)
+               AS shortlist_copies
+    FROM ({sql.with_series_metrics(f"({sql.with_peer_metrics('facts', 'peer_group')})")})
+    WHERE title IS NOT NULL AND category_name IS NOT NULL"""

@@ -11,7 +11,8 @@ from shelfmart.operators.detail import SKU_DAILY_METRICS
 from shelfmart.operators.items import accepted_items
 from shelfmart.operators.rows import day_slice, distinct_dates, newest_date
 from shelfmart.operators.star import described_facts, flag_missing, in_known_category
-from shelfmart.plans import loading, metrics_table, repair
+from shelfmart.operators.trail import FACT_TRAIL
+from shelfmart.plans import corrections, loading, metrics_table, repair
 from shelfmart.plans.daily_run import observations_of
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import (
@@ -73,13 +74,24 @@ def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch_copy(spark, data_dir)
     before = warehouse.read(FACT_PRICE_DAILY)
     written = loading.admit_staged_facts(warehouse, read_table(spark, data_dir, FACT_STAGING))
-    rewritten = on_dates("collection_date", loading.write_facts(warehouse, written))
-    stored = before.where(rewritten).selectExpr(*SKU_DAY, "'replaced' AS action")
+    restated = on_dates("collection_date", loading.write_facts(warehouse, written))
+    stored = before.where(restated).selectExpr(*SKU_DAY, "'replaced' AS action")
     actions = written.select(*SKU_DAY).join(stored, SKU_DAY, "left").fillna({"action": "inserted"})
     merged = warehouse.read(FACT_PRICE_DAILY)
     return merged.join(actions, SKU_DAY, "left").fillna({"action": "kept"})
 
 
+def correct_facts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trail of applying the staged facts in order: in two halves, and the last row alone."""
+    warehouse = Warehouse.scratch_copy(spark, data_dir)
+    for table in (FACT_PRICE_DAILY, DIM_PRODUCT):
+        warehouse.compact(table)
+    staged = read_table(spark, data_dir, FACT_STAGING)
+    starts = staged.agg(F.percentile_approx("stage_seq", 0.5), F.max("stage_seq")).dropna().first()
+    corrections.correct_in_batches(warehouse, staged, starts or [])
+    return warehouse.read(FACT_TRAIL)
+
+
 def incremental_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored metrics table, built first and then refreshed for the staged facts."""
     warehouse = Warehouse.scratch_copy(spark, data_dir)

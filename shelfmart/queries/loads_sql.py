@@ -1,6 +1,7 @@
 """The results of ``shelfmart.queries.loads`` in DuckDB SQL, as far as they hold no new keys."""
 
 from shelfmart.queries import sql_parts as sql
+from shelfmart.schemas import MEASURES
 
 
 def _in_versions(entries: str) -> str:
@@ -56,15 +57,18 @@ RESOLVE_KEYS_ASOF = """
     LEFT JOIN dim_category c ON category_name = category
     GROUP BY ingest_seq, o.sku, collection_date, c.category_key"""
 
-UPSERT_FACTS = """
+_ACCEPTED_FACTS = """
+    SELECT DISTINCT * REPLACE (coalesce(currency, 'GBP') AS currency)
+    FROM fact_staging
+    WHERE sku IS NOT NULL AND list_price IS NOT NULL AND current_price IS NOT NULL
+      AND loaded_at IS NOT NULL
+      AND product_key IN (SELECT product_key FROM dim_product)
+      AND category_key IN (SELECT category_key FROM dim_category)
+      AND collection_date IN (SELECT date_key FROM dim_date)"""
+
+UPSERT_FACTS = f"""
     WITH winners AS (
-        SELECT * EXCLUDE (stage_seq) REPLACE (coalesce(currency, 'GBP') AS currency)
-        FROM fact_staging
-        WHERE sku IS NOT NULL AND list_price IS NOT NULL AND current_price IS NOT NULL
-          AND loaded_at IS NOT NULL
-          AND product_key IN (SELECT product_key FROM dim_product)
-          AND category_key IN (SELECT category_key FROM dim_category)
-          AND collection_date IN (SELECT date_key FROM dim_date)
+        SELECT * EXCLUDE (stage_seq) FROM ({_ACCEPTED_FACTS})
         QUALIFY row_number() OVER (PARTITION BY sku, collection_date ORDER BY stage_seq DESC) = 1)
     SELECT *, 'kept' AS action FROM fact_price_daily ANTI JOIN winners USING (sku, collection_date)
     UNION ALL
@@ -72,6 +76,30 @@ UPSERT_FACTS = """
     UNION ALL
     SELECT *, 'inserted' FROM winners ANTI JOIN fact_price_daily USING (sku, collection_date)"""
 
+_CHANGES = ", ".join(
+    f"CASE WHEN {column} IS DISTINCT FROM lag({column}) OVER writes THEN '{column}' END"
+    for column in ("product_key", "category_key", *MEASURES)
+)
+
+CORRECT_FACTS_BY_KEY = f"""
+    WITH states AS (FROM ({_ACCEPTED_FACTS}) UNION ALL BY NAME FROM fact_price_daily),
+    compared AS (
+        SELECT *, lag(current_price) OVER writes AS old_price,
+               CASE WHEN old_price IS NULL THEN '' ELSE concat_ws(',', {_CHANGES}) END AS changed
+        FROM states
+        WINDOW writes AS (PARTITION BY sku, collection_date ORDER BY stage_seq NULLS FIRST))
+    SELECT w.stage_seq, w.sku, w.collection_date,
+           CASE WHEN old_price IS NULL THEN 'inserted'
+                WHEN changed = '' THEN 'unchanged' ELSE 'updated' END AS action,
+           changed AS changed_columns, w.current_price, old_price,
+           prior.collection_date AS prior_date, prior.current_price AS prior_price
+    FROM (FROM compared WHERE stage_seq IS NOT NULL) w
+    LEFT JOIN states prior ON prior.sku = w.sku AND prior.collection_date < w.collection_date
+                          AND coalesce(prior.stage_seq < w.stage_seq, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY w.stage_seq
+        ORDER BY prior.collection_date DESC, prior.stage_seq DESC NULLS LAST) = 1"""
+
 INCREMENTAL_METRICS_REFRESH = sql.wide_metrics(f"({UPSERT_FACTS})")
 
 LOAD_DAY = f"""

@@ -66,12 +66,7 @@ def with_series_metrics(prices: str) -> str:
 def wide_metrics(facts: str) -> str:
     """The table behind the product detail page, over ``facts``."""
     return f"""
-        SELECT f.sku, collection_date, title, category_name, list_price, current_price,
-               available_count, avg_price_7d, avg_price_30d, day_over_day_change,
-               day_over_day_change_pct, week_over_week_change, week_over_week_change_pct,
-               category_price_rank, category_price_percentile, category_sku_count,
-               {DEPTH} AS discount_depth,
-               category_median_price, premium_to_category_median, price_volatility_30d
+        SELECT f.sku, {WIDE_COLUMNS}
         FROM ({with_series_metrics(f"({with_peer_metrics(facts)})")}) f
         {DIMENSIONS}"""
 
@@ -110,6 +105,13 @@ LATEST_OBSERVED = "(SELECT max(collection_date) FROM observations)"
 DEPTH = fraction("list_price - current_price", "list_price")
 PLAUSIBLE = "(list_price BETWEEN 0.01 AND 500 AND current_price BETWEEN 0.01 AND 500)"
 
+WIDE_COLUMNS = f"""
+    collection_date, title, category_name, list_price, current_price, available_count,
+    avg_price_7d, avg_price_30d, day_over_day_change, day_over_day_change_pct,
+    week_over_week_change, week_over_week_change_pct, category_price_rank,
+    category_price_percentile, category_sku_count, {DEPTH} AS discount_depth,
+    category_median_price, premium_to_category_median, price_volatility_30d"""
+
 DIMENSIONS = """
     JOIN dim_product p ON p.product_key = f.product_key
     JOIN dim_category c ON c.category_key = f.category_key"""

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 class Table:
     """A table's name, its SQL type per column and the date that partitions it, if any.
 
-    ``patch_key`` names the columns by which an upsert replaces stored rows.
+    ``patch_key`` names the columns by which an upsert replaces stored rows. ``lookup_keys`` names
+    those by which rows are looked up; the files are sorted by the first.
     """
 
     name: str
     types: Mapping[str, str]
     date_column: str | None = None
     patch_key: Sequence[str] = ()
+    lookup_keys: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -118,6 +120,7 @@ DIM_PRODUCT = Table(
         "is_current": "boolean",
     },
     patch_key=["sku"],
+    lookup_keys=["sku", "product_key", "title"],
 )
 
 FACT_PRICE_DAILY = Table(
@@ -135,6 +138,7 @@ FACT_PRICE_DAILY = Table(
     },
     date_column="collection_date",
     patch_key=SKU_DAY,
+    lookup_keys=["sku", "product_key"],
 )
 
 FACT_STAGING = Table("fact_staging", {"stage_seq": "bigint", **FACT_PRICE_DAILY.types})

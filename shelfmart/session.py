@@ -21,6 +21,8 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # One load compiles more pieces of code than the default cache of 100 keeps for the next.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # By default, listing the folders of more than 32 dates would be a job of its own.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "512")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -4,27 +4,35 @@ An archive is a folder of *entries*. An entry is a file such as ``2026-01-02.jso
 folder of part files such as ``collection_date=2026-01-02``. Its name, after any ``label=``,
 begins with the collection date. Each append adds a numbered folder to the entries that it touches,
 so lines were archived in the order of their files' paths, and then of their positions in the file.
+
+Files are read in byte ranges (``archive_ranges``), so one large file of many gzip members is
+shared among tasks, and a member that an interrupted write has torn costs only its own lines.
 """
 
-import re
 import uuid
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.functions.dates import ISO_UTC_OPTIONS
+from shelfmart.functions.dates import ISO_UTC_OPTIONS, on_or_after
 from shelfmart.functions.evaluation import computed_once
-from shelfmart.schemas import PAGE_ARCHIVE, Table
+from shelfmart.schemas import PAGE_ARCHIVE
 from shelfmart.sources import files
+from shelfmart.sources.archive_ranges import APPEND_PREFIX, LINE_SCHEMA, ArchiveFolder, plan_tasks
 from shelfmart.sources.quarantine import quarantine
-from shelfmart.sources.scratch import materialize
-from shelfmart.sources.tables import empty_table
+from shelfmart.sources.scratch import materialize_observing
 
 PAGE_FIELDS = ["url", "status_code", "fetched_at", "html"]
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-_LINE_SCHEMA = "array<struct<url: string, status_code: int, fetched_at: string, html: string>>"
+MAX_TASK_BYTES_SETTING = "spark.shelfmart.archiveTaskBytes"
+# Pages unpack to several times their size.
+DEFAULT_MAX_TASK_BYTES = 32 * 1024 * 1024
+
+_JSON_SCHEMA = "array<struct<url: string, status_code: int, fetched_at: string, html: string>>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,12 +45,16 @@ _ISO_INSTANT = (
 )
 # All Unicode white space, of which the ideographic space U+3000 is the last.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_ENTRY_LABEL = "(?:collection_date|file_name)="
-_APPEND_PREFIX = "seq-"
-_RAW_LINES = Table("raw_lines", {"file_name": "string", "part": "string", "line": "string"})
+_PLACE = ["collection_date", "file_name", "path", "offset"]
+
 
-# The low 33 bits of monotonically_increasing_id count the rows of a partition.
-_POSITIONS_PER_PART = 1 << 33
+class LineCounts(NamedTuple):
+    """What a pass over an archive found. Blank lines are not counted."""
+
+    good_lines: int
+    damaged_lines: int
+    torn_stretches: int
+    torn_bytes: int
 
 
 def append_pages(pages: DataFrame, root: str) -> None:
@@ -76,39 +88,65 @@ def read_pages(
     """The pages of one date or of all, however long. A date without an entry has no pages.
 
     Blank lines are skipped. A line that is not one JSON object with the four fields in their
-    types is damaged: it is copied to ``quarantine_folder``, if given, and then left out, or with
-    ``strict`` makes the scan fail.
+    types is damaged, and a torn gzip member gives no line at all. Both are left out, or with
+    ``strict`` make the scan fail. Given a ``quarantine_folder``, they are first set aside by
+    ``sift_lines``, and the pages come from scratch space.
 
-    ``numbered`` adds a ``page_seq`` that rises in the order of archiving, whatever the fetch
-    times. The pages are then written to scratch space, so that each file is unpacked once.
+    ``numbered`` adds a ``page_seq`` that rises in the order of archiving, whatever the fetch times.
     """
-    lines = parse_lines(_read_lines(spark, root, day))
+    lines = parse_lines(read_lines(spark, root, day))
     if quarantine_folder:
-        quarantine(lines.where("NOT is_good").select("file_name", "line"), quarantine_folder)
-    failure = "raise_error(concat('damaged line in archive file ', file_name))"
+        lines, _ = _set_faults_aside(lines, quarantine_folder, PAGE_FIELDS)
+    fault = "if(torn_bytes > 0, 'torn gzip member', 'damaged line')"
+    failure = f"raise_error(concat({fault}, ' in archive file ', file_name, ' at byte ', offset))"
     pages = lines.where(f"if(is_good, true, {failure})" if strict else "is_good")
-    return _with_page_seq(pages) if numbered else pages.select("collection_date", *PAGE_FIELDS)
+    columns = PAGE_ARCHIVE.columns if numbered else ["collection_date", *PAGE_FIELDS]
+    return pages.withColumnRenamed("line_seq", "page_seq").select(*columns)
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The lines of a scan or a stream of text files, with their entry's ``file_name``.
+def read_lines(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """The raw lines and torn stretches of one date or of all, as far as the files now reach.
 
-    ``part`` names the file, or the piece of a file, that one task reads. It sorts in line order.
+    ``line_seq`` rises in the order of archiving. ``file_name`` names the entry, and ``path``,
+    ``offset`` and ``position`` name the file, the gzip member in it and the line in that member.
     """
-    path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, rf"/{_ENTRY_LABEL}([^/]+)/(?:{_APPEND_PREFIX}\d+/)?[^/]+$", 1)
-    return text.select(
-        F.when(folder == "", F.col("_metadata.file_name")).otherwise(folder).alias("file_name"),
-        F.format_string("%s %019d", path, "_metadata.file_block_start").alias("part"),
-        F.col("value").alias("line"),
-    )
+    folder = ArchiveFolder(files.absolute(spark, root))
+    spans = {path: (0, size) for path, size in folder.file_sizes(str(day or "")).items()}
+    tasks = plan_tasks(spans, spark.sparkContext.defaultParallelism, max_task_bytes(spark))
 
+    def read_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from folder.read(tasks[number])
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the page fields, ``is_good`` and a ``position`` that rises within each ``part``.
+    numbers = spark.range(len(tasks), numPartitions=max(len(tasks), 1))
+    return numbers.mapInArrow(read_tasks, LINE_SCHEMA)
+
+
+def max_task_bytes(spark: SparkSession) -> int:
+    """The most compressed bytes that one task is given to read."""
+    return int(spark.conf.get(MAX_TASK_BYTES_SETTING, str(DEFAULT_MAX_TASK_BYTES)))
+
+
+def sift_lines(
+    lines: DataFrame, quarantine_folder: str, wanted: Sequence[str] = PAGE_FIELDS
+) -> tuple[DataFrame, LineCounts]:
+    """The good ones among parsed lines, with their places and the ``wanted`` columns.
 
-    The lines must come unshuffled from ``located_lines``. Blank ones are dropped.
+    One pass unpacks, parses and counts the lines and writes them to scratch space. From there
+    damaged lines go to the folder and torn stretches to its ``torn_folder``, each only once.
     """
+    checked, counts = _set_faults_aside(lines, quarantine_folder, wanted)
+    return checked.where("is_good").select(*_PLACE, "position", "line_seq", *wanted), counts
+
+
+def torn_folder(quarantine_folder: str) -> str:
+    """Beside the damaged lines: each torn stretch's file, ``offset``, ``length`` and bytes."""
+    return f"{quarantine_folder.rstrip('/')}_torn"
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the date, the page fields and ``is_good`` to raw lines. Blank ones are dropped."""
     is_bare = F.expr("startswith(line, '{') AND endswith(line, '}')")
     content = F.when(is_bare, F.col("line")).otherwise(F.btrim("line", F.lit(_WHITE_SPACE)))
     # A line is one whole object only if an element that it cannot know comes second in an array.
@@ -125,12 +163,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     file_date = F.regexp_extract("file_name", r"\A\d{4}-\d\d-\d\d", 0).try_cast("date")
     return (
-        lines.withColumn("position", F.monotonically_increasing_id() % _POSITIONS_PER_PART)
+        lines.withColumn("torn", F.expr("if(torn_bytes > 0, line, NULL)"))
+        .withColumn("line", F.expr("if(torn_bytes > 0, NULL, CAST(line AS string))"))
         .withColumn("content", content)
-        .where("content != ''")
-        .withColumn("objects", computed_once(F.from_json(in_array, _LINE_SCHEMA, _STRICT_JSON)))
+        .where("content IS DISTINCT FROM ''")
+        .withColumn("objects", computed_once(F.from_json(in_array, _JSON_SCHEMA, _STRICT_JSON)))
         .withColumn("page", computed_once(page))
-        .select(*lines.columns, "position", file_date.alias("collection_date"), "page.*")
+        .select(*lines.columns, "torn", file_date.alias("collection_date"), "page.*")
         .withColumn("is_good", F.expr(" AND ".join(f"{c} IS NOT NULL" for c in PAGE_FIELDS)))
     )
 
@@ -146,12 +185,29 @@ def archive_summary(pages: DataFrame) -> DataFrame:
     )
 
 
-def _read_lines(spark: SparkSession, root: str, day: date | None) -> DataFrame:
-    wanted = re.compile(f"(?:{_ENTRY_LABEL})?{day or ''}")
-    entries = [f"{root}/{name}" for name in files.list_names(spark, root) if wanted.match(name)]
-    if not entries:
-        return empty_table(spark, _RAW_LINES)
-    return located_lines(spark.read.text(entries, **TEXT_OPTIONS))
+def _set_faults_aside(
+    lines: DataFrame, folder: str, wanted: Sequence[str]
+) -> tuple[DataFrame, LineCounts]:
+    checked, figures = materialize_observing(
+        lines.selectExpr(
+            *(*_PLACE, "position", "line_seq", "is_good", "torn_bytes", "torn", *wanted),
+            "if(is_good, NULL, line) AS damaged",
+        ),
+        good_lines="count_if(is_good)",
+        damaged_lines="count(damaged)",
+        torn_stretches="count(torn)",
+        torn_bytes="coalesce(sum(torn_bytes), 0)",
+        since="string(min(collection_date))",
+    )
+    recent = on_or_after(figures.pop("since"))
+    counts = LineCounts(**figures)
+    if counts.damaged_lines:
+        damaged = checked.selectExpr(*_PLACE, "position", "damaged AS line")
+        quarantine(damaged.where("line IS NOT NULL"), folder, recent)
+    if counts.torn_stretches:
+        torn = checked.selectExpr(*_PLACE, "torn_bytes AS length", "torn AS content")
+        quarantine(torn.where("length > 0"), torn_folder(folder), recent)
+    return checked, counts
 
 
 def _in_order(rows: DataFrame, entry: str, sequence: str) -> DataFrame:
@@ -169,19 +225,10 @@ def _append(spark: SparkSession, writer: DataFrameWriter, root: str) -> None:
         writer.options(compression="gzip", maxRecordsPerFile=0).save(staging, mode="append")
         for entry in files.list_names(spark, staging):
             folder = f"{root}/{entry}"
-            earlier = (n for n in files.list_names(spark, folder) if n.startswith(_APPEND_PREFIX))
-            number = int(max(earlier, default="0").removeprefix(_APPEND_PREFIX)) + 1
+            earlier = (n for n in files.list_names(spark, folder) if n.startswith(APPEND_PREFIX))
+            number = int(max(earlier, default="0").removeprefix(APPEND_PREFIX)) + 1
             files.make_folder(spark, folder)
-            files.rename(spark, f"{staging}/{entry}", f"{folder}/{_APPEND_PREFIX}{number:09d}")
-
-
-def _with_page_seq(pages: DataFrame) -> DataFrame:
-    pages = materialize(pages.select("part", "position", "collection_date", *PAGE_FIELDS))
-    # Only the names of the files are sorted, which Spark has already listed in one place.
-    part_no = F.row_number().over(Window.orderBy("part")).cast("bigint")
-    parts = materialize(pages.select("part").distinct().withColumn("part_no", part_no))
-    page_seq = F.col("part_no") * _POSITIONS_PER_PART + F.col("position")
-    return pages.join(parts, "part").withColumn("page_seq", page_seq).select(*PAGE_ARCHIVE.columns)
+            files.rename(spark, f"{staging}/{entry}", f"{folder}/{APPEND_PREFIX}{number:09d}")
 
 
 def _instant(text: Column) -> Column:

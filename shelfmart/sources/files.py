@@ -1,5 +1,7 @@
 """Folder operations on whichever Hadoop file system a path names (HDFS, object store, local)."""
 
+import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_files(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The paths so many levels below a folder, without hidden ones."""
+    system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/[!_.]*" * depth)
+    return [status.getPath().toString() for status in system.globStatus(location)]
+
+
+def on_one_system(spark: SparkSession, folder: str, other: str) -> bool:
+    """Whether two existing folders lie on one file system, so that renames between them work."""
+    (system, location), (other_system, other_location) = (_locate(spark, f) for f in (folder, other))
+    if not system.getUri().equals(other_system.getUri()):
+        return False
+    places = (location, other_location) if system.getUri().getScheme() == "file" else ()
+    return len({os.stat(place.toUri().getPath()).st_dev for place in places}) <= 1
+
+
 def size(spark: SparkSession, path: str) -> int:
     """A file's length in bytes."""
     system, location = _locate(spark, path)
@@ -47,6 +64,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a name, in place of any file of that name. No reader sees a part of either."""
+    system, location = _locate(spark, target)
+    origin = _locate(spark, source)[1]
+    if system.getUri().getScheme() == "file":
+        # Hadoop's local file system has no rename that replaces a file in one step.
+        os.replace(origin.toUri().getPath(), location.toUri().getPath())
+        return
+    choice = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(choice, 1)
+    options[0] = choice.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(system.getUri(), system.getConf()).rename(origin, location, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -4,8 +4,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmart.sources.files import TemporaryFolder
 
@@ -51,6 +54,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_observing(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows, and work out some SQL aggregates of them in the pass that writes.
+
+    They are taken in the last stage, where a task that is run again does not count again.
+    """
+    observation = Observation()
+    aggregates = (F.expr(aggregate).alias(name) for name, aggregate in figures.items())
+    return materialize(rows.observe(observation, *aggregates)), observation.get
+
+
+def materialize_dated(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, list[date]]:
+    """Materialize rows, and note the collection dates of those that meet a condition, in order."""
+    days = f"array_join(collect_set(if({condition}, string(collection_date), NULL)), ' ')"
+    rows, noted = materialize_observing(rows, days=days)
+    return rows, sorted(map(date.fromisoformat, noted["days"].split()))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard the scratch folders made inside the block when it ends.

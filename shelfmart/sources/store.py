@@ -12,7 +12,8 @@ Writing the next manifest publishes a change. Nothing is overwritten or deleted,
 readers are undisturbed and a stopped job needs no clean-up. There is one writer at a time.
 
 A small change to a large table is written as a *patch*, a folder whose rows hide the earlier rows
-of their keys. Folders are merged when they become many, or by ``compact``.
+of their keys. Folders are merged when they become many, or by ``compact``. Files are laid out
+so that the rows of a few keys can be read without the rest (``keys``).
 """
 
 import hashlib
@@ -22,24 +23,26 @@ from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import count
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.functions.dates import on_dates
+from shelfmart.functions.dates import on_dates, on_or_after
 from shelfmart.schemas import Table
 from shelfmart.sources import files
+from shelfmart.sources.keys import BUCKET, Keys, bucket_of, lookup_options
 from shelfmart.sources.quarantine import quarantine
+from shelfmart.sources.scratch import materialize_observing, scratch_scope
 from shelfmart.sources.tables import conform, empty_table, table_path
 
-# The manifest's key for the content of a table without a date column.
+# The manifest lists a table's folders by *slot*: by date, or under this name if it has no dates.
 _WHOLE = "all"
 
 # Among folders, this stands for the adopted rows. Like them, it comes before all others.
-_ADOPTED = ""
+ADOPTED = ""
 _PATCH = "_patch"
 
 # A date, or a table without dates, that is spread over more folders is rewritten as one.
@@ -58,6 +61,8 @@ class TableStore:
         self._manifest: dict[str, dict] = {"adopted": {}, "folders": {}, "properties": {}}
         self._in_transaction = False
         self._writes = count()
+        # Folders never change, so a scan of them need not list their files again.
+        self._scan = lru_cache(maxsize=32)(self._scan)
         self.refresh()
 
     @classmethod
@@ -130,14 +135,17 @@ class TableStore:
         """Whether the table was ever created, adopted or written."""
         return any(table.name in self._manifest[part] for part in ("adopted", "folders"))
 
-    def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
-        """A table, or only some of its dates. A table that was never written is empty."""
+    def read(
+        self, table: Table, dates: Collection[date] | None = None, keys: Keys | None = None
+    ) -> DataFrame:
+        """A table, or only some of its dates and keys. A table that was never written is empty."""
         folders = self._folders(table)
-        keys = set(folders) if dates is None or not table.date_column else set(map(str, dates))
-        patched = {key for key in keys if self._paths(table, [key], _PATCH)}
-        parts = [*self._untouched_rows(table, dates), *self._scans(table, keys - patched)]
+        slots = set(folders) if dates is None or not table.date_column else set(map(str, dates))
+        patched = {slot for slot in slots if self._paths(table, [slot], patches=True)}
+        parts = [*self._untouched_rows(table, dates), *self._scans(table, slots - patched)]
+        parts = [_narrowed(part, table, keys) for part in parts]
         if patched:
-            parts.append(self._patched_rows(table, patched))
+            parts.append(self._patched_rows(table, patched, keys))
         if not parts:
             return empty_table(self.spark, table)
         return reduce(DataFrame.unionByName, parts).selectExpr(*table.columns)
@@ -146,56 +154,85 @@ class TableStore:
         """The dates for which this store has written rows of a table, oldest first."""
         return sorted(date.fromisoformat(day) for day, held in self._folders(table).items() if held)
 
+    def date_stamps(self, table: Table) -> dict[date, str]:
+        """For each written date, a text that changes whenever its rows may have."""
+        return {day: " ".join(self._folders(table)[str(day)]) for day in self.written_dates(table)}
+
     def replace(self, table: Table, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Replace a table's content or, if it has a date column, the dates found in ``rows``.
 
         Any of the given ``dates`` that ``rows`` lacks is emptied. Other dates stay untouched.
         """
         with self.transaction():
-            folder, keys = self._write(table, rows)
-            content = {str(day): [] for day in dates} | {key: [folder] for key in keys}
+            folder, slots = self._write(table, rows)
+            content = {str(day): [] for day in dates} | {slot: [folder] for slot in slots}
             self._manifest["folders"].setdefault(table.name, {}).update(content)
 
-    def append(self, table: Table, rows: DataFrame, condense: Condenser = None) -> list[date]:
+    def append(
+        self, table: Table, rows: DataFrame, condense: Condenser = None, merge: bool = True
+    ) -> list[date]:
         """Add rows to a table with a date column without rewriting it, and return their dates.
 
         Whenever a date's folders are merged, ``condense`` may reduce its rows to those that count.
+        Without ``merge`` they are left for ``compact``, however many they become.
         """
         if table.date_column is None:
             raise ValueError(f"{table.name} has no dates to append to")
-        return list(map(date.fromisoformat, self._add(table, rows, "", condense)))
-
-    def upsert(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None) -> None:
-        """Let rows take the place of all stored rows with their ``patch_key``, writing no others.
-
-        Naming their ``dates`` saves reading the rest. Rows with new keys are appended, which keeps
-        the patches that every later read has to apply small.
+        return list(map(date.fromisoformat, self._add(table, rows, "", merge, condense)))
+
+    def patch(self, table: Table, rows: DataFrame, merge: bool = True) -> None:
+        """Let rows take the place of all stored rows with their ``patch_key``, reading none."""
+        if not table.patch_key:
+            raise ValueError(f"{table.name} has no key to patch by")
+        self._add(table, rows, _PATCH, merge)
+
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        dates: Collection[date] | None = None,
+        keys: Keys | None = None,
+    ) -> None:
+        """Like ``patch``, for rows of which many are new. Naming their dates and keys saves reads.
+
+        The new rows are appended, which keeps the patches that every later read applies small.
         """
-        if not (key := list(table.patch_key)):
-            raise ValueError(f"{table.name} has no key to upsert by")
         with self.transaction():
-            if table.date_column is not None:
-                stored = self.read(table, dates)
+            if table.date_column and (key := list(table.patch_key)):
+                stored = self.read(table, dates, keys or Keys.of(rows, key[0]))
                 self.append(table, rows.join(stored, key, "left_anti"))
                 rows = rows.join(stored, key, "left_semi")
-            self._add(table, rows, _PATCH)
+            self.patch(table, rows)
 
     def compact(self, table: Table) -> None:
-        """Merge the folders of each date that has several, so that reads have no patch to apply."""
+        """Merge the folders of each date that has several, and take adopted rows into the store.
+
+        Afterwards reads have no patch to apply, and all files are laid out for lookups.
+        """
         with self.transaction():
-            self._merge(table, [key for key, held in self._folders(table).items() if len(held) > 1])
+            slots = [slot for slot, held in self._folders(table).items() if len(held) > 1]
+            for rows in self._untouched_rows(table, None):
+                self.replace(table, rows)
+            self._merge(table, slots)
+            self._manifest["adopted"].pop(table.name, None)
 
     def fingerprint(self, tables: Iterable[Table]) -> str:
         """A text that changes whenever the content of one of the tables may have."""
         state = [(self._manifest["adopted"].get(t.name), self._folders(t)) for t in tables]
         return hashlib.sha256(json.dumps([self.root, state], sort_keys=True).encode()).hexdigest()
 
-    def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Set rows with a ``collection_date`` aside. They stay even if a transaction fails."""
-        found, dates = rows.selectExpr("count(*)", "collect_set(collection_date)").first()
-        if found:
-            same_dates = on_dates("collection_date", dates) | F.isnull("collection_date")
-            quarantine(rows, self.quarantine_folder(name), same_dates)
+    def quarantine(self, name: str, rows: DataFrame) -> int:
+        """Set rows with a ``collection_date`` aside, computing them once, and return their number.
+
+        They stay even if a transaction fails.
+        """
+        with scratch_scope():
+            rows, seen = materialize_observing(
+                rows, count="count(*)", since="string(min(collection_date))"
+            )
+            if seen["count"]:
+                quarantine(rows, self.quarantine_folder(name), on_or_after(seen["since"]))
+        return seen["count"]
 
     def quarantine_folder(self, name: str) -> str:
         """The plain Parquet folder that holds the rows set aside under a name."""
@@ -207,12 +244,12 @@ class TableStore:
         for name, content in self._manifest["folders"].items():
             for folder in files.list_names(self.spark, f"{self.root}/{name}"):
                 path = f"{self.root}/{name}/{folder}"
-                used = {key for key, folders in content.items() if folder in folders}
+                used = {slot for slot, folders in content.items() if folder in folders}
                 if not used:
                     unused.append(path)
                 elif _WHOLE not in used:
                     held = files.list_names(self.spark, path)
-                    unused += [f"{path}/{part}" for part in held if _date_key(part) not in used]
+                    unused += [f"{path}/{part}" for part in held if _date_slot(part) not in used]
         return unused
 
     @property
@@ -226,20 +263,24 @@ class TableStore:
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._manifest["folders"].get(table.name, {})
 
-    def _paths(self, table: Table, keys: Iterable[str], suffix: str = "") -> list[str]:
-        return [
+    def _paths(self, table: Table, slots: Iterable[str], patches: bool = False) -> tuple[str, ...]:
+        """The folders of some slots, or only the patches that have anything before them to hide."""
+        return tuple(
             f"{self.root}/{table.name}/{folder}"
-            + (f"/{table.date_column}={key}" if table.date_column else "")
-            for key in sorted(keys)
-            for folder in self._folders(table).get(key, [])
-            if folder != _ADOPTED and folder.endswith(suffix)
-        ]
+            + (f"/{table.date_column}={slot}" if table.date_column else "")
+            for slot in sorted(slots)
+            for folder in self._folders(table).get(slot, [])[patches:]
+            if folder != ADOPTED and (folder.endswith(_PATCH) or not patches)
+        )
+
+    def _may_be_adopted(self, table: Table, slot: str) -> bool:
+        return table.name in self._manifest["adopted"]
 
-    def _adopted_rows(self, table: Table, keys: Iterable[str] | None = None) -> DataFrame:
+    def _adopted_rows(self, table: Table, slots: Iterable[str] | None = None) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).parquet(self._manifest["adopted"][table.name])
-        if table.date_column and keys is not None:
-            rows = rows.where(on_dates(table.date_column, map(date.fromisoformat, keys)))
-        return rows.withColumn("load", F.lit(_ADOPTED))
+        if table.date_column and slots is not None:
+            rows = rows.where(on_dates(table.date_column, map(date.fromisoformat, slots)))
+        return rows.selectExpr("*", f"CAST(NULL AS int) AS {BUCKET}", f"'{ADOPTED}' AS load")
 
     def _untouched_rows(self, table: Table, dates: Collection[date] | None) -> list[DataFrame]:
         """The adopted rows, if any, of the dates to which nothing has been written."""
@@ -251,58 +292,72 @@ class TableStore:
         is_written = on_dates(table.date_column, map(date.fromisoformat, written))
         return [self._adopted_rows(table).where(~is_written)]
 
-    def _scans(self, table: Table, keys: Collection[str]) -> list[DataFrame]:
-        """All rows that the manifest lists under some keys, hidden by patches or not."""
-        scans = [self._scan(table, paths)] if (paths := self._paths(table, keys)) else []
-        if extended := [key for key in keys if _ADOPTED in self._folders(table).get(key, [])]:
+    def _scans(self, table: Table, slots: Collection[str]) -> list[DataFrame]:
+        """All rows that the manifest lists under some slots, hidden by patches or not."""
+        scans = [self._scan(table, paths)] if (paths := self._paths(table, slots)) else []
+        if extended := [slot for slot in slots if ADOPTED in self._folders(table).get(slot, [])]:
             scans.append(self._adopted_rows(table, extended))
         return scans
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+    def _scan(self, table: Table, paths: tuple[str, ...]) -> DataFrame:
         """Rows with the name of their folder as ``load``, which sorts in the order of writing."""
-        reader = self.spark.read.schema(f"{table.ddl}, load string")
+        reader = self.spark.read.schema(f"{table.ddl}, {BUCKET} int, load string")
         return reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
 
-    def _patched_rows(self, table: Table, keys: Collection[str]) -> DataFrame:
+    def _patched_rows(self, table: Table, slots: Collection[str], keys: Keys | None) -> DataFrame:
         same_key = (f"stored.{column} <=> patch.{column}" for column in table.patch_key)
         hidden = F.expr(" AND ".join([*same_key, "stored.load < patch.load"]))
-        stored = reduce(DataFrame.unionByName, self._scans(table, keys))
-        patches = self._scan(table, self._paths(table, keys, _PATCH))
+        stored = _narrowed(reduce(DataFrame.unionByName, self._scans(table, slots)), table, keys)
+        patches = self._scan(table, self._paths(table, slots, patches=True))
+        if keys and keys.column in table.patch_key:
+            patches = _narrowed(patches, table, keys)
         return stored.alias("stored").join(patches.alias("patch"), hidden, "left_anti")
 
     def _add(
-        self, table: Table, rows: DataFrame, suffix: str, condense: Condenser = None
+        self, table: Table, rows: DataFrame, suffix: str, merge: bool, condense: Condenser = None
     ) -> list[str]:
         with self.transaction():
             folders = self._manifest["folders"].setdefault(table.name, {})
-            start = [_ADOPTED] if table.name in self._manifest["adopted"] else []
-            # A table's first folder has nothing to hide.
-            folder, keys = self._write(table, rows, suffix if folders or start else "")
-            for key in keys:
-                folders[key] = [*folders.get(key, start), folder]
-            scattered = [key for key in keys if len(folders[key]) > MAX_FOLDERS_PER_DATE]
-            self._merge(table, scattered, condense)
-        return keys
-
-    def _merge(self, table: Table, keys: list[str], condense: Condenser = None) -> None:
-        if keys:
-            dates = list(map(date.fromisoformat, keys)) if table.date_column else None
+            folder, slots = self._write(table, rows, suffix)
+            for slot in slots:
+                start = [ADOPTED] if self._may_be_adopted(table, slot) else []
+                folders[slot] = [*folders.get(slot, start), folder]
+            if merge:
+                scattered = [slot for slot in slots if len(folders[slot]) > MAX_FOLDERS_PER_DATE]
+                self._merge(table, scattered, condense)
+        return slots
+
+    def _merge(self, table: Table, slots: list[str], condense: Condenser = None) -> None:
+        if slots:
+            dates = list(map(date.fromisoformat, slots)) if table.date_column else None
             rows = self.read(table, dates)
             self.replace(table, condense(rows) if condense else rows)
 
     def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> tuple[str, list[str]]:
-        """Write rows to a new folder, and return its name and the manifest keys that it holds."""
+        """Write rows to a new folder, and return its name and the slots that it has rows for."""
         number = f"{self.version + 1:09d}_{next(self._writes):09d}"
         folder = f"load={number}_{uuid.uuid4().hex[:12]}{suffix}"
         path = f"{self.root}/{table.name}/{folder}"
-        rows = conform(rows, table)
-        if table.date_column is None:
-            rows.write.parquet(path)
+        rows, by_date = conform(rows, table), [table.date_column] if table.date_column else []
+        if by_date:
+            # Rebalancing gathers a small date in one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *by_date)
+        if table.lookup_keys:
+            key = table.lookup_keys[0]
+            rows = rows.withColumn(BUCKET, bucket_of(key))
+            rows = rows.sortWithinPartitions(*by_date, BUCKET, key)
+        rows.write.options(**lookup_options(self.spark, table)).partitionBy(by_date).parquet(path)
+        if not by_date:
             return folder, [_WHOLE]
-        # Rebalancing gathers a small date in one file and splits a large one over many tasks.
-        rows.hint("rebalance", table.date_column).write.partitionBy(table.date_column).parquet(path)
-        return folder, [_date_key(name) for name in files.list_names(self.spark, path)]
+        return folder, [_date_slot(name) for name in files.list_names(self.spark, path)]
+
+
+def _narrowed(scan: DataFrame, table: Table, keys: Keys | None) -> DataFrame:
+    if keys is None:
+        return scan
+    is_sorted_by = keys.column in table.lookup_keys[:1]
+    return keys.narrow(scan.where(keys.in_buckets()) if is_sorted_by else scan)
 
 
-def _date_key(partition_folder: str) -> str:
+def _date_slot(partition_folder: str) -> str:
     return partition_folder.partition("=")[2]

@@ -19,6 +19,7 @@ from shelfmart.parallel import side_by_side
 from shelfmart.plans.loading import load_increment
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import OBSERVATIONS, SKU_DAY, Table
+from shelfmart.sources.keys import Keys
 from shelfmart.sources.scratch import materialize
 from shelfmart.streaming.job import StreamJob
 
@@ -32,6 +33,7 @@ WINNER_LOG = Table(
         "displaced_price": "double",
     },
     date_column="collection_date",
+    lookup_keys=["sku"],
 )
 
 # The unrounded figures are kept, because a change on its first date re-bases a category's index.
@@ -66,6 +68,7 @@ PRICE_ALERTS = Table(
     },
     date_column="collection_date",
     patch_key=SKU_DAY,
+    lookup_keys=["sku"],
 )
 
 # Each SKU's two newest prices: enough to place a later price, or a correction of the newest.
@@ -73,6 +76,7 @@ LAST_PRICES = Table(
     "last_prices",
     {"sku": "string", "collection_date": "date", "current_price": "double"},
     patch_key=["sku"],
+    lookup_keys=["sku"],
 )
 
 SHORTLIST = Table("repricing_shortlist", SHORTLIST_TYPES)
@@ -85,7 +89,7 @@ class WinnerJob(StreamJob):
     ignores_repeats = True
 
     @abstractmethod
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
+    def update(self, fresh: DataFrame, dates: list[date], skus: Keys) -> None:
         """Bring the job's own tables up to date with new winners, which are already in the log."""
 
     def relevant_dates(self, dates: list[date]) -> list[date]:
@@ -93,31 +97,30 @@ class WinnerJob(StreamJob):
         return dates
 
     def apply(self, batch: DataFrame) -> None:
+        skus = Keys.of(batch)
         _, fresh = side_by_side(
             self.spark,
             lambda: self.store.quarantine(OBSERVATIONS.name, rejected_items(batch)),
-            lambda: self._find_winners(batch),
+            lambda: self._find_winners(batch, skus),
         )
         if dates := self.store.append(WINNER_LOG, fresh):
-            self.update(fresh, dates)
+            self.update(fresh, dates, skus)
 
-    def winners_of(self, skus: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
+    def winners_of(self, skus: Keys, dates: Collection[date] | None = None) -> DataFrame:
         """The present winners of some SKUs, on some dates or on all."""
-        logged = self.store.read(WINNER_LOG, dates).join(skus, "sku", "left_semi")
-        return latest_by(logged, SKU_DAY, "ingest_seq")
+        return latest_by(self.store.read(WINNER_LOG, dates, skus), SKU_DAY, "ingest_seq")
 
-    def _find_winners(self, batch: DataFrame) -> DataFrame:
+    def _find_winners(self, batch: DataFrame, skus: Keys) -> DataFrame:
         dates = self.relevant_dates(distinct_dates(accepted_items(batch)))
-        rivals = self.store.read(WINNER_LOG, dates).selectExpr(
+        rivals = self.store.read(WINNER_LOG, dates, skus).selectExpr(
             *SKU_DAY,
             "ingest_seq AS displaced_seq",
             "category AS displaced_category",
             "current_price AS displaced_price",
         )
-        contested = rivals.join(batch.select(*SKU_DAY).distinct(), SKU_DAY, "left_semi")
         return materialize(
             winning_items(batch.where(on_dates("collection_date", dates)))
-            .join(latest_by(contested, SKU_DAY, "displaced_seq"), SKU_DAY, "left")
+            .join(latest_by(rivals, SKU_DAY, "displaced_seq"), SKU_DAY, "left")
             .where("displaced_seq IS NULL OR displaced_seq < ingest_seq")
             .drop("displaced_seq")
         )
@@ -128,8 +131,8 @@ class WarehouseIngest(WinnerJob):
 
     store_type = Warehouse
 
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
-        load_increment(self.store, fresh, dates, self.winners_of)
+    def update(self, fresh: DataFrame, dates: list[date], skus: Keys) -> None:
+        load_increment(self.store, fresh, dates, skus, self.winners_of)
 
     def result(self) -> DataFrame:
         return described_facts(*self.store.star())
@@ -138,7 +141,7 @@ class WarehouseIngest(WinnerJob):
 class CategoryOverview(WinnerJob):
     """Size, price level, spread and index per category text and date."""
 
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
+    def update(self, fresh: DataFrame, dates: list[date], skus: Keys) -> None:
         # A log row adds its own price and withdraws the one it displaced. Counting prices that
         # way finds the present ones without sorting the log by SKU.
         entries = self.store.read(WINNER_LOG, dates).selectExpr(
@@ -167,10 +170,10 @@ class PriceMoves(WinnerJob):
         super().__init__(spark, root)
         self.min_change_pct = min_change_pct
 
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
+    def update(self, fresh: DataFrame, dates: list[date], skus: Keys) -> None:
         # A new winner changes its own move and that of the next winner of its SKU.
         prices = fresh.select(*LAST_PRICES.columns, F.lit(True).alias("is_fresh"))
-        known = self._prices_around(prices).withColumn("is_fresh", F.lit(False))
+        known = self._prices_around(prices, skus).withColumn("is_fresh", F.lit(False))
         series = materialize(
             upsert(known, prices, SKU_DAY)
             .withColumns(
@@ -187,27 +190,27 @@ class PriceMoves(WinnerJob):
         )
         moves = series.where("is_revised")
         revised = distinct_dates(moves)
-        standing = self.store.read(PRICE_ALERTS, revised).where("stands")
+        standing = self.store.read(PRICE_ALERTS, revised, skus).where("stands")
         withdrawn = moves.where("NOT stands").join(standing, SKU_DAY, "left_semi")
         alerts = moves.where("stands").unionByName(withdrawn)
         side_by_side(
             self.spark,
-            lambda: self.store.upsert(PRICE_ALERTS, alerts, revised),
+            lambda: self.store.upsert(PRICE_ALERTS, alerts, revised, skus),
             lambda: self.store.upsert(LAST_PRICES, series.where("is_recent")),
         )
 
     def result(self) -> DataFrame:
         return self.store.read(PRICE_ALERTS).where("stands").drop("stands")
 
-    def _prices_around(self, prices: DataFrame) -> DataFrame:
+    def _prices_around(self, prices: DataFrame, skus: Keys) -> DataFrame:
         """The last two prices of each SKU, or all if a new one is too late for those to do."""
         firsts = prices.groupBy("sku").agg(F.min("collection_date").alias("first_fresh"))
-        recent = materialize(self.store.read(LAST_PRICES).join(firsts, "sku"))
+        recent = materialize(self.store.read(LAST_PRICES, keys=skus).join(firsts, "sku"))
         overtaken = recent.where("collection_date >= first_fresh")
         late = overtaken.groupBy("sku").count().where("count = 2")
         if late.isEmpty():
             return recent.select(*LAST_PRICES.columns)
-        return upsert(recent.select(*LAST_PRICES.columns), self.winners_of(late), ["sku"])
+        return upsert(recent.select(*LAST_PRICES.columns), self.winners_of(Keys.of(late)), ["sku"])
 
 
 class LiveShortlist(WinnerJob):
@@ -221,7 +224,7 @@ class LiveShortlist(WinnerJob):
         latest = max(self.store.written_dates(WINNER_LOG), default=date.min)
         return [day for day in dates[-1:] if day >= latest]
 
-    def update(self, fresh: DataFrame, dates: list[date]) -> None:
+    def update(self, fresh: DataFrame, dates: list[date], skus: Keys) -> None:
         winners = latest_by(self.store.read(WINNER_LOG, dates), SKU_DAY, "ingest_seq")
         self.store.replace(SHORTLIST, shortlist_of_items(materialize(winners), self.threshold))
 

@@ -23,7 +23,7 @@ class ProgressMismatch(Exception):
 class StreamJob(ABC):
     """Keeps tables under ``root`` current with the Parquet files in ``<landing>/<input name>``.
 
-    Files must appear whole, and never change once they are there.
+    Those files must appear whole, and never change once they are there.
     """
 
     inputs: tuple[Table, ...]
@@ -34,6 +34,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = self.store_type(spark, root)
+        self.progress_folder = f"{self.store.root}/progress"
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -46,7 +47,7 @@ class StreamJob(ABC):
     def start(
         self, landing: str, interval: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
-        """Resume from the saved progress, taking up to ``max_files`` per input and batch.
+        """Resume from the saved progress, taking up to ``max_files`` per table and batch.
 
         With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it ends
         when the files that have landed are done.
@@ -59,7 +60,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             source.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.store.root}/progress")
+            .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
             .start()
         )

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfmart.functions import urls
 from shelfmart.operators.crawl import usable_prices
 from shelfmart.operators.extraction import with_links, with_product_fields
+from shelfmart.operators.page_order import page_register
 from shelfmart.operators.rows import latest_by
 from shelfmart.parallel import side_by_side
 from shelfmart.schemas import PAGE_ARCHIVE, PRICE_FEED, SKU_DAY, URL_DAY, Table
 from shelfmart.sources import archive
 from shelfmart.sources.scratch import materialize
+from shelfmart.streaming.growing_archive import stream_lines
 from shelfmart.streaming.job import StreamJob
 
 # A page from a table is ordered by its number, and one from the gzip archive by its place there.
@@ -64,11 +66,14 @@ COLLECTED_PAGES = Table(
     date_column="collection_date",
 )
 
+ARCHIVED_PAGES = Table("archived_pages", PAGE_ARCHIVE.types, date_column="collection_date")
+
 
 class PageJob(StreamJob):
     """Takes its pages from ``<landing>/page_archive``, or from the gzip archive in a folder.
 
-    Damaged lines of the archive are quarantined, and entries without a date are ignored.
+    The archive's files may grow, and a batch takes them as far as their members are whole. Damaged
+    lines and torn members are quarantined, and entries without a date are ignored.
     """
 
     inputs = (PAGE_ARCHIVE,)
@@ -82,7 +87,7 @@ class PageJob(StreamJob):
     def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
         if not self.archive_root:
             return super().arrivals(reader, landing)
-        lines = archive.located_lines(reader.text(self.archive_root, **archive.TEXT_OPTIONS))
+        lines = stream_lines(self.spark, self.archive_root, self.progress_folder)
         if not self.inputs:
             return lines
         return lines.unionByName(super().arrivals(reader, landing), allowMissingColumns=True)
@@ -90,15 +95,38 @@ class PageJob(StreamJob):
     def pages_of(self, batch: DataFrame) -> DataFrame:
         """A batch's pages: date, URL, body and the columns that order their copies."""
         if self.archive_root:
-            lines = archive.parse_lines(batch.select("file_name", "part", "line").dropna())
-            damaged = lines.where("NOT is_good").select("collection_date", "file_name", "line")
-            self.store.quarantine("archive_lines", materialize(damaged))
-            pages = lines.where("is_good AND collection_date IS NOT NULL")
+            member = F.format_string("%s %019d", "path", "offset")
+            pages = self.good_lines(batch).withColumn("part", member)
         else:
             pages = batch.where("page_seq IS NOT NULL")
         absent = {c: F.lit(None).cast(kind) for c, kind in _ORDER.items() if c not in pages.columns}
         return pages.withColumns(absent).select(*URL_DAY, *_ORDER, "html")
 
+    def good_lines(self, batch: DataFrame) -> DataFrame:
+        """A batch's dated pages from the archive, unpacked once, with its faults set aside."""
+        lines = archive.parse_lines(batch.where("path IS NOT NULL").drop("collection_date"))
+        good, _ = archive.sift_lines(lines, self.store.quarantine_folder("archive_lines"))
+        return good.where("collection_date IS NOT NULL")
+
+
+class PageLog(PageJob):
+    """Copies every page, body and all, into the table ``archived_pages`` as it arrives.
+
+    That table can be replayed like ``page_archive``. The result lists its pages in order.
+    """
+
+    def apply(self, batch: DataFrame) -> None:
+        if self.archive_root:
+            first = self.store.properties.get("next_page_seq", 0)
+            batch = self.good_lines(batch).withColumn("page_seq", F.col("line_seq") + first)
+            following = batch.agg(F.max("page_seq") + 1).first()[0]
+            self.store.properties["next_page_seq"] = following or first
+        # Merging a date's folders would write all its bodies again.
+        self.store.append(ARCHIVED_PAGES, batch, merge=False)
+
+    def result(self) -> DataFrame:
+        return page_register(self.store.read(ARCHIVED_PAGES))
+
 
 class PageExtraction(PageJob):
     """The record of each product page's latest copy per date, empty if that copy does not parse.

@@ -1,5 +1,7 @@
 """Feeding stored tables through a streaming job, to seed it or to check it against a batch."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,19 +35,37 @@ def replay(job: StreamJob, folder: str, deliveries: int = 3) -> DataFrame:
 
 
 def replay_lines(job: PageJob, lines: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Let raw lines land in the job's gzip archive, a share of each file at a time, in order.
-
-    As in ``replay``, the job is started anew for each delivery.
-    """
+    """Let raw lines land in the job's gzip archive, a share of each file at a time, in order."""
     spans = lines.groupBy("file_name").agg(
         F.min("line_seq").alias("first"), F.max("line_seq").alias("last")
     )
     share = F.expr("(double(line_seq) - first) / (double(last) - first + 1)")
     delivery = F.least(F.floor(share * deliveries), F.lit(deliveries - 1))
-    for number in range(deliveries):
-        due = lines.join(spans, "file_name").where(delivery == number)
-        archive.restore_files(due, job.archive_root)
-        job.start(job.archive_root).awaitTermination()
+    numbered = lines.join(spans, "file_name")
+
+    def deliver(number: int) -> None:
+        archive.restore_files(numbered.where(delivery == number), job.archive_root)
+
+    return follow_archive(job, deliver, deliveries)
+
+
+def follow_archive(job: PageJob, deliver: Callable[[int], None], deliveries: int) -> DataFrame:
+    """Let a job catch up with each delivery to its archive, and return the final result.
+
+    The job is stopped before the last delivery, and then resumes from its saved progress.
+    """
+    deliver(0)
+    if deliveries > 1:
+        running = job.start(job.archive_root, "100 milliseconds")
+        try:
+            running.processAllAvailable()
+            for number in range(1, deliveries - 1):
+                deliver(number)
+                running.processAllAvailable()
+        finally:
+            running.stop()
+        deliver(deliveries - 1)
+    job.start(job.archive_root).awaitTermination()
     return job.result()
 
 

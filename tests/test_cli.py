@@ -1,5 +1,6 @@
 """The command line, from a first run to SQL over the result."""
 
+import gzip
 import os
 
 import pyarrow.parquet as pq
@@ -90,7 +91,7 @@ def test_a_streamed_warehouse_can_be_checked_and_exported(spark, tmp_path, capsy
     assert shelfmart("stream", "warehouse", input=tmp_path, output=tmp_path / "w") == 0
     assert shelfmart("gates", warehouse=tmp_path / "w") == 0
     assert shelfmart("export", warehouse=tmp_path / "w", export_dir=tmp_path / "export") == 0
-    assert "v_category_overview/000001/part-000000.csv" in capsys.readouterr().out
+    assert "v_category_overview/part-000000.csv" in capsys.readouterr().out
 
 
 def test_a_warehouse_started_from_stored_tables(spark, tmp_path, capsys):
@@ -115,6 +116,34 @@ def test_a_warehouse_started_from_stored_tables(spark, tmp_path, capsys):
     assert "run_log/load=" in capsys.readouterr().out
 
 
+def test_a_corrected_product_is_looked_up(spark, tmp_path, capsys):
+    warehouse = tmp_path / "warehouse"
+    stored = rows.write_tables(
+        tmp_path / "input",
+        dim_category=rows.categories("Fiction"),
+        dim_date=[rows.calendar_row(rows.day(1))],
+        dim_product=[rows.version()],
+        fact_price_daily=[rows.fact(price=5.25)],
+        fact_staging=[rows.fact(price=6.75, stage_seq=1)],
+    )
+    for command in ("init", "correct"):
+        assert shelfmart(command, warehouse=warehouse, input=stored) == 0
+    for words in (["product"], ["history"], ["product", "--trail"]):
+        assert shelfmart(*words, warehouse=warehouse, sku="sku-1") == 0
+        shown = capsys.readouterr().out
+        assert "6.75" in shown and ("5.25" in shown) == ("--trail" in words)
+
+
+def test_a_torn_archive_is_refused_or_salvaged(spark, tmp_path, capsys):
+    (tmp_path / "raw").mkdir()
+    # A member that is cut off on purpose.
+    (tmp_path / "raw/2026-03-01.jsonl.gz").write_bytes(gzip.compress(b"{}\n")[:-3])
+    folders = {"archive": tmp_path / "raw", "output": tmp_path / "sound"}
+    assert shelfmart("salvage", "--strict", **folders) == 1
+    assert shelfmart("salvage", **folders) == 0
+    assert "torn_stretches=1" in capsys.readouterr().out
+
+
 def test_a_missing_warehouse_is_reported(spark, tmp_path, caplog):
     assert shelfmart("export", warehouse=tmp_path / "typo", export_dir=tmp_path / "export") == 1
     assert "no tables have been published" in caplog.text

@@ -12,8 +12,8 @@ from pyspark.errors import PySparkException
 
 from shelfmart.operators.rows import latest_by
 from shelfmart.schemas import PAGE_ARCHIVE, URL_DAY
-from shelfmart.sources import archive, files
-from shelfmart.sources.csv_files import read_csv, write_csv
+from shelfmart.sources import archive, csv_files, files
+from shelfmart.sources.csv_files import read_csv, refresh_csv, refresh_dated_csv, write_csv
 from shelfmart.sources.tables import read_table
 from tests.support.compare import rows_of, tuples
 from tests.support.rows import NOON, SHOP, day, frame, page
@@ -46,9 +46,9 @@ def test_appended_pages_come_back_unchanged(spark, tmp_path):
     columns = ["collection_date", *archive.PAGE_FIELDS]
     expected = sorted(tuple(row[column] for column in columns) for row in pages)
     assert tuples(archive.read_pages(spark, str(tmp_path), strict=True)) == expected
-    second_day = archive.read_pages(spark, str(tmp_path), day(2))
+    next(tmp_path.glob(f"*{day(1)}/*/*.json.gz")).write_bytes(b"not read")
+    second_day = archive.read_pages(spark, str(tmp_path), day(2), strict=True)
     assert tuples(second_day) == [row for row in expected if row[0] == day(2)]
-    assert all(str(day(2)) in path for path in second_day.inputFiles())
 
 
 def test_a_date_or_an_archive_without_files_has_no_pages(spark, tmp_path):
@@ -88,7 +88,7 @@ def test_damaged_lines_are_set_aside_or_fail(spark, tmp_path):
     pages = archive.read_pages(spark, str(root), day(1), quarantine_folder=set_aside)
     assert tuples(pages) == [(day(1), SHOP, 200, NOON, "<p>")] * 5
     expected = sorted(("2026-03-01.jsonl.gz", text) for text in damaged)
-    assert tuples(spark.read.parquet(set_aside)) == expected
+    assert tuples(spark.read.parquet(set_aside), "file_name", "line") == expected
     with pytest.raises(PySparkException, match="damaged line in archive file 2026-03-01"):
         archive.read_pages(spark, str(root), strict=True).collect()
 
@@ -167,7 +167,7 @@ def test_csv_leaves_no_stale_row_and_no_other_file_is_touched(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     assert len(write_csv(spark.range(100, numPartitions=3), str(tmp_path))) == 3
     assert len(write_csv(spark.range(100).where("id < 0"), str(tmp_path))) == 1
-    assert [records(path) for path in tmp_path.glob("[0-9]*/part-*")] == [[["id"]]]
+    assert [records(path) for path in tmp_path.rglob("*.csv")] == [[["id"]]] * 3
     assert rows_of(read_csv(spark, str(tmp_path))) == []
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
@@ -180,20 +180,51 @@ def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path))) == [("0",), ("1",), ("2",)]
 
 
-@pytest.mark.parametrize("failing_rename", range(5))
-def test_a_stop_while_publishing_leaves_the_old_or_the_new_rows(
-    spark, tmp_path, monkeypatch, failing_rename
+@pytest.mark.parametrize("failing_step", range(6))
+def test_a_stop_while_publishing_leaves_whole_files_and_is_made_good(
+    spark, tmp_path, monkeypatch, failing_step
 ):
-    write_csv(spark.range(8, numPartitions=4), str(tmp_path))
-    rename, calls = files.rename, count()
+    old, new = spark.range(8, numPartitions=4), spark.range(10, 16, numPartitions=3)
+    refresh_csv(spark, str(tmp_path), "old", lambda: old)
+    replace, calls = files.replace, count()
 
-    def unreliable_rename(*arguments):
-        if next(calls) == failing_rename:
+    def unreliable_replace(*arguments):
+        if next(calls) == failing_step:
             raise OSError("no connection")
-        rename(*arguments)
+        replace(*arguments)
 
-    monkeypatch.setattr(files, "rename", unreliable_rename)
+    monkeypatch.setattr(files, "replace", unreliable_replace)
     with pytest.raises(OSError):
-        write_csv(spark.range(4, 10, numPartitions=3), str(tmp_path))
-    expected = range(4, 10) if failing_rename == 4 else range(8)
-    assert tuples(read_csv(spark, str(tmp_path))) == [(str(n),) for n in expected]
+        refresh_csv(spark, str(tmp_path), "new", lambda: new)
+    assert all(len(records(path)) in (1, 3) for path in tmp_path.rglob("*.csv"))
+    stamp, rows = ("old", old) if failing_step % 2 else ("new", new)
+    refresh_csv(spark, str(tmp_path), stamp, lambda: rows)
+    assert tuples(read_csv(spark, str(tmp_path))) == [(str(n),) for (n,) in tuples(rows)]
+
+
+def test_dated_csv_splits_large_dates_and_empties_vanished_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 5)
+    folder, asked = tmp_path / "set [1]", []
+    content = [(day(1), text) for text in TEXTS] + [(day(2), "x"), (day(3), "y")]
+
+    def rows_of_dates(dates):
+        asked.append(dates)
+        chosen = [row for row in content if row[0] in dates]
+        return spark.createDataFrame(chosen, "collection_date date, text string")
+
+    def refreshed(stamps):
+        paths = refresh_dated_csv(spark, str(folder), stamps, rows_of_dates)
+        everything = [records(path) for path in folder.rglob("*.csv")]
+        assert all(of_file[0] == ["collection_date", "text"] for of_file in everything)
+        expected = sorted([str(on), text] for on, text in content if on in stamps)
+        assert sorted(record for of_file in everything for record in of_file[1:]) == expected
+        return [Path(path).stem for path in paths]
+
+    assert len(refreshed(dict.fromkeys(map(day, (1, 2, 3)), "a"))) == 5
+    del content[:10]
+    assert refreshed({day(1): "b", day(2): "a"}) == ["2026-03-01-000000", "2026-03-02-000000"]
+    (folder / "2026-03-02-000000.csv").unlink()
+    refreshed({day(1): "b", day(2): "a", day(3): "a"})
+    refreshed({day(1): "b"})
+    assert refreshed({}) == ["part-000000"]
+    assert asked[1:] == [[day(1)], [day(2), day(3)], [], []]

@@ -256,8 +256,10 @@ def test_an_export_reuses_stored_metrics_and_unchanged_sets(
     metrics_table.build_metrics(warehouse)
     monkeypatch.setitem(views.VIEWS, "v_sku_daily_metrics", None)
     export = partial(views.export_warehouse, warehouse, str(tmp_path / "export"))
-    first, second = export(), export()
-    assert [name for name in first if first[name] != second[name]] == ["v_run_log_status"]
+    first = export()
+    written = {path: path.stat().st_mtime_ns for path in (tmp_path / "export").rglob("*")}
+    assert export() == first
+    assert {path: path.stat().st_mtime_ns for path in (tmp_path / "export").rglob("*")} == written
 
     loading.load_day(warehouse, batch(spark, item(1, price=7)), day(2))
     export()

@@ -159,10 +159,10 @@ def test_items_in_date_order_read_no_earlier_date(spark, root, job_type, monkeyp
     job.process(frame(spark, OBSERVATIONS, [item(n, on=n) for n in (1, 2, 3)]), 0)
     read = job.store.read
 
-    def watched_read(table, dates=None):
+    def watched_read(table, dates=None, keys=None):
         if table in (FACT_PRICE_DAILY, items.WINNER_LOG):
             dates_read.update(["all"] if dates is None else dates)
-        return read(table, dates)
+        return read(table, dates, keys)
 
     monkeypatch.setattr(job.store, "read", watched_read)
     for seq, title in [(4, "Renamed"), (6, "Corrected")]:
