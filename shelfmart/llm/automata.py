@@ -16,7 +16,7 @@ import numpy as np
 from shelfmart.llm.arrays import Ragged
 
 # The characters of keys and tokens. A symbol is a position here, or END after the last character.
-ALPHABET = string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/_-"
+ALPHABET = string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/_-.="
 END = len(ALPHABET)
 N_SYMBOLS = END + 1
 
@@ -72,8 +72,12 @@ def bigram_rows(symbols: Ragged) -> Ragged:
 
 
 def held_out_likelihood(counts: np.ndarray, symbols: Ragged) -> np.ndarray:
-    """The log2 probability of each counted row in the bigram automaton of all the others."""
+    """The log2 probability of each counted row in the bigram automaton of all the others.
+
+    With ``counts`` of a single state, symbols are taken to be independent of one another.
+    """
     bigrams = bigram_rows(symbols)
+    bigrams = Ragged(bigrams.values % counts.size, bigrams.offsets)
     cells, own = np.unique(bigrams.owners * counts.size + bigrams.values, return_counts=True)
     _, row_state = np.unique(cells // N_SYMBOLS, return_inverse=True)
     rows, bigram = np.divmod(cells, counts.size)
