@@ -15,6 +15,7 @@ document one row per group, and a passage that a third of the corpus holds fills
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -63,12 +64,15 @@ class OverlapRule(NamedTuple):
     """An overlap counts with ``min_equal`` equal words, or ``min_item_share`` of a short item.
 
     Masks are added for the overlaps that none of ``masks`` fits. An item that is shorter than all
-    of ``masks`` is too short to be evidence and is never found.
+    of ``masks`` has a mask of its own length, and is found where all its words stand together.
+    One of under ``min_item_words`` is a phrase that any text may hold, so its overlaps are reported
+    but contaminate only a document that consists of it.
     """
 
     min_equal: int = 10
     min_item_share: float = 0.8
     masks: Sequence[str] = MASKS
+    min_item_words: int = 5
 
 
 def find_overlaps(
@@ -92,34 +96,40 @@ def contamination_report(
 ) -> DataFrame:
     """Per row ``doc_id``, whether it is ``contaminated``, ``n_overlaps`` and ``most_equal`` words.
 
-    Rows that share an id, or have none, share their findings. Null and empty texts are clean,
-    and an empty table gives an empty result.
+    Each row is judged by its own text, whatever its id. Null and empty texts are clean, and an
+    empty table gives an empty result. A task holds 8 bytes a word and mask of its longest text.
     """
     found = materialize(
-        _contaminated_rows(docs, benchmark, rule)
-        .groupBy(F.col("doc_id").alias("found_id"))
-        .agg(F.sum("n_overlaps").alias("n_overlaps"), F.max("most_equal").alias("most_equal"))
+        _overlapping_rows(docs, benchmark, rule)
+        .groupBy("row")
+        .agg(
+            F.max("contaminated").alias("contaminated"),
+            F.sum("n_overlaps").alias("n_overlaps"),
+            F.max("most_equal").alias("most_equal"),
+        )
     )
     return (
-        texts_of(docs)
-        .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-        .fillna(0, ["n_overlaps", "most_equal"])
-        .selectExpr("doc_id", "n_overlaps > 0 AS contaminated", "n_overlaps", "most_equal")
+        texts_of(docs, row_key(docs).alias("row"))
+        .join(found, "row", "left")
+        .fillna({"contaminated": False, "n_overlaps": 0, "most_equal": 0})
+        .select("doc_id", "contaminated", "n_overlaps", "most_equal")
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows, with all their columns, whose own text has no overlap with the benchmark."""
-    found = materialize(_contaminated_rows(docs, benchmark, rule).select("row").distinct())
+    """The rows, with all their columns, that ``contamination_report`` does not call so."""
+    contaminated = _overlapping_rows(docs, benchmark, rule).where("contaminated")
+    found = materialize(contaminated.select("row").distinct())
     return docs.join(broadcast_if_few(found), row_key(docs) == found["row"], "left_anti")
 
 
-def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Per row and group of items that overlap, ``n_overlaps`` and the ``most_equal`` words."""
-    result = f"{_ROW}, n_overlaps long, most_equal long"
-    return _verify_blocks(docs, benchmark, rule, _count_overlaps, result)
+def _overlapping_rows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Per row and group of items that overlap, the verdict and the figures behind it."""
+    result = f"{_ROW}, contaminated boolean, n_overlaps long, most_equal long"
+    count = partial(_count_overlaps, min_item_words=rule.min_item_words)
+    return _verify_blocks(docs, benchmark, rule, count, result)
 
 
 def _verify_blocks(
@@ -134,6 +144,8 @@ def _verify_blocks(
         suspects, items = block.filter(~is_item), block.filter(is_item)
         doc_words, item_words = _stored_words(suspects), _stored_words(items)
         min_equal = np.minimum(rule.min_equal, rule.min_item_share * item_words.lengths)
+        is_short = item_words.lengths < min(map(len, rule.masks))
+        min_equal = np.where(is_short, item_words.lengths, min_equal)
         found = block_overlaps(doc_words, item_words, masks, min_equal)
         yield from report(suspects, items, found)
 
@@ -155,6 +167,9 @@ def _added_masks(benchmark: DataFrame, rule: OverlapRule) -> dict[str, range]:
         if (need := (min_equal, min(length, SEEDED_WITHIN))) != covered:
             missing, covered = missing_masks((*rule.masks, *added), *need), need
             added |= dict.fromkeys(missing, range(shortest, length + 1))
+    for length in sorted(n for (n,) in lengths if 0 < n < shortest):
+        longer = added.get("1" * length, range(length + 1))
+        added["1" * length] = range(length, longer.stop)
     return added
 
 
@@ -221,13 +236,16 @@ def _list_overlaps(
 
 
 def _count_overlaps(
-    suspects: pa.Table, items: pa.Table, found: Iterator[Overlaps]
+    suspects: pa.Table, items: pa.Table, found: Iterator[Overlaps], min_item_words: int
 ) -> Iterator[pa.RecordBatch]:
-    n_overlaps, most_equal = np.zeros((2, len(suspects)), np.int64)
+    doc_words, item_words = (pc.list_value_length(t["words"]).to_numpy() for t in (suspects, items))
+    n_overlaps, most_equal, longest_item = np.zeros((3, len(suspects)), np.int64)
     for overlaps in found:
         np.add.at(n_overlaps, overlaps.doc, 1)
         np.maximum.at(most_equal, overlaps.doc, overlaps.n_equal)
+        np.maximum.at(longest_item, overlaps.doc, item_words[overlaps.item])
     keys = {name: suspects[name] for name in ("doc_id", "row")}
+    keys["contaminated"] = longest_item >= np.minimum(min_item_words, doc_words)
     counted = pa.table(keys | {"n_overlaps": n_overlaps, "most_equal": most_equal})
     yield from counted.filter(n_overlaps > 0).to_batches()
 

@@ -44,6 +44,20 @@ def test_passages_are_found_through_substitutions_and_layout(spark, monkeypatch,
         (3, 7, 30, 5, 10, 10),
         (4, 7, 37, 0, 40, 40),
         (4, 8, 30, 0, 7, 7),
+        (8, 9, 0, 0, 2, 2),
+    ]
+
+
+def test_short_items_are_reported_and_count_if_they_are_evidence(spark):
+    five, two = prose("five", 5), prose("two", 2)
+    texts = [five, between_prose(five), between_prose(replace_words(five, {4})), two]
+    docs = documents(spark, list(enumerate([*texts, between_prose(two)])))
+    assert ordered(contamination_report(docs, benchmark(spark, (1, five), (2, two)))) == [
+        (0, True, 1, 5),
+        (1, True, 1, 5),
+        (2, False, 0, 0),
+        (3, True, 1, 2),
+        (4, False, 1, 2),
     ]
 
 
@@ -122,7 +136,7 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     )
 
     report = contamination_report(odd_docs, items).select("doc_id", "contaminated")
-    assert ordered(report) == ordered((i, i in (None, 6, 2**62)) for i, _ in ODD_ROWS)
+    assert ordered(report) == ordered((i, text in leaked) for i, text in ODD_ROWS)
     assert find_overlaps(odd_docs, benchmark(spark)).collect() == []
     assert contamination_report(no_docs, items).collect() == []
 
