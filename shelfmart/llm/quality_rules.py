@@ -54,7 +54,7 @@ _CALIBRATION = (
 def calibrate_cutoffs(
     docs: DataFrame,
     labels: DataFrame,
-    stratum: str = "lang",
+    stratum: str | None = "lang",
     max_false_rejection: float = 0.05,
     confidence: float = 0.95,
 ) -> DataFrame:
@@ -65,10 +65,10 @@ def calibrate_cutoffs(
     ``max_false_rejection`` of the good documents that pass the base rules. The counts and the
     ``false_rejection_bound`` behind each choice are returned with it.
 
-    Strata with too few good labels for that, and the null stratum, are pooled into one, whose row
-    has a null ``stratum``. A null cutoff turns its rule off; where no level can be vouched for,
-    all are null. Null ids and labels are left out, and copies of a text count once. However many
-    labels there are, only counts are shuffled, never texts.
+    A stratum with too few good labels for that gets no row, and so only the base rules. Null is a
+    stratum like any other, and without a ``stratum`` column all documents are in that one. A null
+    cutoff turns its rule off; where no level can be vouched for, all are null. Null ids and labels
+    are left out, and copies of a text count once. Only counts are shuffled, never texts.
     """
     marks = labels.selectExpr("bigint(doc_id) AS doc_id", "int(quality) > 0 AS good").dropna()
     marks = materialize(marks.distinct())
@@ -85,9 +85,9 @@ def calibrate_cutoffs(
     )
 
     def error_per_test(n_strata: int) -> float:
-        return (1 - confidence) / ((n_strata + 1) * len(_LADDERS))
+        return (1 - confidence) / (max(n_strata, 1) * len(_LADDERS))
 
-    sizes = counts.where("ladder = 0 AND stratum IS NOT NULL").groupBy("stratum").sum("good")
+    sizes = counts.where("ladder = 0").groupBy("stratum").sum("good")
     enough = math.log(error_per_test(sizes.count())) / math.log1p(-max_false_rejection)
     own = sizes.where(F.col("sum(good)") >= enough).selectExpr("stratum AS own")
     error = error_per_test(own.count())
@@ -96,26 +96,26 @@ def calibrate_cutoffs(
         return _choose_level(stratum_counts, max_false_rejection, error)
 
     return materialize(
-        counts.join(own, F.col("stratum") == F.col("own"), "left")
-        .groupBy(F.col("own").alias("stratum"), "ladder", "level")
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        counts.join(own, F.expr("stratum <=> own"), "left_semi")
         .groupBy("stratum")
         .applyInPandas(choose, _CALIBRATION)
     )
 
 
-def apply_rules(docs: DataFrame, calibration: DataFrame, stratum: str = "lang") -> DataFrame:
+def apply_rules(docs: DataFrame, calibration: DataFrame, stratum: str | None = "lang") -> DataFrame:
     """Per row ``doc_id``, the ``SIGNALS``, ``base_failed``, the ``failed_rules`` and ``kept``.
 
     The base rules fail a text of under 20 words, null and empty ones included, or with over 30%
-    of its words in repeated windows. A value that equals its cutoff passes. Null and unknown
-    strata take the pooled cutoffs. Null and repeated ids are passed through, and an empty table
-    gives an empty result.
+    of its words in repeated windows. A value that equals its cutoff passes. A stratum without
+    cutoffs of its own is judged by the base rules alone. Null and repeated ids are passed through,
+    and an empty table gives an empty result. A task holds the words of its longest text.
     """
     return _judged(_stratified(docs, stratum), calibration, "doc_id")
 
 
-def drop_low_quality(docs: DataFrame, calibration: DataFrame, stratum: str = "lang") -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, calibration: DataFrame, stratum: str | None = "lang"
+) -> DataFrame:
     """The rows, with all their columns, that ``apply_rules`` keeps."""
     texts = _stratified(docs, stratum, F.struct("*").alias("row"))
     return _judged(texts, calibration, "row").where("kept").select("row.*")
@@ -135,8 +135,9 @@ def binomial_upper_bound(events: int, trials: int, error: float) -> float:
     return high
 
 
-def _stratified(docs: DataFrame, stratum: str, *others: Column) -> DataFrame:
-    return texts_of(docs, F.col(stratum).cast("string").alias("stratum"), *others)
+def _stratified(docs: DataFrame, stratum: str | None, *others: Column) -> DataFrame:
+    value = F.col(stratum) if stratum else F.lit(None)
+    return texts_of(docs, value.cast("string").alias("stratum"), *others)
 
 
 def _measured(texts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -146,16 +147,15 @@ def _measured(texts: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def _judged(texts: DataFrame, calibration: DataFrame, keep: str) -> DataFrame:
-    pooled = calibration.where("stratum IS NULL").first()
-    own = broadcast_if_few(calibration.select("stratum", "cutoffs"), F.size("cutoffs"))
-    cutoffs = F.coalesce("cutoffs", F.lit(pooled and pooled.cutoffs).cast("array<double>"))
+    cutoffs = F.col("cutoffs")
+    own = broadcast_if_few(calibration.selectExpr("stratum AS own", "cutoffs"), F.size(cutoffs))
     failed = (
         F.when(F.try_divide(rule.count, rule.per) > cutoffs[number], name)
         for number, (name, rule) in enumerate(RULES.items())
     )
     return (
         _measured(texts, keep, "stratum")
-        .join(own, "stratum", "left")
+        .join(own, F.expr("stratum <=> own"), "left")
         .withColumn("failed_rules", F.array_compact(F.array(*failed)))
         .select(keep, *SIGNALS, "base_failed", "failed_rules")
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))

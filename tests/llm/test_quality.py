@@ -14,7 +14,6 @@ from shelfmart.llm.inputs import read_labels
 from shelfmart.llm.ordinal import SparseRows, fit_ordinal
 from shelfmart.llm.quality_model import grade_documents, train_quality_model
 from shelfmart.llm.quality_rules import (
-    RULES,
     apply_rules,
     binomial_upper_bound,
     calibrate_cutoffs,
@@ -92,9 +91,9 @@ def test_each_stratum_keeps_its_own_good_documents(spark):
 
     calibration = calibrate_cutoffs(docs, docs.where("doc_id % 2 = 0"), "kind")
     chosen = {row.stratum: row for row in calibration.collect()}
-    assert set(chosen) == {*symbols, None}
+    assert set(chosen) == set(symbols)
     assert all(row.false_rejection_bound <= 0.05 for row in chosen.values())
-    assert chosen["code"].cutoffs[0] is None and chosen[None].cutoffs == [None] * len(RULES)
+    assert chosen["code"].cutoffs[0] is None
 
     unseen = apply_rules(docs.where("doc_id % 2 = 1"), calibration, "kind").join(docs, "doc_id")
     kept = unseen.toPandas().groupby(["kind", "quality"])["kept"].mean()
@@ -102,6 +101,14 @@ def test_each_stratum_keeps_its_own_good_documents(spark):
     assert kept.xs(1, level="quality").min() >= 0.95
 
 
+def test_a_small_stratum_is_not_judged_by_the_cutoffs_of_others(spark):
+    rows = [(n, prose(n, 50) + "#" * 60 * (n < 120), f"prose{n % 12}", n >= 120) for n in range(900)]
+    rows += [(n, prose(n, 50) + "#" * 60, "code", n < 910 or None) for n in range(900, 1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality boolean")
+    kept = drop_low_quality(docs, calibrate_cutoffs(docs, docs))
+    assert kept.where("lang = 'code'").count() == 200
+
+
 def test_labels_too_many_to_broadcast_give_the_same_cutoffs(spark, monkeypatch, setting):
     docs = documents(spark, [(n, prose(n, 30) + "#" * 40 * (n < 30)) for n in range(500)])
     marks = [(n, int(n >= 30)) for n in range(400)] + [(50, 1)] * 200
