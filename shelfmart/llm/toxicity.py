@@ -109,11 +109,10 @@ def train_toxicity_model(
     seed_terms: Mapping[str, float] = SEED_TERMS,
     exceptions: Collection[str] = EXCEPTIONS,
     max_rows: int = 20_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Extend the seed terms by words and stems, in any language, that mark ``toxic`` documents.
 
-    It learns at most ``max_terms`` terms from at most ``max_rows`` labelled documents; copies of
+    It learns every telling term of at most ``max_rows`` labelled documents; copies of
     a text count once, and null ids and labels not at all. The curve is fitted to densities
     under lexicons that have not seen the text in question. With under ten examples of either
     label it stays that of ``lexicon_model``.
@@ -128,7 +127,7 @@ def train_toxicity_model(
         )
     )
     seeds = dict(zip(_patterns(folder, seed_terms), seed_terms.values()))
-    learned = _learn_terms(sample).orderBy(F.array_max("weights").desc(), "term").take(max_terms)
+    learned = sorted(_learn_terms(sample).collect())
     *without_fold, lexicon = (
         Lexicon(
             seeds | {term: weights[n] for term, weights in learned if weights[n] >= MIN_WEIGHT},
