@@ -5,8 +5,6 @@ matches follow from comparing neighbours in an array. Which characters are lette
 each edition of Unicode. The edition used here is tiktoken's, whose ids must be reproduced.
 """
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 import tiktoken
@@ -44,7 +42,7 @@ def pre_token_sizes(texts: pa.Array) -> Ragged:
 def _starts(texts: Ragged) -> np.ndarray:
     """Which code points begin a match."""
     points = np.insert(texts.values, texts.offsets, _EDGE_POINT)
-    kinds = _character_kinds().take(points)
+    kinds = _KINDS.table().take(points)
     starts = np.zeros(len(points), bool)
     # A run of one kind is a match, and takes in a plain space that stands before it.
     starts[1:] = (kinds[1:] != kinds[:-1]) & (points[:-1] != ord(" "))
@@ -60,7 +58,23 @@ def _starts(texts: Ragged) -> np.ndarray:
     return starts[kinds != _EDGE]
 
 
-@cache
+class _CharacterKinds:
+    """The table of kinds, made on first use or for the first task, which then carries it along."""
+
+    _table: np.ndarray | None = None
+
+    def table(self) -> np.ndarray:
+        if self._table is None:
+            self._table = _character_kinds()
+        return self._table
+
+    def __getstate__(self) -> dict[str, np.ndarray]:
+        return {"_table": self.table()}
+
+
+_KINDS = _CharacterKinds()
+
+
 def _character_kinds() -> np.ndarray:
     """The kind of every code point. An encoder drops what its pattern does not match."""
     every = np.r_[:0xD800, 0xE000:_EDGE_POINT].astype("<u4").tobytes().decode("utf-32-le")
