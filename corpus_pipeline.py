@@ -25,7 +25,9 @@ from shelfmart.sources.scratch import scratch_folder, scratch_scope
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null, empty and very short texts."""
-    return drop_low_quality(docs, calibrate_cutoffs(docs, read_labels(spark, sf_dir)))
+    stratum = "lang" if "lang" in docs.columns else None
+    calibration = calibrate_cutoffs(docs, read_labels(spark, sf_dir), stratum)
+    return drop_low_quality(docs, calibration, stratum)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,10 +41,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced and ``n_chars`` counted anew."""
-    return redact_secrets(docs, learn_secret_model(docs)).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    """Keep every document, with its secrets replaced and any ``n_chars`` counted anew."""
+    redacted = redact_secrets(docs, learn_secret_model(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
