@@ -1,6 +1,6 @@
 """Judging pages by their URL: explicit rules first, then a weighted vocabulary."""
 
-from collections import Counter
+import re
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -33,6 +33,19 @@ SOFT_TERMS = {
     **{"free": 0.4, "cheap": 0.4, "buy": 0.4, "win": 0.4, "bonus": 0.4},
 }
 
+# Words that site names are often glued from. They weigh nothing, but may touch a term.
+ORDINARY_WORDS = """
+    all app best big blog club daily deals direct easy expert fast find games get global gold
+    guide home hub info list live lucky market max mega mobile movies my net new news now official
+    online pics play plus pro real review reviews royal shop site sites star store super the today
+    top tube video videos vip web world your zone
+""".split()
+
+# An honest page's path often has a soft term by chance, whereas a host name is chosen.
+WEIGHT_OUTSIDE_HOST = 0.75
+# The terms are sent to every task.
+MAX_TERMS = 1_000_000
+
 _HITS = (
     "strict_hits long, soft_hits long, soft_weight double, terms array<string>, rejected boolean"
 )
@@ -54,6 +67,7 @@ def judge_urls(
     soft_terms: Mapping[str, float] = SOFT_TERMS,
     min_soft_terms: int = 2,
     min_soft_weight: float = 1.0,
+    ordinary_words: Collection[str] = ORDINARY_WORDS,
 ) -> DataFrame:
     """Per row ``page_id``, ``host``, ``path``, the deciding ``rule`` and the ``verdict``.
 
@@ -67,12 +81,15 @@ def judge_urls(
     of its host, and a row without a host or verdict is left out.
 
     Terms are sought in the whole URL, percent-decoded and in lower case. A term counts only if
-    no letter touches it, other than that of another term: ``freebets`` has two, ``essex`` none.
+    no letter touches it, other than that of another term or of an ordinary word: ``freebets`` has
+    two, ``onlinecasino`` one and ``essex`` none. A soft term weighs less outside the host, and one
+    of weight 0 is an ordinary word. ``terms_of`` reads the terms from a table.
 
     A URL that is null or lacks ``://`` has an empty host and path. Null and repeated ids are
     passed through, and an empty table gives an empty result.
     """
-    vocabulary = _Vocabulary(strict_terms, soft_terms, min_soft_terms, min_soft_weight)
+    weights = dict.fromkeys(ordinary_words, 0.0) | dict(soft_terms)
+    vocabulary = _Vocabulary(strict_terms, weights, min_soft_terms, min_soft_weight)
     limit_batches(pages.sparkSession)
     url = clean_text("url")
     address = (
@@ -94,6 +111,19 @@ def judge_urls(
     )
 
 
+def terms_of(table: DataFrame) -> tuple[list[str], dict[str, float]]:
+    """The strict and the soft terms of a table of ``term``, ``strict`` and ``weight``.
+
+    Null and empty terms are left out, a null weight is 0, and a repeated term is at its strictest.
+    """
+    terms = table.where("term != ''").groupBy(F.lower("term"))
+    rows = terms.agg(F.max("strict"), F.max("weight")).take(MAX_TERMS + 1)
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"a vocabulary may have at most {MAX_TERMS} terms")
+    soft = {term: float(weight or 0) for term, strict, weight in rows if not strict}
+    return [term for term, strict, _ in rows if strict], soft
+
+
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     _check_verdicts({rule.verdict for rule in rules})
     rules = [rule._replace(host=rule.host.encode().lower().decode()) for rule in rules]
@@ -176,15 +206,19 @@ class _Vocabulary:
         return pa.array([self._judge(url) for url in urls.to_pylist()], kind)
 
     def _judge(self, url: str) -> tuple[int, int, float, list[str], bool]:
-        counts = self._count_terms(unquote(url).lower())
-        soft = sorted(counts.keys() - self._strict)
-        soft_hits = sum(counts[term] for term in soft)
-        strict_hits = counts.total() - soft_hits
-        weight = round(float(sum(self._soft[term] for term in soft)), 9)
+        host = re.match("(?:.*?://)?[^/?#]*", url, re.DOTALL)[0]
+        host_end = len(unquote(host).lower())
+        hits = self._bounded_hits(unquote(url).lower())
+        soft = {term: WEIGHT_OUTSIDE_HOST for _, term in hits if term not in self._strict}
+        soft |= {term: 1.0 for end, term in hits if term in soft and end <= host_end}
+        soft_hits = sum(term in soft for _, term in hits)
+        strict_hits = len(hits) - soft_hits
+        weight = round(float(sum(self._soft[term] * share for term, share in soft.items())), 9)
         rejected = strict_hits > 0 or (len(soft) >= self._min_terms and weight >= self._min_weight)
-        return strict_hits, soft_hits, weight, sorted(counts), rejected
+        return strict_hits, soft_hits, weight, sorted({term for _, term in hits}), rejected
 
-    def _count_terms(self, url: str) -> Counter:
+    def _bounded_hits(self, url: str) -> list[tuple[int, str]]:
+        """Where each term ends that counts, ordinary words aside."""
         found = self._automaton.iter(url) if len(self._automaton) else ()
         hits = [(last + 1 - len(term), last + 1, term) for last, term in found]
         # Boundaries pass from the edges of a word through the terms that it is glued from.
@@ -195,6 +229,9 @@ class _Vocabulary:
         for start, end, _ in reversed(hits):
             if end in from_right or not url[end : end + 1].isalpha():
                 from_right.update((start, end))
-        return Counter(
-            term for start, end, term in hits if start in from_left and end in from_right
-        )
+        return [
+            (end, term)
+            for start, end, term in hits
+            if start in from_left and end in from_right
+            if term in self._strict or self._soft[term]
+        ]

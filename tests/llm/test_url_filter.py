@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfmart.llm import queries
 from shelfmart.llm.__main__ import main
-from shelfmart.llm.url_filter import UrlRule, judge_urls
-from tests.llm.corpus import ordered, stored
+from shelfmart.llm.url_filter import UrlRule, judge_urls, terms_of
+from tests.llm.corpus import jumbled_texts, ordered, stored
 
 
 def judged(spark, urls, *columns, **options):
@@ -75,7 +75,13 @@ def test_one_strict_or_several_weighty_soft_terms_block(spark):
         "http://cheap-pills.net/": ("block", 0, 2, ["cheap", "pills"]),
         "http://freebets.net/": ("block", 0, 2, ["bets", "free"]),
         "http://a.net/free/cheap": ("allow", 0, 2, ["cheap", "free"]),
-        "http://a.net/buy/free/cheap": ("block", 0, 3, ["buy", "cheap", "free"]),
+        "http://buy-free.net/cheap": ("block", 0, 3, ["buy", "cheap", "free"]),
+        "http://a.net/buy-cheap-pills": ("block", 0, 3, ["buy", "cheap", "pills"]),
+        "http://onlinecasino.net": ("block", 1, 0, ["casino"]),
+        "http://bestcasinobonus.net": ("block", 1, 1, ["bonus", "casino"]),
+        "http://buyviagraonline.net": ("block", 1, 1, ["buy", "viagra"]),
+        "http://college.edu/adult-education/free-courses": ("allow", 0, 2, ["adult", "free"]),
+        "http://news.net/sport/girls-track-team-win": ("allow", 0, 3, ["girls", "track", "win"]),
         "http://poker.net/poker/poker": ("allow", 0, 3, ["poker"]),
         "http://essex.net/specialist/winter/alphabets/carefreebets": ("allow", 0, 0, []),
         "http://a.net/" + "a" * 500_000 + "/warez": ("block", 1, 0, ["warez"]),
@@ -83,6 +89,32 @@ def test_one_strict_or_several_weighty_soft_terms_block(spark):
     assert judged(spark, list(expected), "verdict", "strict_hits", "soft_hits", "terms") == expected
 
 
+def test_a_table_of_terms_decides_like_a_plain_search(spark):
+    rows = [("AB", True, None), ("ba", False, 0.6), ("cab", None, 0.5), ("cc", False, 0.3)]
+    rows += [("cc", False, 0.1), ("abc", False, None), ("", True, 1.0), (None, True, 1.0)]
+    strict, soft = terms_of(spark.createDataFrame(rows, ["term", "strict", "weight"]))
+    assert (strict, soft) == (["ab"], {"ba": 0.6, "cab": 0.5, "cc": 0.3, "abc": 0})
+    glued = re.compile(f"(?:{'|'.join([*strict, *soft])})*").fullmatch
+
+    def terms_in(text):
+        return {
+            term
+            for word in re.findall("[a-z]+", text)
+            for at in range(len(word))
+            for term in ("ab", "ba", "cab", "cc")
+            if word.startswith(term, at) and glued(word[:at]) and glued(word[at + len(term) :])
+        }
+
+    texts, expected = jumbled_texts(2_000, [*strict, *sorted(soft), "x", "-"], longest=4), {}
+    for host, path in zip(texts, texts[1:]):
+        found = terms_in(f"{host}/{path}")
+        weight = sum(soft[t] * (1 if t in terms_in(host) else 0.75) for t in found - {"ab"})
+        blocked = "ab" in found or (len(found) > 1 and round(weight, 9) >= 1)
+        expected[f"http://{host}/{path}"] = ("block" if blocked else "allow", sorted(found))
+    options = {"strict_terms": strict, "soft_terms": soft}
+    assert judged(spark, list(expected), "verdict", "terms", **options) == expected
+
+
 def test_tied_rules_repeated_rows_and_empty_inputs(spark):
     tied = [UrlRule("allow", "net"), UrlRule("block", "net")]
     pages = spark.createDataFrame([(None, "http://xxx.net/")] * 2, "page_id long, url string")
