@@ -102,7 +102,7 @@ def test_each_stratum_keeps_its_own_good_documents(spark):
 
 
 def test_a_small_stratum_is_not_judged_by_the_cutoffs_of_others(spark):
-    rows = [(n, prose(n, 50) + "#" * 60 * (n < 120), f"prose{n % 12}", n >= 120) for n in range(900)]
+    rows = [(n, prose(n, 50) + "#" * 60 * (n < 120), f"lang{n % 12}", n >= 120) for n in range(900)]
     rows += [(n, prose(n, 50) + "#" * 60, "code", n < 910 or None) for n in range(900, 1100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality boolean")
     kept = drop_low_quality(docs, calibrate_cutoffs(docs, docs))
@@ -145,6 +145,25 @@ def test_ordinal_regression_recovers_weights_and_thresholds():
     assert model.thresholds == pytest.approx(thresholds, abs=0.1)
 
 
+def test_the_ordinal_fit_equals_a_plain_search_of_the_likelihood():
+    rng = np.random.default_rng(1)
+    features = rng.normal(size=(150, 2))
+    grades = np.searchsorted([-1, 1], features @ [1, -2] + rng.logistic(size=len(features)))
+
+    def loss(point):
+        tails = 1 / (1 + np.exp(point[2:] - (features @ point[:2])[:, None]))
+        shares = -np.diff(tails, prepend=1, append=0)[np.arange(len(grades)), grades]
+        return 1.5 * point[:2] @ point[:2] - np.log(shares.clip(1e-300)).sum()
+
+    best, step = np.array([0.0, 0, -1, 1]), 0.5
+    while step > 1e-5:
+        moved = min([best, *(best + step * np.vstack([np.eye(4), -np.eye(4)]))], key=loss)
+        best, step = moved, step / 2 if moved is best else step
+    columns = Ragged(np.tile([0, 1], len(features)), np.arange(len(features) + 1) * 2)
+    model = fit_ordinal(SparseRows(columns, features.ravel()), grades, 3, 2, penalty=3)
+    assert np.concatenate(model) == pytest.approx(best, abs=0.005)
+
+
 def test_grades_of_held_out_documents(spark, medium_dir):
     graded = queries.quality_grades(spark, medium_dir).where("held_out")
     unseen = graded.join(read_labels(spark, medium_dir), "doc_id").toPandas()

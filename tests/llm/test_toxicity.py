@@ -1,5 +1,6 @@
 """The insults here, disguised or not, are made up for the tests."""
 
+import math
 import random
 import zlib
 
@@ -10,7 +11,7 @@ import pytest
 from shelfmart.llm import queries
 from shelfmart.llm.inputs import read_labels
 from shelfmart.llm.toxicity import lexicon_model, score_toxicity, train_toxicity_model
-from tests.llm.corpus import ODD_ROWS, ordered, prose
+from tests.llm.corpus import ODD_ROWS, jumbled_texts, ordered, prose
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +73,25 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, medium_di
     labels.to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
     assert ordered(queries.toxicity_scores(spark, str(tmp_path))) == ordered(scores)
+
+
+def test_scores_equal_those_of_a_plain_search():
+    terms = {"bad*": 0.3, "bad man": 0.9, "badge": 0.1, "man": 0.2, "rot*": 0.6}
+    exceptions = ["not bad", "rotor"]
+    texts = jumbled_texts(500, ["bad ", "badge ", "man ", "not ", "rotor ", "rot ", "car"])
+
+    def plain_score(text):
+        words, weights, excepted = text.split(), {}, set()
+        for at in range(len(words)):
+            rest = " ".join(words[at:]) + " "
+            for term in sorted(terms, key=len):
+                if rest.startswith(f"{term} ".removesuffix("* ")):
+                    weights[at] = terms[term]
+            for phrase in exceptions:
+                if rest.startswith(f"{phrase} "):
+                    excepted.update(range(at, at + len(phrase.split())))
+        density = 100 * sum(weights[at] for at in weights.keys() - excepted) / (len(words) + 50)
+        return 1 / (1 + math.exp(5 - 7 * math.sqrt(density)))
+
+    scored = lexicon_model(terms, exceptions).score(pa.array(texts))
+    assert scored.field("score").to_pylist() == pytest.approx(list(map(plain_score, texts)))
