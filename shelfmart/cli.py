@@ -25,11 +25,13 @@ from shelfmart.session import build_session
 from shelfmart.sources.store import TableStore
 from shelfmart.sources.tables import has_table, read_observations, read_table
 from shelfmart.streaming import items, monitors, pages
+from shelfmart.streaming.corrections import FactCorrections
 
 logger = logging.getLogger(__name__)
 
 STREAM_JOBS = {
     "warehouse": items.WarehouseIngest,
+    "corrections": FactCorrections,
     "overview": items.CategoryOverview,
     "price-moves": items.PriceMoves,
     "shortlist": items.LiveShortlist,
@@ -139,7 +141,8 @@ def restate(spark: SparkSession, args: Namespace) -> None:
 
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Apply staged fact rows one by one, and record in fact_trail what each replaced."""
-    correct_facts(Warehouse.open(spark, args.warehouse), read_table(spark, args.input, FACT_STAGING))
+    staged = read_table(spark, args.input, FACT_STAGING)
+    correct_facts(Warehouse.open(spark, args.warehouse), staged)
 
 
 def product(spark: SparkSession, args: Namespace) -> None:

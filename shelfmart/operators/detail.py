@@ -37,6 +37,7 @@ SKU_DAILY_METRICS = Table(
         "price_volatility_30d": "double",
     },
     date_column="collection_date",
+    patch_key=SKU_DAY,
     lookup_keys=["sku", "title"],
 )
 

@@ -9,7 +9,7 @@ than one.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -96,13 +96,22 @@ def with_group_sizes(rows: DataFrame, group: list[str], groups: int, largest: in
     return rows.withMetadata(group[0], {",".join(group): [groups, largest]})
 
 
+def with_counted_groups(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Count the groups now, unless their sizes are known, for rows that are ranked many times."""
+    return with_group_sizes(rows, group, *_group_sizes(rows, group))
+
+
+def _group_sizes(rows: DataFrame, group: list[str]) -> Sequence[int]:
+    if noted := rows.schema[group[0]].metadata.get(",".join(group)):
+        return noted
+    return rows.groupBy(*group).count().selectExpr("count(*)", "coalesce(max(count), 0)").first()
+
+
 def _count_groups(rows: DataFrame, group: list[str]) -> tuple[int, bool]:
     """The number of groups, and whether each is small enough for one task."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    noted = rows.schema[group[0]].metadata.get(",".join(group))
-    sizes = rows.groupBy(*group).count()
-    groups, largest = noted or sizes.selectExpr("count(*)", "max(count)").first()
-    return groups, not groups or largest <= limit
+    groups, largest = _group_sizes(rows, group)
+    return groups, largest <= limit
 
 
 def _window_statistics(

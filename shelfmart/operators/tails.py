@@ -1,7 +1,7 @@
 """The tail of each SKU's price series, from which its next day's metrics follow.
 
-A tail is the SKU's ``last_date`` and its last 30 ``prices``, oldest first: the 29 that the next fact
-looks back on, and one more, so that the newest price can also be corrected.
+A tail is the SKU's ``last_date`` and its last 30 ``prices``, oldest first: the 29 that the next
+fact looks back on, and one more, so that the newest price can also be corrected.
 """
 
 from pyspark.sql import DataFrame, Window

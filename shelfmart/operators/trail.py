@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.schemas import FACT_PRICE_DAILY, SKU_DAY, Table
+from shelfmart.sources.scratch import materialize
 
 FACT_TRAIL = Table(
     "fact_trail",
@@ -24,30 +25,29 @@ FACT_TRAIL = Table(
 
 COMPARED = [column for column in FACT_PRICE_DAILY.columns if column not in (*SKU_DAY, "loaded_at")]
 
+# The writes of one fact are sorted in stretches of 2**20 neighbouring values of ``stage_seq``.
+STRETCH_BITS = 20
+
 
 def write_trail(writes: DataFrame, stored: DataFrame) -> DataFrame:
     """A ``FACT_TRAIL`` row for each write, as if they were applied one by one by ``stage_seq``.
 
-    ``stored`` must hold the facts of their SKUs up to their dates. Each write asks what stood on its
-    own date and on its SKU's previous one. The questions are sorted in among the stored facts and
-    the writes of the date that they ask about, so the row before a question is its answer.
+    ``stored`` must hold the facts of their SKUs up to their dates. Each write asks what stood on
+    its own date and on its SKU's previous one. The questions are sorted in among the stored facts
+    and the writes of the date that they ask about, so the fact before a question is its answer.
     """
     fact = F.struct(*COMPARED).alias("fact")
-    states = writes.select(*SKU_DAY, "stage_seq", fact).unionByName(
-        stored.select(*SKU_DAY, fact), allowMissingColumns=True
-    )
-    questions = _with_prior_date(writes, states).select(
+    written, stored = writes.select(*SKU_DAY, "stage_seq", fact), stored.select(*SKU_DAY, fact)
+    asked_dates = F.array_compact(F.array("collection_date", "prior_date"))
+    questions = _with_prior_date(writes, _together(written, stored)).select(
         "sku",
-        F.explode(F.array_compact(F.array("collection_date", "prior_date"))).alias(SKU_DAY[1]),
+        F.explode(asked_dates).alias("collection_date"),
         "stage_seq",
         F.struct("collection_date", "prior_date", *COMPARED).alias("write"),
     )
-    in_order = Window.partitionBy(*SKU_DAY).orderBy("stage_seq", F.isnull("write"))
-    found = F.last("fact", True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     is_own = "collection_date = write.collection_date"
     answered = (
-        states.unionByName(questions, allowMissingColumns=True)
-        .withColumn("found", found)
+        _with_found_fact(materialize(_together(written, questions)), stored)
         .where("write IS NOT NULL")
         .groupBy("stage_seq", "sku")
         .agg(
@@ -67,6 +67,29 @@ def write_trail(writes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _with_found_fact(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the last ``fact`` before each question. Each stretch opens with what the earlier left."""
+    stretch = [*SKU_DAY, "stretch"]
+    events = events.withColumn("stretch", F.shiftright("stage_seq", STRETCH_BITS))
+    earlier = Window.partitionBy(*SKU_DAY).orderBy("stretch")
+    before = Window.partitionBy(*stretch).orderBy("stage_seq", F.isnull("write"))
+    left_over, found = (
+        F.last("fact", True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        for window in (earlier, before)
+    )
+    openings = (
+        _together(events, stored.join(events, SKU_DAY, "left_semi"))
+        .groupBy(*stretch)
+        .agg(F.expr("max_by(fact, struct(fact IS NOT NULL, stage_seq)) AS fact"))
+        .withColumn("fact", left_over)
+    )
+    return _together(events, openings).withColumn("found", found)
+
+
+def _together(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.unionByName(others, allowMissingColumns=True)
+
+
 def _with_prior_date(writes: DataFrame, states: DataFrame) -> DataFrame:
     """Add the SKU's latest earlier date that had a fact by then. The calendar bounds its list."""
     born = F.expr("if(count(*) = count(stage_seq), min(stage_seq), NULL) AS born")
@@ -76,7 +99,6 @@ def _with_prior_date(writes: DataFrame, states: DataFrame) -> DataFrame:
         .groupBy("sku")
         .agg(F.expr("collect_list(struct(collection_date AS day, born)) AS days"))
     )
-    existing = "filter(days, d -> d.day < collection_date AND (d.born IS NULL OR d.born < stage_seq))"
-    return writes.join(calendars, "sku").withColumn(
-        "prior_date", F.expr(f"array_max({existing}.day)")
-    )
+    is_prior = "d.day < collection_date AND (d.born IS NULL OR d.born < stage_seq)"
+    prior_date = F.expr(f"array_max(filter(days, d -> {is_prior}).day)")
+    return writes.join(calendars, "sku").withColumn("prior_date", prior_date)

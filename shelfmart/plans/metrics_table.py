@@ -30,7 +30,7 @@ from shelfmart.parallel import side_by_side
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT, FACT_PRICE_DAILY, SKU_DAY, Table
 from shelfmart.sources.keys import Keys
-from shelfmart.sources.scratch import materialize, materialize_dated, scratch_scope
+from shelfmart.sources.scratch import materialize_dated, scratch_scope
 
 CATEGORY_STATS = Table(
     "category_daily_stats",
@@ -85,13 +85,14 @@ def refresh_metrics(warehouse: Warehouse, written: DataFrame, dates: Collection[
         ensure_metrics(warehouse)
         restated = written.select(*SKU_DAY)
         if (retitled := _retitled_sku_days(warehouse)) is not None:
-            refresh = partial(_revise, warehouse, materialize(restated.union(retitled).distinct()))
+            restated = restated.union(retitled).distinct()
+            refresh = partial(_revise, warehouse, *materialize_dated(restated))
         elif not dates:
             return
         elif list(dates) == warehouse.fact_dates()[-1:]:
             refresh = partial(_extend, warehouse, written, *dates)
         else:
-            refresh = partial(_revise, warehouse, restated)
+            refresh = partial(_revise, warehouse, restated, dates)
         side_by_side(warehouse.spark, refresh, lambda: _refresh_category_stats(warehouse, dates))
 
 
@@ -108,27 +109,32 @@ def _extend(warehouse: Warehouse, written: DataFrame, newest: date) -> None:
     _write_dates(warehouse, series, [newest])
 
 
-def _revise(warehouse: Warehouse, restated: DataFrame) -> None:
-    """Compute the series of restated SKUs again, and rewrite only the dates that they reach.
+def _revise(warehouse: Warehouse, restated: DataFrame, dates: Collection[date]) -> None:
+    """Compute the series of the SKUs again that were restated on some dates.
 
-    A fact reaches the series metrics of its SKU's next 29 facts, and the peer metrics of its date.
+    A fact reaches the peer metrics of its date, so that date is rewritten. It also reaches the
+    series metrics of its SKU's next 29 facts, and on other dates just those rows are patched.
     """
-    facts = warehouse.read(FACT_PRICE_DAILY, keys=Keys.of(restated))
+    skus = Keys.of(restated)
+    facts = warehouse.read(FACT_PRICE_DAILY, keys=skus)
     last_restated = F.expr("max(if(restated, fact_no, NULL))").over(so_far())
     marks = restated.withColumn("restated", F.lit(True))
-    revised, dates = materialize_dated(
+    revised, reached = materialize_dated(
         with_series_metrics(facts.join(marks, SKU_DAY, "left"))
         .withColumn("facts_since", F.col("fact_no") - last_restated)
         .where(F.col("facts_since") < MONTH_SPAN)
         .select(*_SERIES_COLUMNS)
     )
-    if dates:
-        stored = warehouse.read(SKU_DAILY_METRICS, dates).select(*_SERIES_COLUMNS)
-        side_by_side(
-            warehouse.spark,
-            lambda: _write_dates(warehouse, upsert(stored, revised, SKU_DAY), dates),
-            lambda: warehouse.patch(SERIES_TAILS, series_tails(facts)),
-        )
+    stored = warehouse.read(SKU_DAILY_METRICS, dates).select(*_SERIES_COLUMNS)
+    writes = [
+        lambda: _write_dates(warehouse, upsert(stored, revised, SKU_DAY), dates),
+        lambda: warehouse.patch(SERIES_TAILS, series_tails(facts)),
+    ]
+    if others := set(reached).difference(dates):
+        rows = warehouse.read(SKU_DAILY_METRICS, others, skus)
+        kept = rows.drop(*set(_SERIES_COLUMNS).difference(SKU_DAY))
+        writes.append(lambda: warehouse.patch(SKU_DAILY_METRICS, kept.join(revised, SKU_DAY)))
+    side_by_side(warehouse.spark, *writes)
 
 
 def _write_dates(warehouse: Warehouse, series: DataFrame, dates: Collection[date]) -> None:

@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.operators import detail, overview, peers, runs, series, shortlist
+from shelfmart.operators.ranking import with_counted_groups
 from shelfmart.parallel import side_by_side
 from shelfmart.plans.metrics_table import CATEGORY_STATS, ensure_metrics
 from shelfmart.plans.warehouse import Warehouse
-from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT, FACT_PRICE_DAILY, RUN_LOG, WAREHOUSE_TABLES
+from shelfmart.schemas import (
+    CATEGORY_DAY,
+    DIM_CATEGORY,
+    DIM_PRODUCT,
+    FACT_PRICE_DAILY,
+    RUN_LOG,
+    WAREHOUSE_TABLES,
+)
 from shelfmart.sources.csv_files import read_csv, refresh_csv, refresh_dated_csv, write_csv
 from shelfmart.sources.scratch import scratch_scope
 from shelfmart.sources.tables import Star
@@ -44,6 +52,7 @@ def register_views(star: Star, run_log: DataFrame) -> list[str]:
     A view stores no data but keeps the files that it was defined over, so define the views again
     after a load.
     """
+    star = star._replace(facts=with_counted_groups(star.facts, CATEGORY_DAY))
     builders = (partial(define, star, run_log) for define in VIEWS.values())
     for name, view in zip(VIEWS, side_by_side(run_log.sparkSession, *builders)):
         view.createOrReplaceTempView(name)

@@ -3,11 +3,10 @@
 Spark's own readers cannot start inside a gzip file, so tasks open the files through PyArrow.
 """
 
-import io
 import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -31,7 +30,7 @@ LINE_SCHEMA = (
 LINE_BITS = 33
 
 MIN_RANGE_BYTES = 16 * 1024
-_BUFFER_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 4 * 1024 * 1024
 _BYTES_PER_ROW = 256
 
 
@@ -80,7 +79,8 @@ class ArchiveFolder:
         for number, path, start, end, first, last in ranges:
             line_seq = number << LINE_BITS
             with self._open(path) as file:
-                for entries in _batches(GzipMembers(file, last).entries(start, end, start == first)):
+                members = GzipMembers(file, last)
+                for entries in _batches(members.entries(start, end, start == first)):
                     yield _rows(self._entry_name(path), path, line_seq, entries)
                     line_seq += len(entries)
 
@@ -93,8 +93,8 @@ class ArchiveFolder:
         found = self.system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         return [item for item in found if not re.search(r"^[_.]|\._COPYING_$", item.base_name)]
 
-    def _open(self, path: str) -> io.BufferedReader:
-        return io.BufferedReader(self.system.open_input_file(f"{self.root}/{path}"), _BUFFER_BYTES)
+    def _open(self, path: str) -> pa.NativeFile:
+        return self.system.open_input_file(f"{self.root}/{path}")
 
 
 def plan_tasks(
@@ -107,14 +107,17 @@ def plan_tasks(
     """
     total = sum(last - first for first, last in spans.values())
     task_bytes = min(max(total // cores + 1, MIN_RANGE_BYTES), max_task_bytes)
-    dealt, ranges = 0, []
+    tasks, numbers, room = [], count(), 0
     for path, (first, last) in sorted(spans.items()):
         start = first
         while start < last:
-            end = min(start + task_bytes - dealt % task_bytes, last)
-            ranges.append((dealt // task_bytes, ByteRange(len(ranges), path, start, end, first, last)))
-            dealt, start = dealt + end - start, end
-    return [[part for _, part in task] for _, task in groupby(ranges, lambda pair: pair[0])]
+            if not room:
+                tasks.append([])
+                room = task_bytes
+            end = min(start + room, last)
+            tasks[-1].append(ByteRange(next(numbers), path, start, end, first, last))
+            room, start = room - (end - start), end
+    return tasks
 
 
 def _batches(entries: Iterable[Entry]) -> Iterator[list[Entry]]:
@@ -122,7 +125,7 @@ def _batches(entries: Iterable[Entry]) -> Iterator[list[Entry]]:
     for entry in entries:
         batch.append(entry)
         size += len(entry.content) + _BYTES_PER_ROW
-        if size >= _BUFFER_BYTES:
+        if size >= _BATCH_BYTES:
             yield batch
             batch, size = [], 0
     if batch:

@@ -36,7 +36,8 @@ def list_files(spark: SparkSession, folder: str, depth: int) -> list[str]:
 
 def on_one_system(spark: SparkSession, folder: str, other: str) -> bool:
     """Whether two existing folders lie on one file system, so that renames between them work."""
-    (system, location), (other_system, other_location) = (_locate(spark, f) for f in (folder, other))
+    system, location = _locate(spark, folder)
+    other_system, other_location = _locate(spark, other)
     if not system.getUri().equals(other_system.getUri()):
         return False
     places = (location, other_location) if system.getUri().getScheme() == "file" else ()

@@ -20,7 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The two identifying bytes and the method "deflate", the flag for a name, the fixed header's size.
 MAGIC, HAS_NAME, HEADER_BYTES = b"\x1f\x8b\x08", 0x08, 10
 
-BLOCK_BYTES = 16 * 1024
+# The file is fetched a window at a time, and searched and unpacked a block at a time.
+WINDOW_BYTES, BLOCK_BYTES = 2 * 1024 * 1024, 16 * 1024
 # A member's lines are held back until its checksum is known. A larger one is verified first and
 # then unpacked again. Of a longer stretch of torn bytes, only so many are handed on as a copy.
 MAX_HELD_BYTES = 128 * 1024 * 1024
@@ -35,7 +36,7 @@ class Member(NamedTuple):
 
 
 class Entry(NamedTuple):
-    """A line, as number ``position`` of the member at ``offset`` in which it ends, or torn bytes."""
+    """Torn bytes at ``offset``, or line number ``position`` of those ending in the member there."""
 
     offset: int
     position: int
@@ -50,6 +51,7 @@ class GzipMembers:
     def __init__(self, file: BinaryIO, size: int):
         self._file = file
         self.size = size
+        self._window_start, self._window = 0, b""
 
     def entries(self, start: int, end: int, starts_member: bool) -> Iterator[Entry]:
         """The share of a byte range. Adjoining ranges together give each entry once, in order.
@@ -71,8 +73,8 @@ class GzipMembers:
 
     def whole_until(self, floor: int) -> int:
         """Where the last whole member ends, searched backwards; ``floor`` if none starts after."""
-        for stop in range(self.size, floor, -BLOCK_BYTES):
-            for start in reversed(list(self._headers(max(stop - BLOCK_BYTES, floor), stop))):
+        for stop in range(self.size, floor, -WINDOW_BYTES):
+            for start in reversed(list(self._headers(max(stop - WINDOW_BYTES, floor), stop))):
                 if member := self._member_at(start):
                     return member.end
         return floor
@@ -136,5 +138,8 @@ class GzipMembers:
             yield block, at
 
     def _read(self, start: int, count: int) -> bytes:
-        self._file.seek(start)
-        return self._file.read(min(count, self.size - start))
+        end = min(start + count, self.size)
+        if not self._window_start <= start <= end <= self._window_start + len(self._window):
+            self._file.seek(start)
+            self._window_start, self._window = start, self._file.read(max(count, WINDOW_BYTES))
+        return self._window[start - self._window_start : end - self._window_start]

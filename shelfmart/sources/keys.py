@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.schemas import Table
+from shelfmart.sources.scratch import materialize_observing
 
 BUCKET = "key_bucket"
 BUCKETS = 4_096
@@ -47,8 +48,14 @@ class Keys:
         values = rows.select(column).dropna().distinct()
         if len(first := values.take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
             return cls.listed(column, [value for (value,) in first])
-        count, buckets = values.agg(F.count("*"), F.collect_set(bucket_of(column))).first()
-        return cls(column, F.broadcast(values) if count <= MAX_BROADCAST_KEYS else values, buckets)
+        values, seen = materialize_observing(
+            values.withColumn(BUCKET, bucket_of(column)),
+            count="count(*)",
+            buckets=f"array_join(collect_set(string({BUCKET})), ' ')",
+        )
+        if seen["count"] <= MAX_BROADCAST_KEYS:
+            values = F.broadcast(values)
+        return cls(column, values, set(map(int, seen["buckets"].split())))
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the keys. Unless these are very many, no row is shuffled."""

@@ -14,6 +14,7 @@ from shelfmart.schemas import FACT_PRICE_DAILY as FACTS
 from shelfmart.sources import keys
 from shelfmart.sources.keys import ROW_GROUP_ROWS_SETTING, Keys
 from shelfmart.sources.tables import read_table
+from shelfmart.streaming.corrections import FactCorrections
 from shelfmart.streaming.items import WarehouseIngest
 from tests.support import rows
 from tests.support.compare import assert_same_rows, rows_of, rows_written, run_sql, tuples
@@ -76,8 +77,8 @@ def test_one_row_costs_the_same_in_a_store_ten_times_larger(spark, stocked, writ
 
 def test_a_lookup_reads_a_small_share_of_the_rows(spark, stocked):
     with measured(spark) as by_sku:
-        found = tuples(lookup.sku_facts(stocked[LARGE], "sku-12345"), "product_key", "version_title")
-    assert found == [(12345, "Harbour Tales")] * DAYS
+        found = lookup.sku_facts(stocked[LARGE], "sku-12345")
+        assert tuples(found, "product_key", "version_title") == [(12345, "Harbour Tales")] * DAYS
     assert 0 < by_sku.rows_read < 0.02 * LARGE * DAYS
 
     # The files are not sorted by this key, so only their Bloom filters can rule out row groups.
@@ -114,7 +115,8 @@ def test_keys_select_the_same_rows_however_many_they_are(
         assert tuples(found, "product_key") == expected
 
 
-def test_other_cuts_and_a_second_delivery_give_the_same_facts_and_trail(spark, awkward_dir):
+def test_other_cuts_and_a_second_delivery_change_nothing(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("shelfmart.operators.trail.STRETCH_BITS", 4)
     warehouse = Warehouse.scratch_copy(spark, awkward_dir)
     staged = read_table(spark, awkward_dir, FACT_STAGING)
     numbers = [number for (number,) in tuples(staged, "stage_seq")]
@@ -144,7 +146,8 @@ def test_the_trail_tells_what_each_write_found(spark, tmp_path):
     writes = [fact(on=3, price=3), fact(on=2, price=2), fact(on=3, price=4, available_count=None)]
     staged = [write | {"stage_seq": 10 * n} for n, write in enumerate(writes)]
     correct_facts(warehouse, frame(spark, FACT_STAGING, staged * 2))
-    correct_facts(warehouse, frame(spark, FACT_STAGING, [fact(on=3, price=5, stage_seq=15)]))
+    late = frame(spark, FACT_STAGING, [fact(on=3, price=5, stage_seq=15)])
+    FactCorrections(spark, warehouse.root).process(late, 0)
 
     assert [tuple(row)[3:] for row in lookup.sku_trail(warehouse, "sku-1").collect()] == [
         ("unchanged", "", 3, 3, day(1), 1),

@@ -144,14 +144,15 @@ def test_a_refresh_rewrites_only_the_dates_that_a_restated_fact_reaches(spark, t
     )
     warehouse = Warehouse.scratch_copy(spark, folder)
     metrics_table.build_metrics(warehouse)
-    before = set(warehouse.read(SKU_DAILY_METRICS).inputFiles())
+    before = warehouse.date_stamps(SKU_DAILY_METRICS)
     staged = frame(spark, FACT_STAGING, [fact("a", 3, 99, category_key=2, stage_seq=1)])
     for _ in range(2):
         loading.restate_facts(warehouse, staged)
         stored = warehouse.read(SKU_DAILY_METRICS)
         assert_same_rows(stored, rows_of(sku_daily_metrics(*warehouse.star())))
-    kept = sorted(path.split("/")[-2][-10:] for path in before & set(stored.inputFiles()))
-    assert kept == [str(day(n)) for n in (1, 2, 33, 34, 35, 36)]
+    kept = before.items() & warehouse.date_stamps(SKU_DAILY_METRICS).items()
+    assert sorted(on for on, _ in kept) == [day(n) for n in (1, 2, 33, 34, 35, 36)]
+    assert rows_written(f"{warehouse.root}/{SKU_DAILY_METRICS.name}") == 72 + 2 * (2 + 29)
     assert warehouse.written_dates(FACT_PRICE_DAILY) == [day(3)]
 
 

@@ -4,7 +4,7 @@ import gzip
 import io
 import json
 import random
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -64,6 +64,7 @@ def test_a_member_torn_at_any_byte_costs_only_its_own_line(name, level):
 @pytest.mark.parametrize("held_bytes", [50, gzip_members.MAX_HELD_BYTES])
 @pytest.mark.parametrize("step", [1, 2, 37, 300, 100_000])
 def test_ranges_of_any_size_give_every_line_and_tear_once(monkeypatch, step, held_bytes):
+    monkeypatch.setattr(gzip_members, "WINDOW_BYTES", 71)
     monkeypatch.setattr(gzip_members, "BLOCK_BYTES", 29)
     monkeypatch.setattr(gzip_members, "MAX_HELD_BYTES", held_bytes)
     rng, content, texts, tears = random.Random(5), b"", [b""], {}
@@ -94,7 +95,8 @@ def test_a_flipped_bit_is_caught_by_the_checksum():
 def test_tasks_share_large_files_and_gather_small_ones():
     spans = {"large": (50, 900_050), "read": (7, 7)} | {f"small-{n}": (0, 999) for n in range(100)}
     tasks = plan_tasks(spans, 4, 100_000)
-    assert [sum(part.end - part.start for part in task) for task in tasks] == [100_000] * 9 + [99_900]
+    sizes = [sum(part.end - part.start for part in task) for task in tasks]
+    assert sizes == [100_000] * 9 + [99_900]
     assert [part.number for task in tasks for part in task] == list(range(109))
 
 
@@ -152,13 +154,13 @@ def test_offsets_are_member_ends_and_nothing_taken_up_is_unpacked_again(tmp_path
     assert first == {"whole_until": {FIRST: len(one)}}
 
     starts, unpack = [], GzipMembers._unpack
-    monkeypatch.setattr(GzipMembers, "_unpack", lambda own, at: starts.append(at) or unpack(own, at))
+    monkeypatch.setattr(GzipMembers, "_unpack", lambda gz, at: starts.append(at) or unpack(gz, at))
     restarted = MemberReader(options)
     assert restarted.latestOffset() == first and not starts
     append(tmp_path / "raw" / FIRST, two[30:], three)
     second = restarted.latestOffset()
     append(tmp_path / "raw" / FIRST, one)
-    batches = [rows for part in restarted.partitions(first, second) for rows in restarted.read(part)]
+    batches = chain(*map(restarted.read, restarted.partitions(first, second)))
     assert [line for rows in batches for line in rows["line"].to_pylist()] == [b"two", b"three"]
     assert min(starts) == len(one)
 
@@ -194,7 +196,7 @@ def test_appended_pages_count_once_across_stops_and_a_crash(spark, tmp_path, mon
         *((day(1), number, number, number == 3) for number in (1, 2, 3)),
         (day(2), 1, 4, True),
     ]
-    assert [html for (html,) in tuples(store.read(ARCHIVED_PAGES), "html")] == "a bb ccc dddd".split()
+    assert tuples(store.read(ARCHIVED_PAGES), "html") == [("a",), ("bb",), ("ccc",), ("dddd",)]
     damaged = store.quarantine_folder("archive_lines")
     assert tuples(spark.read.parquet(damaged), "file_name", "line") == [(FIRST, "no json")] * 2
     assert tuples(spark.read.parquet(archive.torn_folder(damaged)), "length") == [(50,)]
@@ -205,4 +207,5 @@ def test_collection_progress_sees_lines_appended_to_a_file_it_has_read(spark, tm
         append(tmp_path / "raw" / FIRST, *(page_member("", f"{SHOP}/{n}") for n in pages))
         job = CollectionProgress(spark, str(tmp_path / "progress"), str(tmp_path / "raw"))
         job.start(str(tmp_path)).awaitTermination()
-    assert tuples(job.result(), "url", "copies") == [(f"{SHOP}/{n}", 1 + (n == 4)) for n in range(10)]
+    expected = [(f"{SHOP}/{n}", 2 if n == 4 else 1) for n in range(10)]
+    assert tuples(job.result(), "url", "copies") == expected
