@@ -87,8 +87,8 @@ def correct_facts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in (FACT_PRICE_DAILY, DIM_PRODUCT):
         warehouse.compact(table)
     staged = read_table(spark, data_dir, FACT_STAGING)
-    starts = staged.agg(F.percentile_approx("stage_seq", 0.5), F.max("stage_seq")).dropna().first()
-    corrections.correct_in_batches(warehouse, staged, starts or [])
+    starts = staged.agg(F.percentile_approx("stage_seq", 0.5), F.max("stage_seq")).first()
+    corrections.correct_in_batches(warehouse, staged, [] if None in starts else starts)
     return warehouse.read(FACT_TRAIL)
 
 
