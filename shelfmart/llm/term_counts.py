@@ -1,6 +1,6 @@
 """Exact counts of each language's common terms per source, from sparse document vectors."""
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +9,11 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.llm.arrays import Ragged, byte_rows
+from shelfmart.llm.arrays import Ragged, byte_rows, flagged_runs, offsets_of, ranges, struct_array
 from shelfmart.llm.frames import batch_udf, clean_text, fields_of, limit_batches
-from shelfmart.sources.scratch import scratch_folder
+from shelfmart.llm.sparse_sums import sum_vectors
+from shelfmart.parallel import side_by_side
+from shelfmart.sources.scratch import materialize, scratch_folder
 
 GROUP = ["lang", "source"]
 MAX_INT = 2**31 - 1
@@ -34,7 +36,7 @@ def grouped_texts(docs: DataFrame) -> DataFrame:
 
 
 def kept_term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
-    """``lang``, ``source``, ``term`` and ``count`` for the terms in ``min_docs`` texts of a language.
+    """``lang``, ``source``, ``term`` and ``count`` of a language's terms in ``min_docs`` texts.
 
     A term is a run of ASCII letters, lower-cased, and characters beyond ASCII. Only counts above
     zero have a row. The texts are set apart by language once, so each fit reads just its own.
@@ -48,46 +50,55 @@ def kept_term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     terms = _terms_by_language(texts, languages)
 
     fitting = _fitting_shelves(terms.where(F.col("shelf") != _OTHERS), len(languages), min_docs)
-    counts = [_vector_sums(terms.where(F.col("shelf") == shelf), min_docs) for shelf in fitting]
-    counts.append(_shuffled_counts(terms.where(~F.col("shelf").isin(fitting)), min_docs))
-    return reduce(DataFrame.unionByName, counts)
+    fits = (partial(_vector_sums, terms.where(F.col("shelf") == n), min_docs) for n in fitting)
+    others = partial(_shuffled_counts, terms.where(~F.col("shelf").isin(fitting)), min_docs)
+    return reduce(DataFrame.unionByName, side_by_side(docs.sparkSession, *fits, others))
 
 
 def _terms_by_language(texts: DataFrame, languages: list[str]) -> DataFrame:
-    """The ``terms`` of each text that has any, stored with a ``shelf`` per listed language."""
+    """The ``terms`` of each text, stored with a ``shelf`` per listed language."""
     spark = texts.sparkSession
     listed = F.array(*map(F.lit, languages)).cast("array<string>")
     spaced = texts.select(
         *GROUP,
-        batch_udf(_spaced_terms, "string")("text").alias("terms"),
+        fields_of(batch_udf(_spaced_terms, "terms string, probed array<string>")("text")),
         (F.array_position(listed, F.col("lang")) - 1).alias("shelf"),
     )
     folder = scratch_folder(spark, "terms")
     spaced.write.mode("append").partitionBy("shelf").parquet(folder)
     stored = spark.read.schema(spaced.schema).parquet(folder)
-    return stored.where("terms != ''").withColumn("terms", F.split("terms", " "))
+    return stored.withColumn("terms", F.expr("if(terms = '', array(), split(terms, ' '))"))
 
 
-def _spaced_terms(texts: pa.Array) -> pa.Array:
-    """Each text as its terms with one space between them."""
-    folded = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
-    folded[(folded < ord("a")) | ((folded > ord("z")) & (folded < 0x80))] = _SPACE
-    data = byte_rows(texts)
-    data = Ragged(folded[data.values], data.offsets)
+def _spaced_terms(texts: pa.Array) -> pa.StructArray:
+    """Each text's ``terms`` with one space between them, and a list of those ``probed``."""
+    lowered = bytes(range(256)).lower()
+    folding = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in lowered)
+    values, offsets = byte_rows(texts)
+    data = Ragged(np.frombuffer(values.tobytes().translate(folding), np.uint8), offsets)
     keep = data.values != _SPACE
+    probed = _probed_terms(data, *flagged_runs(data, keep))
     keep[1:] |= keep[:-1].copy()
-    return pc.ascii_trim(data.where(keep).to_bytes_array(pa.string()), " ")
+    terms = pc.ascii_trim(data.where(keep).to_bytes_array(pa.string()), " ")
+    return struct_array(terms=terms, probed=probed)
+
+
+def _probed_terms(data: Ragged, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Every occurrence of about one in ``PROBE_STRIDE`` distinct terms, picked by a cheap hash."""
+    weights = np.random.default_rng(0).integers(256, size=256, dtype=np.uint8)
+    weights[_SPACE] = 0
+    hashes = np.add.reduceat(weights.take(data.values), starts, dtype=np.uint8)
+    is_probed = hashes % PROBE_STRIDE == 0
+    starts, lengths = starts[is_probed], (ends - starts)[is_probed]
+    terms = Ragged(data.values[ranges(starts, lengths)], offsets_of(lengths))
+    per_text = Ragged(terms.to_bytes_array(pa.string()), np.searchsorted(starts, data.offsets))
+    return per_text.to_list_array()
 
 
 def _fitting_shelves(terms: DataFrame, shelves: int, min_docs: int) -> list[int]:
     """The shelves, largest first, whose vocabularies together stay within the bound."""
-    probed = F.filter("terms", lambda term: F.xxhash64(term) % PROBE_STRIDE == 0)
-    kept = (
-        terms.select("shelf", F.explode_outer(F.array_distinct(probed)).alias("term"))
-        .groupBy("shelf", "term")
-        .agg(F.count("term").alias("n_docs"))
-        .where(F.col("n_docs") >= min_docs)
-    )
+    probed = terms.select("shelf", F.explode(F.array_distinct("probed")).alias("term"))
+    kept = probed.groupBy("shelf", "term").count().where(F.col("count") >= min_docs)
     sizes = dict(kept.groupBy("shelf").agg(F.count("*") * PROBE_STRIDE).collect())
     fitting, room = [], MAX_VECTORIZED_TERMS
     for shelf in range(shelves):
@@ -98,24 +109,17 @@ def _fitting_shelves(terms: DataFrame, shelves: int, min_docs: int) -> list[int]
 
 
 def _vector_sums(terms: DataFrame, min_docs: int) -> DataFrame:
-    """Vectorize the documents of one language and add up each source's vectors.
-
-    ``Summarizer.sum`` would hold a dense vector per source and task. Adding up the stored entries
-    gives the same sums in whole numbers, and keeps them sparse.
-    """
+    """Vectorize the documents of one language and add up each source's vectors."""
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=MAX_INT
     )
     model = vectorizer.fit(terms)
     names = pa.array(model.vocabulary, pa.string())
     vocabulary = pa.table({"index": np.arange(len(names), dtype=np.int32), "term": names})
+    vectors = model.transform(terms).select(*GROUP, fields_of(F.unwrap_udt("vector")))
     return (
-        model.transform(terms)
-        .select(*GROUP, fields_of(F.unwrap_udt("vector")))
-        .select(*GROUP, "values", F.posexplode("indices").alias("place", "index"))
-        .groupBy(*GROUP, "index")
-        .agg(F.sum(F.get("values", "place").cast("long")).alias("count"))
-        .join(terms.sparkSession.createDataFrame(vocabulary), "index")
+        sum_vectors(vectors, GROUP)
+        .join(materialize(terms.sparkSession.createDataFrame(vocabulary)), "index")
         .select(*GROUP, "term", "count")
     )
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmart.llm import queries, queries_sql, source_divergence, term_counts
+from shelfmart.llm import queries, queries_sql, source_divergence, sparse_sums, term_counts
 from shelfmart.llm.source_divergence import audit_sources
 from tests.llm.corpus import CLASHING, ODD_ROWS, jumbled_texts, ordered
 
@@ -62,6 +62,7 @@ def mixed_rows():
 
 
 def test_counts_distances_and_ties(spark, mixed_rows, monkeypatch):
+    monkeypatch.setattr(sparse_sums, "BLOCK_BITS", 3)
     vector_sums, vectorized = term_counts._vector_sums, []
     monkeypatch.setattr(
         term_counts, "_vector_sums", lambda *given: vectorized.append(1) or vector_sums(*given)
