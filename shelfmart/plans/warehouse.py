@@ -51,7 +51,7 @@ class Warehouse(TableStore):
             super().adopt(folder, tables := list(tables))
             self.properties.pop(_HIGHEST_PRODUCT_KEY, None)
             if FACT_PRICE_DAILY in tables:
-                self._survey_adopted_facts()
+                self._measure_adopted_facts()
 
     def read(
         self, table: Table, dates: Collection[date] | None = None, keys: Keys | None = None
@@ -95,10 +95,10 @@ class Warehouse(TableStore):
         self.refresh()
         is_adopted = FACT_PRICE_DAILY.name in self._manifest["adopted"]
         if is_adopted and _ADOPTED_FACTS not in self.properties:
-            self._survey_adopted_facts()
+            self._measure_adopted_facts()
         return self.properties.get(_ADOPTED_FACTS, {"highest_key": 0, "dates": []})
 
-    def _survey_adopted_facts(self) -> None:
+    def _measure_adopted_facts(self) -> None:
         highest_key = self._note_group_sizes(ADOPTED, self._adopted_rows(FACT_PRICE_DAILY))
         dates = sorted(self.properties[_GROUP_SIZES][ADOPTED])
         self.properties[_ADOPTED_FACTS] = {"highest_key": highest_key, "dates": dates}
