@@ -118,7 +118,7 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def salvage(spark: SparkSession, args: Namespace) -> None:
     """Copy the whole pages of a torn gzip archive to a new one, and quarantine the rest."""
-    print(salvage_archive(spark, args.archive, args.output, args.strict))
+    print(salvage_archive(spark, args.archive, args.output, args.strict, args.rescue))
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -264,6 +264,7 @@ _ARGUMENTS = {
     "--archive": {"help": "read pages from this gzip archive instead of the page_archive table"},
     "--date": {"type": date.fromisoformat, "help": "a collection date, as YYYY-MM-DD"},
     "--strict": {"action": "store_true", "help": "fail on torn bytes, bad lines or bad pages"},
+    "--rescue": {"action": "store_true", "help": "also keep the whole lines of cut-off members"},
     "--sku": {"help": "a product code"},
     "--title": {"help": "a product title, spelled exactly"},
     "--trail": {"action": "store_true", "help": "show the corrections instead of the facts"},
@@ -281,7 +282,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, str]] = {
     catch_up: ("--warehouse --input", "--export-dir"),
     backfill: ("--warehouse --input", "--verify"),
     rebuild: ("--warehouse --archive --input", "--strict"),
-    salvage: ("--archive --output", "--strict"),
+    salvage: ("--archive --output", "--strict --rescue"),
     repair: ("--warehouse", ""),
     compact: ("--warehouse", ""),
     restate: ("--warehouse --input", ""),

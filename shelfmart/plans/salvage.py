@@ -11,21 +11,21 @@ class TornArchive(Exception):
 
 
 def salvage_archive(
-    spark: SparkSession, root: str, output: str, strict: bool = False
+    spark: SparkSession, root: str, output: str, strict: bool = False, rescue: bool = False
 ) -> archive.LineCounts:
     """Copy every good line of every whole member, unchanged and in order, to a new archive.
 
     The files under ``root`` are only read, each by as many tasks as its size calls for. Entries
     without a date are ignored. Damaged lines go to ``salvage_quarantine(output)``, and torn bytes
     beside them to ``archive.torn_folder`` of that. With ``strict``, any torn byte is an error and
-    no line is written.
+    no line is written. ``rescue`` also copies the unverified lines that ``read_lines`` describes.
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"there is no archive in {root}")
     if files.list_names(spark, output):
         raise FileExistsError(f"{output} is not empty, and its pages would be archived twice")
     with scratch_scope():
-        lines = archive.parse_lines(archive.read_lines(spark, root))
+        lines = archive.parse_lines(archive.read_lines(spark, root, rescue=rescue))
         good, counts = archive.sift_lines(
             lines.where("collection_date IS NOT NULL"), salvage_quarantine(output), ["line"]
         )

@@ -88,9 +88,9 @@ def read_pages(
     """The pages of one date or of all, however long. A date without an entry has no pages.
 
     Blank lines are skipped. A line that is not one JSON object with the four fields in their
-    types is damaged, and a torn gzip member gives no line at all. Both are left out, or with
-    ``strict`` make the scan fail. Given a ``quarantine_folder``, they are first set aside by
-    ``sift_lines``, and the pages come from scratch space.
+    types is damaged, and bytes that belong to no whole gzip member are torn. Both are left out, or
+    with ``strict`` make the scan fail. Given a ``quarantine_folder``, they are first set aside as
+    by ``sift_lines``, and the pages come from scratch space.
 
     ``numbered`` adds a ``page_seq`` that rises in the order of archiving, whatever the fetch times.
     """
@@ -104,11 +104,16 @@ def read_pages(
     return pages.withColumnRenamed("line_seq", "page_seq").select(*columns)
 
 
-def read_lines(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, root: str, day: date | None = None, rescue: bool = True
+) -> DataFrame:
     """The raw lines and torn stretches of one date or of all, as far as the files now reach.
 
     ``line_seq`` rises in the order of archiving. ``file_name`` names the entry, and ``path``,
     ``offset`` and ``position`` name the file, the gzip member in it and the line in that member.
+
+    A page that is a member of its own is lost if that is torn. A member of many lines, such as a
+    part file, still gives those before the cut, unless ``rescue`` is turned off.
     """
     folder = ArchiveFolder(files.absolute(spark, root))
     spans = {path: (0, size) for path, size in folder.file_sizes(str(day or "")).items()}
@@ -117,7 +122,7 @@ def read_lines(spark: SparkSession, root: str, day: date | None = None) -> DataF
     def read_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                yield from folder.read(tasks[number])
+                yield from folder.read(tasks[number], rescue)
 
     numbers = spark.range(len(tasks), numPartitions=max(len(tasks), 1))
     return numbers.mapInArrow(read_tasks, LINE_SCHEMA)

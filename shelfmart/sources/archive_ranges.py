@@ -74,12 +74,12 @@ class ArchiveFolder:
         with self._open(path) as file:
             return GzipMembers(file, size).whole_until(floor)
 
-    def read(self, ranges: Iterable[ByteRange]) -> Iterator[pa.RecordBatch]:
+    def read(self, ranges: Iterable[ByteRange], rescue: bool = True) -> Iterator[pa.RecordBatch]:
         """The lines and torn stretches of some ranges, a few megabytes at a time."""
         for number, path, start, end, first, last in ranges:
             line_seq = number << LINE_BITS
             with self._open(path) as file:
-                members = GzipMembers(file, last)
+                members = GzipMembers(file, last, rescue)
                 for entries in _batches(members.entries(start, end, start == first)):
                     yield _rows(self._entry_name(path), path, line_seq, entries)
                     line_seq += len(entries)

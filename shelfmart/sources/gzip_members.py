@@ -9,7 +9,9 @@ interrupted write left behind. Text cannot hold the fixed bytes, so no line is t
 import re
 import sys
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 from pyspark import cloudpickle
@@ -46,10 +48,14 @@ class Entry(NamedTuple):
 
 
 class GzipMembers:
-    """The first ``size`` bytes of a seekable file. Whatever is appended meanwhile is not seen."""
+    """The first ``size`` bytes of a seekable file. Whatever is appended meanwhile is not seen.
 
-    def __init__(self, file: BinaryIO, size: int):
-        self._file = file
+    A torn member gives no line. With ``rescue``, one of many lines that was merely cut short gives
+    those that end before the cut, although no checksum vouches for them.
+    """
+
+    def __init__(self, file: BinaryIO, size: int, rescue: bool = False):
+        self._file, self._rescue = file, rescue
         self.size = size
         self._window_start, self._window = 0, b""
 
@@ -84,6 +90,8 @@ class GzipMembers:
         while at < self.size:
             if torn := (member.start if member else self.size) - at:
                 yield Entry(at, 0, self._read(at, min(torn, MAX_HELD_BYTES)), torn)
+                rescued = self._lines_before_cut(at, at + torn) if self._rescue else ()
+                yield from (Entry(at, *numbered) for numbered in enumerate(rescued, 1))
             if not member:
                 return
             offset, at, position = member.start, member.end, 0
@@ -98,6 +106,31 @@ class GzipMembers:
                 yield Entry(offset, position, b"".join(begun))
                 begun = []
 
+    def _lines_before_cut(self, start: int, stop: int) -> Iterator[bytes]:
+        """The lines of a cut-off member that more text follows, so never a member's only line."""
+        # Another torn member of the same writer may follow, and opens with the same flags.
+        opening = self._read(start, len(MAGIC) + 1)
+        headers = self._headers(start + 1, stop)
+        others = (at for at in headers if self._read(at, len(opening)) == opening)
+        remains = GzipMembers(self._file, next(others, stop))
+        if not remains._is_cut_short(start):
+            return
+        begun = bytearray()
+        with suppress(EOFError):
+            for block, _ in remains._unpack(start):
+                begun += block
+                if (end := begun.rfind(b"\n", -len(block) - 1, -1)) >= 0:
+                    yield from bytes(begun[:end]).split(b"\n")
+                    del begun[: end + 1]
+
+    def _is_cut_short(self, start: int) -> bool:
+        """Whether a member runs into the end of the file without showing any other fault."""
+        try:
+            deque(self._unpack(start), maxlen=0)
+        except (zlib.error, EOFError) as fault:
+            return isinstance(fault, EOFError)
+        return False
+
     def _next_member(self, start: int, stop: int) -> Member | None:
         return next(filter(None, map(self._member_at, self._headers(start, stop))), None)
 

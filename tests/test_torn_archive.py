@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from shelfmart.operators import page_order
 from shelfmart.operators.page_order import page_register
 from shelfmart.plans.salvage import TornArchive, salvage_archive, salvage_quarantine
+from shelfmart.schemas import PAGE_ARCHIVE
 from shelfmart.sources import archive, gzip_members
 from shelfmart.sources.archive_ranges import plan_tasks
 from shelfmart.sources.gzip_members import GzipMembers
 from shelfmart.streaming.growing_archive import MemberReader
 from shelfmart.streaming.pages import ARCHIVED_PAGES, CollectionProgress, PageLog
 from tests.support.compare import tuples
-from tests.support.rows import NOON, SHOP, day
+from tests.support.rows import NOON, SHOP, day, frame, page
 
 FIRST, SECOND = "2026-03-01.jsonl.gz", "2026-03-02.jsonl.gz"
 
@@ -42,9 +43,9 @@ def append(path, *parts):
         file.writelines(parts)
 
 
-def read_in_ranges(content, step):
+def read_in_ranges(content, step, rescue=False):
     cuts = [*range(0, len(content), step), len(content)]
-    members = GzipMembers(io.BytesIO(content), len(content))
+    members = GzipMembers(io.BytesIO(content), len(content), rescue)
     return [entry for a, b in pairwise(cuts) for entry in members.entries(a, b, a == 0)]
 
 
@@ -52,7 +53,7 @@ def read_in_ranges(content, step):
 def test_a_member_torn_at_any_byte_costs_only_its_own_line(name, level):
     first, torn, last = (member(b"%d is the page's number\n" % n, name, level) for n in range(3))
     for kept in range(1, len(torn)):
-        entries = read_in_ranges(first + torn[:kept] + last + torn[:kept], 10_000)
+        entries = read_in_ranges(first + torn[:kept] + last + torn[:kept], 10_000, rescue=True)
         assert [(entry.offset, entry.torn_bytes, entry.content[:1]) for entry in entries] == [
             (0, 0, b"0"),
             (len(first), kept, b"\x1f"),
@@ -87,9 +88,35 @@ def test_ranges_of_any_size_give_every_line_and_tear_once(monkeypatch, step, hel
 
 
 def test_a_flipped_bit_is_caught_by_the_checksum():
-    content = bytearray(member(b"stored without compression\n", level=0) + member(b"next\n"))
+    content = bytearray(member(b"stored without\ncompression\n", level=0) + member(b"next\n"))
     content[content.index(b"without")] ^= 1
-    assert [e.content for e in read_in_ranges(bytes(content), 9) if not e.torn_bytes] == [b"next"]
+    entries = read_in_ranges(bytes(content), 9, rescue=True)
+    assert [entry.content for entry in entries if not entry.torn_bytes] == [b"next"]
+
+
+@pytest.mark.parametrize("rescue", [False, True])
+def test_a_cut_off_member_of_many_lines_gives_its_whole_ones_on_request(monkeypatch, rescue):
+    monkeypatch.setattr(gzip_members, "BLOCK_BYTES", 7)
+    lines = [b"line %d" % number for number in range(12)]
+    many = member(b"\n".join([*lines, b""]), level=0)
+    for kept in range(1, many.rindex(b"\n", 0, -8)):
+        entries = read_in_ranges(many[:kept] + many[:20] + member(b"next\n"), 31, rescue)
+        whole = [line for line in lines if rescue and line + b"\nl" in many[:kept]]
+        assert [entry.content for entry in entries if not entry.torn_bytes] == [*whole, b"next"]
+
+
+def test_a_part_file_that_lost_its_end_is_read_up_to_there(spark, tmp_path):
+    bodies = [random.Random(number).randbytes(400).hex() for number in range(10)]
+    pages = frame(spark, PAGE_ARCHIVE, [page(n, SHOP, body) for n, body in enumerate(bodies)])
+    archive.append_pages(pages, str(tmp_path / "raw"))
+    [part] = (tmp_path / "raw").rglob("part-*.gz")
+    part.write_bytes(part.read_bytes()[:-100])
+
+    damaged = str(tmp_path / "damaged")
+    found = archive.read_pages(spark, str(tmp_path / "raw"), quarantine_folder=damaged)
+    assert tuples(found, "html") == sorted((body,) for body in bodies[:-1])
+    torn = spark.read.parquet(archive.torn_folder(damaged))
+    assert tuples(torn, "offset", "length") == [(0, part.stat().st_size)]
 
 
 def test_tasks_share_large_files_and_gather_small_ones():
