@@ -1,19 +1,18 @@
 """Exact counts of each language's common terms per source, from sparse document vectors."""
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import Ragged, byte_rows, flagged_runs, offsets_of, ranges, struct_array
 from shelfmart.llm.frames import batch_udf, clean_text, fields_of, limit_batches
 from shelfmart.llm.sparse_sums import sum_vectors
-from shelfmart.parallel import side_by_side
-from shelfmart.sources.scratch import materialize, scratch_folder
+from shelfmart.sources.scratch import scratch_folder
 
 GROUP = ["lang", "source"]
 MAX_INT = 2**31 - 1
@@ -50,9 +49,9 @@ def kept_term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     terms = _terms_by_language(texts, languages)
 
     fitting = _fitting_shelves(terms.where(F.col("shelf") != _OTHERS), len(languages), min_docs)
-    fits = (partial(_vector_sums, terms.where(F.col("shelf") == n), min_docs) for n in fitting)
-    others = partial(_shuffled_counts, terms.where(~F.col("shelf").isin(fitting)), min_docs)
-    return reduce(DataFrame.unionByName, side_by_side(docs.sparkSession, *fits, others))
+    counts = [_vector_sums(terms.where(F.col("shelf") == shelf), min_docs) for shelf in fitting]
+    counts.append(_shuffled_counts(terms.where(~F.col("shelf").isin(fitting)), min_docs))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _terms_by_language(texts: DataFrame, languages: list[str]) -> DataFrame:
@@ -114,14 +113,17 @@ def _vector_sums(terms: DataFrame, min_docs: int) -> DataFrame:
         inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=MAX_INT
     )
     model = vectorizer.fit(terms)
-    names = pa.array(model.vocabulary, pa.string())
-    vocabulary = pa.table({"index": np.arange(len(names), dtype=np.int32), "term": names})
     vectors = model.transform(terms).select(*GROUP, fields_of(F.unwrap_udt("vector")))
-    return (
-        sum_vectors(vectors, GROUP)
-        .join(materialize(terms.sparkSession.createDataFrame(vocabulary)), "index")
-        .select(*GROUP, "term", "count")
-    )
+    named = sum_vectors(vectors, GROUP).join(_vocabulary(terms.sparkSession, model), "index")
+    return named.select(*GROUP, "term", "count")
+
+
+def _vocabulary(spark: SparkSession, model: CountVectorizerModel) -> DataFrame:
+    """Each ``index`` and its ``term``, which tasks read from the saved model and shuffle."""
+    folder = f"{scratch_folder(spark, 'vectorizer')}/model"
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data")
+    return saved.select(F.posexplode("vocabulary").alias("index", "term")).hint("merge")
 
 
 def _shuffled_counts(terms: DataFrame, min_docs: int) -> DataFrame:
