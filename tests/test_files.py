@@ -172,6 +172,14 @@ def test_csv_leaves_no_stale_row_and_no_other_file_is_touched(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_csv_files_are_also_replaced_on_another_hadoop_file_system(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.csv.link./out", tmp_path.as_uri())
+    for rows in (spark.range(8, numPartitions=2), spark.range(3, numPartitions=1)):
+        write_csv(rows, "viewfs://csv/out/set")
+    assert tuples(read_csv(spark, "viewfs://csv/out/set")) == [("0",), ("1",), ("2",)]
+    assert not any(path.is_dir() for path in (tmp_path / "set").iterdir())
+
+
 def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
     write_csv(spark.range(3), str(tmp_path))
     failing = spark.range(9).where("assert_true(id < 5, 'no data today') IS NULL")
