@@ -1,9 +1,9 @@
 """Telling the language of a text by kernel ridge regression on character n-grams.
 
 Each text is compared with a few hundred *landmark* texts under a string kernel (``string_kernel``).
-By the Nyström method these stand in for the whole training set, so that the fit is one small linear
-system with a column per language, which learns that language against all others. Scoring is two
-matrix products per batch, where the texts are read, and shuffles nothing.
+By the Nyström method these stand in for the whole training set, so that the fit is one small
+linear system with a column per language, which learns that language against all others. Scoring is
+two matrix products per batch, where the texts are read, and shuffles nothing.
 """
 
 from dataclasses import dataclass
@@ -60,8 +60,7 @@ def train_language_model(
     gram_set = batch_udf(lambda texts: gram_sets(texts, longest).to_list_array(), "array<int>")
     with scratch_scope():
         drawn = _balanced_draw(docs, max_rows)
-        sets = materialize(drawn.select("draw", "lang", gram_set("text").alias("grams")))
-        sample = sets.dropDuplicates(["draw", "lang"])
+        sample = materialize(drawn.select("draw", "lang", gram_set("text").alias("grams")))
         first = sample.orderBy("draw", "lang").limit(min(n_landmarks, max_rows)).toArrow()
         if not len(first):
             return None
@@ -91,8 +90,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         return texts.select("doc_id").withColumns(unknown)
     predict = batch_udf(model.predict, "lang_pred string, score double")
     scored = texts.select("doc_id", _has_letter().alias("has_letter"), fields_of(predict("text")))
-    chosen = (F.when(scored.has_letter, scored[c]).otherwise(v).alias(c) for c, v in unknown.items())
-    return scored.select("doc_id", *chosen)
+    chosen = {c: F.when(scored.has_letter, scored[c]).otherwise(unknown[c]) for c in unknown}
+    return scored.withColumns(chosen).drop("has_letter")
 
 
 def nystroem_ridge(
@@ -112,7 +111,7 @@ def nystroem_ridge(
 
 
 def _balanced_draw(docs: DataFrame, max_rows: int) -> DataFrame:
-    """About ``max_rows`` distinct texts, with their copies.
+    """About ``max_rows`` distinct texts, each with its ``lang`` and its ``draw``.
 
     ``draw`` is about a text's place among those of its language in the order of their hashes, so
     one bound on it samples all languages alike, and no language is sorted.
@@ -127,6 +126,8 @@ def _balanced_draw(docs: DataFrame, max_rows: int) -> DataFrame:
         labelled.join(broadcast_if_few(sizes), "lang")
         .withColumn("draw", (text_hash / 2.0**64 + 0.5) * F.col("n_texts"))
         .where(F.col("draw") <= quota)
+        .select("draw", "lang", "text")
+        .distinct()
     )
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from shelfmart.llm.arrays import Ragged, code_point_rows, offsets_of, run_starts
 
 SLOT_BITS = 20
-# A text's place in its block and a slot share 32 bits, so one plain sort finds all distinct n-grams.
+# A text's place in its block and a slot share 32 bits, so one sort finds all distinct n-grams.
 TEXTS_PER_BLOCK = 256
 SLOTS_PER_PRODUCT = 2_048
 
