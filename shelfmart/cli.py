@@ -123,7 +123,7 @@ def salvage(spark: SparkSession, args: Namespace) -> None:
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Relink facts with dangling keys and rebuild product history in date order."""
-    print(f"{len(repair_warehouse(Warehouse.open(spark, args.warehouse)))} dates rewritten")
+    print(f"{len(repair_warehouse(Warehouse.open(spark, args.warehouse)))} dates mended")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:

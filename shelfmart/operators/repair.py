@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators.series import previous
 from shelfmart.operators.star import flag_missing
-from shelfmart.operators.versions import IN_FORCE, last_opening
+from shelfmart.operators.versions import IN_FORCE, VERSION, last_opening
 from shelfmart.schemas import SKU_DAY
 
 
@@ -61,3 +61,13 @@ def run_openings(runs: DataFrame, products: DataFrame) -> DataFrame:
     texts = products.selectExpr("product_key AS source_key", "title", "rating", "source_url")
     openings = runs.where("opens").withColumn("category_key", F.col("sound_category"))
     return openings.join(texts, "source_key")
+
+
+def relinked(runs: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Point each fact at its category and its run's version, and flag those that ``moved``."""
+    stays = "product_key <=> sound_key AND category_key <=> sound_category"
+    return (
+        runs.join(rebuilt.selectExpr(*VERSION, "product_key AS sound_key"), VERSION)
+        .withColumn("moved", ~F.expr(stays))
+        .withColumns({"product_key": F.col("sound_key"), "category_key": F.col("sound_category")})
+    )

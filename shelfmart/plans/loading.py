@@ -30,7 +30,7 @@ from shelfmart.sources.scratch import (
     materialize_observing,
     scratch_scope,
 )
-from shelfmart.sources.tables import single_row
+from shelfmart.sources.tables import Star, single_row
 
 logger = logging.getLogger(__name__)
 
@@ -94,21 +94,18 @@ def load_day(warehouse: Warehouse, batch: Batch, run_date: date) -> LoadCounts:
 def load_history(warehouse: Warehouse, batch: Batch, verify: bool = False) -> LoadCounts:
     """Load items of any dates, late and backdated ones included.
 
-    The versions of their SKUs are rebuilt in date order and the facts affected are re-keyed. With
-    ``verify``, nothing is published unless the whole star schema then meets its constraints.
+    The versions of their SKUs are rebuilt in date order and the facts affected are re-keyed. The
+    rows of other SKUs are not read. With ``verify``, nothing is published unless the whole star
+    schema then meets its constraints.
     """
     with scratch_scope(), warehouse.transaction():
         counts, winners = _admit(warehouse, batch.items, batch)
         sightings = add_dimensions(warehouse, winners, distinct_dates(batch.items))
-        facts, products, categories = warehouse.star()
+        facts, products, categories = _star_of(warehouse, Keys.of(winners))
         timeline, dates = materialize_dated(
             versions.revised_timeline(sightings, facts, products, categories), "changed"
         )
-        openings, floor = timeline.where("opens"), warehouse.key_floor()
-        rebuilt = materialize(versions.open_versions(openings, products, floor))
-        revised = materialize(versions.changed_histories(rebuilt, products))
-        if not revised.isEmpty():
-            warehouse.patch(DIM_PRODUCT, revised)
+        rebuilt = rebuild_versions(warehouse, timeline.where("opens"), products)
         _upsert_facts(warehouse, _stamped(_keyed(timeline.where("changed"), rebuilt)), dates)
         if verify:
             raise_for_findings(integrity_report(warehouse.read))
@@ -154,6 +151,17 @@ def load_increment(
         refresh_metrics(warehouse, facts, dates)
 
 
+def rebuild_versions(warehouse: Warehouse, openings: DataFrame, products: DataFrame) -> DataFrame:
+    """Chain openings into their SKUs' whole histories, and store those unlike their ``products``."""
+    with warehouse.transaction():
+        floor = max(warehouse.highest_product_key(), warehouse.key_floor())
+        rebuilt = materialize(versions.open_versions(openings, products, floor))
+        revised = materialize(versions.changed_histories(rebuilt, products))
+        if not revised.isEmpty():
+            warehouse.patch(DIM_PRODUCT, revised)
+    return rebuilt
+
+
 def raise_for_findings(report: DataFrame) -> None:
     """Raise ``IntegrityError`` if an ``integrity_report`` has any row."""
     if findings := report.collect():
@@ -262,6 +270,15 @@ def _extend_products(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
     return compared
 
 
+def _star_of(warehouse: Warehouse, skus: Keys) -> Star:
+    """The facts and versions of some SKUs, and any other SKU's version that such a fact names."""
+    facts, products = (warehouse.read(t, keys=skus) for t in (FACT_PRICE_DAILY, DIM_PRODUCT))
+    foreign = Keys.of(facts.join(products, "product_key", "left_anti"), "product_key")
+    if foreign.buckets:
+        products = products.unionByName(warehouse.read(DIM_PRODUCT, keys=foreign))
+    return Star(facts, materialize(products), warehouse.read(DIM_CATEGORY))
+
+
 def _keyed(entries: DataFrame, products: DataFrame) -> DataFrame:
     """Facts that name their version by ``valid_from``, with its ``product_key``."""
     keys = products.select(*versions.VERSION, "product_key")

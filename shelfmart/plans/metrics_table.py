@@ -155,7 +155,8 @@ def _retitled_sku_days(warehouse: Warehouse) -> DataFrame | None:
     published = Warehouse(warehouse.spark, warehouse.root)
     if published.fingerprint([DIM_PRODUCT]) == warehouse.fingerprint([DIM_PRODUCT]):
         return None
-    before, after = published.read(DIM_PRODUCT), warehouse.read(DIM_PRODUCT)
+    skus = warehouse.keys_patched_since(published, DIM_PRODUCT)
+    before, after = (store.read(DIM_PRODUCT, keys=skus) for store in (published, warehouse))
     outdated = Keys.of(before.join(after, ["product_key", "title"], "left_anti"), "product_key")
     if not outdated.buckets:
         return None

@@ -2,18 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from shelfmart.functions.dates import on_dates
-from shelfmart.operators import repair, versions
+from shelfmart.operators import repair
 from shelfmart.operators.constraints import integrity_report
 from shelfmart.operators.detail import SKU_DAILY_METRICS
-from shelfmart.operators.rows import distinct_dates
-from shelfmart.plans.loading import raise_for_findings
-from shelfmart.plans.metrics_table import build_metrics
+from shelfmart.plans.loading import raise_for_findings, rebuild_versions
+from shelfmart.plans.metrics_table import build_metrics, refresh_metrics
 from shelfmart.plans.warehouse import Warehouse
-from shelfmart.schemas import DIM_PRODUCT, FACT_PRICE_DAILY
-from shelfmart.sources.scratch import materialize, scratch_scope
+from shelfmart.schemas import FACT_PRICE_DAILY, SKU_DAY
+from shelfmart.sources.scratch import materialize, materialize_dated, scratch_scope
 
 REPAIR_QUARANTINE = "unrepairable_facts"
 
@@ -24,32 +21,36 @@ _MENDED_RULES = """
 
 
 def repair_warehouse(warehouse: Warehouse) -> list[date]:
-    """Rebuild product history from the facts and relink them. Returns the dates rewritten.
+    """Rebuild product history from the facts and relink them. Returns the dates mended.
 
-    Facts for which no version or no category can be found move to the quarantine. The others
-    change in nothing but their two keys. Nothing is published unless keys are then unique and no
-    fact's key dangles, and a second repair changes no row.
+    Facts for which no version or no category can be found move to the quarantine, and their dates
+    are rewritten without them. Beyond that, only relinked facts and changed histories are written,
+    and a fact changes in nothing but its two keys. Nothing is published unless keys are then unique
+    and no fact's key dangles, and a second repair writes nothing.
     """
     with scratch_scope(), warehouse.transaction():
         facts, products, categories = warehouse.star()
-        sourced = materialize(repair.with_sources(facts, products, categories))
-        lost = sourced.where("reason IS NOT NULL").select(*facts.columns, "reason")
-        warehouse.quarantine(REPAIR_QUARANTINE, lost)
-
+        sourced, thinned = materialize_dated(
+            repair.with_sources(facts, products, categories), "reason IS NOT NULL"
+        )
         runs = materialize(repair.in_runs(sourced.where("reason IS NULL")))
-        openings = repair.run_openings(runs, products)
-        rebuilt = versions.replace_history(products, openings, warehouse.key_floor())
-        warehouse.replace(DIM_PRODUCT, rebuilt)
-
-        keys = warehouse.read(DIM_PRODUCT).selectExpr(*versions.VERSION, "product_key AS sound_key")
-        relinked = runs.join(keys, versions.VERSION)
-        moved = relinked.where("product_key != sound_key OR category_key != sound_category")
-        if dates := sorted({*distinct_dates(moved), *distinct_dates(lost)}):
-            sound = {"product_key": F.col("sound_key"), "category_key": F.col("sound_category")}
-            mended = relinked.where(on_dates("collection_date", dates)).withColumns(sound)
-            warehouse.replace(FACT_PRICE_DAILY, mended, dates)
+        rebuilt = rebuild_versions(warehouse, repair.run_openings(runs, products), products)
+        mended = repair.relinked(runs, rebuilt)
+
+        if thinned:
+            lost = sourced.where("reason IS NOT NULL").select(*facts.columns, "reason")
+            warehouse.quarantine(REPAIR_QUARANTINE, lost)
+            is_thinned = on_dates("collection_date", thinned)
+            warehouse.replace(FACT_PRICE_DAILY, mended.where(is_thinned), thinned)
+            mended = mended.where(~is_thinned)
+        # A patch hides every row of its SKU and date, so a fact's repeats must go along with it.
+        moved, dates = materialize_dated(mended.join(mended.where("moved"), SKU_DAY, "left_semi"))
+        if dates:
+            warehouse.patch(FACT_PRICE_DAILY, moved)
 
         raise_for_findings(integrity_report(warehouse.read).where(_MENDED_RULES))
-        if warehouse.has(SKU_DAILY_METRICS):
+        if thinned and warehouse.has(SKU_DAILY_METRICS):
             build_metrics(warehouse)
-    return dates
+        else:
+            refresh_metrics(warehouse, moved, dates)
+    return sorted([*thinned, *dates])

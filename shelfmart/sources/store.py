@@ -221,6 +221,19 @@ class TableStore:
         state = [(self._manifest["adopted"].get(t.name), self._folders(t)) for t in tables]
         return hashlib.sha256(json.dumps([self.root, state], sort_keys=True).encode()).hexdigest()
 
+    def keys_patched_since(self, earlier: Self, table: Table) -> Keys | None:
+        """The keys whose rows may differ from an earlier state of a table without dates.
+
+        ``None`` stands for all keys: the table has changed by other means than patches.
+        """
+        start = [ADOPTED] if earlier._may_be_adopted(table, _WHOLE) else []
+        before, now = (store._folders(table).get(_WHOLE, start) for store in (earlier, self))
+        kept, added = now[: len(before)], now[len(before) :]
+        if kept != before or not added or not all(folder.endswith(_PATCH) for folder in added):
+            return None
+        patches = tuple(f"{self.root}/{table.name}/{folder}" for folder in added)
+        return Keys.of(self._scan(table, patches), table.patch_key[0])
+
     def quarantine(self, name: str, rows: DataFrame) -> int:
         """Set rows with a ``collection_date`` aside, computing them once, and return their number.
 

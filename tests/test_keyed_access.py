@@ -2,10 +2,10 @@
 
 import pytest
 
-from shelfmart.operators.detail import price_history
+from shelfmart.operators.detail import SKU_DAILY_METRICS, price_history, sku_daily_metrics
 from shelfmart.operators.ranking import MAX_GROUP_ROWS_SETTING
 from shelfmart.operators.trail import FACT_TRAIL
-from shelfmart.plans import loading, lookup, metrics_table, views
+from shelfmart.plans import loading, lookup, metrics_table, repair, views
 from shelfmart.plans.corrections import correct_facts, correct_in_batches
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.queries import loads_sql
@@ -64,7 +64,12 @@ def ingest_one(spark, warehouse):
     WarehouseIngest(spark, warehouse.root).process(arrived, 0)
 
 
-@pytest.mark.parametrize("write", [correct_one, ingest_one])
+def backfill_one(spark, warehouse):
+    late = frame(spark, OBSERVATIONS, [item(1, "sku-9", on=3, title="Backdated")])
+    loading.load_history(warehouse, loading.Batch(late))
+
+
+@pytest.mark.parametrize("write", [correct_one, ingest_one, backfill_one])
 def test_one_row_costs_the_same_in_a_store_ten_times_larger(spark, stocked, write):
     work = {}
     for skus, warehouse in stocked.items():
@@ -175,3 +180,39 @@ def test_restating_and_backfilling_write_only_the_changed_rows(spark, stocked):
     items = [item(1, "sku-21", on=2, title="Other"), item(2, "sku-22", on=2, list_price=20.0)]
     loading.load_history(warehouse, loading.Batch(frame(spark, OBSERVATIONS, items)))
     assert written() == [versions + 3, facts + 3]
+
+
+def test_patched_keys_are_known_until_the_table_is_rewritten(spark, tmp_path):
+    stored = [rows.version(key, sku) for key, sku in enumerate("abc")]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.adopt(rows.write_tables(tmp_path, dim_product=stored), [DIM_PRODUCT])
+    states = []
+    for sku in "ad":
+        states.append(Warehouse(spark, warehouse.root))
+        warehouse.patch(DIM_PRODUCT, frame(spark, DIM_PRODUCT, [rows.version(9, sku)]))
+
+    patched = [sorted(warehouse.keys_patched_since(state, DIM_PRODUCT).values) for state in states]
+    assert patched == [["a", "d"], ["d"]]
+    warehouse.compact(DIM_PRODUCT)
+    assert [warehouse.keys_patched_since(state, DIM_PRODUCT) for state in states] == [None, None]
+
+
+def test_a_repair_writes_only_the_damaged_rows_and_keeps_metrics_right(spark, tmp_path):
+    sound = [fact(f"sku-{n}", on, n + on, product_key=n) for n in range(1, 6) for on in (1, 3)]
+    products = [rows.version(n, f"sku-{n}") for n in range(1, 5)]
+    folder = rows.write_tables(
+        tmp_path,
+        dim_category=rows.categories("Fiction"),
+        dim_product=[*products, rows.version(5, "sku-5", until=0)],
+        fact_price_daily=[*sound, fact("sku-1", 2, product_key=99)],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.adopt(folder, [DIM_CATEGORY, DIM_PRODUCT, FACTS])
+    metrics_table.build_metrics(warehouse)
+
+    assert repair.repair_warehouse(warehouse) == [day(2)]
+    assert [rows_written(f"{warehouse.root}/{t.name}") for t in (DIM_PRODUCT, FACTS)] == [1, 1]
+    expected = tuples(sku_daily_metrics(*warehouse.star()))
+    assert tuples(warehouse.read(SKU_DAILY_METRICS)) == expected and len(expected) == 11
+    published = warehouse.version
+    assert repair.repair_warehouse(warehouse) == [] and warehouse.version == published
