@@ -6,16 +6,21 @@ begins with the collection date. Each append adds a numbered folder to the entri
 so lines were archived in the order of their files' paths, and then of their positions in the file.
 
 Files are read in byte ranges (``archive_ranges``), so one large file of many gzip members is
-shared among tasks, and a member that an interrupted write has torn costs only its own lines.
+shared among tasks, and a member that an interrupted write has torn costs only its own lines. The
+files written here consist of small members for that reason.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import ISO_UTC_OPTIONS, on_or_after
@@ -66,14 +71,12 @@ def append_pages(pages: DataFrame, root: str) -> None:
     now = F.lit(datetime.now(UTC))
     fetched_at = F.coalesce("fetched_at", now) if "fetched_at" in pages.columns else now
     ordered = _in_order(pages.withColumn("fetched_at", fetched_at), "collection_date", "page_seq")
-    writer = ordered.select("collection_date", *PAGE_FIELDS).write.partitionBy("collection_date")
-    _append(pages.sparkSession, writer.format("json").options(**ISO_UTC_OPTIONS), root)
+    _append(ordered, "collection_date", F.to_json(F.struct(*PAGE_FIELDS), ISO_UTC_OPTIONS), root)
 
 
 def restore_files(lines: DataFrame, root: str) -> None:
     """Append raw lines unchanged and in the order of ``line_seq``, one entry per ``file_name``."""
-    ordered = _in_order(lines, "file_name", "line_seq").select("file_name", "line")
-    _append(lines.sparkSession, ordered.write.partitionBy("file_name").format("text"), root)
+    _append(_in_order(lines, "file_name", "line_seq"), "file_name", F.col("line"), root)
 
 
 def read_pages(
@@ -224,10 +227,28 @@ def _in_order(rows: DataFrame, entry: str, sequence: str) -> DataFrame:
     return rows.sortWithinPartitions(entry, sequence)
 
 
-def _append(spark: SparkSession, writer: DataFrameWriter, root: str) -> None:
-    """Write under a hidden name, and give each entry its new files in one step."""
+def _append(ordered: DataFrame, label: str, line: Column, root: str) -> None:
+    """Write a line per row under a hidden name, and give each entry its new files in one step.
+
+    A part file is named after its partition, so a task that is run again adds no line twice.
+    """
+    spark = ordered.sparkSession
+    lines = ordered.select(
+        F.coalesce(F.col(label).cast("string"), F.lit("")).alias("name"),
+        F.coalesce(line, F.lit("")).cast("binary").alias("line"),
+    )
     with files.TemporaryFolder(spark, root, "_staging") as staging:
-        writer.options(compression="gzip", maxRecordsPerFile=0).save(staging, mode="append")
+        target = ArchiveFolder(files.absolute(spark, staging))
+
+        def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = f"part-{TaskContext.get().partitionId():09d}.json.gz"
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for name, named in groupby(rows, itemgetter("name")):
+                path = f"{label}={quote(name, ' ')}/{part}"
+                target.write(path, map(itemgetter("line"), named))
+                yield pa.record_batch({"path": [path]})
+
+        lines.mapInArrow(write_parts, "path string").write.save(format="noop", mode="append")
         for entry in files.list_names(spark, staging):
             folder = f"{root}/{entry}"
             earlier = (n for n in files.list_names(spark, folder) if n.startswith(APPEND_PREFIX))

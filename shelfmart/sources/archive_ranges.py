@@ -1,10 +1,12 @@
 """The files of a page archive as byte ranges, and a task's ranges as batches of lines.
 
-Spark's own readers cannot start inside a gzip file, so tasks open the files through PyArrow.
+Spark's own readers cannot start inside a gzip file, and its writers make each file one member. So
+tasks open the files through PyArrow.
 """
 
 import re
 import sys
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import count
 from typing import NamedTuple
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
-from shelfmart.sources.gzip_members import Entry, GzipMembers
+from shelfmart.sources.gzip_members import Entry, GzipMembers, as_members
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -84,6 +86,14 @@ class ArchiveFolder:
                     yield _rows(self._entry_name(path), path, line_seq, entries)
                     line_seq += len(entries)
 
+    def write(self, path: str, lines: Iterable[bytes]) -> None:
+        """Write a file of many members. It appears whole, in place of an earlier attempt's."""
+        draft, target = f"{self.root}/_draft-{uuid.uuid4().hex}", f"{self.root}/{path}"
+        with self.system.open_output_stream(draft, compression=None) as file:
+            file.writelines(as_members(lines))
+        self.system.create_dir(target.rpartition("/")[0])
+        self.system.move(draft, target)
+
     def _entry_name(self, path: str) -> str:
         in_folder = rf"/{ENTRY_LABEL}([^/]+)/(?:{APPEND_PREFIX}\d+/)?[^/]+$"
         labelled = re.search(in_folder, f"{self.root}/{path}")

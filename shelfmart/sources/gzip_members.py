@@ -6,6 +6,7 @@ place where those bytes stand. The same search splits a large file among tasks a
 interrupted write left behind. Text cannot hold the fixed bytes, so no line is taken for a member.
 """
 
+import gzip
 import re
 import sys
 import zlib
@@ -27,6 +28,21 @@ WINDOW_BYTES, BLOCK_BYTES = 2 * 1024 * 1024, 16 * 1024
 # A member's lines are held back until its checksum is known. A larger one is verified first and
 # then unpacked again. Of a longer stretch of torn bytes, only so many are handed on as a copy.
 MAX_HELD_BYTES = 128 * 1024 * 1024
+# Lines are written in members of about this size. Deflate looks back only 32 KB, so larger members
+# would hardly be smaller.
+MEMBER_BYTES = 256 * 1024
+
+
+def as_members(lines: Iterable[bytes]) -> Iterator[bytes]:
+    """Pack lines into small members that each end with a line end, so that any can be read alone."""
+    content = bytearray()
+    for line in lines:
+        content += line + b"\n"
+        if len(content) >= MEMBER_BYTES:
+            yield gzip.compress(content, zlib.Z_DEFAULT_COMPRESSION, mtime=0)
+            content.clear()
+    if content:
+        yield gzip.compress(content, zlib.Z_DEFAULT_COMPRESSION, mtime=0)
 
 
 class Member(NamedTuple):

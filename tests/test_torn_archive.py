@@ -15,7 +15,7 @@ from shelfmart.operators.page_order import page_register
 from shelfmart.plans.salvage import TornArchive, salvage_archive, salvage_quarantine
 from shelfmart.schemas import PAGE_ARCHIVE
 from shelfmart.sources import archive, gzip_members
-from shelfmart.sources.archive_ranges import plan_tasks
+from shelfmart.sources.archive_ranges import ArchiveFolder, plan_tasks
 from shelfmart.sources.gzip_members import GzipMembers
 from shelfmart.streaming.growing_archive import MemberReader
 from shelfmart.streaming.pages import ARCHIVED_PAGES, CollectionProgress, PageLog
@@ -236,3 +236,39 @@ def test_collection_progress_sees_lines_appended_to_a_file_it_has_read(spark, tm
         job.start(str(tmp_path)).awaitTermination()
     expected = [(f"{SHOP}/{n}", 2 if n == 4 else 1) for n in range(10)]
     assert tuples(job.result(), "url", "copies") == expected
+
+
+def test_a_written_file_is_shared_among_tasks_and_damage_costs_one_member(spark, tmp_path):
+    bodies = [random.Random(number).randbytes(5_000).hex() for number in range(200)]
+    pages = frame(spark, PAGE_ARCHIVE, [page(n, SHOP, body) for n, body in enumerate(bodies)])
+    root, output = str(tmp_path / "raw"), str(tmp_path / "sound")
+    archive.append_pages(pages.drop("page_seq").coalesce(1), root)
+    [part] = (tmp_path / "raw").rglob("*.gz")
+    content = part.read_bytes()
+    assert [json.loads(line)["html"] for line in gzip.decompress(content).splitlines()] == bodies
+    assert spark.read.text(str(part)).count() == len(bodies)
+    busy = archive.read_lines(spark, root).select(F.spark_partition_id()).distinct().count()
+    assert busy >= min(spark.sparkContext.defaultParallelism, 4)
+
+    middle = len(content) // 3
+    part.write_bytes(content[:middle] + content[middle + 50 :])
+    assert salvage_archive(spark, root, output).torn_stretches == 1
+    salvaged = archive.read_pages(spark, output, strict=True, numbered=True)
+    kept = [html for _, html in tuples(salvaged, "page_seq", "html")]
+    assert kept == [body for body in bodies if body in kept]
+    assert 0 < len(bodies) - len(kept) <= gzip_members.MEMBER_BYTES // len(bodies[0]) + 1
+
+
+def test_a_part_file_appears_whole_and_once_however_often_it_is_attempted(tmp_path):
+    def breaking_off():
+        yield b"x" * gzip_members.MEMBER_BYTES
+        raise ConnectionError
+
+    folder = ArchiveFolder(f"file:{tmp_path}")
+    with pytest.raises(ConnectionError):
+        folder.write("entry/part.gz", breaking_off())
+    assert folder.file_sizes() == {}
+    for _ in range(2):
+        folder.write("entry/part.gz", [b"first", b"", b"last"])
+    assert list(folder.file_sizes()) == ["entry/part.gz"]
+    assert gzip.decompress((tmp_path / "entry/part.gz").read_bytes()) == b"first\n\nlast\n"
