@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.operators.crawl import CRAWL_ORDER
-from shelfmart.operators.gates import DEFAULT_LIMITS, quality_gates
 from shelfmart.operators.rows import newest_date
 from shelfmart.operators.trail import FACT_TRAIL
 from shelfmart.plans import collection, daily_run, loading, lookup, metrics_table, views
@@ -168,8 +167,7 @@ def gates(spark: SparkSession, args: Namespace) -> None:
     """Apply the six quality gates to a stored date."""
     warehouse = Warehouse.open(spark, args.warehouse)
     day = args.date or max(warehouse.fact_dates(), default=date.today())
-    star = warehouse.star_around(day, DEFAULT_LIMITS.trailing_dates)
-    verdicts = quality_gates(*star, day).collect()
+    verdicts = daily_run.stored_gates(warehouse, day).collect()
     for gate in verdicts:
         print(f"{'pass' if gate.passed else 'FAIL'}  {gate.name}: {gate.detail}")
     if failed := [gate.name for gate in verdicts if not gate.passed]:

@@ -25,6 +25,8 @@ _ADOPTED_FACTS = "adopted_facts"
 _HIGHEST_PRODUCT_KEY = "highest_product_key"
 # Per folder of facts and date, the number of categories and the size of the largest.
 _GROUP_SIZES = "group_sizes"
+# Per folder of facts and date, the number of rows.
+_DAY_SIZES = "day_sizes"
 
 
 class Warehouse(TableStore):
@@ -62,18 +64,30 @@ class Warehouse(TableStore):
             return rows
         return with_group_sizes(rows, CATEGORY_DAY, *sizes)
 
-    def star(self) -> Star:
-        """Facts, products and categories as last published, consistent with one another."""
+    def star(self, dates: Collection[date] | None = None) -> Star:
+        """Facts, or those of some dates, with products and categories, all as last published."""
         self.refresh()
-        return Star(*(self.read(table) for table in (FACT_PRICE_DAILY, DIM_PRODUCT, DIM_CATEGORY)))
+        tables = (FACT_PRICE_DAILY, DIM_PRODUCT, DIM_CATEGORY)
+        return Star(*(self.read(table, dates) for table in tables))
 
-    def star_around(self, day: date, earlier_dates: int) -> Star:
-        """The star with only the facts of a day, of so many dates before it and of the newest."""
-        self.refresh()
+    def dates_around(self, day: date, earlier_dates: int) -> set[date]:
+        """A day, so many dates with facts before it, and the newest."""
         dates = self.fact_dates()
         earlier = [stored for stored in reversed(dates) if stored < day][:earlier_dates]
-        facts = self.read(FACT_PRICE_DAILY, {day, *earlier, *dates[-1:]})
-        return Star(facts, self.read(DIM_PRODUCT), self.read(DIM_CATEGORY))
+        return {day, *earlier, *dates[-1:]}
+
+    def recorded_day_sizes(self, dates: Iterable[date]) -> dict[date, int]:
+        """The number of facts on those of the dates for which no scan is needed to tell it.
+
+        A patch is written without knowing how many rows it hides, so patched dates are left out.
+        """
+        noted, folders = self.properties.get(_DAY_SIZES, {}), self._folders(FACT_PRICE_DAILY)
+        sizes = {}
+        for slot in map(str, dates):
+            parts = [noted.get(name, {}).get(slot) for name in folders.get(slot, [ADOPTED])]
+            if parts and all(parts) and not self._paths(FACT_PRICE_DAILY, [slot], patches=True):
+                sizes[date.fromisoformat(slot)] = sum(parts)
+        return sizes
 
     def fact_dates(self) -> list[date]:
         """The dates that have facts, oldest first."""
@@ -125,13 +139,17 @@ class Warehouse(TableStore):
         """Measure a folder's facts for the manifest, and return their highest key."""
         highest_key = F.max(F.greatest("product_key", "category_key")).alias("key")
         groups = facts.groupBy(*CATEGORY_DAY).agg(F.count("*").alias("size"), highest_key)
-        by_date = groups.groupBy("collection_date").agg(F.count("*"), F.max("size"), F.max("key"))
-        measured = by_date.collect()
+        figures = F.count("*"), F.max("size"), F.sum("size"), F.max("key")
+        measured = groups.groupBy("collection_date").agg(*figures).collect()
         in_use = {ADOPTED}.union(*self._folders(FACT_PRICE_DAILY).values())
-        noted = self.properties.get(_GROUP_SIZES, {})
-        self.properties[_GROUP_SIZES] = {name: noted[name] for name in noted if name in in_use} | {
-            folder: {str(day): [count, largest] for day, count, largest, _ in measured if day}
+        records = {
+            _GROUP_SIZES: {str(day): [n, largest] for day, n, largest, *_ in measured if day},
+            _DAY_SIZES: {str(day): size for day, *_, size, _ in measured if day},
         }
+        for record, by_date in records.items():
+            noted = self.properties.get(record, {})
+            kept = {name: noted[name] for name in noted if name in in_use}
+            self.properties[record] = kept | {folder: by_date}
         return max((key or 0 for *_, key in measured), default=0)
 
     def _group_sizes(self, dates: Collection[date] | None) -> tuple[int, int] | None:

@@ -244,12 +244,29 @@ def test_refused_facts_and_backdated_items_are_set_aside(spark, warehouse):
 def test_the_gates_read_only_the_dates_that_they_compare(spark, awkward_dir):
     warehouse = Warehouse.scratch_copy(spark, awkward_dir)
     warehouse.replace(FACT_PRICE_DAILY, warehouse.read(FACT_PRICE_DAILY))
-    pruned = warehouse.star_around(day(30), 14)
+    pruned = warehouse.star(warehouse.dates_around(day(30), 14))
     assert len(pruned.facts.inputFiles()) == 16 < len(warehouse.fact_dates())
     everything = quality_gates(*warehouse.star(), day(30))
     assert rows_of(quality_gates(*pruned, day(30))) == rows_of(everything)
 
 
+def test_stored_gates_scan_only_the_run_date_and_patched_dates(spark, tmp_path):
+    stored = [fact(f"sku-{n}", on) for on in range(1, 6) for n in range(2 * on)]
+    adopted = rows.write_tables(tmp_path, fact_price_daily=stored[:2])
+    warehouse = Warehouse.scratch_copy(spark, adopted)
+    warehouse.replace(FACT_PRICE_DAILY, frame(spark, FACT_PRICE_DAILY, stored[2:]))
+    warehouse.append(FACT_PRICE_DAILY, frame(spark, FACT_PRICE_DAILY, [fact("new", 1)]))
+    warehouse.patch(FACT_PRICE_DAILY, frame(spark, FACT_PRICE_DAILY, [fact("sku-1", 3)]))
+
+    sizes = warehouse.recorded_day_sizes(map(day, range(1, 7)))
+    assert sizes == {day(1): 3, day(2): 4, day(4): 8, day(5): 10}
+    for run_date in (day(6), day(4)):
+        gates = daily_run.stored_gates(warehouse, run_date)
+        assert rows_of(gates) == rows_of(quality_gates(*warehouse.star(), run_date))
+    scanned = {path.split("/")[-2] for path in gates.inputFiles() if "collection_date=" in path}
+    assert scanned == {f"collection_date={day(number)}" for number in (3, 4)}
+
+
 def test_an_export_reuses_stored_metrics_and_unchanged_sets(
     spark, warehouse, tmp_path, monkeypatch
 ):
