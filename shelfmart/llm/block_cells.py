@@ -74,9 +74,10 @@ def clique_links(members: DataFrame) -> DataFrame:
 
 
 def cell_seats(members: DataFrame, tile_documents: int) -> DataFrame:
-    """Each member with the ``cells`` that it takes part in, and its own tile in each.
+    """Each member with its ``seats``: per block its ``tile``, and whether that ``is_alone`` there.
 
-    A block's largest clique fills its last tiles, which need not meet one another.
+    A tile meets the first so many tiles of its block, its ``partners``. A block's largest clique
+    fills its last tiles, which need not meet one another.
     """
 
     def tiles_for(documents: Column, shingles: Column) -> Column:
@@ -111,17 +112,14 @@ def cell_seats(members: DataFrame, tile_documents: int) -> DataFrame:
     )
     tile = """if(clique = settled_clique,
                  open + pmod(xxhash64(doc_id), settled), pmod(xxhash64(doc_id), open))"""
-    partners = "sequence(0L, if(clique = settled_clique, open, open + settled) - 1)"
-    cell = F.struct(
+    seat = F.struct(
         "block",
-        "tile",
-        F.least("tile", "other_tile").alias("low_tile"),
-        F.greatest("tile", "other_tile").alias("high_tile"),
+        F.expr(tile).alias("tile"),
+        F.expr("if(clique = settled_clique, open, open + settled)").alias("partners"),
+        F.expr("open + settled = 1").alias("is_alone"),
     )
     return (
         seats.join(blocks, "block")
-        .withColumn("tile", F.expr(tile))
-        .withColumn("other_tile", F.explode(F.expr(partners)))
         .groupBy("doc_id", "copies", "blocks", "clique")
-        .agg(F.collect_list(cell).alias("cells"))
+        .agg(F.collect_list(seat).alias("seats"))
     )

@@ -3,7 +3,8 @@
 1. Documents with the same set are counted and represented by one of them.
 2. ``shingle_blocks`` deals the different sets into blocks that lose no pair.
 3. ``block_cells`` cuts the blocks into cells of bounded size, leaving out the pairs inside a
-   clique of very close copies, whose links are known without comparing them.
+   clique of very close copies, whose links are known without comparing them. A text is sent to
+   its tile alone. Where a block has several, they go on to their cells as ``tile_packs``.
 4. In each cell ``count_tree`` finds the similar pairs through an R-tree of count vectors. A cell
    reports a count and one edge per document, never its pairs.
 5. The edges of all cells and cliques are joined into components.
@@ -21,11 +22,15 @@ from shelfmart.llm.block_cells import cell_seats, clique_links, with_cliques
 from shelfmart.llm.count_tree import CountTree, count_vectors, is_similar, overlaps
 from shelfmart.llm.frames import broadcast_if_few, texts_of
 from shelfmart.llm.shingle_blocks import prefix_blocks, profile_sets
-from shelfmart.llm.shingles import shingle_sets
+from shelfmart.llm.tile_packs import as_sets, packed_tiles, unpack
 from shelfmart.operators.graphs import connected_components
 from shelfmart.sources.scratch import materialize
 
 TILE_DOCUMENTS = 512
+# Packed tiles are small but costly to join, so tasks are sized by their number and not by bytes.
+TILES_PER_TASK = 128
+
+_LINKS = "doc_id long, root long, n_links long"
 
 
 def similarity_groups(
@@ -48,10 +53,6 @@ def similarity_groups(
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = _one_row_per_id(texts_of(docs).dropna(subset="doc_id"))
-
-    def join_cell(cell: pa.Table) -> pa.Table:
-        return _join_cell(cell, shingle_words, ratio)
-
     profiles = materialize(profile_sets(texts, shingle_words))
     sets = materialize(
         profiles.where("n_shingles > 0")
@@ -61,12 +62,7 @@ def similarity_groups(
     members = materialize(prefix_blocks(texts, profiles, sets, shingle_words, ratio))
     members = with_cliques(members, texts, shingle_words, ratio, tile_documents)
     seats = materialize(cell_seats(members, tile_documents))
-    found = materialize(
-        texts.join(broadcast_if_few(seats, F.size("cells") + F.size("blocks")), "doc_id")
-        .select("doc_id", "text", "copies", "blocks", "clique", F.inline("cells"))
-        .groupBy("block", "low_tile", "high_tile")
-        .applyInArrow(join_cell, "doc_id long, root long, n_links long")
-    )
+    found = materialize(_cell_links(texts, seats, shingle_words, ratio))
 
     found = found.unionByName(clique_links(members))
     linked = materialize(sets.join(_linked_sets(found), "doc_id", "left")).select(
@@ -114,16 +110,59 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return single.union(chosen).union(docs.where(F.col("doc_id").isNull()))
 
 
-def _join_cell(cell: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Table:
+def _cell_links(
+    texts: DataFrame, seats: DataFrame, shingle_words: int, threshold: Fraction
+) -> DataFrame:
+    """What ``_join_cell`` finds in all cells. A block of one tile is joined where its texts meet."""
+
+    def join_texts(key: tuple, cell: pa.Table) -> pa.Table:
+        return _join_cell(as_sets(cell, shingle_words), key[0].as_py(), 0, 0, threshold)
+
+    def join_packs(key: tuple, packs: pa.Table) -> pa.Table:
+        cell = pa.concat_tables(map(unpack, packs["packed"].to_pylist()))
+        return _join_cell(cell, *(part.as_py() for part in key), threshold)
+
+    def seated(condition: str) -> DataFrame:
+        chosen = seats.withColumn("seats", F.expr(f"filter(seats, seat -> {condition})"))
+        chosen = chosen.where("size(seats) > 0")
+        rows = texts.join(broadcast_if_few(chosen, F.size("seats") + F.size("blocks")), "doc_id")
+        return rows.select("doc_id", "text", "copies", "blocks", "clique", F.inline("seats"))
+
+    links = seated("seat.is_alone").groupBy("block").applyInArrow(join_texts, _LINKS)
+    tiles = seats.select(F.inline("seats")).where("NOT is_alone").distinct()
+    if not (journeys := tiles.agg(F.sum("partners")).first()[0]):
+        return links
+
+    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, journeys // TILES_PER_TASK)
+    cell = ["block", "low_tile", "high_tile"]
+    return links.unionByName(
+        packed_tiles(seated("NOT seat.is_alone"), shingle_words)
+        .withColumn("other", F.expr("explode(sequence(0L, partners - 1))"))
+        .withColumn("low_tile", F.least("tile", "other"))
+        .withColumn("high_tile", F.greatest("tile", "other"))
+        .select(*cell, "packed")
+        .repartition(n_tasks, *cell)
+        .groupBy(*cell)
+        .applyInArrow(join_packs, _LINKS)
+    )
+
+
+def _join_cell(
+    cell: pa.Table, block: int, low_tile: int, high_tile: int, threshold: Fraction
+) -> pa.Table:
     """Per linked document its ``n_links`` in this cell and the ``root`` that they connect it to."""
     cell = cell.sort_by("doc_id")
-    block, low_tile, high_tile = (cell[c][0].as_py() for c in ("block", "low_tile", "high_tile"))
-    doc_ids, copies, tiles = (cell[column].to_numpy() for column in ("doc_id", "copies", "tile"))
-    sets = shingle_sets(cell["text"].combine_chunks(), shingle_words)
+    doc_ids, copies, tiles, sizes = (
+        cell[column].to_numpy() for column in ("doc_id", "copies", "tile", "n_shingles")
+    )
+    sets = list_rows(cell["shingles"].combine_chunks())
 
-    points = count_vectors(sets)
+    # Shingles that were left out match nothing, so each side counts them on an axis of its own.
+    shared, unshared, none = count_vectors(sets), sizes - sets.lengths, np.zeros_like(sizes)
+    points = np.column_stack([shared, unshared, none]).astype(shared.dtype)
+    probes = np.column_stack([shared, none, unshared]).astype(shared.dtype)
     indexed, probing = np.flatnonzero(tiles == low_tile), np.flatnonzero(tiles == high_tile)
-    probe, point = CountTree(points[indexed]).search(points[probing], threshold)
+    probe, point = CountTree(points[indexed]).search(probes[probing], threshold)
     a, b = probing[probe], indexed[point]
     if low_tile == high_tile:
         a, b = a[a < b], b[a < b]
@@ -135,7 +174,7 @@ def _join_cell(cell: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Ta
     blocks = list_rows(cell["blocks"].combine_chunks())
     is_first = overlaps(blocks.where(blocks.values < block), a, b) == 0
     a, b = a[is_first], b[is_first]
-    similar = is_similar(overlaps(sets, a, b), sets.lengths[a], sets.lengths[b], threshold)
+    similar = is_similar(overlaps(sets, a, b), sizes[a], sizes[b], threshold)
     a, b = a[similar], b[similar]
 
     n_links = np.zeros(len(doc_ids), np.int64)

@@ -19,6 +19,7 @@ from shelfmart.llm.frames import bounded_slices, text_batches
 
 GATHERED_POSTINGS = 2_000_000
 MAX_DIRECT_LANES = 32_768
+LANES_PER_TASK = 8
 
 _PACKED = "lane long, keys binary, steps binary, leaps binary"
 # A step of this size stands for the next of the leaps, the differences that need more than a byte.
@@ -66,7 +67,9 @@ def per_lane(
     else:
         bundles = texts.mapInArrow(to_bundles, _PACKED).hint("rebalance", "lane")
         packed = bundles.sortWithinPartitions("lane").mapInArrow(from_bundles, _PACKED)
-    return packed.groupBy("lane").applyInArrow(summarise_lane, result_type)
+    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_lanes // LANES_PER_TASK)
+    lanes = packed.repartition(n_tasks, "lane").groupBy("lane")
+    return lanes.applyInArrow(summarise_lane, result_type)
 
 
 def _packed(postings: Iterable[Postings]) -> Iterator[pa.RecordBatch]:

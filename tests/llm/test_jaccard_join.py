@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmart.llm import frames, jaccard_join, lanes, queries, shingle_blocks
+from shelfmart.llm import frames, jaccard_join, lanes, queries, shingle_blocks, tile_packs
 from shelfmart.llm.count_tree import CountTree, count_vectors, is_similar
 from shelfmart.llm.frames import texts_of
 from shelfmart.llm.jaccard_join import drop_near_duplicates, similarity_groups
@@ -105,7 +106,46 @@ def test_a_large_group_of_close_copies_is_counted_without_pairing_its_members(sp
     assert ordered(similarity_groups(documents(spark, rows), tile_documents=20)) == brute_force(
         rows
     )
-    assert seats[0].selectExpr("sum(size(cells))").first()[0] < 3 * len(rows)
+    assert seats[0].selectExpr("inline(seats)").groupBy().sum("partners").first()[0] < 3 * len(rows)
+
+
+def edited_copies(count):
+    """Copies with three of 120 words replaced: too far apart for a clique, yet often linked."""
+    rng, text = random.Random(2), prose(1, 120)
+    return [(n, replace_words(text, rng.sample(range(120), 3), f"e{n}")) for n in range(count)]
+
+
+def test_a_text_goes_to_one_tile_of_a_block_however_many_tiles_it_meets(spark, monkeypatch):
+    rows, sent, packed_tiles = edited_copies(400), [], jaccard_join.packed_tiles
+    # Pairs with an edit in common, which most often lie in different tiles.
+    rows += [(1_000 + n, replace_words(text, {7, 60}, f"f{n}")) for n, text in rows[:40]]
+    monkeypatch.setattr(
+        jaccard_join, "packed_tiles", lambda *a: sent.append(a[0]) or packed_tiles(*a)
+    )
+    groups = similarity_groups(documents(spark, rows), tile_documents=32)
+    assert ordered(groups) == brute_force(rows)
+    texts, seats, partners = (
+        sent[0].selectExpr("count(*)", "count(DISTINCT doc_id, block)", "max(partners)").first()
+    )
+    assert texts == seats and partners > 10
+
+
+@pytest.mark.parametrize("most_holders", [0, 1, 512])
+def test_a_packed_tile_keeps_sizes_and_all_shingles_but_those_left_out(most_holders):
+    seats = [
+        {"doc_id": n, "text": text, "tile": 0, "copies": 1, "blocks": [0], "clique": None}
+        for n, text in edited_copies(512)
+    ]
+    members = tile_packs.as_sets(pa.Table.from_pylist(seats), 5)
+    sets = [set(row) for row in members["shingles"].to_pylist()]
+    holders = Counter(shingle for row in sets for shingle in row)
+    left_out = {shingle for shingle, count in holders.items() if count <= most_holders}
+
+    packed = tile_packs.pack(members, np.array(list(left_out), np.uint64))
+    restored = tile_packs.unpack(packed)
+    assert restored.drop_columns("shingles") == members.drop_columns("shingles")
+    assert list(map(set, restored["shingles"].to_pylist())) == [row - left_out for row in sets]
+    assert not left_out or len(packed) < 40 * len(seats)
 
 
 @pytest.mark.parametrize("max_broadcast", [0, frames.MAX_BROADCAST_KEYS])
