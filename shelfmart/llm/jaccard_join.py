@@ -113,7 +113,7 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
 def _cell_links(
     texts: DataFrame, seats: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    """What ``_join_cell`` finds in all cells. A block of one tile is joined where its texts meet."""
+    """What ``_join_cell`` finds in all cells. A block of one tile is joined unpacked."""
 
     def join_texts(key: tuple, cell: pa.Table) -> pa.Table:
         return _join_cell(as_sets(cell, shingle_words), key[0].as_py(), 0, 0, threshold)
