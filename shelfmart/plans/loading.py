@@ -152,7 +152,7 @@ def load_increment(
 
 
 def rebuild_versions(warehouse: Warehouse, openings: DataFrame, products: DataFrame) -> DataFrame:
-    """Chain openings into their SKUs' whole histories, and store those unlike their ``products``."""
+    """Chain openings into their SKUs' whole histories, and store those that have changed."""
     with warehouse.transaction():
         floor = max(warehouse.highest_product_key(), warehouse.key_floor())
         rebuilt = materialize(versions.open_versions(openings, products, floor))

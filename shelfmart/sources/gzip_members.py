@@ -34,7 +34,7 @@ MEMBER_BYTES = 256 * 1024
 
 
 def as_members(lines: Iterable[bytes]) -> Iterator[bytes]:
-    """Pack lines into small members that each end with a line end, so that any can be read alone."""
+    """Pack whole lines into small members, so that any of them can be read alone."""
     content = bytearray()
     for line in lines:
         content += line + b"\n"
