@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
-from shelfmart.sources.gzip_members import Entry, GzipMembers, as_members
+from shelfmart.sources.gzip_members import TRAILER_BYTES, Entry, GzipMembers, as_members
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -76,6 +76,13 @@ class ArchiveFolder:
         with self._open(path) as file:
             return GzipMembers(file, size).whole_until(floor)
 
+    def trailer(self, path: str, end: int) -> str:
+        """In hex, the bytes with which a member ending there would close; none outside the file."""
+        with self._open(path) as file:
+            if not TRAILER_BYTES <= end <= file.size():
+                return ""
+            return file.read_at(TRAILER_BYTES, end - TRAILER_BYTES).hex()
+
     def read(self, ranges: Iterable[ByteRange], rescue: bool = True) -> Iterator[pa.RecordBatch]:
         """The lines and torn stretches of some ranges, a few megabytes at a time."""
         for number, path, start, end, first, last in ranges:

@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The two identifying bytes and the method "deflate", the flag for a name, the fixed header's size.
 MAGIC, HAS_NAME, HEADER_BYTES = b"\x1f\x8b\x08", 0x08, 10
+# A member closes with the checksum and the length of its content.
+TRAILER_BYTES = 8
 
 # The file is fetched a window at a time, and searched and unpacked a block at a time.
 WINDOW_BYTES, BLOCK_BYTES = 2 * 1024 * 1024, 16 * 1024

@@ -4,11 +4,15 @@ Spark's file source reads a file once and never again. This source's offset is i
 file, the byte at which its last whole member ends. A batch is the bytes between two offsets, read
 in parallel ranges, so it is the same whenever it is replayed. An unfinished member lies beyond the
 offset and waits there, until it is completed or a later member shows that it was torn.
+
+The offset also holds that member's trailer, its checksum and length. A file that was replaced, say
+by its salvaged copy, has other bytes in that place, and so is not mistaken for one that has grown.
 """
 
 import json
 import sys
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,14 +25,23 @@ from shelfmart.sources.archive_ranges import APPEND_PREFIX, LINE_SCHEMA, Archive
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Offset = dict[str, dict[str, int]]
+Offset = dict[str, dict[str, int | str]]
+
+
+class FileState(NamedTuple):
+    """A file's size, and the end and trailer of its last whole member."""
+
+    size: int = 0
+    position: int = 0
+    trailer: str = ""
 
 
 def stream_lines(spark: SparkSession, root: str, progress_folder: str) -> DataFrame:
     """The lines and torn stretches of an archive, as ``archive.read_lines`` gives them.
 
-    A file may be removed once it is read, but one that shrinks stops the stream. The sizes seen are
-    noted in ``progress_folder``, so that a restart need not look into files that have not grown.
+    A file may be removed once it is read, but one that shrinks or is replaced stops the stream
+    before more of it is read. The sizes seen are noted in ``progress_folder``, so that a restart
+    need not look into files that have not grown.
     """
     # Without this, a run that is to catch up and stop would end after repeating a stopped batch.
     spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
@@ -67,38 +80,52 @@ class MemberReader(DataSourceStreamReader):
         return {"whole_until": {}}
 
     def latestOffset(self) -> Offset:
-        noted, seen = self._read_notes(), {}
-        for path, size in sorted(self._archive.file_sizes().items()):
-            noted_size, position = noted.get(path, (0, 0))
-            if size < position:
-                raise OSError(f"archive file {path} has shrunk from {position} to {size} bytes")
-            if f"/{APPEND_PREFIX}" in path:
-                # The files of a numbered append are published when they are complete.
-                position = size
-            elif size != noted_size:
-                position = self._archive.whole_until(path, position, size)
-            seen[path] = [size, position]
+        noted = self._read_notes()
+        seen = {
+            path: self._advanced(path, noted.get(path, FileState()), size)
+            for path, size in sorted(self._archive.file_sizes().items())
+        }
         if seen != noted:
             with self._notes.system.open_output_stream(self._notes_file) as notes:
                 notes.write(json.dumps(seen).encode())
-        return {"whole_until": {path: position for path, (_, position) in seen.items() if position}}
+        return {
+            "whole_until": {path: state.position for path, state in seen.items() if state.position},
+            "trailers": {path: state.trailer for path, state in seen.items() if state.trailer},
+        }
 
     def partitions(self, start: Offset, end: Offset) -> list[InputPartition]:
         taken = start["whole_until"]
         spans = {path: (taken.get(path, 0), last) for path, last in end["whole_until"].items()}
+        for path, trailer in start.get("trailers", {}).items():
+            first, last = spans.get(path, (0, 0))
+            if first != last and self._archive.trailer(path, first) != trailer:
+                raise OSError(f"archive file {path} was replaced after {first} bytes had been read")
         return [InputPartition(task) for task in plan_tasks(spans, *self._task_limits) or [[]]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return self._archive.read(partition.value)
 
+    def _advanced(self, path: str, before: FileState, size: int) -> FileState:
+        if size < before.position:
+            raise OSError(f"archive file {path} has shrunk from {before.position} to {size} bytes")
+        if size == before.size:
+            return before
+        if f"/{APPEND_PREFIX}" in path:
+            # The files of a numbered append are published when they are complete.
+            return FileState(size, size)
+        if before.trailer and self._archive.trailer(path, before.position) != before.trailer:
+            raise OSError(f"archive file {path} was replaced since it had {before.size} bytes")
+        position = self._archive.whole_until(path, before.position, size)
+        return FileState(size, position, self._archive.trailer(path, position))
+
     @property
     def _notes_file(self) -> str:
         return f"{self._notes.root}/archive_sizes.json"
 
-    def _read_notes(self) -> dict[str, list[int]]:
+    def _read_notes(self) -> dict[str, FileState]:
         """Notes that are lost or cut off only cost another look at the end of each file."""
         try:
             with self._notes.system.open_input_stream(self._notes_file) as notes:
-                return json.loads(notes.read())
+                return {path: FileState(*state) for path, state in json.loads(notes.read()).items()}
         except (FileNotFoundError, ValueError):
             return {}

@@ -178,7 +178,7 @@ def test_offsets_are_member_ends_and_nothing_taken_up_is_unpacked_again(tmp_path
     one, two, three = (member(text) for text in (b"one\n", b"two\n", b"three\n"))
     append(tmp_path / "raw" / FIRST, one, two[:30])
     first = MemberReader(options).latestOffset()
-    assert first == {"whole_until": {FIRST: len(one)}}
+    assert first == {"whole_until": {FIRST: len(one)}, "trailers": {FIRST: one[-8:].hex()}}
 
     starts, unpack = [], GzipMembers._unpack
     monkeypatch.setattr(GzipMembers, "_unpack", lambda gz, at: starts.append(at) or unpack(gz, at))
@@ -196,6 +196,27 @@ def test_offsets_are_member_ends_and_nothing_taken_up_is_unpacked_again(tmp_path
         restarted.latestOffset()
 
 
+@pytest.mark.parametrize("loses_notes", [False, True])
+@pytest.mark.parametrize("new_lines", [[b"1\n"], [b"uno\n", b"dos\n", b"tres\n"], [b"1\n"] * 9])
+def test_a_replaced_file_is_not_taken_for_a_grown_one(tmp_path, new_lines, loses_notes):
+    options = {"root": f"file:{tmp_path}/raw", "notes": f"file:{tmp_path}"}
+    reader = MemberReader(options | {"cores": "2", "max_task_bytes": "64"})
+    path, original = tmp_path / "raw" / FIRST, member(b"one\n") + member(b"two\n")
+    append(path, original)
+    first = reader.latestOffset()
+
+    def lines_after_writing(content):
+        path.write_bytes(content)
+        if loses_notes:
+            (tmp_path / "archive_sizes.json").write_text("")
+        batches = chain(*map(reader.read, reader.partitions(first, reader.latestOffset())))
+        return [line for rows in batches for line in rows["line"].to_pylist()]
+
+    with pytest.raises(OSError, match="replaced|shrunk"):
+        lines_after_writing(b"".join(map(member, new_lines)))
+    assert lines_after_writing(original + member(b"three\n")) == [b"three"]
+
+
 def test_appended_pages_count_once_across_stops_and_a_crash(spark, tmp_path, monkeypatch):
     raw, unfinished = tmp_path / "raw", page_member("bb")
 
