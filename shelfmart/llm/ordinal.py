@@ -5,6 +5,7 @@ The probability of grade ``k`` or better is the logistic function of the score m
 regression.
 """
 
+import warnings
 from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
@@ -15,6 +16,11 @@ from shelfmart.llm.arrays import Ragged
 
 # Keeps the thresholds finite when a grade has no example.
 _THRESHOLD_PENALTY = 1e-3
+MAX_STEPS = 100
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit used up its steps while its loss was still falling."""
 
 
 class SparseRows(NamedTuple):
@@ -41,9 +47,17 @@ class OrdinalModel(NamedTuple):
 
 
 def fit_ordinal(
-    rows: SparseRows, grades: np.ndarray, n_grades: int, n_columns: int, penalty: float
+    rows: SparseRows,
+    grades: np.ndarray,
+    n_grades: int,
+    n_columns: int,
+    penalty: float,
+    max_steps: int = MAX_STEPS,
 ) -> OrdinalModel:
-    """Maximise the likelihood of grades 0 to ``n_grades - 1``, less a ridge ``penalty``."""
+    """Maximise the likelihood of grades 0 to ``n_grades - 1``, less a ridge ``penalty``.
+
+    If ``max_steps`` do not suffice, the best model so far comes with a ``ConvergenceWarning``.
+    """
     penalties = np.append(np.full(n_columns, penalty), np.full(n_grades - 1, _THRESHOLD_PENALTY))
 
     def model_at(point: np.ndarray) -> OrdinalModel:
@@ -69,7 +83,7 @@ def fit_ordinal(
         return losses.sum() + (penalties * point**2).sum() / 2, gradient + penalties * point
 
     with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
-        return model_at(_minimise(loss_and_gradient, np.zeros(len(penalties))))
+        return model_at(_minimise(loss_and_gradient, np.zeros(len(penalties)), max_steps))
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -82,13 +96,13 @@ def _dot(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int
 ) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=8)
     loss, gradient = objective(point)
     scale = 1 / max(np.sqrt(_dot(gradient, gradient)), 1)
-    for _ in range(100):
+    for _ in range(max_steps):
         direction, shares = -gradient, []
         for step, change, curvature in reversed(history):
             shares.append(_dot(step, direction) / curvature)
@@ -103,10 +117,12 @@ def _minimise(
                 break
             direction /= 2
         if not loss - new_loss > 1e-6 * loss:
-            break
+            return point
         change = new_gradient - gradient
         if (curvature := _dot(direction, change)) > 0:
             history.append((direction, change, curvature))
             scale = curvature / _dot(change, change)
         point, loss, gradient = point + direction, new_loss, new_gradient
+    message = f"the loss of {loss:.6g} was still falling after {max_steps} steps; raise max_steps"
+    warnings.warn(message, ConvergenceWarning, stacklevel=3)
     return point

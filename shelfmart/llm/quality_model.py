@@ -16,7 +16,7 @@ from shelfmart.llm.arrays import (
     struct_array,
 )
 from shelfmart.llm.frames import batch_udf, fields_of, labelled_sample, texts_of
-from shelfmart.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
+from shelfmart.llm.ordinal import MAX_STEPS, OrdinalModel, SparseRows, fit_ordinal
 from shelfmart.llm.text_signals import equals_previous, in_repeated_window
 from shelfmart.sources.scratch import materialize
 
@@ -30,13 +30,14 @@ def train_quality_model(
     max_rows: int = 10_000,
     max_features: int = 4_000_000,
     penalty: float = 0.01,
+    max_steps: int = MAX_STEPS,
 ) -> OrdinalModel:
     """Fit to ``ratings`` of ``doc_id`` and ``grade``, from 0 (worst) to ``n_grades - 1``.
 
     Features are computed on the executors. The fit takes a sample, in the order of the ids'
     hashes, of at most ``max_rows`` documents with ``max_features`` non-zero features together.
     Null ids and grades that are null or out of range are left out. Without any rating, every
-    text has an even chance of being above grade 0.
+    text has an even chance of being above grade 0. A fit that needs over ``max_steps`` warns.
     """
     if n_grades < 2:
         raise ValueError("there must be at least two grades")
@@ -58,7 +59,8 @@ def train_quality_model(
 
     columns, values = (list_rows(table[name].combine_chunks()) for name in ("columns", "values"))
     rows = SparseRows(Ragged(columns.values.astype(np.intp), columns.offsets), values.values)
-    return fit_ordinal(rows, table["label"].to_numpy(), n_grades, 1 << FEATURE_BITS, penalty)
+    grades = table["label"].to_numpy()
+    return fit_ordinal(rows, grades, n_grades, 1 << FEATURE_BITS, penalty, max_steps)
 
 
 def grade_documents(

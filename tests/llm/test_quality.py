@@ -11,7 +11,7 @@ import pytest
 from shelfmart.llm import frames, quality_rules, queries
 from shelfmart.llm.arrays import Ragged
 from shelfmart.llm.inputs import read_labels
-from shelfmart.llm.ordinal import SparseRows, fit_ordinal
+from shelfmart.llm.ordinal import ConvergenceWarning, SparseRows, fit_ordinal
 from shelfmart.llm.quality_model import grade_documents, train_quality_model
 from shelfmart.llm.quality_rules import (
     apply_rules,
@@ -36,6 +36,53 @@ def plain_counts(text):
     return len(words), *counts, len(repeated), failed
 
 
+def plain_ratios(text):
+    """What each rule compares with its cutoff."""
+    words, lines = text.split(), [line for line in text.split("\n") if line.split()]
+    n_words, word_chars, n_symbols, n_dup_lines, *_ = plain_counts(text)
+    return {
+        "symbols": n_symbols / n_words,
+        "duplicate_lines": n_dup_lines / len(lines),
+        "shouting": sum(word.isupper() and len(word) > 1 for word in words) / n_words,
+        "letterless_words": sum(not any(map(str.isalpha, word)) for word in words) / n_words,
+        "stutter": sum(a == b for a, b in zip(words, words[1:])) / n_words,
+        "long_words": word_chars / n_words,
+        "short_words": n_words / word_chars,
+    }
+
+
+def is_rejected(ratios, cutoffs):
+    return any(ratios[name] > cutoff for name, cutoff in cutoffs.items())
+
+
+def plain_choice(good, bad, n_strata):
+    """Try every level of every ladder on every text, and test each by its binomial tail."""
+    rules, levels = quality_rules.RULES, quality_rules.LEVELS
+    error, n, safe = 0.05 / (n_strata * (len(rules) + 1)), len(good), []
+    for left_out in (None, *rules):
+        for level in range(levels):
+            cutoffs = {
+                name: round(rule.lenient + (rule.strict - rule.lenient) * level / (levels - 1), 4)
+                for name, rule in rules.items()
+                if name != left_out
+            }
+            wronged, caught = (sum(is_rejected(r, cutoffs) for r in kind) for kind in (good, bad))
+            tail = sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(wronged + 1))
+            if tail <= error:
+                safe.append((caught - wronged, left_out, (cutoffs, wronged, caught)))
+    gain, ladder, _ = max(safe, key=lambda trial: trial[0])
+    best = [choice for *rank, choice in safe if rank == [gain, ladder]]
+    return best[len(best) // 2]
+
+
+def spoiled_prose(seed, worst):
+    """Made-up prose with one kind of fault in a random share of its words, up to ``worst``."""
+    rng = random.Random(seed)
+    faults = [str.upper, "{}#".format, "{0} {0}".format, lambda word: str(rng.randrange(9999))]
+    fault, share = rng.choice(faults), worst * rng.random() ** 2
+    return " ".join(fault(w) if rng.random() < share else w for w in prose(seed, 53).split())
+
+
 def shuffled_columns(frame):
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain("formatted")
@@ -101,6 +148,29 @@ def test_each_stratum_keeps_its_own_good_documents(spark):
     assert kept.xs(1, level="quality").min() >= 0.95
 
 
+def test_cutoffs_and_verdicts_equal_those_of_a_plain_search(spark):
+    worst_of_good = {"tidy": 0.1, "loose": 0.6, None: 0.3}
+    rows = [
+        (n, spoiled_prose(n, worst if n % 4 else 1), lang, int(n % 4 > 0))
+        for number, (lang, worst) in enumerate(worst_of_good.items())
+        for n in range(number * 600, (number + 1) * 600)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    calibration = calibrate_cutoffs(docs, docs)
+
+    choices, kept = [], []
+    for stratum in worst_of_good:
+        own = [(n, plain_ratios(text), mark) for n, text, lang, mark in rows if lang == stratum]
+        good, bad = ([ratios for _, ratios, mark in own if mark == wanted] for wanted in (1, 0))
+        cutoffs, wronged, caught = plain_choice(good, bad, len(worst_of_good))
+        listed = [cutoffs.get(name) for name in quality_rules.RULES]
+        choices.append((stratum, listed, len(good), wronged, len(bad), caught))
+        kept += [(n,) for n, ratios, _ in own if not is_rejected(ratios, cutoffs)]
+    assert len({str(choice[1]) for choice in choices}) == 3
+    assert ordered(calibration.drop("false_rejection_bound")) == ordered(choices)
+    assert ordered(drop_low_quality(docs, calibration).select("doc_id")) == ordered(kept)
+
+
 def test_a_small_stratum_is_not_judged_by_the_cutoffs_of_others(spark):
     rows = [(n, prose(n, 50) + "#" * 60 * (n < 120), f"lang{n % 12}", n >= 120) for n in range(900)]
     rows += [(n, prose(n, 50) + "#" * 60, "code", n < 910 or None) for n in range(900, 1100)]
@@ -164,6 +234,17 @@ def test_the_ordinal_fit_equals_a_plain_search_of_the_likelihood():
     assert np.concatenate(model) == pytest.approx(best, abs=0.005)
 
 
+@pytest.mark.filterwarnings("error")
+def test_only_a_fit_that_runs_out_of_steps_warns():
+    values = np.linspace(-3, 3, 60)
+    rows = SparseRows(Ragged(np.zeros(60, int), np.arange(61)), values)
+    grades = np.searchsorted([-1, 1], values)
+    finished = fit_ordinal(rows, grades, 3, 1, penalty=1)
+    with pytest.warns(ConvergenceWarning, match="after 2 steps"):
+        stopped = fit_ordinal(rows, grades, 3, 1, penalty=1, max_steps=2)
+    assert 0 < stopped.weights[0] < finished.weights[0]
+
+
 def test_grades_of_held_out_documents(spark, medium_dir):
     graded = queries.quality_grades(spark, medium_dir).where("held_out")
     unseen = graded.join(read_labels(spark, medium_dir), "doc_id").toPandas()
