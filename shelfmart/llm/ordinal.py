@@ -16,7 +16,9 @@ from shelfmart.llm.arrays import Ragged
 
 # Keeps the thresholds finite when a grade has no example.
 _THRESHOLD_PENALTY = 1e-3
-MAX_STEPS = 100
+# About how much the loss of a row curves, p * (1 - p), once the row is fitted well.
+_ROW_CURVATURE = 0.01
+MAX_STEPS = 500
 
 
 class ConvergenceWarning(UserWarning):
@@ -58,12 +60,16 @@ def fit_ordinal(
 
     If ``max_steps`` do not suffice, the best model so far comes with a ``ConvergenceWarning``.
     """
-    penalties = np.append(np.full(n_columns, penalty), np.full(n_grades - 1, _THRESHOLD_PENALTY))
+    # A column without values keeps the weight 0, so the search leaves it out.
+    is_used = np.bincount(rows.columns.values, minlength=n_columns) > 0
+    renumbered = Ragged((np.cumsum(is_used) - 1)[rows.columns.values], rows.columns.offsets)
+    rows, n_used = rows._replace(columns=renumbered), int(is_used.sum())
+    penalties = np.append(np.full(n_used, penalty), np.full(n_grades - 1, _THRESHOLD_PENALTY))
 
     def model_at(point: np.ndarray) -> OrdinalModel:
         # After the first threshold come the logarithms of the gaps, which keeps the order.
-        steps = np.append(point[n_columns], np.exp(point[n_columns + 1 :]))
-        return OrdinalModel(point[:n_columns], np.cumsum(steps))
+        steps = np.append(point[n_used], np.exp(point[n_used + 1 :]))
+        return OrdinalModel(point[:n_used], np.cumsum(steps))
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = model_at(point)
@@ -79,11 +85,23 @@ def fit_ordinal(
         by_edge = np.bincount(grades, too_low + narrowness, n_grades + 1)
         by_edge = by_edge - np.bincount(grades + 1, too_high + narrowness, n_grades + 1)
         by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
-        gradient = np.append(np.bincount(rows.columns.values, by_entry, n_columns), by_step)
+        gradient = np.append(np.bincount(rows.columns.values, by_entry, n_used), by_step)
         return losses.sum() + (penalties * point**2).sum() / 2, gradient + penalties * point
 
+    # In these units the loss curves about alike along common and rare features.
+    squares = np.bincount(rows.columns.values, rows.values**2, n_used)
+    squares = np.append(squares, np.full(n_grades - 1, len(grades)))
+    units = (penalties + _ROW_CURVATURE * squares) ** -0.5
+
+    def in_units(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = loss_and_gradient(point * units)
+        return loss, gradient * units
+
     with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
-        return model_at(_minimise(loss_and_gradient, np.zeros(len(penalties)), max_steps))
+        fitted = model_at(_minimise(in_units, np.zeros(len(units)), max_steps) * units)
+    weights = np.zeros(n_columns)
+    weights[is_used] = fitted.weights
+    return fitted._replace(weights=weights)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:

@@ -245,6 +245,7 @@ def test_only_a_fit_that_runs_out_of_steps_warns():
     assert 0 < stopped.weights[0] < finished.weights[0]
 
 
+@pytest.mark.filterwarnings("error::shelfmart.llm.ordinal.ConvergenceWarning")
 def test_grades_of_held_out_documents(spark, medium_dir):
     graded = queries.quality_grades(spark, medium_dir).where("held_out")
     unseen = graded.join(read_labels(spark, medium_dir), "doc_id").toPandas()
