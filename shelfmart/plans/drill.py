@@ -13,8 +13,10 @@ class DrillOutage(Exception):
 class OutageWarehouse(Warehouse):
     """A warehouse that fails at the worst moment: dimensions and facts written, none published."""
 
-    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> tuple[str, list[str]]:
-        written = super()._write(table, rows, suffix)
+    def _write(
+        self, table: Table, rows: DataFrame, suffix: str = "", gather: bool = True
+    ) -> tuple[str, list[str]]:
+        written = super()._write(table, rows, suffix, gather)
         if table is FACT_PRICE_DAILY:
             raise DrillOutage(f"drill: stopped before publishing {table.name}")
         return written

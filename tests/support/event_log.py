@@ -13,6 +13,8 @@ class Work:
     rows_read: int = 0
     rows_written: int = 0
     bytes_shuffled: int = 0
+    rows_shuffled: int = 0
+    most_rows_received: int = 0
 
 
 @contextmanager
@@ -41,3 +43,6 @@ def measured(spark):
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.rows_written += metrics["Output Metrics"]["Records Written"]
                 work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                work.most_rows_received = max(work.most_rows_received, received)
