@@ -9,12 +9,12 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import on_dates
 from shelfmart.functions.money import discount_depth
-from shelfmart.operators.detail import SKU_DAILY_METRICS, sku_daily_metrics
+from shelfmart.operators.detail import SKU_DAILY_METRICS, ranked_in_tiles, sku_daily_metrics
 from shelfmart.operators.overview import category_daily_stats
 from shelfmart.operators.peers import with_peer_metrics
 from shelfmart.operators.rows import day_slice, upsert
@@ -26,12 +26,12 @@ from shelfmart.operators.tails import (
     newest_series_metrics,
     series_tails,
 )
-from shelfmart.operators.tiling import Tiling
+from shelfmart.operators.tiling import Tiling, tiles_suit
 from shelfmart.parallel import side_by_side
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import DIM_CATEGORY, DIM_PRODUCT, FACT_PRICE_DAILY, SKU_DAY, Table
 from shelfmart.sources.keys import Keys
-from shelfmart.sources.scratch import materialize_dated, scratch_scope
+from shelfmart.sources.scratch import materialize, materialize_dated, scratch_scope
 
 CATEGORY_STATS = Table(
     "category_daily_stats",
@@ -128,9 +128,8 @@ def _revise(warehouse: Warehouse, restated: DataFrame, dates: Collection[date])
         .where(F.col("facts_since") < MONTH_SPAN)
         .select(*_SERIES_COLUMNS)
     )
-    stored = warehouse.read(SKU_DAILY_METRICS, dates).select(*_SERIES_COLUMNS)
     writes = [
-        lambda: _write_dates(warehouse, upsert(stored, revised, SKU_DAY), dates),
+        lambda: _rewrite_dates(warehouse, revised, dates),
         lambda: warehouse.patch(SERIES_TAILS, series_tails(facts)),
     ]
     if others := set(reached).difference(dates):
@@ -140,6 +139,33 @@ def _revise(warehouse: Warehouse, restated: DataFrame, dates: Collection[date])
     side_by_side(warehouse.spark, *writes)
 
 
+def _rewrite_dates(warehouse: Warehouse, revised: DataFrame, dates: Collection[date]) -> None:
+    """Rank some dates again, keeping the stored series metrics except for the ``revised`` ones."""
+    stored = warehouse.read(SKU_DAILY_METRICS, dates).select(*_SERIES_COLUMNS)
+    star, tiling = warehouse.star(dates), None
+    if len(dates) > 1 and tiles_suit(star.facts):
+        # Stored, so that the patches of these dates are applied only once.
+        star = star._replace(facts=materialize(star.facts.drop("currency", "loaded_at")))
+        tiling = Tiling.of(star.facts)
+    if not tiling:
+        _write_dates(warehouse, upsert(stored, revised, SKU_DAY), dates)
+        return
+    editions = stored.selectExpr("*", "0 AS edition").union(revised.selectExpr("*", "1"))
+    series = (
+        tiling.by_sku(editions)
+        .withColumn("newest", F.max("edition").over(Window.partitionBy(*SKU_DAY)))
+        .where("edition = newest")
+        .withColumnsRenamed({"sku": "series_sku", "collection_date": "series_date"})
+    )
+    # An equality of dates would become a join key, and both sides would be shuffled again by it.
+    same_day = F.expr("sku = series_sku AND datediff(collection_date, series_date) = 0")
+    measured = tiling.by_sku(star.facts).join(series, same_day, "left")
+    # A fact with a dangling key has no stored series, but counts among its peers.
+    rows = ranked_in_tiles(measured, *star, tiling).where("edition IS NOT NULL")
+    rows = rows.withColumn("discount_depth", discount_depth())
+    warehouse.replace_unshuffled(SKU_DAILY_METRICS, rows, dates)
+
+
 def _write_dates(warehouse: Warehouse, series: DataFrame, dates: Collection[date]) -> None:
     compared = with_peer_metrics(warehouse.read(FACT_PRICE_DAILY, dates))
     measured = compared.join(series.select(*_SERIES_COLUMNS), SKU_DAY)
