@@ -45,6 +45,8 @@ SKU_DAILY_METRICS = Table(
     date_column="collection_date",
     patch_key=SKU_DAY,
     lookup_keys=["sku", "title"],
+    # Parquet gives up a column's dictionary unless values already repeat within its first page.
+    page_rows=16_384,
 )
 
 

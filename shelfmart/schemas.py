@@ -9,7 +9,8 @@ class Table:
     """A table's name, its SQL type per column and the date that partitions it, if any.
 
     ``patch_key`` names the columns by which an upsert replaces stored rows. ``lookup_keys`` names
-    those by which rows are looked up; the files are sorted by the first.
+    those by which rows are looked up; the files are sorted by the first, and a lookup reads them
+    in pages of ``page_rows``.
     """
 
     name: str
@@ -17,6 +18,7 @@ class Table:
     date_column: str | None = None
     patch_key: Sequence[str] = ()
     lookup_keys: Sequence[str] = ()
+    page_rows: int = 1_024
 
     @property
     def columns(self) -> list[str]:

@@ -26,7 +26,6 @@ MAX_BROADCAST_KEYS = 500_000
 ROW_GROUP_ROWS_SETTING = "spark.shelfmart.rowGroupRows"
 # A few megabytes of facts: small enough for lookups, and large enough for scans.
 DEFAULT_ROW_GROUP_ROWS = 131_072
-PAGE_ROWS = 1_024
 BLOOM_BYTES_PER_ROW = 2
 
 
@@ -83,7 +82,7 @@ def lookup_options(spark: SparkSession, table: Table) -> dict[str, object]:
     group_rows = int(spark.conf.get(ROW_GROUP_ROWS_SETTING, str(DEFAULT_ROW_GROUP_ROWS)))
     options = {
         "parquet.block.row.count.limit": group_rows,
-        "parquet.page.row.count.limit": PAGE_ROWS,
+        "parquet.page.row.count.limit": table.page_rows,
         # The writer picks the smallest of several filter sizes that suits a row group.
         "parquet.bloom.filter.adaptive.enabled": True,
         "parquet.bloom.filter.max.bytes": group_rows * BLOOM_BYTES_PER_ROW,

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shelfmart.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Codes and computed prices hardly repeat, so Snappy, which only finds repeats, leaves them large.
+COMPRESSION = "zstd"
 
 _local_folders: dict[str, str] = {}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -50,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -35,7 +35,7 @@ from shelfmart.schemas import Table
 from shelfmart.sources import files
 from shelfmart.sources.keys import BUCKET, Keys, bucket_of, lookup_options
 from shelfmart.sources.quarantine import quarantine
-from shelfmart.sources.scratch import materialize_observing, scratch_scope
+from shelfmart.sources.scratch import COMPRESSION, materialize_observing, scratch_scope
 from shelfmart.sources.tables import conform, empty_table, table_path
 
 # The manifest lists a table's folders by *slot*: by date, or under this name if it has no dates.
@@ -370,7 +370,8 @@ class TableStore:
             key = table.lookup_keys[0]
             rows = rows.withColumn(BUCKET, bucket_of(key))
             rows = rows.sortWithinPartitions(*by_date, BUCKET, key)
-        rows.write.options(**lookup_options(self.spark, table)).partitionBy(by_date).parquet(path)
+        writer = rows.write.options(**lookup_options(self.spark, table))
+        writer.partitionBy(by_date).parquet(path, compression=COMPRESSION)
         if not by_date:
             return folder, [_WHOLE]
         return folder, [_date_slot(name) for name in files.list_names(self.spark, path)]
