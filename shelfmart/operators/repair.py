@@ -7,6 +7,7 @@ from shelfmart.operators.series import previous
 from shelfmart.operators.star import flag_missing
 from shelfmart.operators.versions import IN_FORCE, VERSION, last_opening
 from shelfmart.schemas import SKU_DAY
+from shelfmart.sources.scratch import materialize
 
 
 def with_sources(facts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -26,16 +27,18 @@ def with_sources(facts: DataFrame, products: DataFrame, categories: DataFrame) -
                   if(lost, NULL, category_key) AS category_key) AS source""",
     )
     named = ["sku", "product_key"]
+    # Stored, so that one shuffle of the facts serves all three readers.
+    matched = materialize(facts.join(versions.select(*named, "source"), named, "left"))
+    unmatched = matched.where("source IS NULL").drop("source")
     stand_ins = (
-        facts.join(products, named, "left_anti")
-        .select(*SKU_DAY)
+        unmatched.select(*SKU_DAY)
         .join(versions, "sku")
         .where(IN_FORCE)
         .groupBy(*SKU_DAY)
         .agg(F.expr("max_by(source, struct(valid_from, product_key)) AS source"))
     )
-    linked = facts.join(versions.select(*named, "source"), named)
-    dangling = facts.join(products, named, "left_anti").join(stand_ins, SKU_DAY, "left")
+    linked = matched.where("source IS NOT NULL")
+    dangling = unmatched.join(stand_ins, SKU_DAY, "left")
     reason = """CASE WHEN source_key IS NULL THEN 'no_version'
                      WHEN sound_category IS NULL THEN 'no_category' END"""
     return (
@@ -63,6 +66,11 @@ def run_openings(runs: DataFrame, products: DataFrame) -> DataFrame:
     return openings.join(texts, "source_key")
 
 
+def links_of(runs: DataFrame) -> DataFrame:
+    """What ``relinked`` looks at, once for all the facts of a run that have the same keys."""
+    return runs.select(*VERSION, "product_key", "category_key", "sound_category").distinct()
+
+
 def relinked(runs: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Point each fact at its category and its run's version, and flag those that ``moved``."""
     stays = "product_key <=> sound_key AND category_key <=> sound_category"

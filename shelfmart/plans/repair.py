@@ -10,6 +10,7 @@ from shelfmart.plans.loading import raise_for_findings, rebuild_versions
 from shelfmart.plans.metrics_table import build_metrics, refresh_metrics
 from shelfmart.plans.warehouse import Warehouse
 from shelfmart.schemas import FACT_PRICE_DAILY, SKU_DAY
+from shelfmart.sources.keys import Keys
 from shelfmart.sources.scratch import materialize, materialize_dated, scratch_scope
 
 REPAIR_QUARANTINE = "unrepairable_facts"
@@ -35,13 +36,15 @@ def repair_warehouse(warehouse: Warehouse) -> list[date]:
         )
         runs = materialize(repair.in_runs(sourced.where("reason IS NULL")))
         rebuilt = rebuild_versions(warehouse, repair.run_openings(runs, products), products)
-        mended = repair.relinked(runs, rebuilt)
+        damaged = Keys.of(repair.relinked(repair.links_of(runs), rebuilt).where("moved"))
+        mended = repair.relinked(damaged.narrow(runs), rebuilt)
 
         if thinned:
             lost = sourced.where("reason IS NOT NULL").select(*facts.columns, "reason")
             warehouse.quarantine(REPAIR_QUARANTINE, lost)
             is_thinned = on_dates("collection_date", thinned)
-            warehouse.replace(FACT_PRICE_DAILY, mended.where(is_thinned), thinned)
+            remaining = repair.relinked(runs.where(is_thinned), rebuilt)
+            warehouse.replace(FACT_PRICE_DAILY, remaining, thinned)
             mended = mended.where(~is_thinned)
         # A patch hides every row of its SKU and date, so a fact's repeats must go along with it.
         moved, dates = materialize_dated(mended.join(mended.where("moved"), SKU_DAY, "left_semi"))
