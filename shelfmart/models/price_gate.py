@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.operators.rows import latest_date
+from shelfmart.operators.tiling import task_count
 from shelfmart.schemas import SKU_DAY
 from shelfmart.sources.scratch import materialize
 
@@ -52,8 +53,10 @@ def learned_price_gate(
     usable = facts.where("current_price > 0 AND list_price > 0")
     market = learn_market(usable)
     held_out = F.col("collection_date") > F.date_sub(latest_date(facts), CALIBRATION_DAYS)
+    # Counted in rows: facts compress so well that partitions of ordinary bytes are huge to sort.
+    by_sku = usable.repartition(task_count(facts.sparkSession, facts.count()), "sku")
     # Stored, so that one shuffle of the facts serves twice and a join with it can be split.
-    series = materialize(learn_levels(usable.withColumn("held_out", held_out)))
+    series = materialize(learn_levels(by_sku.withColumn("held_out", held_out)))
 
     rehearsal = series.select(F.col("before_held_out").alias("own"), F.inline("held_out"))
     scores = _scores(market)
