@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-from tests.support.rows import TABLES
-
 
 def rows_of(frame):
     """The rows as dictionaries, with timestamps that know their zone."""
@@ -29,8 +27,8 @@ def connect(folder):
     """A private, in-memory DuckDB with a view of each table in the folder."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        database.execute(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return database
 
 
