@@ -12,6 +12,8 @@ class Work:
     jobs: int = 0
     rows_read: int = 0
     rows_written: int = 0
+    bytes_written: int = 0
+    bytes_spilled: int = 0
     bytes_shuffled: int = 0
     rows_shuffled: int = 0
     most_rows_received: int = 0
@@ -42,6 +44,8 @@ def measured(spark):
             if metrics := event.get("Task Metrics"):
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.rows_written += metrics["Output Metrics"]["Records Written"]
+                work.bytes_written += metrics["Output Metrics"]["Bytes Written"]
+                work.bytes_spilled += metrics["Disk Bytes Spilled"]
                 work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 received = metrics["Shuffle Read Metrics"]["Total Records Read"]
